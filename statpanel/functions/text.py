@@ -43,5 +43,4 @@ def jaccard(left: Column, right: Column) -> Column:
 
 def edition_year(source: Column | str) -> Column:
     """The last run of exactly four digits in a publication's title; null if there is none."""
-    years = F.regexp_extract_all(source, F.lit("(?<![0-9])[0-9]{4}(?![0-9])"), 0)
-    return F.try_element_at(years, F.lit(-1)).cast("int")
+    return F.regexp_extract(source, r"(?s)\A.*(?<![0-9])([0-9]{4})(?![0-9])", 1).try_cast("int")

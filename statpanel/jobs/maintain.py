@@ -64,7 +64,7 @@ def store_by_year(raw: DataFrame, release: str, table_path: str) -> None:
 
 def refresh_years(raw: DataFrame, release: str, table_path: str, since: int) -> None:
     """Replace each year from ``since`` on that the release has rows for. Other files are not touched."""
-    recent = _yearly_rows(raw, release).where(F.col("year") >= since)
+    recent = _yearly_rows(raw.where(F.col("year") >= since), release)
     write_partitioned(recent, table_path, ["year"], keep_others=True)
 
 
@@ -74,4 +74,6 @@ def read_by_year(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _yearly_rows(raw: DataFrame, release: str) -> DataFrame:
-    return conform(label(raw).withColumn("release", F.lit(release)), _YEARLY_SCHEMA)
+    """Labelled rows in even ranges: a task holds few years, and a large year is spread over many tasks."""
+    rows = conform(label(raw).withColumn("release", F.lit(release)), _YEARLY_SCHEMA)
+    return rows.repartitionByRange("year", ROW_ID)

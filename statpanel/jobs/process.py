@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statpanel.operators import sampling
 from statpanel.operators.dimensions import DIMENSIONS
 from statpanel.operators.labels import label
-from statpanel.plans.concurrency import together
+from statpanel.plans.concurrency import spread_for_writing, together
 from statpanel.plans.staging import checkpoint
 from statpanel.sources import files, stamps
 from statpanel.sources.csv import write_csv
@@ -100,7 +100,12 @@ def store_labelled(
     labelled: DataFrame, layout: Layout, compression: Compression = DEFAULT_COMPRESSION
 ) -> DataFrame:
     """Write the full labelled table, and return a scan of it."""
-    return write_parquet(labelled, layout.path(FULL), compression)
+    return write_parquet(spread_for_writing(labelled), layout.path(FULL), compression)
+
+
+def export_labelled(labelled: DataFrame, layout: Layout) -> None:
+    """Write the full labelled table as gzip CSV."""
+    write_csv(spread_for_writing(labelled), layout.path(FULL, "csv_gz"), gzip=True)
 
 
 def store_dimension(
@@ -136,7 +141,7 @@ def _steps(layout: Layout, options: ProcessOptions) -> list[_Step]:
     store_full = partial(store_labelled, layout=layout, compression=compression)
     steps = [_Step(FULL, [Output(FULL, FULL, "parquet")], (compression,), store_full)]
     if options.gzip_csv:
-        export = partial(write_csv, path=layout.path(FULL, "csv_gz"), gzip=True)
+        export = partial(export_labelled, layout=layout)
         steps.append(_Step("export", [Output(FULL, FULL, "csv_gz")], (), export))
     for name in DIMENSIONS:
         store = partial(store_dimension, layout=layout, name=name, compression=compression)

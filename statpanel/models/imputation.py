@@ -59,22 +59,19 @@ def imputation_error(estimates: DataFrame) -> DataFrame:
     )
 
 
-def _around(point: Column, *key: str) -> tuple[Column, Column]:
-    """The nearest non-null ``point`` in the years before and after."""
-    by_year = Window.partitionBy(*key).orderBy("year")
-    return (
-        F.last(point, ignorenulls=True).over(by_year.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first(point, ignorenulls=True).over(by_year.rowsBetween(1, Window.unboundedFollowing)),
-    )
+def _around(column: str, *key: str) -> list[Column]:
+    """The column's nearest non-null value in the years before and after. Only SQL has ``IGNORE NULLS``."""
+    by_year = f"PARTITION BY {', '.join(key)} ORDER BY year"
+    return [F.expr(f"{look}({column}) IGNORE NULLS OVER ({by_year})") for look in ("lag", "lead")]
 
 
 def _with_neighbour(points: DataFrame) -> DataFrame:
     """Borrow a missing unit from the series, and note a known value to fall back on in whatever unit."""
-    known = F.when(F.isnotnull("known"), F.struct("known", "unit"))
-    return points.withColumns(
+    figure = F.when(F.isnotnull("known"), F.struct("known", "unit"))
+    return points.withColumn("figure", figure).withColumns(
         {
-            "neighbour": F.coalesce(*_around(known, *SERIES_KEY)),
-            "unit": F.coalesce("unit", *_around(F.col("unit"), *SERIES_KEY)),
+            "neighbour": F.coalesce(*_around("figure", *SERIES_KEY)),
+            "unit": F.coalesce("unit", *_around("unit", *SERIES_KEY)),
         }
     )
 
@@ -92,9 +89,9 @@ def _with_movement(points: DataFrame) -> DataFrame:
 def _with_interpolation(points: DataFrame) -> DataFrame:
     """Add the estimate from the known values of the same series and unit; null if there is none."""
     level = F.try_divide("known", "movement").alias("level")
-    known = F.when(F.isnotnull("known"), F.struct(F.col("year").cast("double").alias("year"), level))
-    before, after = _around(known, *SERIES_KEY, "unit")
-    flanked = points.withColumns({"before": before, "after": after})
+    point = F.when(F.isnotnull("known"), F.struct(F.col("year").cast("double").alias("year"), level))
+    before, after = _around("point", *SERIES_KEY, "unit")
+    flanked = points.withColumn("point", point).withColumns({"before": before, "after": after})
     start, end = F.col("before.level"), F.col("after.level")
     way = (F.col("year") - F.col("before.year")) / (F.col("after.year") - F.col("before.year"))
     return flanked.withColumn("interpolated", F.coalesce(start + (end - start) * way, start, end) * F.col("movement"))

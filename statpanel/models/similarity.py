@@ -20,7 +20,7 @@ from statpanel.functions.columns import long_array
 from statpanel.model import PANEL_KEY
 from statpanel.models.profiles import Profiles, blocks, dense
 from statpanel.operators.dedup import best_per_key
-from statpanel.plans.staging import checkpoint
+from statpanel.plans.staging import checkpoint, stage
 
 # The only profiles that are collected and broadcast are at most this many pivots and audit profiles.
 MAX_PIVOTS = 4096
@@ -68,8 +68,8 @@ def most_similar(profiles: DataFrame, tolerance: float = 0.02, recall: float = 0
     For a share ``recall`` of the audit sample, the similarity is within ``tolerance`` of the best possible.
     The match is null only if no other indicator has a profile.
     """
-    profiles = checkpoint(profiles)
-    total = profiles.count()
+    staged = stage(profiles)
+    profiles, total = staged.frame, staged.rows
     matches = profiles.limit(0).select(*PANEL_KEY, *(F.lit(None).cast(t).alias(n) for n, t in _MATCH_TYPES.items()))
     if total:
         pivots = _sample(profiles, min(math.ceil(math.sqrt(total) / 2), MAX_PIVOTS), f"pivots:{seed}")
@@ -79,8 +79,9 @@ def most_similar(profiles: DataFrame, tolerance: float = 0.02, recall: float = 0
         for width in sorted(widths):
             unmatched = profiles.join(matches, list(PANEL_KEY), "anti")
             found = _search(checkpoint(_route(unmatched, pivots, width)), filed, pivots.value.num_rows)
-            matches = checkpoint(matches.unionByName(found))
-            if matches.count() == total:
+            so_far = stage(matches.unionByName(found))
+            matches = so_far.frame
+            if so_far.rows == total:
                 break
     return profiles.select(*PANEL_KEY, F.size("regions").cast("long").alias("region_count")).join(
         matches, list(PANEL_KEY), "left"

@@ -101,11 +101,9 @@ def large_revisions(proposals: DataFrame, cells: DataFrame, tolerance: float) ->
 def _stitch(edges: DataFrame) -> DataFrame:
     """Join up the runs that continue from one period into the next, and close the ones that do not."""
     in_cell = Window.partitionBy(*CELL_KEY).orderBy("valid_from")
+    continues = F.isnull("before") & F.col("state").eqNullSafe(F.lag("state").over(in_cell))
     marked = edges.withColumns(
-        {
-            "opens": ~F.col("state").eqNullSafe(F.lag("state").over(in_cell)),
-            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_cell)),
-        }
+        {"opens": ~continues, "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_cell))}
     )
     return (
         marked.withColumn("run", F.count_if("opens").over(in_cell))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from statpanel.functions.columns import is_missing
 from statpanel.functions.formats import grouped, percent, span, text
@@ -175,14 +175,11 @@ def duplicate_check(schema: StructType, expected: Expectations) -> Check:
 def null_check(schema: StructType, expected: Expectations) -> Check:
     """Warns on nulls in any column that should code its gaps, the table's extra columns included."""
     watched = [column for column in schema if column.name not in (*expected.nullable, ROW_ID)]
-    measures = {f"nulls_{index}": F.count_if(is_missing(column)) for index, column in enumerate(watched)}
-    total = sum(map(F.col, measures), F.lit(0))
-    per_column = [
-        F.when(F.col(count) > 0, text(f"{column.name} ", grouped(count)))
-        for count, column in zip(measures, watched)
-    ]
-    detail = F.when(total > 0, text("Nulls in ", F.concat_ws("; ", *per_column))).otherwise("None found")
-    return Check(NULL_VALUES, _verdict(total > 0, WARN), detail, total, measures)
+    total = F.aggregate("nulls", F.lit(0).cast("long"), lambda so_far, each: so_far + each.null_count)
+    affected = F.filter("nulls", lambda each: each.null_count > 0)
+    listed = F.transform(affected, lambda each: text(each.column_name, " ", grouped(each.null_count)))
+    detail = F.when(total > 0, text("Nulls in ", F.array_join(listed, "; "))).otherwise("None found")
+    return Check(NULL_VALUES, _verdict(total > 0, WARN), detail, total, {"nulls": _null_counts(watched)})
 
 
 ALL_CHECKS: tuple[CheckBuilder, ...] = (
@@ -262,14 +259,9 @@ def unknown_labels(table: DataFrame) -> DataFrame:
 
 def nulls_per_column(table: DataFrame, expected: Expectations = FULL_RELEASE) -> DataFrame:
     """How many true nulls and NaNs each column holds, and whether that is ``unexpected``."""
-    counts = [
-        F.struct(F.lit(column.name).alias("column_name"), F.count_if(is_missing(column)).alias("null_count"))
-        for column in table.schema
-        if column.name != ROW_ID
-    ]
+    counts = _null_counts([column for column in table.schema if column.name != ROW_ID])
     unexpected = (F.col("null_count") > 0) & ~F.col("column_name").isin(*expected.nullable)
-    columns = table.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
-    return columns.withColumn("unexpected", unexpected)
+    return table.agg(counts.alias("counts")).select(F.inline("counts")).withColumn("unexpected", unexpected)
 
 
 def rejection_reason() -> Column:
@@ -297,6 +289,12 @@ def _measure(table: DataFrame, checks: Sequence[Check], by: Sequence[str] = ())
     )
 
 
+def _null_counts(columns: Sequence[StructField]) -> Column:
+    """An aggregate that lists each column's name with its number of missing values."""
+    counts = F.array(*(F.struct(F.lit(column.name), F.count_if(is_missing(column))) for column in columns))
+    return counts.cast("array<struct<column_name: string, null_count: bigint>>")
+
+
 def _verdict(is_wrong: Column, severity: str) -> Column:
     return F.when(is_wrong, severity).otherwise(PASS)
 

@@ -1,7 +1,5 @@
 """Checking users' reports of wrong values against a release."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +32,8 @@ def triage(reports: DataFrame, observations: DataFrame) -> DataFrame:
     totals = values.frame.groupBy(*_SUBJECT).agg(F.sum("count").alias("matched_rows"))
     judged = lookup(claims, totals, _SUBJECT, "left")
     for claim in ("seen", "expected"):
-        renamed = values.frame.withColumnsRenamed({"value": f"{claim}_value", "count": f"{claim}_rows"})
-        judged = lookup(judged, replace(values, frame=renamed), [*_SUBJECT, f"{claim}_value"], "left")
+        held = values.select(*_SUBJECT, F.col("value").alias(f"{claim}_value"), F.col("count").alias(f"{claim}_rows"))
+        judged = lookup(judged, held, [*_SUBJECT, f"{claim}_value"], "left")
     verdict = (
         F.when(F.isnull("matched_rows"), "not_found")
         .when(F.isnotnull("seen_rows"), "confirmed")

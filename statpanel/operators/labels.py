@@ -1,8 +1,8 @@
 """Labelling sentinel-coded values, and the views that follow from the labels."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from statpanel.functions.values import nan_to_null, status_of
 from statpanel.model import OK, ROW_ID
@@ -38,9 +38,12 @@ def conform(table: DataFrame, schema: StructType, *, lenient: bool = False) -> D
 
     With ``lenient`` a value that does not fit its type becomes null too.
     """
+    present = {field.name: field.dataType for field in table.schema}
 
-    def fitted(field):
-        column = F.col(field.name) if field.name in table.columns else F.lit(None)
+    def fitted(field: StructField) -> Column:
+        if present.get(field.name) == field.dataType:
+            return F.col(field.name)
+        column = F.col(field.name) if field.name in present else F.lit(None)
         return (column.try_cast if lenient else column.cast)(field.dataType).alias(field.name)
 
     return table.select(*map(fitted, schema))

@@ -21,8 +21,8 @@ def crosswalk(legacy: DataFrame, current: DataFrame) -> DataFrame:
 
     The ``outcome`` is ``unmatched``, ``matched`` or ``ambiguous``; only a match has a ``current_code``.
     """
-    old = checkpoint(_spellings(legacy).withColumnRenamed("indicator_code", "legacy_code"))
-    new = checkpoint(_spellings(current).where(F.col("text") != "").select("text", "indicator_code").distinct())
+    old = _spellings(legacy).withColumnRenamed("indicator_code", "legacy_code")
+    new = _spellings(current).where(F.col("text") != "").select("text", "indicator_code").distinct()
     totals = old.groupBy("legacy_code").agg(F.sum("row_count").alias("legacy_rows"))
     candidates = _count_candidates(old.select("legacy_code", "text").distinct(), new)
     count = F.coalesce("candidates", F.lit(0))
@@ -37,7 +37,7 @@ def crosswalk(legacy: DataFrame, current: DataFrame) -> DataFrame:
 
 def suggest_successors(legacy: DataFrame, current: DataFrame, threshold: float = NAME_SIMILARITY) -> DataFrame:
     """For each legacy code and name, the current one with the most similar name, if any is similar enough."""
-    old, new = (checkpoint(_spellings(side.where(none_null(["indicator_name"])))) for side in (legacy, current))
+    old, new = (_spellings(side.where(none_null(["indicator_name"]))) for side in (legacy, current))
     representatives = best_per_key(new, ["text"], [-F.col("row_count"), "indicator_code", "indicator_name"]).select(
         F.col("text").alias("match"),
         F.col("indicator_code").alias("current_code"),
@@ -73,8 +73,11 @@ def republished_groups(cells: DataFrame, min_distinct_values: int = 10) -> DataF
 
 
 def _spellings(observations: DataFrame) -> DataFrame:
-    """Each code and name with its ``row_count`` and normalised ``text``, which is thus computed only once."""
-    return (
+    """Each code and name with its ``row_count`` and normalised ``text``.
+
+    Without the checkpoint, a filter on ``text`` would be pushed into the scan and normalise every observation.
+    """
+    return checkpoint(
         observations.where(none_null(["indicator_code"]))
         .groupBy("indicator_code", "indicator_name")
         .agg(F.count("*").alias("row_count"))

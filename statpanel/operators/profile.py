@@ -12,6 +12,7 @@ from statpanel.model import NATURAL_KEY, OK, REGION, SERIES_KEY, STATUSES
 from statpanel.operators.dimensions import DIMENSIONS, section_coverage
 from statpanel.operators.slices import Slice
 from statpanel.plans.numbering import numbered
+from statpanel.plans.staging import checkpoint
 
 STATUS_COUNTS = tuple(f"rows_{status}" for status in STATUSES)
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -109,10 +110,8 @@ def estimate_distincts(observations: DataFrame, precision_bits: int = 14) -> Dat
     of 0.8% from 16 KiB.
     """
     estimates = {"series_estimate": SERIES_KEY, "key_estimate": NATURAL_KEY}
-    sketches = observations.groupBy("section").agg(
-        F.count("*").alias("row_count"),
-        *(F.hll_sketch_agg(_identity(key), precision_bits).alias(name) for name, key in estimates.items()),
-    )
+    sketched = [F.hll_sketch_agg(_identity(key), precision_bits).alias(name) for name, key in estimates.items()]
+    sketches = checkpoint(observations.groupBy("section").agg(F.count("*").alias("row_count"), *sketched))
     per_section = sketches.select(
         "section", "row_count", *(F.hll_sketch_estimate(name).alias(name) for name in estimates)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statpanel.model import PANEL_KEY, REGION, ROW_ID
 from statpanel.operators.dedup import keep_first, keep_largest, latest_cells
-from statpanel.operators.slices import Slice, latest_year
+from statpanel.operators.slices import Slice
 from statpanel.plans.numbering import top
 
 _SHOWN = ("object_name", "year", "indicator_value", "indicator_unit")
@@ -16,14 +16,24 @@ def top_rows(valid: DataFrame, count: int = 10) -> DataFrame:
     return top(_figures(valid), _by_value(), count, "rank").drop(ROW_ID)
 
 
+def top_of_latest_year(valid: DataFrame, count: int = 10) -> DataFrame:
+    """The largest observations of the input's greatest year.
+
+    Ranking by year first and then dropping any older leaders spares a scan to find that year.
+    """
+    leaders = top(_figures(valid), [F.desc_nulls_last("year"), *_by_value()], count, "rank")
+    latest = F.max("year").over(Window.partitionBy())
+    return leaders.withColumn("latest", latest).where(F.col("year") == F.col("latest")).select("rank", *_SHOWN)
+
+
 def top_by_first_row(valid: DataFrame, count: int = 10) -> DataFrame:
     """The leading territories of the latest year, each represented by its first row."""
-    return top_rows(keep_first(latest_year(_figures(valid)), ["object_name"]), count)
+    return top_of_latest_year(keep_first(_figures(valid), ["object_name", "year"]), count)
 
 
 def top_by_largest_row(valid: DataFrame, count: int = 15) -> DataFrame:
     """The leading territories of the latest year, each represented by its largest row."""
-    return top_rows(keep_largest(latest_year(_figures(valid)), ["object_name"]), count)
+    return top_of_latest_year(keep_largest(_figures(valid), ["object_name", "year"]), count)
 
 
 def first_by_territory_and_year(valid: DataFrame, count: int = 12) -> DataFrame:

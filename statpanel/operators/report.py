@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.formats import grouped, percent, span, text
-from statpanel.model import STATUSES
+from statpanel.functions.values import nan_to_null
 from statpanel.operators.checks import FAIL, PASS, WARN
 from statpanel.plans.joins import union_all
 
@@ -84,8 +84,12 @@ def _summary() -> dict[str, Column]:
         "Sections": grouped("total_sections"),
         "Year range": span("year_min", "year_max"),
         "Source collections": grouped("source_count"),
-        **{f"Rows: {status}": with_share(f"rows_{status}") for status in STATUSES},
-        **{f"Valid value {kind}": grouped(f"valid_value_{kind}", 4) for kind in ("min", "max", "mean")},
+        "Rows: ok": with_share("rows_ok"),
+        "Rows: no_data": with_share("rows_no_data"),
+        "Rows: hidden": with_share("rows_hidden"),
+        "Valid value min": grouped("valid_value_min", 4),
+        "Valid value max": grouped("valid_value_max", 4),
+        "Valid value mean": grouped(nan_to_null("valid_value_mean"), 4),
     }
 
 

@@ -16,7 +16,7 @@ from statpanel.functions.formats import round_half_even
 from statpanel.model import ROW_ID
 from statpanel.plans.joins import lookup
 from statpanel.plans.numbering import numbered_within, top
-from statpanel.plans.staging import checkpoint, stage
+from statpanel.plans.staging import stage
 
 STRATA = ("section", "object_level")
 DEFAULT_SIZE = 1000
@@ -108,9 +108,9 @@ def _odds(quota: Column, rows: Column, margin: float) -> Column:
 
 def _until_enough(attempt: Callable[[float], DataFrame], wanted: int) -> DataFrame:
     for margin in (MARGIN, 8 * MARGIN, float("inf")):
-        drawn = checkpoint(attempt(margin))
-        if drawn.count() >= wanted:
-            return drawn
+        drawn = stage(attempt(margin))
+        if drawn.rows >= wanted:
+            return drawn.frame
     raise RuntimeError("The table lost rows while it was being sampled")
 
 

@@ -1,11 +1,19 @@
-"""Submitting independent Spark actions side by side, so that small ones do not leave executors idle."""
+"""Keeping all cores busy when a single action would leave most of them idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from statpanel.model import ROW_ID
+
+# Fewer rows than this per task are written faster than they can be shuffled.
+_WORTH_SPREADING = 100_000
+# Rows move in runs of two to this power, which keeps the long repeats that compress well.
+_RUN_BITS = 11
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -16,3 +24,18 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def spread_for_writing(scan: DataFrame) -> DataFrame:
+    """Deal out the rows of a scan that has work for less than half of the cores.
+
+    A release is often delivered as one file with a row group or two, and encoding costs several times as much
+    as a shuffle. A table of any real size has splits to spare and is returned as it is, without being read.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() > 2 * cores:
+        return scan
+    loads = [rows for _, rows in scan.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    if 2 * len(loads) >= cores or max(loads, default=0) < _WORTH_SPREADING:
+        return scan
+    return scan.repartition(cores, F.shiftright(ROW_ID, _RUN_BITS))

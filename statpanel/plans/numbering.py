@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.columns import long_array
 from statpanel.plans.joins import lookup
-from statpanel.plans.staging import checkpoint
+from statpanel.plans.staging import checkpoint, stage
 
 # The most rows that one task is asked to sort and number by itself.
 SINGLE_TASK_ROWS = 100_000
@@ -27,11 +27,14 @@ def top(frame: DataFrame, order: Order, count: int, name: str = "position") -> D
 def numbered(frame: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """All rows, numbered from 1 in a new leading column.
 
-    The rows are sorted into ranges, each range numbers its own, and the sizes of the ranges before it are
-    added. Only one count per range is collected.
+    More rows than one task should sort are sorted into ranges. Each range numbers its own and adds the sizes
+    of the ranges before it, so only one count per range is collected.
     """
+    staged = stage(frame)
+    if staged.rows <= SINGLE_TASK_ROWS:
+        return top(staged.frame, order, staged.rows, name)
     ranged = checkpoint(
-        frame.orderBy(*order).withColumns(
+        staged.frame.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )

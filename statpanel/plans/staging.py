@@ -2,9 +2,9 @@
 
 import tempfile
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
@@ -19,6 +19,10 @@ class Staged:
     rows: int
     size_bytes: int
 
+    def select(self, *columns: Column | str) -> "Staged":
+        """Some of the columns, perhaps renamed, for which the measured size is still an upper bound."""
+        return replace(self, frame=self.frame.select(*columns))
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that unset."""
@@ -43,14 +47,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> Staged:
-    """Checkpoint a table and measure it, so that the next step can be chosen by its real size."""
-    frame = checkpoint(frame)
+    """Checkpoint a table and measure it in the same pass, so the next step can go by its real size."""
     row_bytes = F.lit(_FIELD_BYTES * (len(frame.columns) + 1)).cast("long")
     for field in frame.schema:
         if not isinstance(field.dataType, NumericType | BooleanType):
             row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    rows, size_bytes = frame.agg(F.count("*"), F.sum(row_bytes)).first()
-    return Staged(frame, rows, size_bytes or 0)
+    size = Observation()
+    stored = checkpoint(frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    measured = size.get
+    return Staged(stored, measured["rows"], measured["bytes"] or 0)
 
 
 def spool(frame: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 When every text lists its trigrams from the rarest up, two texts with a similarity of at least ``t`` share one
 within the first ``1 - t`` of both lists (prefix filtering; Xiao et al., "Top-k Set Similarity Joins", ICDE
-2009). The search starts with a high ``t``, where only a few rare trigrams are joined. Only the texts whose best
-match so far lies below ``t`` go on, each looking only for something at least as good as what it has.
+2009). The search starts with a high ``t``, where only a few rare trigrams are joined. Only the texts whose
+best match so far lies below ``t`` go on, each looking only for something at least as good as what it has.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.text import jaccard, trigrams
 from statpanel.plans.joins import lookup, union_all
-from statpanel.plans.staging import checkpoint
+from statpanel.plans.staging import Staged, checkpoint, stage
 
 # The similarities searched for before the caller's threshold. Each doubles the distance of the one before.
 _LEVELS = (0.9, 0.8)
@@ -19,83 +19,89 @@ _LEVELS = (0.9, 0.8)
 _SLACK = 1e-9
 
 
-def best_matches(texts: DataFrame, candidates: DataFrame, threshold: float, *, others_only: bool = False) -> DataFrame:
+def best_matches(
+    texts: DataFrame, candidates: DataFrame, threshold: float, *, others_only: bool = False
+) -> DataFrame:
     """``text``, ``match`` and ``similarity`` for each text that has a candidate reaching ``threshold``.
 
-    Both inputs have a column ``text``. Ties go to the smallest match. With ``others_only`` a text does not
-    match itself.
+    Both inputs have a column ``text``. An equal candidate wins, unless ``others_only`` rules it out. Other
+    ties go to the smallest match.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
-    sides = union_all([texts.select("text", F.lit(True).alias("asks")), candidates.select("text", F.lit(False).alias("asks"))])
-    known = checkpoint(
-        sides.where(F.length("text") >= 3)
-        .groupBy("text")
-        .agg(F.max("asks").alias("asks"), (~F.min("asks")).alias("offers"))
-        .withColumns(
-            {"id": F.monotonically_increasing_id(), "grams": F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))}
-        )
-    )
+    known = stage(_with_rarest_first(_distinct_texts(texts, candidates)))
     finds_itself = F.col("offers") & F.lit(not others_only)
-    asking = known.where("asks")
-    found = [asking.where(finds_itself).select("text", F.col("text").alias("match"), F.lit(1.0).alias("similarity"))]
-
-    prefixes = checkpoint(_prefixes(known, threshold))
-    nothing_yet = {"match": F.lit(None).cast("string"), "similarity": F.lit(None).cast("double")}
-    waiting = asking.where(~finds_itself).select("id", "text", "grams").withColumns(nothing_yet)
+    searched = known.frame.where("asks").select(
+        "id",
+        "text",
+        "grams",
+        F.when(finds_itself, F.col("text")).alias("match"),
+        F.when(finds_itself, 1.0).otherwise(0.0).alias("similarity"),
+    )
+    settled_at = 1.0
     for level in [*(level for level in _LEVELS if level > threshold), threshold]:
-        if waiting.isEmpty():
+        waiting = stage(searched.where(F.col("similarity") < settled_at))
+        if not waiting.rows:
             break
-        searched = checkpoint(_search(waiting, known, prefixes, level, threshold))
-        is_settled = F.coalesce("similarity", F.lit(0.0)) >= level
-        found.append(searched.where(is_settled).select("text", "match", "similarity"))
-        waiting = searched.where(~is_settled)
-    return union_all(found)
+        improved = checkpoint(_search(waiting, known, level))
+        searched = searched.where(F.col("similarity") >= settled_at).unionByName(improved)
+        settled_at = level
+    return searched.where(F.col("similarity") >= threshold).select("text", "match", "similarity")
 
 
-def _prefixes(known: DataFrame, threshold: float) -> DataFrame:
-    """The rare trigrams of each text, with the text's ``size`` and how many trigrams are ``left`` from there."""
-    grams = known.select("id", "offers", F.size("grams").alias("size"), F.explode("grams").alias("gram"))
-    frequencies = grams.groupBy("gram").agg(F.count_if("offers").alias("frequency"))
-    rarest_first = Window.partitionBy("id").orderBy("frequency", "gram")
-    return (
-        lookup(grams, frequencies, ["gram"])
-        .withColumn("left", F.col("size") - F.row_number().over(rarest_first) + 1)
-        .where(_in_prefix(F.lit(threshold)))
-        .drop("frequency")
+def _distinct_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each text once, with a short ``id`` and whether it ``asks`` for a match or ``offers`` to be one."""
+    sides = union_all(
+        side.select("text", F.lit(asks).alias("asks")) for side, asks in ((texts, True), (candidates, False))
     )
+    merged = sides.groupBy("text").agg(F.max("asks").alias("asks"), (~F.min("asks")).alias("offers"))
+    return checkpoint(merged.withColumn("id", F.monotonically_increasing_id()))
 
 
-def _search(waiting: DataFrame, known: DataFrame, prefixes: DataFrame, level: float, threshold: float) -> DataFrame:
-    """``waiting`` with each text's best match so far, which is its very best if it reaches ``level``."""
-    needed = F.col("needed")
-    goals = waiting.select("id", F.greatest("similarity", F.lit(level)).alias("needed"))
-    probes = prefixes.join(goals, "id").where(_in_prefix(needed)).drop("offers")
-    index = prefixes.where(F.col("offers") & _in_prefix(F.lit(level))).select(
-        "gram", F.col("id").alias("other_id"), F.col("size").alias("other_size"), F.col("left").alias("other_left")
+def _with_rarest_first(texts: DataFrame) -> DataFrame:
+    """The texts that have trigrams, with their hashes as ``grams``, ordered by how few candidates hold them."""
+    grams = texts.select("id", "offers", F.explode(trigrams("text")).alias("gram"))
+    hashed = grams.withColumn("gram", F.xxhash64("gram"))
+    frequencies = hashed.groupBy("gram").agg(F.count_if("offers").alias("frequency"))
+    ordered = F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"]
+    return texts.join(lookup(hashed, frequencies, ["gram"]).groupBy("id").agg(ordered.alias("grams")), "id")
+
+
+def _search(waiting: Staged, known: Staged, level: float) -> DataFrame:
+    """The waiting texts, each with its best match so far, which is its very best if it reaches ``level``."""
+    needed = F.greatest("similarity", F.lit(level))
+    probes = _prefixes(waiting.frame, needed, "similarity")
+    index = _prefixes(known.frame.where("offers"), F.lit(level)).withColumnsRenamed(
+        {name: f"other_{name}" for name in ("id", "size", "place")}
     )
-    # At the first trigram that two texts share, they can share at most what is left of the shorter list.
+    # From the first trigram that two texts share, they can share at most the shorter of the two remainders.
+    remainder = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
     least_overlap = needed / (1 + needed) * (F.col("size") + F.col("other_size"))
     pairs = (
         lookup(index, probes, ["gram"])
-        .where((F.col("id") != F.col("other_id")) & (F.least("left", "other_left") >= least_overlap - _SLACK))
+        .where((F.col("id") != F.col("other_id")) & (remainder >= least_overlap - _SLACK))
         .select("id", "other_id")
         .distinct()
     )
-    others = known.where("offers").select(
+    others = known.select(
         F.col("id").alias("other_id"), F.col("text").alias("match"), F.col("grams").alias("other_grams")
     )
-    scored = (
+    best = (
         lookup(lookup(pairs, waiting.select("id", "grams"), ["id"]), others, ["other_id"])
         .select("id", "match", jaccard(F.col("grams"), F.col("other_grams")).alias("similarity"))
-        .unionByName(waiting.where(F.isnotnull("match")).select("id", "match", "similarity"))
-    )
-    best = scored.groupBy("id").agg(
-        F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
-        F.max("similarity").alias("similarity"),
+        .unionByName(waiting.frame.select("id", "match", "similarity"))
+        .groupBy("id")
+        .agg(
+            F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
+            F.max("similarity").alias("similarity"),
+        )
     )
-    return waiting.drop("match", "similarity").join(best.where(F.col("similarity") >= threshold), "id", "left")
+    return waiting.frame.select("id", "text", "grams").join(best, "id")
 
 
-def _in_prefix(similarity: Column) -> Column:
-    return F.col("left") >= similarity * F.col("size") - _SLACK
+def _prefixes(texts: DataFrame, similarity: Column, *kept: str) -> DataFrame:
+    """The trigrams of each text among which any text of this similarity must share one, with their places."""
+    size = F.size("grams")
+    length = size - F.ceil(similarity * size - _SLACK).cast("int") + 1
+    prefix = F.posexplode(F.slice("grams", 1, length)).alias("place", "gram")
+    return texts.select("id", size.alias("size"), *kept, prefix)

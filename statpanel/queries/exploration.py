@@ -169,7 +169,7 @@ TOP_LATEST_MAX_SQL = _top_sql(
 
 def top_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest regional product observations of the latest year."""
-    return rankings.top_rows(slices.latest_year(slices.REGIONAL_PRODUCT.of(_valid(spark, data_dir))))
+    return rankings.top_of_latest_year(slices.REGIONAL_PRODUCT.of(_valid(spark, data_dir)))
 
 
 TOP_LATEST_ROWS_SQL = _top_sql(_latest_sql(_PRODUCT), 10)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from statpanel.jobs.build import build
 from statpanel.jobs.intake import load_records
-from statpanel.jobs.process import process, store_dimension, store_labelled
+from statpanel.jobs.process import export_labelled, process, store_dimension, store_labelled
 from statpanel.model import LABELLED_COLUMNS, LABELLED_SCHEMA, OBSERVATION_COLUMNS, OK
 from statpanel.operators.dimensions import DIMENSIONS, catalogue
 from statpanel.operators.records import parse_records
@@ -131,9 +131,9 @@ def export_parquet_codecs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole labelled table as gzip CSV, and read it back with its declared types."""
-    path = Layout.under(scratch_path(spark, "export")).path(FULL, "csv_gz")
-    write_csv(labelled(spark, data_dir).select(*LABELLED_COLUMNS), path, gzip=True)
-    return read_csv(spark, path, LABELLED_SCHEMA)
+    layout = Layout.under(scratch_path(spark, "export"))
+    export_labelled(labelled(spark, data_dir).select("row_id", *LABELLED_COLUMNS), layout)
+    return read_csv(spark, layout.path(FULL, "csv_gz"), LABELLED_SCHEMA)
 
 
 EXPORT_CSV_GZIP_SQL = f"""

@@ -79,6 +79,9 @@ def validate_submitted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_verdict(validate_path(spark, table_path(data_dir, SUBMITTED), report_path))
 
 
+SUBMITTED_CHECKS_SQL = f"SELECT * FROM {_checks_sql(SUBMITTED)}"
+
+
 def validate_sample_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick recurring check: validate only the stored sample, allowing no warning but duplicate keys."""
     root = scratch_path(spark, "validation")
@@ -264,7 +267,7 @@ SELECT 'summary' AS part, unnest(range(1, 13))::INT AS position,
               || [year_min || '–' || year_max, format('{{:,}}', source_count)]
               || [format('{{:,}} ({{:.1f}}%)', n, n / nullif(total_rows, 0) * 100)
                   FOR n IN [rows_ok, rows_no_data, rows_hidden]]
-              || [replace(format('{{:,.4f}}', x), 'inf', '∞')
+              || [replace(format('{{:,.4f}}', nullif(x, 'NaN')), 'inf', '∞')
                   FOR x IN [valid_value_min, valid_value_max, valid_value_mean]]) AS shown
 FROM ({DATASET_PROFILE_SQL})
 UNION ALL

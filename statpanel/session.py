@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Observations compress about fifty-fold, so a byte of input is far more work than Spark assumes.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "512k",
     # Keeps sketch aggregates over a few thousand groups in a hash map instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Lets Spark drop a checkpoint once no DataFrame refers to it.

@@ -81,12 +81,11 @@ def write_partitioned(
 ) -> None:
     """Store a table with one folder per value of ``by``.
 
-    With ``keep_others`` only the folders that ``frame`` has rows for are replaced. The rebalance gathers
-    small folders into few files and spreads a large one over many tasks.
+    With ``keep_others`` only the folders that ``frame`` has rows for are replaced. Each task writes a file for
+    every value that it holds, so bring equal values together first.
     """
     (
-        frame.hint("rebalance", *map(F.col, by))
-        .write.mode("overwrite")
+        frame.write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic" if keep_others else "static", **compression.options())
         .partitionBy(*by)
         .parquet(path)

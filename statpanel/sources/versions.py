@@ -116,7 +116,9 @@ class BucketedTable:
     def _store(self, rows: DataFrame, after: Version | None, notes: dict[str, Any]) -> None:
         folder = self._versions.new_folder()
         path = self._versions.path(folder)
-        write_partitioned(rows.withColumn(_BUCKET, _bucket(notes)), path, [_BUCKET])
+        # Unlike a repartition, a rebalance spreads an oversized bucket over several tasks.
+        bucketed = rows.withColumn(_BUCKET, _bucket(notes)).hint("rebalance", F.col(_BUCKET))
+        write_partitioned(bucketed, path, [_BUCKET])
         names = (name.partition("=") for name in files.list_names(self._spark, path))
         written = {bucket: folder for column, _, bucket in names if column == _BUCKET}
         self._versions.commit(after, **{**notes, "folders": notes["folders"] | written})

@@ -1,12 +1,20 @@
 """Comparing tables as multisets of rows, with a tolerance for floating-point sums."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import spark_partition_id
+
+from statpanel.queries.index import QUERIES
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -19,6 +27,38 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+class QueriedFolder:
+    """The results of some queries on a folder. They run side by side, since each mostly waits on small jobs."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, names: Iterable[str] = QUERIES) -> None:
+        self.data_dir = data_dir
+        self._duckdb = connect(data_dir)
+
+        def run(name: str) -> pa.Table:
+            return QUERIES[name](spark, data_dir).toArrow()
+
+        with ThreadPoolExecutor(6) as pool:
+            self._results = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
+
+    def result(self, name: str) -> pa.Table:
+        """What a query returned; its error is raised here."""
+        return self._results[name].result()
+
+    def rows(self, name: str) -> list[dict]:
+        """What a query returned, as dictionaries."""
+        return self.result(name).to_pylist()
+
+    def sql(self, statement: str, **views: pa.Table) -> pa.Table:
+        """Run SQL over the folder's tables and any further ones."""
+        for name, view in views.items():
+            self._duckdb.register(name, view)
+        return self._duckdb.sql(statement).to_arrow_table()
+
+    def fetch(self, statement: str, **views: pa.Table) -> list[tuple]:
+        """Run SQL and return tuples."""
+        return list(zip(*(column.to_pylist() for column in self.sql(statement, **views).columns)))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order."""
     assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
@@ -40,3 +80,16 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     chosen = frame.select(*columns) if columns else frame
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage returns."""
+    loads = [count for _, count in frame.select(spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    return max(loads) / sum(loads)
