@@ -51,9 +51,10 @@ def unify_indicators(
     """One row per release and indicator code, with its ``stable_code`` and ``agreed_name``.
 
     ``releases`` go from oldest to newest. A group of merged codes is led by its smallest code in the newest
-    release, preferring stable codes, and takes the name that this code most often has there. ``basis`` tells
-    why a code is in its group: ``code`` for the leader, else ``figures`` or ``name``. ``code_count`` is the
-    number of codes in the group.
+    release, preferring stable codes, and takes the name that this code most often has there. A leader that
+    is a release's own code is written ``release:code``, so that it cannot collide with a stable one. ``basis``
+    tells why a code is in its group: ``code`` for the leader, else ``figures`` or ``name``. ``code_count`` is
+    the number of codes in the group.
 
     Two codes print the same figures if they share ``min_shared_values`` different values that make up
     ``min_shared_share`` of the smaller one's figures, which allows for revisions and a partial overlap.
@@ -75,9 +76,8 @@ def unify_indicators(
     by_figures = checkpoint(_figure_links(rows, _blocks(codes, name_similarity), min_shared_values, min_shared_share))
     grouped = connected_groups(codes, by_figures.unionByName(_name_links(codes)), "node")
 
-    leaders = codes.select(
-        F.col("node").alias("group"), F.col("indicator_code").alias("stable_code"), F.col("name").alias("agreed_name")
-    )
+    stable_code = F.concat_ws(":", F.nullif("scheme", F.lit(_STABLE_SCHEME)), "indicator_code")
+    leaders = codes.select("node", stable_code, "name").toDF("group", "stable_code", "agreed_name")
     confirmed = by_figures.select(F.explode(F.array("node", "other")).alias("node"), F.lit("figures").alias("proof"))
     basis = F.when(F.col("node") == F.col("group"), "code").otherwise(F.coalesce("proof", F.lit("name")))
     return (
