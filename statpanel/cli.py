@@ -34,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("statpanel").setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(), args)
-    except (FileNotFoundError, ValueError) as problem:
+    except (FileNotFoundError, FileExistsError, ValueError) as problem:
         log.error("%s", problem)
         return BAD_INPUT
 
@@ -117,10 +117,12 @@ def _verdict(validation: Validation) -> int:
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> int:
-    if args.output:
-        write_parquet(result, args.output)
-    else:
+    if args.output is None:
         result.show(args.show, truncate=False)
+    elif files.exists(result.sparkSession, args.output):
+        raise FileExistsError(f"{args.output} exists already")
+    else:
+        write_parquet(result, args.output)
     return DONE
 
 
@@ -149,7 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--report", default="quality_report.md", help="where the Markdown report goes")
 
     result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--output", help="write the whole result to this Parquet folder")
+    result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=500, metavar="ROWS", help="or print this many rows")
 
     parser = argparse.ArgumentParser(prog="statpanel", description=__doc__)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statpanel.model import LABELLED_COLUMNS
 from statpanel.operators.checks import rejection_reason
-from statpanel.operators.records import FAULTS, LOADED, parse_records
+from statpanel.operators.records import LOADED, parse_records
 from statpanel.plans.concurrency import together
 from statpanel.sources.parquet import write_parquet
 
@@ -21,14 +21,11 @@ class Intake:
 
 
 def load_records(records: DataFrame, accepted_path: str, quarantine_path: str) -> Intake:
-    """Store CSV records as labelled observations, and the faulty ones with file name, text and outcome.
-
-    Headers and blank records are neither data nor faults, so they go to neither table.
-    """
+    """Store CSV records as labelled observations, and all the others with file name, text and outcome."""
     parsed = parse_records(records)
     loaded = parsed.where(F.col("outcome") == LOADED).select("record_id", *LABELLED_COLUMNS)
-    faulty = parsed.where(F.col("outcome").isin(*FAULTS)).select(*records.columns, "outcome")
-    return _store(loaded, accepted_path, faulty, quarantine_path)
+    others = parsed.where(F.col("outcome") != LOADED).select(*records.columns, "outcome")
+    return _store(loaded, accepted_path, others, quarantine_path)
 
 
 def quarantine_rows(submitted: DataFrame, accepted_path: str, quarantine_path: str) -> Intake:

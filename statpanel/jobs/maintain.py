@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from statpanel.model import LABELLED_SCHEMA, ROW_ID
+from statpanel.model import ANY_RELEASE_SCHEMA, LABELLED_SCHEMA, ROW_ID
 from statpanel.operators.labels import conform, label
 from statpanel.operators.releases import merge_values, one_row_per_cell
 from statpanel.sources.layout import checked_name
@@ -14,10 +14,7 @@ from statpanel.sources.versions import VersionedFolder
 _RELEASE = StructField("release", StringType())
 _ROW_ID = StructField(ROW_ID, LongType())
 
-# Older releases have 64-bit years, so the archive widens that column for all of them.
-_ARCHIVED_SCHEMA = StructType(
-    [_ROW_ID, *(StructField("year", LongType()) if f.name == "year" else f for f in LABELLED_SCHEMA)]
-)
+_ARCHIVED_SCHEMA = StructType([_ROW_ID, *ANY_RELEASE_SCHEMA])
 _YEARLY_SCHEMA = StructType([_RELEASE, _ROW_ID, *LABELLED_SCHEMA])
 
 

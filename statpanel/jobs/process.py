@@ -73,7 +73,8 @@ def process(
     labelled = label(read_release(spark, input_path))
     first, *derived = steps = _steps(layout, options)
     folders = {step.name: [layout.path(out.table, out.file_format) for out in step.outputs] for step in steps}
-    if any(files.lies_within(spark, input_path, path) for paths in folders.values() for path in paths):
+    planned = {path for paths in folders.values() for path in paths}
+    if any(files.lies_within(spark, input_path, path) for path in planned):
         raise ValueError(f"The outputs would overwrite the input {input_path}")
     release = stamps.fingerprint(spark, input_path)
 
@@ -91,6 +92,8 @@ def process(
         return step.outputs
 
     written = run(first, labelled)
+    if written and (leftovers := layout.stored_paths(spark) - planned):
+        log.warning("These options do not rewrite %s, which may hold an earlier release", ", ".join(sorted(leftovers)))
     stored = layout.read(spark, FULL)
     results = together(spark, *(partial(run, step, stored) for step in derived))
     return [*written, *(output for result in results for output in result)]

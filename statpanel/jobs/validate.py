@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statpanel.model import LABELLED_SCHEMA
+from statpanel.model import ANY_RELEASE_SCHEMA
 from statpanel.operators.checks import DEFAULT_POLICY, FULL_RELEASE, Expectations, Policy, gate, run_checks
 from statpanel.operators.labels import conform
 from statpanel.operators.profile import headline_figures, section_summary
@@ -67,7 +67,7 @@ def validate(
 ) -> Validation:
     """Check and profile a table, and write the report, naming ``source``, whatever the verdict."""
     spark = table.sparkSession
-    known = conform(table, LABELLED_SCHEMA, lenient=True)
+    known = conform(table, ANY_RELEASE_SCHEMA, lenient=True)
     checks, figures, sections = together(
         spark,
         lambda: checkpoint(run_checks(table, expected)),

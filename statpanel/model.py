@@ -37,6 +37,11 @@ OBSERVATION_SCHEMA = StructType(
 )
 LABELLED_SCHEMA = StructType([*OBSERVATION_SCHEMA.fields, StructField("value_status", StringType())])
 
+# The layout that fits every release, since older ones have 64-bit years.
+ANY_RELEASE_SCHEMA = StructType(
+    [StructField("year", LongType()) if field.name == "year" else field for field in LABELLED_SCHEMA]
+)
+
 # A message of the change feed, and the two kinds of change that it can carry.
 FEED_SCHEMA = StructType(
     [

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.model import PANEL_KEY
@@ -119,22 +119,20 @@ def _refine(scores: DataFrame, split: DataFrame, count: int) -> DataFrame:
 
 
 def _nearest_means(scores: DataFrame, split: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Each region's nearest cluster mean. The means are a table with a row per profile and a column per cluster."""
     score = F.col("score")
-    columns = {cluster: f"mean_{cluster}" for cluster in sizes}
-    means = stage(
-        lookup(scores, split.select("object_name", "cluster"), ["object_name"])
-        .groupBy(*PANEL_KEY)
-        .agg(*((F.sum(F.when(F.col("cluster") == c, score).otherwise(0.0)) / sizes[c]).alias(name) for c, name in columns.items()))
-    )
-    lengths = means.frame.agg(*(F.sum(F.col(name) ** 2).alias(name) for name in columns.values())).first()
-    options = [
-        F.struct((F.sum(score * (score - 2 * F.col(name))) + lengths[name]).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, name in columns.items()
-    ]
+    placed = lookup(scores, split.select("object_name", "cluster"), ["object_name"])
+    sums = stage(placed.groupBy(*PANEL_KEY).pivot("cluster", list(sizes)).sum("score"))
+    means = {cluster: F.coalesce(str(cluster), F.lit(0.0)) / size for cluster, size in sizes.items()}
+    lengths = dict(zip(means, sums.frame.agg(*(F.sum(mean * mean) for mean in means.values())).first()))
+
+    def option(cluster: int) -> Column:
+        distance = F.sum(score * (score - 2 * means[cluster])) + lengths[cluster]
+        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
+
     return (
-        lookup(scores, means, PANEL_KEY, "left")
-        .fillna(0.0, list(columns.values()))
+        lookup(scores, sums, PANEL_KEY, "left")
         .groupBy("object_name")
-        .agg(F.array_min(F.array(*options)).alias("nearest"))
+        .agg(F.array_min(F.array(*map(option, sizes))).alias("nearest"))
         .select("object_name", "nearest.cluster", F.greatest("nearest.distance", F.lit(0.0)).alias("distance"))
     )

@@ -24,7 +24,8 @@ def impute(observations: DataFrame, held_out: Column | None = None) -> DataFrame
     """
     value = F.col("indicator_value")
     rows = observations.where(none_null(CELL_KEY) & (is_usable(value) | (value == NO_DATA_VALUE)))
-    points = best_per_key(rows.select(*CELL_KEY, value, "indicator_unit", ROW_ID), CELL_KEY, [~is_usable(value), ROW_ID])
+    figures = rows.select(*CELL_KEY, value, "indicator_unit", ROW_ID)
+    points = best_per_key(figures, CELL_KEY, [~is_usable(value), ROW_ID])
     hidden = is_usable(value) & (F.lit(False) if held_out is None else held_out)
     # Every window below lies within one panel, so they all share this one shuffle.
     panels = points.select(

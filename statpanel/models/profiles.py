@@ -1,19 +1,20 @@
 """Regional profiles: how the regions stand on one indicator and breakdown in its latest year."""
 
-from collections.abc import Iterable, Iterator
+import operator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.model import PANEL_KEY, REGION
 from statpanel.operators.dedup import latest_cells
 from statpanel.operators.slices import Slice
 
-# Profiles are made dense this many at a time, which bounds the memory of a task.
-_BLOCK_ROWS = 1024
+# Profiles and regions are made dense this many at a time, which bounds the memory of a task.
+_BLOCK = 1024
 
 Profiles = pa.Table | pa.RecordBatch
 
@@ -24,39 +25,58 @@ def regional_profiles(observations: DataFrame, min_distinct_values: int = 10) ->
     The scores have mean 0 and standard deviation 1, and a region that a profile lacks counts as 0. A
     cross-section with too few distinct values has no pattern to speak of and gives no profile.
     """
-    points = F.sort_array(F.collect_list(F.struct("object_name", "indicator_value"))).alias("points")
+    # Adding zero turns a negative zero, which an array would count as a value of its own, into zero.
+    point = F.struct("object_name", (F.col("indicator_value") + 0.0).alias("value"))
     profiles = (
         latest_cells(Slice(REGION).of(observations))
         .groupBy(*PANEL_KEY)
-        .agg(points)
-        .select(*PANEL_KEY, F.col("points.object_name").alias("regions"), F.col("points.indicator_value").alias("scores"))
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .select(*PANEL_KEY, F.col("points.object_name").alias("regions"), F.col("points.value").alias("scores"))
         .where(F.size(F.array_distinct("scores")) >= min_distinct_values)
     )
     # Scaling to the largest value first keeps the squares from overflowing.
-    scaled = _adjusted(profiles, F.greatest(F.array_max("scores"), -F.array_min("scores")), lambda x, top: x / top)
-    centred = _adjusted(scaled, _mean(lambda x: x), lambda x, mean: x - mean)
-    return _adjusted(centred, F.sqrt(_mean(lambda x: x * x)), lambda x, deviation: x / deviation)
+    scaled = _adjusted(profiles, operator.truediv, F.greatest(F.array_max("scores"), -F.array_min("scores")))
+    centred = _adjusted(scaled, operator.sub, _mean(lambda score: score))
+    return _adjusted(centred, operator.truediv, F.sqrt(_mean(lambda score: score * score)))
+
+
+def blocks(batches: Iterable[Profiles]) -> Iterator[Profiles]:
+    """The batches cut into pieces that are small enough to make dense."""
+    for batch in batches:
+        yield from (batch.slice(start, _BLOCK) for start in range(0, len(batch), _BLOCK))
 
 
 def dense(profiles: Profiles, regions: pa.Array) -> np.ndarray:
     """The scores with one row per profile and one column for each of ``regions``; others are left out."""
-    columns = pc.index_in(pc.list_flatten(profiles["regions"]), value_set=regions).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(profiles.num_rows), pc.list_value_length(profiles["regions"]).to_numpy())
-    matrix = np.zeros((profiles.num_rows, len(regions) + 1))
-    matrix[rows, columns] = pc.list_flatten(profiles["scores"]).to_numpy()
+    rows = np.repeat(np.arange(len(profiles)), _region_counts(profiles))
+    matrix = np.zeros((len(profiles), len(regions) + 1))
+    matrix[rows, places_in(regions, pc.list_flatten(profiles["regions"]))] = pc.list_flatten(profiles["scores"])
     return matrix[:, :-1]
 
 
-def blocks(batches: Iterable[Profiles]) -> Iterator[Profiles]:
-    """The batches cut into pieces that are small enough to make dense."""
-    for batch in batches:
-        yield from (batch.slice(start, _BLOCK_ROWS) for start in range(0, batch.num_rows, _BLOCK_ROWS))
+def cosines(left: Profiles, right: Profiles) -> np.ndarray:
+    """The similarity of each profile on the left (row) to each on the right (column)."""
+    regions = pc.unique(pc.list_flatten(left["regions"]))
+    shared = regions.filter(pc.is_in(regions, value_set=pc.unique(pc.list_flatten(right["regions"]))))
+    products = np.zeros((len(left), len(right)))
+    for some_regions in blocks([shared]):
+        products += dense(left, some_regions) @ dense(right, some_regions).T
+    return products / np.sqrt(_region_counts(left))[:, None] / np.sqrt(_region_counts(right))
+
+
+def places_in(known: pa.Array, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The index of each text among the known ones, or -1."""
+    return pc.index_in(texts, value_set=known).fill_null(-1).to_numpy()
+
+
+def _region_counts(profiles: Profiles) -> np.ndarray:
+    return pc.list_value_length(profiles["regions"]).to_numpy()
 
 
-def _mean(term):
+def _mean(term: Callable[[Column], Column]) -> Column:
     return F.aggregate("scores", F.lit(0.0), lambda total, score: total + term(score)) / F.size("scores")
 
 
-def _adjusted(profiles: DataFrame, figure, adjust) -> DataFrame:
-    """Apply one figure of each profile to all its scores, computing the figure once per profile."""
+def _adjusted(profiles: DataFrame, adjust: Callable[[Column, Column], Column], figure: Column) -> DataFrame:
+    """Apply one figure of each profile to all its scores. Inside ``transform`` it would be computed per score."""
     return profiles.withColumn("scores", F.zip_with("scores", F.array_repeat(figure, F.size("scores")), adjust))

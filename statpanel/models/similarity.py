@@ -13,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from statpanel.functions.columns import long_array
 from statpanel.model import PANEL_KEY
-from statpanel.models.profiles import Profiles, blocks, dense
+from statpanel.models.profiles import Profiles, blocks, cosines, places_in
 from statpanel.operators.dedup import best_per_key
 from statpanel.plans.staging import checkpoint, stage
 
@@ -28,38 +29,13 @@ AUDIT_SIZE = 512
 # One task compares about this many profiles with as many others, however crowded their pivot is.
 TILE_ROWS = 4096
 
-_PROFILE_SCHEMA = "indicator_code string, subsection string, regions array<string>, scores array<double>"
-_MATCH_TYPES = {"match_code": "string", "match_subsection": "string", "similarity": "double"}
-
-
-class _Targets:
-    """Some profiles, prepared to be compared with many others."""
-
-    def __init__(self, profiles: pa.Table) -> None:
-        self.count = profiles.num_rows
-        self._regions = pc.unique(pc.list_flatten(profiles["regions"]))
-        self._codes = pc.unique(profiles["indicator_code"])
-        self._code_numbers = self._number(profiles)
-        self._directions = self._direct(profiles)
-
-    def cosines(self, profiles: Profiles) -> np.ndarray:
-        """The similarity of each given profile (row) to each target (column)."""
-        return self._direct(profiles) @ self._directions.T
-
-    def foreign_cosines(self, profiles: Profiles) -> np.ndarray:
-        """The same, with minus infinity where both belong to one indicator."""
-        return np.where(self._number(profiles)[:, None] == self._code_numbers, -np.inf, self.cosines(profiles))
-
-    def nearest(self, profiles: Profiles) -> np.ndarray:
-        """For each given profile, the targets from the nearest to the farthest."""
-        return np.argsort(-self.cosines(profiles), axis=1, kind="stable").astype(np.int32)
-
-    def _direct(self, profiles: Profiles) -> np.ndarray:
-        lengths = np.sqrt(pc.list_value_length(profiles["scores"]).to_numpy())
-        return dense(profiles, self._regions) / lengths[:, None]
-
-    def _number(self, profiles: Profiles) -> np.ndarray:
-        return pc.index_in(profiles["indicator_code"], value_set=self._codes).fill_null(-1).to_numpy()
+_ROUTED_SCHEMA = (
+    "indicator_code string, subsection string, regions array<string>, scores array<double>, pivots array<int>"
+)
+_MATCH_SCHEMA = pa.schema(
+    {**dict.fromkeys([*PANEL_KEY, "match_code", "match_subsection"], pa.string()), "similarity": pa.float64()}
+)
+_BY_KEY = [(name, "ascending") for name in PANEL_KEY]
 
 
 def most_similar(profiles: DataFrame, tolerance: float = 0.02, recall: float = 0.99, seed: int = 42) -> DataFrame:
@@ -69,104 +45,103 @@ def most_similar(profiles: DataFrame, tolerance: float = 0.02, recall: float = 0
     The match is null only if no other indicator has a profile.
     """
     staged = stage(profiles)
-    profiles, total = staged.frame, staged.rows
-    matches = profiles.limit(0).select(*PANEL_KEY, *(F.lit(None).cast(t).alias(n) for n, t in _MATCH_TYPES.items()))
-    if total:
-        pivots = _sample(profiles, min(math.ceil(math.sqrt(total) / 2), MAX_PIVOTS), f"pivots:{seed}")
-        filed = checkpoint(_route(_without_copies(profiles), pivots, 1))
-        needs = _pivots_needed(filed, pivots, _sample(profiles, AUDIT_SIZE, f"audit:{seed}"), tolerance)
-        widths = {int(np.quantile(needs, recall, method="higher")), pivots.value.num_rows} if needs else set()
-        for width in sorted(widths):
-            unmatched = profiles.join(matches, list(PANEL_KEY), "anti")
-            found = _search(checkpoint(_route(unmatched, pivots, width)), filed, pivots.value.num_rows)
-            so_far = stage(matches.unionByName(found))
-            matches = so_far.frame
-            if so_far.rows == total:
-                break
-    return profiles.select(*PANEL_KEY, F.size("regions").cast("long").alias("region_count")).join(
-        matches, list(PANEL_KEY), "left"
-    )
+    pivot_count = min(math.ceil(math.sqrt(staged.rows) / 2), MAX_PIVOTS)
+    pivots = _sample(staged.frame, pivot_count, f"pivots:{seed}")
+    filed = checkpoint(_route(_without_copies(staged.frame), pivots, width=1))
+    needs = _widths_needed(filed, pivots, _sample(staged.frame, AUDIT_SIZE, f"audit:{seed}"), tolerance)
+    widths = {int(np.quantile(needs, recall, method="higher")), pivot_count} if needs else set()
+
+    matches = profiles.sparkSession.createDataFrame(_MATCH_SCHEMA.empty_table())
+    for width in sorted(widths):
+        seeking = checkpoint(_route(staged.frame.join(matches, list(PANEL_KEY), "anti"), pivots, width))
+        so_far = stage(matches.unionByName(_search(seeking, filed, pivot_count)))
+        matches = so_far.frame
+        if so_far.rows == staged.rows:
+            break
+    sizes = staged.frame.select(*PANEL_KEY, F.size("regions").cast("long").alias("region_count"))
+    return sizes.join(matches, list(PANEL_KEY), "left")
 
 
 def _sample(profiles: DataFrame, size: int, salt: str) -> Broadcast:
     chosen = profiles.select(*PANEL_KEY).orderBy(F.xxhash64(F.lit(salt), *PANEL_KEY), *PANEL_KEY).limit(size)
     rows = profiles.join(F.broadcast(chosen), list(PANEL_KEY), "semi").toArrow()
-    return profiles.sparkSession.sparkContext.broadcast(rows.sort_by([(name, "ascending") for name in PANEL_KEY]))
+    return profiles.sparkSession.sparkContext.broadcast(rows.sort_by(_BY_KEY))
 
 
 def _without_copies(profiles: DataFrame) -> DataFrame:
     """Of identical profiles only the first and the last: if any is of another code, one of these two is."""
     key = F.struct(*PANEL_KEY)
-    ends = profiles.groupBy("regions", "scores").agg(F.array_distinct(F.array(F.min(key), F.max(key))).alias("ends"))
-    return ends.select(F.inline("ends"), "regions", "scores")
+    ends = F.array_distinct(F.array(F.min(key), F.max(key))).alias("ends")
+    return profiles.groupBy("regions", "scores").agg(ends).select(F.inline("ends"), "regions", "scores")
 
 
 def _route(profiles: DataFrame, pivots: Broadcast, width: int) -> DataFrame:
     """Add the numbers of each profile's ``width`` nearest ``pivots``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets = _Targets(pivots.value)
         for block in blocks(batches):
-            yield block.append_column("pivots", pa.array(list(targets.nearest(block)[:, :width])))
+            yield block.append_column("pivots", pa.array(list(_nearest_first(block, pivots.value)[:, :width])))
 
-    return profiles.mapInArrow(route, f"{_PROFILE_SCHEMA}, pivots array<int>")
+    return profiles.mapInArrow(route, _ROUTED_SCHEMA)
 
 
-def _pivots_needed(filed: DataFrame, pivots: Broadcast, audit: Broadcast, tolerance: float) -> list[int]:
+def _widths_needed(filed: DataFrame, pivots: Broadcast, audit: Broadcast, tolerance: float) -> list[int]:
     """For each audit profile, how many of its nearest pivots it takes to find a good enough match."""
 
     def near_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        audited = _Targets(audit.value)
-        rank_of_pivot = np.argsort(_Targets(pivots.value).nearest(audit.value), axis=1) + 1
+        width_to_reach = np.argsort(_nearest_first(audit.value, pivots.value), axis=1) + 1
         for block in blocks(batches):
-            cosines = audited.foreign_cosines(block)
-            row, sample = np.nonzero(np.isfinite(cosines) & (cosines >= cosines.max(axis=0) - tolerance))
-            rank = rank_of_pivot[sample, pc.list_flatten(block["pivots"]).to_numpy()[row]]
-            yield pa.record_batch({"sample": sample, "rank": rank, "similarity": cosines[row, sample]})
-
-    per_rank = (
-        filed.mapInArrow(near_best, "sample long, rank long, similarity double")
-        .groupBy("sample", "rank")
+            scores = _foreign_cosines(block, audit.value)
+            row, sample = np.nonzero(np.isfinite(scores) & (scores >= scores.max(axis=0) - tolerance))
+            width = width_to_reach[sample, pc.list_flatten(block["pivots"]).to_numpy()[row]]
+            yield pa.record_batch({"sample": sample, "width": width, "similarity": scores[row, sample]})
+
+    per_width = (
+        filed.mapInArrow(near_best, "sample long, width long, similarity double")
+        .groupBy("sample", "width")
         .agg(F.max("similarity").alias("similarity"))
         .withColumn("best", F.max("similarity").over(Window.partitionBy("sample")))
     )
-    good_enough = per_rank.where(F.col("similarity") >= F.col("best") - tolerance)
-    return [rank for _, rank in good_enough.groupBy("sample").agg(F.min("rank")).collect()]
+    good_enough = per_width.where(F.col("similarity") >= F.col("best") - tolerance)
+    return [width for _, width in good_enough.groupBy("sample").agg(F.min("width")).collect()]
 
 
 def _search(seeking: DataFrame, filed: DataFrame, pivot_count: int) -> DataFrame:
     """The best match of each seeking profile under its pivots. Crowded pivots are cut into a grid of tiles."""
     seeking, filed = (side.withColumn("pivot", F.explode("pivots")).drop("pivots") for side in (seeking, filed))
 
-    def parts(side: DataFrame) -> Column:
+    def strips(side: DataFrame) -> Column:
         sizes = dict(side.groupBy("pivot").count().collect())
         return long_array(math.ceil(sizes.get(pivot, 1) / TILE_ROWS) for pivot in range(pivot_count))[F.col("pivot")]
 
-    def spread(side: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column):
-        placed = side.withColumn(own, F.pmod(F.xxhash64(*PANEL_KEY), own_parts))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1))).groupBy("pivot", "row", "column")
+    grid = {"row": strips(seeking), "column": strips(filed)}
 
-    rows, columns = parts(seeking), parts(filed)
-    tiles = spread(seeking, "row", rows, "column", columns).cogroup(spread(filed, "column", columns, "row", rows))
-    schema = ", ".join(f"{name} {kind}" for name, kind in (dict.fromkeys(PANEL_KEY, "string") | _MATCH_TYPES).items())
-    preference = [-F.col("similarity"), "match_code", "match_subsection"]
-    return best_per_key(tiles.applyInArrow(_best_in_tile, schema), PANEL_KEY, preference)
+    def tiled(side: DataFrame, within: str, across: str) -> GroupedData:
+        placed = side.withColumn(within, F.pmod(F.xxhash64(*PANEL_KEY), grid[within]))
+        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), grid[across] - 1))).groupBy("pivot", *grid)
+
+    tiles = tiled(seeking, "row", "column").cogroup(tiled(filed, "column", "row"))
+    found = tiles.applyInArrow(_best_in_tile, from_arrow_schema(_MATCH_SCHEMA))
+    return best_per_key(found, PANEL_KEY, [-F.col("similarity"), "match_code", "match_subsection"])
 
 
 def _best_in_tile(seeking: pa.Table, filed: pa.Table) -> pa.Table:
-    best, similarity = [np.empty(0, np.int64)], [np.empty(0)]
-    if filed.num_rows:
-        filed = filed.sort_by([(name, "ascending") for name in PANEL_KEY])
-        targets = _Targets(filed)
-        for block in blocks([seeking]):
-            cosines = targets.foreign_cosines(block)
-            best.append(cosines.argmax(axis=1))
-            similarity.append(cosines.max(axis=1))
-    best, similarity = np.concatenate(best), np.concatenate(similarity)
-    found = np.flatnonzero(np.isfinite(similarity))
-    columns = [
-        *seeking.select(PANEL_KEY).take(found).columns,
-        *filed.select(PANEL_KEY).take(best[found]).columns,
-        similarity[found].clip(-1.0, 1.0),
-    ]
-    return pa.table(columns, names=[*PANEL_KEY, *_MATCH_TYPES])
+    candidates = filed.sort_by(_BY_KEY)
+    matches = [_MATCH_SCHEMA.empty_table()]
+    for block in blocks([seeking] if len(candidates) else []):
+        scores = _foreign_cosines(block, candidates)
+        best, similarity = candidates.select(PANEL_KEY).take(scores.argmax(axis=1)), scores.max(axis=1)
+        columns = [*block.select(PANEL_KEY).columns, *best.columns, similarity.clip(-1.0, 1.0)]
+        matches.append(pa.table(columns, schema=_MATCH_SCHEMA).filter(np.isfinite(similarity)))
+    return pa.concat_tables(matches)
+
+
+def _nearest_first(profiles: Profiles, pivots: pa.Table) -> np.ndarray:
+    return np.argsort(-cosines(profiles, pivots), axis=1, kind="stable").astype(np.int32)
+
+
+def _foreign_cosines(left: Profiles, right: Profiles) -> np.ndarray:
+    """The cosines, with minus infinity where both profiles belong to one indicator."""
+    codes = pc.unique(right["indicator_code"])
+    same_code = places_in(codes, left["indicator_code"])[:, None] == places_in(codes, right["indicator_code"])
+    return np.where(same_code, -np.inf, cosines(left, right))

@@ -1,6 +1,6 @@
 """The quality checks of a labelled table, and the gate that turns their verdicts into a decision.
 
-A check declares the aggregates it needs and how to judge them. ``run_checks`` fuses all of them into one scan
+A check declares the aggregates it needs and the verdict they lead to. ``run_checks`` fuses all of them into one scan
 that shuffles only totals; the duplicate check alone adds a shuffle, of the key columns. The labels are never
 trusted or repaired, and a check that cannot be computed fails instead of raising.
 """

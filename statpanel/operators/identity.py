@@ -11,7 +11,7 @@ many ways. So two codes are merged on either of two grounds.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import none_null
@@ -80,12 +80,13 @@ def unify_indicators(
     leaders = codes.select("node", stable_code, "name").toDF("group", "stable_code", "agreed_name")
     confirmed = by_figures.select(F.explode(F.array("node", "other")).alias("node"), F.lit("figures").alias("proof"))
     basis = F.when(F.col("node") == F.col("group"), "code").otherwise(F.coalesce("proof", F.lit("name")))
-    return (
+    identities = (
         lookup(grouped, leaders, ["group"])
         .join(confirmed.distinct(), "node", "left")
         .select(*_CODE, "stable_code", "agreed_name", basis.alias("basis"), F.col("group_size").alias("code_count"))
-        .join(entries, list(_CODE))
-        .select("release", "indicator_code", "indicator_name", "row_count", "stable_code", "agreed_name", "basis", "code_count")
+    )
+    return entries.join(identities, list(_CODE)).select(
+        "release", "indicator_code", "indicator_name", "row_count", "stable_code", "agreed_name", "basis", "code_count"
     )
 
 
@@ -94,7 +95,7 @@ def _entries(rows: DataFrame) -> DataFrame:
     entry = ["release", "age", *_CODE]
     variants = checkpoint(rows.groupBy(*entry, "indicator_name", "indicator_unit").count())
 
-    def usual(text, name: str, *extra) -> DataFrame:
+    def usual(text: Column, name: str, *extra: Column) -> DataFrame:
         counted = variants.groupBy(*entry, text.alias(name)).agg(F.sum("count").alias("count"))
         return counted.groupBy(*entry).agg(most_frequent(F.col(name), F.col("count")).alias(name), *extra)
 
@@ -105,7 +106,7 @@ def _entries(rows: DataFrame) -> DataFrame:
 def _codes(entries: DataFrame) -> DataFrame:
     """Each code with its newest description, and a ``node`` id that sorts the best leader first."""
 
-    def newest(name: str):
+    def newest(name: str) -> Column:
         return F.min_by(name, F.when(F.isnotnull(name), F.col("age")))
 
     is_stable = F.col("scheme") == _STABLE_SCHEME

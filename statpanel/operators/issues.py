@@ -30,10 +30,10 @@ def triage(reports: DataFrame, observations: DataFrame) -> DataFrame:
     values = stage(reported.groupBy(*_SUBJECT, "value").count())
 
     totals = values.frame.groupBy(*_SUBJECT).agg(F.sum("count").alias("matched_rows"))
-    judged = lookup(claims, totals, _SUBJECT, "left")
+    answered = lookup(claims, totals, _SUBJECT, "left")
     for claim in ("seen", "expected"):
         held = values.select(*_SUBJECT, F.col("value").alias(f"{claim}_value"), F.col("count").alias(f"{claim}_rows"))
-        judged = lookup(judged, held, [*_SUBJECT, f"{claim}_value"], "left")
+        answered = lookup(answered, held, [*_SUBJECT, f"{claim}_value"], "left")
     verdict = (
         F.when(F.isnull("matched_rows"), "not_found")
         .when(F.isnotnull("seen_rows"), "confirmed")
@@ -41,4 +41,4 @@ def triage(reports: DataFrame, observations: DataFrame) -> DataFrame:
         .otherwise("differs")
     )
     matched_rows = F.coalesce("matched_rows", F.lit(0)).alias("matched_rows")
-    return judged.select("issue_id", "indicator_code", matched_rows, verdict.alias("verdict"))
+    return answered.select("issue_id", "indicator_code", matched_rows, verdict.alias("verdict"))

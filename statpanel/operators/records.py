@@ -1,4 +1,4 @@
-"""Typing and judging raw CSV records.
+"""Checking and typing raw CSV records.
 
 Spark's CSV reader repairs stray quotes and accepts loose numbers such as ``1d``, which would let damaged
 records through. These patterns accept the published dialect and nothing else.
@@ -11,7 +11,6 @@ from statpanel.model import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
 from statpanel.operators.labels import label
 
 LOADED = "loaded"
-FAULTS = ("bad_shape", "bad_year", "bad_value")
 
 # A field is wholly quoted, with inner quotes doubled, or free of quotes and separators. The possessive
 # quantifiers keep matching linear and off the stack, however long the field is.
@@ -27,18 +26,17 @@ _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the ``outcome`` of each ``record_text`` and, if it is ``loaded``, its typed, labelled fields.
 
-    The other outcomes are ``blank``, ``header`` and the three ``FAULTS``. An empty field becomes null, and
-    nothing is trimmed.
+    The other outcomes are ``blank``, ``header``, ``bad_shape``, ``bad_year`` and ``bad_value``. An empty field
+    becomes null, and nothing is trimmed.
     """
     record = F.col("record_text")
     fields = {name: F.get("_fields", index) for index, name in enumerate(OBSERVATION_COLUMNS)}
-    bad_shape, bad_year, bad_value = FAULTS
     outcome = (
         F.when(record.isNull() | (record == ""), "blank")
         .when(record.isin(_HEADER, _BYTE_ORDER_MARK + _HEADER), "header")
-        .when(~F.array_size("_fields").eqNullSafe(len(fields)), bad_shape)
-        .when(~fields["year"].rlike(_YEAR), bad_year)
-        .when(~fields["indicator_value"].rlike(_NUMBER), bad_value)
+        .when(~F.array_size("_fields").eqNullSafe(len(fields)), "bad_shape")
+        .when(~fields["year"].rlike(_YEAR), "bad_year")
+        .when(~fields["indicator_value"].rlike(_NUMBER), "bad_value")
         .otherwise(LOADED)
     )
     is_loaded = F.col("outcome") == LOADED

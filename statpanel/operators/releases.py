@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import none_null
 from statpanel.functions.values import is_usable
-from statpanel.model import CELL_KEY, ROW_ID
+from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, PANEL_KEY, ROW_ID
 from statpanel.operators.checks import BLOCKING_CHECKS, FAIL, run_checks
 from statpanel.operators.dedup import best_per_key, cells
 from statpanel.operators.dimensions import first_descriptions
@@ -25,6 +25,7 @@ _COMPARED_FIGURES = (
     *STATUS_COUNTS,
 )
 _EXPECTED_TO_GROW = ("total_rows", "year_max")
+_SIDES = ("prior_rows", "current_rows")
 _MERGED_COLUMNS = ("indicator_value", "indicator_unit", "source", "version_date")
 
 
@@ -57,6 +58,42 @@ def checklist(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def row_count_bridge(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows of two releases by the ``cause`` of their difference; the changes add up to the whole change.
+
+    Rows count under the broadest cause that applies: a new or withdrawn indicator, breakdown or year, or else
+    more, fewer or the same number of rows in a cross-section that both releases have.
+    """
+
+    def one_sided(thing: str, before: Column, after: Column) -> Column:
+        return F.when(before == 0, f"new_{thing}").when(after == 0, f"withdrawn_{thing}")
+
+    def totals(*key: str) -> list[Column]:
+        return [F.sum(name).over(Window.partitionBy(*key)) for name in _SIDES]
+
+    before, after = map(F.col, _SIDES)
+    sums = [F.sum(name).alias(name) for name in _SIDES]
+    rows = union_all(side.select(*CROSS_SECTION_KEY, F.lit(1).alias(name)) for name, side in zip(_SIDES, (old, new)))
+    within_indicator = F.coalesce(
+        one_sided("breakdown", *totals(*PANEL_KEY)),
+        one_sided("year", before, after),
+        F.when(after > before, "more_rows").when(after < before, "fewer_rows").otherwise("same_rows"),
+    )
+    # An indicator may have any number of breakdowns, so it is cut to a row per cause before its own window.
+    return (
+        rows.fillna(0, list(_SIDES))
+        .groupBy(*CROSS_SECTION_KEY)
+        .agg(*sums)
+        .withColumn("cause", within_indicator)
+        .groupBy("indicator_code", "cause")
+        .agg(*sums)
+        .withColumn("cause", F.coalesce(one_sided("indicator", *totals("indicator_code")), "cause"))
+        .groupBy("cause")
+        .agg(F.count_distinct("indicator_code").alias("indicator_count"), *sums)
+        .withColumn("change", after - before)
+    )
+
+
 def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The cells that were ``added``, ``removed`` or ``revised`` in value or unit."""
     pairs = _side_by_side(cells(old), cells(new), CELL_KEY, ["indicator_value", "indicator_unit"])

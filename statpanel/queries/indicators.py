@@ -86,7 +86,8 @@ def legacy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stable code and agreed name for every indicator code of every release."""
-    return unify_indicators([Release(name, table(spark, data_dir, name), own_codes=name == LEGACY) for name in RELEASES])
+    releases = [Release(name, table(spark, data_dir, name), own_codes=name == LEGACY) for name in RELEASES]
+    return unify_indicators(releases)
 
 
 def republished_indicator_groups(spark: SparkSession, data_dir: str) -> DataFrame:

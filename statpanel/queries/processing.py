@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from statpanel.jobs.build import build
 from statpanel.jobs.intake import load_records
-from statpanel.jobs.process import export_labelled, process, store_dimension, store_labelled
+from statpanel.jobs.process import Output, export_labelled, process, store_dimension, store_labelled
 from statpanel.model import LABELLED_COLUMNS, LABELLED_SCHEMA, OBSERVATION_COLUMNS, OK
 from statpanel.operators.dimensions import DIMENSIONS, catalogue
-from statpanel.operators.records import parse_records
+from statpanel.operators.records import LOADED
 from statpanel.plans.concurrency import together
 from statpanel.plans.joins import union_all
 from statpanel.plans.staging import scratch_path
@@ -48,7 +48,7 @@ def process_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole published set, and measure each output by reading it back."""
     layout = Layout.under(scratch_path(spark, "release"))
 
-    def measured(output) -> DataFrame:
+    def measured(output: Output) -> DataFrame:
         names = F.lit(output.role).alias("output"), F.lit(output.file_format).alias("format")
         return shape(layout.read(spark, output.table, output.file_format)).select(*names, "*")
 
@@ -157,9 +157,9 @@ SINK_CSV_SQL = f"SELECT nullif(COLUMNS(*), '') FROM ({BUILD_CATALOGUE_SQL})"
 def ingest_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV records into a typed table and a quarantine, and account for every record."""
     root = scratch_path(spark, "ingest")
-    records = table(spark, data_dir, "csv_records")
-    load_records(records, f"{root}/loaded.parquet", f"{root}/quarantine.parquet")
-    return parse_records(records).select("record_id", "outcome", *LABELLED_COLUMNS)
+    stored = load_records(table(spark, data_dir, "csv_records"), f"{root}/loaded", f"{root}/quarantine")
+    both = union_all([stored.accepted.withColumn("outcome", F.lit(LOADED)), stored.quarantined])
+    return both.select("record_id", "outcome", *LABELLED_COLUMNS)
 
 
 _FIELD = '("(?:[^"]|"")*"|[^;"]*)'
@@ -175,7 +175,7 @@ WITH split AS (
     SELECT *, [CASE WHEN field[1] = '"' THEN replace(field[2:-2], '""', '"') ELSE field END
                FOR field IN regexp_extract_all(record_text || ';', '{_FIELD};', 1)] AS fields
     FROM csv_records
-), judged AS (
+), checked AS (
     SELECT *, CASE
         WHEN coalesce(record_text, '') = '' THEN 'blank'
         WHEN record_text IN ('{_HEADER}', chr(65279) || '{_HEADER}') THEN 'header'
@@ -185,5 +185,5 @@ WITH split AS (
         ELSE 'loaded' END AS outcome
     FROM split
 )
-SELECT * FROM {sql.labelled(f"(SELECT record_id, outcome, {_TYPED_FIELDS} FROM judged)")}
+SELECT * FROM {sql.labelled(f"(SELECT record_id, outcome, {_TYPED_FIELDS} FROM checked)")}
 """

@@ -26,7 +26,8 @@ def update_release(spark: SparkSession, data_dir: str) -> DataFrame:
         offer = offer_release(spark, table_path(data_dir, name), name, root)
         now = published(spark, root)
         held = (now.release, now.layout.read(spark, FULL).count()) if now else (None, 0)
-        outcomes.append((name, offer.row_count, offer.year_max, offer.passed, offer.rows_grew, offer.years_extended, *held))
+        verdicts = offer.passed, offer.rows_grew, offer.years_extended
+        outcomes.append((name, offer.row_count, offer.year_max, *verdicts, *held))
     return spark.createDataFrame(
         outcomes,
         "release string, row_count long, year_max long, passed boolean, rows_grew boolean, "
@@ -81,6 +82,31 @@ FROM {_metrics_sql(PRIOR)} old JOIN {_metrics_sql(CURRENT)} new USING (metric)
 """
 
 
+def row_count_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the number of rows changed since the prior release, which a release that shrank has to explain."""
+    return releases.row_count_bridge(release(spark, data_dir, PRIOR), release(spark, data_dir))
+
+
+ROW_COUNT_BRIDGE_SQL = """
+WITH both_releases AS (
+    SELECT indicator_code, subsection, year, -1 AS side FROM prior_observations
+    UNION ALL SELECT indicator_code, subsection, year, 1 FROM raw_observations
+), explained AS (
+    SELECT *, if(side = 1, 'new_', 'withdrawn_') AS kind,
+           avg(side) OVER (PARTITION BY indicator_code) AS of_indicator,
+           avg(side) OVER (PARTITION BY indicator_code, subsection) AS of_breakdown,
+           avg(side) OVER (PARTITION BY indicator_code, subsection, year) AS of_year
+    FROM both_releases
+)
+SELECT CASE WHEN of_indicator = side THEN kind || 'indicator' WHEN of_breakdown = side THEN kind || 'breakdown'
+            WHEN of_year = side THEN kind || 'year' WHEN of_year > 0 THEN 'more_rows'
+            WHEN of_year < 0 THEN 'fewer_rows' ELSE 'same_rows' END AS cause,
+       count(DISTINCT indicator_code) AS indicator_count, count(*) FILTER (side = -1) AS prior_rows,
+       count(*) FILTER (side = 1) AS current_rows, sum(side)::BIGINT AS change
+FROM explained GROUP BY cause
+"""
+
+
 def release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real values that were added, removed or revised since the prior release."""
     return releases.value_changes(release(spark, data_dir, PRIOR), release(spark, data_dir))
@@ -165,7 +191,11 @@ FROM {sql.labelled(PRIOR)} ANTI JOIN fresh USING (year)
 def union_release_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all releases into one labelled archive, although their layouts differ, and read it back."""
     path = scratch_path(spark, "archive")
-    together(spark, *(partial(maintain.archive_release, release(spark, data_dir, name), name, path) for name in RELEASES))
+
+    def add(name: str) -> None:
+        maintain.archive_release(release(spark, data_dir, name), name, path)
+
+    together(spark, *(partial(add, name) for name in RELEASES))
     return maintain.read_archive(spark, path)
 
 

@@ -281,7 +281,7 @@ FROM ({SECTION_SUMMARY_SQL})
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the submitted table into accepted and quarantined rows, and tell where each one went."""
     root = scratch_path(spark, "quarantine")
-    split = quarantine_rows(release(spark, data_dir, SUBMITTED), f"{root}/accepted.parquet", f"{root}/quarantine.parquet")
+    split = quarantine_rows(release(spark, data_dir, SUBMITTED), f"{root}/accepted", f"{root}/quarantine")
     destinations = {"accepted": split.accepted, "quarantine": split.quarantined}
     stored = union_all(rows.withColumn("destination", F.lit(name)) for name, rows in destinations.items())
     return stored.select("row_id", "destination", "reason", "source", "indicator_value", "value_status")

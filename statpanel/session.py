@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Keeps sketch aggregates over a few thousand groups in a hash map instead of sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # One job generates more classes than the default cache holds, so every rerun would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for each column expression makes plans several times slower to build.

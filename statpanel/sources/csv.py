@@ -7,6 +7,7 @@ from pyspark.sql.types import DoubleType, StructType
 from statpanel.functions.columns import named
 from statpanel.functions.values import nan_to_null
 from statpanel.model import ROW_ID
+from statpanel.sources import files
 
 SEPARATOR = ";"
 
@@ -23,6 +24,7 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, path: str, *, gzip: bool = False) -> None:
     """Write a folder of CSV files without ``row_id``. Null, NaN and empty text become empty fields."""
+    files.require_replaceable(frame.sparkSession, path)
     numbers = [field.name for field in frame.schema if isinstance(field.dataType, DoubleType)]
     (
         frame.drop(ROW_ID)

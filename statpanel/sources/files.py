@@ -8,6 +8,8 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 _LINES_PER_WRITE = 1000
+# What Spark leaves in a table's folder: data files, markers, checksums and partition folders.
+_TABLE_FILES = "{part-*,_*,.*,[a-z]*=*}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -35,6 +37,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier table, since replacing it would wipe that too."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location):
+        table_files = file_system.globStatus(_resolve(spark, f"{path}/{_TABLE_FILES}")[1]) or ()
+        if len(file_system.listStatus(location)) > len(table_files):
+            raise FileExistsError(f"Not replacing {path}, which holds files that Spark did not write")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
     file_system, location = _resolve(spark, path)

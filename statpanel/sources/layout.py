@@ -39,6 +39,15 @@ class Layout:
         folder = self.samples_dir if table.startswith(_SAMPLE_PREFIX) else self.processed_dir
         return f"{folder}/{table}{_SUFFIXES[file_format]}"
 
+    def stored_paths(self, spark: SparkSession) -> set[str]:
+        """The folders of all tables that are there now, in any format."""
+        return {
+            f"{folder}/{name}"
+            for folder in (self.processed_dir, self.samples_dir)
+            for name in files.list_names(spark, folder)
+            if name.endswith(tuple(_SUFFIXES.values()))
+        }
+
     def read(self, spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
         """A stored table; CSV columns come back as text. A missing table is an error."""
         reader = read_parquet if file_format == "parquet" else read_csv

@@ -67,6 +67,7 @@ def with_file_order(scan: DataFrame, name: str) -> DataFrame:
 
 def write_parquet(frame: DataFrame, path: str, compression: Compression = DEFAULT_COMPRESSION) -> DataFrame:
     """Store a table in place of an earlier one, and return a scan of what was stored."""
+    files.require_replaceable(frame.sparkSession, path)
     frame.write.mode("overwrite").options(**compression.options()).parquet(path)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
@@ -84,6 +85,7 @@ def write_partitioned(
     With ``keep_others`` only the folders that ``frame`` has rows for are replaced. Each task writes a file for
     every value that it holds, so bring equal values together first.
     """
+    files.require_replaceable(frame.sparkSession, path)
     (
         frame.write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic" if keep_others else "static", **compression.options())

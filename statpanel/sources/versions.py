@@ -22,6 +22,8 @@ from statpanel.sources.parquet import write_partitioned
 
 _COMMIT_NAME = re.compile(r"\d{10}\.json")
 _BUCKET = "bucket"
+_ROWS_PER_BUCKET = 1_000_000
+_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 65_536
 
 
 @dataclass(frozen=True)
@@ -81,9 +83,8 @@ class BucketedTable:
         """Whether the table has been created."""
         return self._versions.latest() is not None
 
-    def create(self, rows: DataFrame, bucket_by: Sequence[str], buckets: int | None = None) -> None:
-        """Store the first version, by default in as many buckets as the session has shuffle partitions."""
-        buckets = buckets or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+    def create(self, rows: DataFrame, bucket_by: Sequence[str], buckets: int = _FEWEST_BUCKETS) -> None:
+        """Store the first version. The number of buckets is fixed from here on."""
         notes = {"schema": rows.schema.jsonValue(), "by": list(bucket_by), "buckets": buckets, "folders": {}}
         self._store(rows, None, notes)
 
@@ -133,5 +134,10 @@ class BucketedTable:
         return {str(bucket) for (bucket,) in rows.select(_bucket(notes)).distinct().collect()}
 
 
+def buckets_for(rows: int) -> int:
+    """A number of buckets that suits a table of about this many rows."""
+    return min(max(rows // _ROWS_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
+
+
 def _bucket(notes: dict[str, Any]) -> Column:
     return F.pmod(F.xxhash64(*notes["by"]), F.lit(notes["buckets"]))

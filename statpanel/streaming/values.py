@@ -9,7 +9,7 @@ from statpanel.operators import changes
 from statpanel.operators.dedup import cells
 from statpanel.operators.labels import label
 from statpanel.sources.parquet import read_parquet, write_parquet
-from statpanel.sources.versions import BucketedTable
+from statpanel.sources.versions import BucketedTable, buckets_for
 from statpanel.streaming.feed import Run, append_to_files, for_each_batch, once_each
 
 
@@ -27,7 +27,7 @@ def store_starting_values(release: DataFrame, table_path: str, buckets: int | No
     """
     table = BucketedTable(release.sparkSession, table_path)
     if not table.exists():
-        table.create(changes.starting_values(cells(release)), PANEL_KEY, buckets)
+        table.create(changes.starting_values(cells(release)), PANEL_KEY, buckets or buckets_for(release.count()))
 
 
 def start_current_values(feed: DataFrame, table_path: str, run: Run) -> StreamingQuery:

@@ -105,20 +105,19 @@ def _dirty(clean, chance):
     body = [spoil(each) if each["indicator_code"] in spoilable and chance.random() < 0.2 else each for each in clean]
     repeats = [spoil(each) for each in chance.choices(clean, k=len(clean) // 4)]
     hot_key = [spoil(clean[5]) for _ in range(len(clean) * 3 // 4)]
-    return [*body, *repeats, *hot_key]
+    return [*body, *repeats, *hot_key, dict.fromkeys(clean[0])]
 
 
 def _legacy_rows(rows):
     spellings = [str.upper, lambda name: f"{name} 1)", lambda name: name.replace("ё", "е"), lambda name: name[1:]]
-    return [
-        each
-        | {
-            "indicator_code": f"{each['indicator_code'][1:]}.{each['year'] % 2}",
-            "indicator_name": spellings[(int(each["indicator_code"][1:]) + each["year"] % 2) % 4](each["indicator_name"]),
-        }
-        for each in rows
-        if each["year"] > 2021
-    ] + [row(code="many", name=name) for name in _NAMES[5:]]
+
+    def old_style(each):
+        number, edition = int(each["indicator_code"][1:]), each["year"] % 2
+        spell = spellings[(number + edition) % len(spellings)]
+        return each | {"indicator_code": f"{number}.{edition}", "indicator_name": spell(each["indicator_name"])}
+
+    with_many_names = [row(code="many", name=name) for name in _NAMES[5:]]
+    return [*(old_style(each) for each in rows if each["year"] > 2021), *with_many_names]
 
 
 def _submitted(rows, chance):

@@ -2,9 +2,8 @@
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -28,16 +27,24 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 class QueriedFolder:
-    """The results of some queries on a folder. They run side by side, since each mostly waits on small jobs."""
+    """The results and plans of some queries on a folder, run side by side since each mostly waits."""
 
     def __init__(self, spark: SparkSession, data_dir: str, names: Iterable[str] = QUERIES) -> None:
         self.data_dir = data_dir
         self._duckdb = connect(data_dir)
+        self.plans: list[str] = []
+        frame_class = type(spark.range(0))
+        checkpoint = frame_class.checkpoint
+
+        def noted(frame: DataFrame) -> DataFrame:
+            self.plans.append(plan_of(frame))
+            return frame
 
         def run(name: str) -> pa.Table:
-            return QUERIES[name](spark, data_dir).toArrow()
+            return noted(QUERIES[name](spark, data_dir)).toArrow()
 
-        with ThreadPoolExecutor(6) as pool:
+        noting_checkpoints = patch.object(frame_class, "checkpoint", lambda frame: checkpoint(noted(frame)))
+        with noting_checkpoints, ThreadPoolExecutor(6) as pool:
             self._results = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
 
     def result(self, name: str) -> pa.Table:
@@ -61,10 +68,12 @@ class QueriedFolder:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
-    actual, expected = (side.sort_by([(field.name, "ascending") for field in exact_first]) for side in (actual, expected))
+    order = [(field.name, "ascending") for field in exact_first]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         left, right = actual[field.name], expected[field.name]
         same = pc.equal(left.is_null(), right.is_null()).to_numpy()
@@ -83,10 +92,8 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_of(frame: DataFrame, mode: str = "formatted") -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain(mode)
-    return printed.getvalue()
+    """What ``explain`` would print."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), mode)
 
 
 def largest_task_share(frame: DataFrame) -> float:

@@ -6,6 +6,8 @@ from statpanel.session import build_session
 from tests.awkward import write_awkward_tables
 from tests.comparing import QueriedFolder
 
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -46,10 +48,17 @@ def settings(spark):
 @pytest.fixture
 def no_broadcasts(settings):
     """Makes every table count as too large to broadcast."""
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(BROADCAST_LIMIT, "-1")
 
 
 @pytest.fixture(scope="session", params=["ordinary", "awkward", "empty"])
 def tables(request, spark, data_dirs):
-    """One of the folders, with every ready-made query run on it once."""
-    return QueriedFolder(spark, data_dirs[request.param])
+    """One of the folders, with every ready-made query run on it once.
+
+    Nothing is broadcast for the awkward tables, so they take the paths that large tables take.
+    """
+    spark.conf.set(BROADCAST_LIMIT, "-1" if request.param == "awkward" else "10MB")
+    try:
+        return QueriedFolder(spark, data_dirs[request.param])
+    finally:
+        spark.conf.unset(BROADCAST_LIMIT)

@@ -40,6 +40,7 @@ def test_a_published_release_can_be_explored(run, raw, tmp_path):
     assert "Full dataset|true" in run("info", "--published", root)[1]
 
 
-def test_a_query_can_be_written_to_parquet(run, spark, data_dirs, tmp_path):
-    assert run("query", "top_latest_first", data_dirs["ordinary"], "--output", tmp_path)[0] == DONE
-    assert spark.read.parquet(str(tmp_path)).count() == 10
+def test_a_query_can_be_written_to_a_new_folder(run, spark, data_dirs, tmp_path):
+    command = ["query", "top_latest_first", data_dirs["ordinary"], "--output", tmp_path / "top"]
+    assert [run(*command)[0] for _ in range(2)] == [DONE, BAD_INPUT]
+    assert spark.read.parquet(f"{tmp_path}/top").count() == 10

@@ -34,7 +34,11 @@ def unified(spark):
         *indicator("K3", SCHOOLS, 300.0),
         *indicator("K4", None, 100.0),
     ]
-    releases = [Release("old", frame(spark, old), own_codes=True), Release("prior", frame(spark, prior)), Release("current", frame(spark, current))]
+    releases = [
+        Release("old", frame(spark, old), own_codes=True),
+        Release("prior", frame(spark, prior)),
+        Release("current", frame(spark, current)),
+    ]
     return {(each.release, each.indicator_code): each for each in unify_indicators(releases).collect()}
 
 

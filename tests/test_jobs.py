@@ -33,18 +33,20 @@ def stop(*_, **__):
 
 def test_processing_writes_ordered_dimensions_and_a_short_preview(spark, tmp_path):
     layout = Layout.under(str(tmp_path))
-    observations = [row(code=code, section=section, name="я" * 61) for code, section in [("K2", "А"), (None, "Б"), ("K1", "Б"), ("K1", "Б")]]
+    filing = [("K2", "А"), (None, "Б"), ("K1", "Б"), ("K1", "Б")]
+    observations = [row(code=code, section=section, name="я" * 61) for code, section in filing]
     written = process(spark, write(tmp_path / "raw.parquet", observations), layout, ProcessOptions(3, gzip_csv=False))
     assert len(written) == 10
     assert not Path(layout.path(FULL, "csv_gz")).exists()
-    assert [line.split(";")[0] for line in csv_lines(layout.path("catalogue", "csv"))] == ["indicator_code", "K1", "K2", ""]
+    codes = [line.split(";")[0] for line in csv_lines(layout.path("catalogue", "csv"))]
+    assert codes == ["indicator_code", "K1", "K2", ""]
     assert csv_lines(layout.path("sections", "csv"))[1:] == ["Б;2;1;2020;2020;1.0", "А;1;1;2020;2020;1.0"]
     sample, preview = (csv_lines(layout.path(name, "csv")) for name in ("sample_3", "sample_3_preview"))
     assert len(sample) == 4
     assert preview == [line.replace("я" * 61, "я" * 60) for line in sample]
 
 
-def test_resuming_writes_only_what_is_unfinished_damaged_or_outdated(spark, tmp_path):
+def test_resuming_writes_only_what_is_unfinished_damaged_or_outdated(spark, tmp_path, caplog):
     layout = Layout.under(f"{tmp_path}/out")
     raw = write(tmp_path / "raw.parquet", [row(), row()])
 
@@ -66,7 +68,9 @@ def test_resuming_writes_only_what_is_unfinished_damaged_or_outdated(spark, tmp_
     assert {role for role, _ in resume(ProcessOptions(sample_size=3, seed=1))} == {"sample", "preview"}
 
     write(tmp_path / "raw.parquet", [row(code="K2")])
-    assert len(resume()) == 11
+    assert len(resume(ProcessOptions(sample_size=3, gzip_csv=False))) == 10
+    assert "full.csv.gz, which may hold an earlier release" in caplog.text
+    assert resume() == {(FULL, "csv_gz")}
     assert rows(layout.read(spark, "catalogue"), "indicator_code") == [("K2",)]
 
 
@@ -112,7 +116,8 @@ def test_a_rejected_or_stopped_release_leaves_the_published_one_in_place(spark,
     root = f"{tmp_path}/published"
 
     def offer(name, observations, schema=RAW):
-        return publish.offer_release(spark, write(tmp_path / f"{name}.parquet", observations, schema), name, root, SMALL_SAMPLE)
+        raw = write(tmp_path / f"{name}.parquet", observations, schema)
+        return publish.offer_release(spark, raw, name, root, SMALL_SAMPLE)
 
     assert offer("first", [row()]).passed
     first = publish.published(spark, root)
@@ -143,13 +148,15 @@ def test_exploring_a_sample_without_the_standard_indicators_gives_only_sections(
         search_catalogue(spark, layout, "число")
 
 
-def test_records_are_stored_typed_and_faults_keep_their_text(spark, tmp_path):
+def test_records_are_stored_typed_and_the_others_keep_their_text(spark, tmp_path):
     good = ";".join(str(row()[name]) for name in OBSERVATION_COLUMNS)
     # Records damaged on purpose for the test.
     texts = [good, ";".join(OBSERVATION_COLUMNS), "", good[:20], good.replace("2020", "20"), good.replace("1.0", "1,0")]
-    stored = load_records(columns(spark, record_id=range(6), file_name=["a.csv"] * 6, record_text=texts), f"{tmp_path}/in", f"{tmp_path}/out")
+    records = columns(spark, record_id=range(6), file_name=["a.csv"] * 6, record_text=texts)
+    stored = load_records(records, f"{tmp_path}/in", f"{tmp_path}/out")
+    outcomes = enumerate(["header", "blank", "bad_shape", "bad_year", "bad_value"], start=1)
     assert rows(stored.accepted) == [(0, *row().values())]
-    assert rows(stored.quarantined) == [(3, "a.csv", texts[3], "bad_shape"), (4, "a.csv", texts[4], "bad_year"), (5, "a.csv", texts[5], "bad_value")]
+    assert rows(stored.quarantined) == [(place, "a.csv", texts[place], outcome) for place, outcome in outcomes]
 
 
 def test_quarantine_keeps_all_columns_and_a_rerun_replaces_both_tables(spark, tmp_path):

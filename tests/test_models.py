@@ -15,10 +15,11 @@ from tests.comparing import rows
 
 def cross_sections_of(matrix, codes, chance=None):
     """One cross-section per row of the matrix; with ``chance``, a tenth of the regions are absent."""
-    return {
-        (code, f"S{index:04}"): {f"R{n:02}": float(x) for n, x in enumerate(values) if not chance or chance.random() > 0.1}
-        for index, (code, values) in enumerate(zip(codes, matrix))
-    }
+
+    def by_region(values):
+        return {f"R{n:02}": float(value) for n, value in enumerate(values) if not chance or chance.random() > 0.1}
+
+    return {(code, f"S{index:04}"): by_region(values) for index, (code, values) in enumerate(zip(codes, matrix))}
 
 
 def profiles_of(spark, cross_sections):
@@ -71,7 +72,8 @@ def test_planted_types_of_regions_are_found(spark, monkeypatch, matrix_regions):
 
 
 def test_clusters_are_the_same_on_a_rerun_and_no_more_than_the_distinct_regions(spark):
-    profiles = profiles_of(spark, cross_sections_of(np.tile(np.random.default_rng(5).normal(size=(9, 10)), 2), "ABCDEFGHI"))
+    ten_regions_twice = np.tile(np.random.default_rng(5).normal(size=(9, 10)), 2)
+    profiles = profiles_of(spark, cross_sections_of(ten_regions_twice, "ABCDEFGHI"))
     first = rows(clustering.region_types(profiles, count=12), "object_name", "cluster")
     assert rows(clustering.region_types(profiles.repartition(3), count=12), "object_name", "cluster") == first
     assert [cluster for _, cluster in first] == [*range(10), *range(10)]
@@ -88,7 +90,11 @@ def test_effects_are_fitted_on_a_panel_that_falls_apart(spark):
 
 def shocked_panel(**special):
     """Six regions that all double in 2012 only. ``special`` changes the first region's row of that year."""
-    panel = {(n, year): row(place=f"R{n}", year=year, value=(n + 1) * (20.0 if year == 2012 else 10.0)) for n in range(6) for year in range(2010, 2015)}
+    panel = {
+        (n, year): row(place=f"R{n}", year=year, value=(n + 1) * (20.0 if year == 2012 else 10.0))
+        for n in range(6)
+        for year in range(2010, 2015)
+    }
     return list((panel | {(0, 2012): row(place="R0", year=2012, **special)}).values())
 
 
@@ -117,4 +123,5 @@ def test_sections_of_held_out_indicators_are_predicted_but_not_learned(spark):
     unseen = [("t1", "Штат БОЛЬНИЦ", "Тайна"), ("t2", "Площадь школ", "Тайна"), ("t3", "…", None)]
     table = frame(spark, [row(code=code, name=name, section=section) for code, name, section in filed + unseen])
     predicted = suggest_sections(table, F.col("indicator_code").startswith("t")).where("held_out")
-    assert rows(predicted, "indicator_code", "predicted_section") == [("t1", "Здоровье"), ("t2", "Обучение"), ("t3", "Обучение")]
+    expected = [("t1", "Здоровье"), ("t2", "Обучение"), ("t3", "Обучение")]
+    assert rows(predicted, "indicator_code", "predicted_section") == expected

@@ -7,7 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from statpanel.model import HIDDEN_VALUE, NO_DATA_VALUE
-from statpanel.operators import changes, dedup, dimensions, names, profile, rankings, reshape, series, territories, units
+from statpanel.operators import (
+    changes,
+    dedup,
+    dimensions,
+    names,
+    profile,
+    rankings,
+    reshape,
+    series,
+    territories,
+    units,
+)
 from statpanel.operators.labels import label, valid
 from statpanel.operators.releases import checklist, value_changes
 from statpanel.operators.search import answer_requests, search
@@ -49,7 +60,8 @@ def test_nan_is_counted_as_real_but_left_out_of_the_value_figures(spark):
     ],
 )
 def test_rankings_differ_in_which_rows_compete(spark, ranking, expected):
-    figures = [("Г", 2020, NAN), ("А", 2020, 1.0), ("А", 2020, 9.0), ("Б", 2020, 5.0), ("В", 2019, 99.0), ("В", 2021, NO_DATA_VALUE)]
+    figures = [("Г", 2020, NAN), ("А", 2020, 1.0), ("А", 2020, 9.0), ("Б", 2020, 5.0)]
+    figures += [("В", 2019, 99.0), ("В", 2021, NO_DATA_VALUE)]
     table = valid(label(frame(spark, [row(place=place, year=year, value=value) for place, year, value in figures])))
     assert [found[1:] for found in rows(ranking(table), "rank", "object_name", "indicator_value")] == expected
 
@@ -59,8 +71,8 @@ def test_rows_without_years_have_no_latest_year(spark):
 
 
 def test_the_pivot_drops_early_years_as_columns_and_not_as_rows(spark):
-    table = frame(spark, [row(place="А", year=2015, value=2.0), row(place="А", year=2015, value=3.0), row(place="Б", year=2014)])
-    wide = reshape.years_as_columns(table)
+    recent = [row(place="А", year=2015, value=value) for value in (2.0, 3.0)]
+    wide = reshape.years_as_columns(frame(spark, [*recent, row(place="Б", year=2014)]))
     assert (wide.columns, rows(wide)) == (["object_name", "y2015"], [("А", 2.0), ("Б", None)])
 
 
@@ -75,7 +87,8 @@ def test_search_ignores_cyrillic_case_and_can_be_literal(spark):
 
 def test_saved_searches_give_the_same_answers_in_several_passes(spark):
     catalogue = dimensions.catalogue(frame(spark, [row(code=f"K{number}", name="а" * number) for number in range(6)]))
-    requests = columns(spark, request_id=range(5), search_field=["indicator_name"] * 5, search_text=["а", "а{4}", "б", "а", "("])
+    texts = ["а", "а{4}", "б", "а", "("]
+    requests = columns(spark, request_id=range(5), search_field=["indicator_name"] * 5, search_text=texts)
     assert rows(answer_requests(catalogue, requests, searches_per_pass=2)) == [
         (0, "ok", 5, "K1,K2,K3"),
         (1, "ok", 2, "K4,K5"),
@@ -86,13 +99,14 @@ def test_saved_searches_give_the_same_answers_in_several_passes(spark):
 
 
 def test_a_real_value_beats_a_later_edition_that_lacks_it(spark):
-    editions = [("Свод", 1.0), ("Свод, 2022", 2.0), ("Свод, 2023", 3.0), ("Свод, 2023", 4.0), ("Свод, 2024", HIDDEN_VALUE)]
+    editions = [("Свод", 1.0), ("Свод, 2022", 2.0), ("Свод, 2023", 3.0), ("Свод, 2023", 4.0), ("2024", HIDDEN_VALUE)]
     winner = dedup.keep_latest_edition(frame(spark, [row(source=source, value=value) for source, value in editions]))
     assert rows(winner, "indicator_value", "edition", "candidates") == [(3.0, 2023, 5)]
 
 
 def test_series_are_not_compared_or_interpolated_across_a_change_of_unit(spark):
-    points = [(2010, -10.0, "т"), (2011, 0.0, "т"), (2012, 6.0, "т"), (2014, 8.0, "т"), (2016, 1.0, "кг"), (2017, 2.0, None)]
+    points = [(2010, -10.0, "т"), (2011, 0.0, "т"), (2012, 6.0, "т"), (2014, 8.0, "т")]
+    points += [(2016, 1.0, "кг"), (2017, 2.0, None)]
     cells = dedup.cells(frame(spark, [row(year=year, value=value, unit=unit) for year, value, unit in points]))
     assert [found[1:] for found in rows(series.yearly_change(cells), "year", "unit_changed", "change", "growth")] == [
         (None, None, None),
@@ -107,9 +121,15 @@ def test_series_are_not_compared_or_interpolated_across_a_change_of_unit(spark):
 
 
 def test_totals_get_each_of_the_four_verdicts(spark):
-    figures = {2001: (5.0, 2.0, 3.0), 2002: (2.5, 2.0, 3.0), 2003: (9.0, 2.0, 3.0), 2004: (2.0, 2.0, NAN), 2005: (2.0, 2.0, 3.0)}
-    observations = [row(year=year, place=place, value=value) for year in figures for place, value in zip("ОАБ", figures[year])]
-    parents = columns(spark, object_name=list("ААБ"), parent_name=list("ООО"), year_from=[2001] * 3, year_to=[None, None, 2004])
+    total_and_parts = [(5.0, 2.0, 3.0), (2.5, 2.0, 3.0), (9.0, 2.0, 3.0), (2.0, 2.0, NAN), (2.0, 2.0, 3.0)]
+    observations = [
+        row(year=year, place=place, value=value)
+        for year, values in enumerate(total_and_parts, start=2001)
+        for place, value in zip("ОАБ", values)
+    ]
+    parents = columns(
+        spark, object_name=list("ААБ"), parent_name=list("ООО"), year_from=[2001] * 3, year_to=[None, None, 2004]
+    )
     verdicts = rows(territories.reconcile_totals(frame(spark, observations), parents), "year", "verdict")
     assert [verdict for _, verdict in verdicts] == ["sum", "between", "mismatch", "incomplete", "sum"]
 
@@ -137,7 +157,8 @@ def test_values_are_converted_to_the_primary_unit_and_sentinels_are_not(spark):
         row(year=2013, value=3.0, unit=None),
     ]
     converted = units.harmonise(frame(spark, observations))
-    assert [found[1:] for found in rows(converted, "row_id", "indicator_value", "indicator_unit", "conversion")][3:] == [
+    in_order = rows(converted, "row_id", "indicator_value", "indicator_unit", "conversion")
+    assert [found[1:] for found in in_order[3:]] == [
         (2500.0, "тыс. руб.", "unchanged"),
         (3500.0, "тыс. руб.", "rescaled"),
         (HIDDEN_VALUE, "тыс. руб.", "rescaled"),
@@ -152,7 +173,8 @@ def test_values_are_converted_to_the_primary_unit_and_sentinels_are_not(spark):
 
 
 def test_the_crosswalk_counts_a_code_once_however_many_names_lead_to_it(spark):
-    current = [*(row(code=f"K{number}", name="Всего") for number in range(50)), row(code="K1", name="Итого"), row(code="K99", name="ИТОГО")]
+    current = [row(code=f"K{number}", name="Всего") for number in range(50)]
+    current += [row(code="K1", name="Итого"), row(code="K99", name="ИТОГО")]
     legacy = [row(code="1", name="всего:"), row(code="1", name="итого"), row(code="2", name="—")]
     assert rows(names.crosswalk(frame(spark, legacy), frame(spark, [*current, row(name="…")]))) == [
         ("1", None, 51, "ambiguous", 2),
@@ -164,7 +186,8 @@ def test_the_crosswalk_counts_a_code_once_however_many_names_lead_to_it(spark):
 def test_history_is_that_of_replaying_the_messages_whatever_the_period(spark, period_seconds):
     chance = random.Random(3)
     kinds, values = ["upsert"] * 4 + ["delete"], [1.0] * 6 + [NAN, NAN, None]
-    messages = [message(n, chance.randrange(200), chance.choice(kinds), value=chance.choice(values)) for n in range(300)]
+    hours = chance.choices(range(200), k=300)
+    messages = [message(n, hour, chance.choice(kinds), value=chance.choice(values)) for n, hour in enumerate(hours)]
     versions, current = [], None
     for moment, each in sorted({each["published_at"]: each for each in messages}.items()):
         state = repr(each["indicator_value"]) if each["change_kind"] == "upsert" else None

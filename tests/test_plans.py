@@ -107,7 +107,8 @@ def test_a_null_link_ties_nothing_together(spark, no_broadcasts):
 def test_text_matching_is_exact(spark, threshold, others_only):
     chance = random.Random(2)
     vocabulary = ["число", "объем", "школ", "мостов", "в городах", "в селах", "всего", "на конец года", "а", "бб"]
-    texts, candidates = ({" ".join(chance.choices(vocabulary, k=chance.randint(1, 7))) for _ in range(150)} for _ in "12")
+    phrases = [" ".join(chance.choices(vocabulary, k=chance.randint(1, 7))) for _ in range(300)]
+    texts, candidates = set(phrases[:150]), set(phrases[150:])
     expected = []
     for text in sorted(texts):
         allowed = candidates - {text} if others_only else candidates
@@ -127,7 +128,8 @@ def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
 
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    lump, plenty, tiny = (spark.range(0, n, 1, parts).toDF("row_id") for n, parts in [(400_000, 1), (400_000, cores), (9, 1)])
+    shapes = [(400_000, 1), (400_000, cores), (9, 1)]
+    lump, plenty, tiny = (spark.range(0, size, 1, splits).toDF("row_id") for size, splits in shapes)
     assert spread_for_writing(plenty) is plenty
     assert spread_for_writing(tiny) is tiny
     assert spread_for_writing(lump).rdd.getNumPartitions() == (cores if cores > 2 else 1)

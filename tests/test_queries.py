@@ -132,7 +132,8 @@ def test_saved_searches_agree_with_python(tables):
         codes = sorted(each["indicator_code"] for each in filled if pattern.search(each[field]))
         return "ok", len(codes), ",".join(codes[:3])
 
-    requests = tables.fetch("SELECT request_id, coalesce(search_field, 'indicator_name'), search_text FROM search_requests")
+    requests = tables.fetch("""
+        SELECT request_id, coalesce(search_field, 'indicator_name'), search_text FROM search_requests""")
     answers = [tuple(each.values()) for each in tables.rows("catalogue_search_batch")]
     assert sorted(answers) == sorted((request, *answer(field, text)) for request, field, text in requests)
 
@@ -153,8 +154,9 @@ def test_quantile_estimates_are_real_values_of_nearly_the_right_rank(tables):
     groups = tables.fetch(f"""
         SELECT indicator_code, indicator_unit, list(indicator_value ORDER BY indicator_value) FROM raw_observations
         WHERE {sql.USABLE} AND indicator_code IS NOT NULL AND indicator_unit IS NOT NULL GROUP BY 1, 2""")
-    estimates = {(each["indicator_code"], each["indicator_unit"]): each for each in tables.rows("approx_value_quantiles")}
-    assert len(estimates) == len(groups)
+    found = tables.rows("approx_value_quantiles")
+    estimates = {(each["indicator_code"], each["indicator_unit"]): each for each in found}
+    assert len(found) == len(groups)
     for code, unit, values in groups:
         each, count = estimates[code, unit], len(values)
         assert (each["value_count"], each["value_min"], each["value_max"]) == (count, values[0], values[-1])
@@ -197,7 +199,8 @@ def test_harmonising_keeps_every_row_and_can_be_undone(tables):
     undone = tables.sql(
         f"""
         SELECT * EXCLUDE ({added}) REPLACE (
-            original_unit AS indicator_unit, if({sql.VALID}, indicator_value / factor, indicator_value) AS indicator_value)
+            original_unit AS indicator_unit,
+            if({sql.VALID}, indicator_value / factor, indicator_value) AS indicator_value)
         FROM converted""",
         converted=converted,
     )

@@ -48,6 +48,16 @@ def test_the_level_applies_to_zstd_only(spark, tmp_path):
     assert size("lz4", 19) == size("lz4", 1)
 
 
+@pytest.mark.parametrize("store", [write_parquet, write_csv])
+def test_writing_never_replaces_anything_but_an_earlier_table(spark, tmp_path, store):
+    store(spark.range(3), str(tmp_path))
+    (tmp_path / "notes.txt").write_text("mine")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            store(spark.range(3), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "mine"
+
+
 def test_an_unknown_codec_is_refused():
     with pytest.raises(ValueError, match="rar"):
         Compression("rar")
@@ -55,7 +65,8 @@ def test_an_unknown_codec_is_refused():
 
 def test_csv_text_survives_spark_and_an_independent_reader(spark, tmp_path):
     # Texts made up to trip a CSV writer.
-    texts = ["01000000", "a;b", '"', 'в "кавычках"', "  с краю ", "раз\nдва", "раз\r\nдва", "\r", "конец\\", '\\"', "NULL", "#", "📈"]
+    texts = ["01000000", "a;b", '"', 'в "кавычках"', "  с краю ", "раз\nдва", "раз\r\nдва", "\r"]
+    texts += ["конец\\", '\\"', "NULL", "#", "📈"]
     table = columns(spark, row_id=range(len(texts)), first=texts, last=texts).repartition(2)
     write_csv(table, str(tmp_path), gzip=True)
     assert rows(read_csv(spark, str(tmp_path))) == rows(table, "first", "last")

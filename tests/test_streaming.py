@@ -76,9 +76,10 @@ def test_an_older_upsert_does_not_revive_a_deleted_value_even_after_a_failed_bat
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.delattr(VersionedFolder, "commit")
         run()
-    assert rows(values.read_current_values(spark, table), "year", "indicator_value", "message_id") == [(2021, 1.0, None)]
+    shown = "year", "indicator_value", "message_id"
+    assert rows(values.read_current_values(spark, table), *shown) == [(2021, 1.0, None)]
     run()
-    assert rows(values.read_current_values(spark, table), "year", "indicator_value", "message_id") == [(2021, 7.0, 3)]
+    assert rows(values.read_current_values(spark, table), *shown) == [(2021, 7.0, 3)]
 
 
 def test_a_running_query_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, tmp_path):
