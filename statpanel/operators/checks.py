@@ -143,7 +143,7 @@ def year_check(schema: StructType, expected: Expectations) -> Check:
     year = F.col("year").try_cast("long")
     first, last = F.col("first_year"), F.col("last_year")
     is_narrow = (first > expected.starts_by) | (last < expected.reaches)
-    detail = text(span(first, last), f"; a whole release covers {expected.starts_by}–{expected.reaches}")
+    detail = text(span(first, last), f"; a whole release covers at least {expected.starts_by}–{expected.reaches}")
     return Check(
         YEAR_RANGE,
         F.when(first.isNull(), FAIL).otherwise(_verdict(is_narrow, WARN)),

@@ -86,7 +86,8 @@ def uniform_sample(observations: DataFrame, size: int = DEFAULT_SIZE, seed: int
     lot = _lot(seed, "shuffle")
 
     def attempt(margin: float) -> DataFrame:
-        return observations.where(lot < _odds(F.lit(size), F.lit(max(total, 1)), margin))
+        # The shuffle gathers the few survivors, which would otherwise be stored as one file per input split.
+        return observations.where(lot < _odds(F.lit(size), F.lit(max(total, 1)), margin)).repartition(ROW_ID)
 
     return top(_until_enough(attempt, min(size, total)), [lot, ROW_ID], size)
 

@@ -26,6 +26,11 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_for_writing(scan: DataFrame) -> DataFrame:
     """Deal out the rows of a scan that has work for less than half of the cores.
 

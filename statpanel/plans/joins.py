@@ -11,6 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from statpanel.functions.columns import all_of, long_array
 from statpanel.model import ROW_ID
+from statpanel.plans.concurrency import shuffle_partitions
 from statpanel.plans.staging import Staged, stage
 
 # Keys are hashed into this many slots to measure skew, so the measurement has a fixed size.
@@ -55,7 +56,7 @@ def salted_join(
     if not hot:
         return _join(facts, table, on, how, nulls_match)
 
-    pieces = max(_SLOTS // _HOT_FACTOR, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pieces = max(_SLOTS // _HOT_FACTOR, shuffle_partitions(facts.sparkSession))
     piece_rows = max(total / pieces, 1)
     ways = long_array(math.ceil(hot.get(slot, 1) / piece_rows) for slot in range(_SLOTS))
     identity = [ROW_ID] if ROW_ID in facts.columns else facts.columns

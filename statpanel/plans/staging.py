@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import ArrayType, BooleanType, NumericType, StructField
 
 _FIELD_BYTES = 8
 
@@ -51,7 +51,7 @@ def stage(frame: DataFrame) -> Staged:
     row_bytes = F.lit(_FIELD_BYTES * (len(frame.columns) + 1)).cast("long")
     for field in frame.schema:
         if not isinstance(field.dataType, NumericType | BooleanType):
-            row_bytes += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+            row_bytes += F.coalesce(_content_bytes(field), F.lit(0))
     size = Observation()
     stored = checkpoint(frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
     measured = size.get
@@ -68,3 +68,9 @@ def spool(frame: DataFrame) -> DataFrame:
     path = scratch_path(spark, "spool")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def _content_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+        return F.array_size(field.name) * _FIELD_BYTES
+    return F.octet_length(F.col(field.name).cast("string"))

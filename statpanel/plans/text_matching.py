@@ -1,52 +1,113 @@
 """The most similar text for each text, by the Jaccard index of trigram sets, exactly and without all pairs.
 
 When every text lists its trigrams from the rarest up, two texts with a similarity of at least ``t`` share one
-within the first ``1 - t`` of both lists (prefix filtering; Xiao et al., "Top-k Set Similarity Joins", ICDE
-2009). The search starts with a high ``t``, where only a few rare trigrams are joined. Only the texts whose
-best match so far lies below ``t`` go on, each looking only for something at least as good as what it has.
+within the first ``1 - t`` of both lists, and the places of the first one they share bound their similarity (prefix
+and positional filtering; Xiao et al., "Top-k Set Similarity Joins", ICDE 2009).
+
+The candidates of one size that hold one trigram at one place form a *shelf*, and a bound holds for a whole shelf.
+Each text first tries a single candidate from its most promising shelves. After that it opens only the shelves that
+could beat its best match so far, those of high bounds first. So the wording that a large family of near copies has
+in common is never joined on. Of the pairs that opened shelves give, a 128-bit parity signature rules out most before
+they are shuffled (Sandes et al., "Bitmap Filter", Information Systems 2020).
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.text import jaccard, trigrams
+from statpanel.plans.concurrency import shuffle_partitions
 from statpanel.plans.joins import lookup, union_all
 from statpanel.plans.staging import Staged, checkpoint, stage
 
-# The similarities searched for before the caller's threshold. Each doubles the distance of the one before.
-_LEVELS = (0.9, 0.8)
-# Keeps rounding errors from tightening a bound.
+# Shelves with a bound below this are opened only for the texts that find no match as close as this.
+_CLOSE_MATCH = 0.9
+# If there are no more pairs of texts than this, the last pass is cheaper than the passes that would prepare it.
+FEW_PAIRS = 2_000_000
+# Keeps a rounding error from shortening a prefix.
 _SLACK = 1e-9
 
+_SHELF = ("gram", "other_size", "other_place")
+_SIGNATURE_WORDS = 2
+
 
-def best_matches(
-    texts: DataFrame, candidates: DataFrame, threshold: float, *, others_only: bool = False
-) -> DataFrame:
+def best_matches(texts: DataFrame, candidates: DataFrame, threshold: float, *, others_only: bool = False) -> DataFrame:
     """``text``, ``match`` and ``similarity`` for each text that has a candidate reaching ``threshold``.
 
-    Both inputs have a column ``text``. An equal candidate wins, unless ``others_only`` rules it out. Other
-    ties go to the smallest match.
+    Both inputs have a column ``text``. An equal candidate wins, unless ``others_only`` rules it out. Other ties
+    fall arbitrarily, but the same way in every run.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
     known = stage(_with_rarest_first(_distinct_texts(texts, candidates)))
+    index = _Index(known, threshold)
     finds_itself = F.col("offers") & F.lit(not others_only)
-    searched = known.frame.where("asks").select(
+    asking = known.frame.where("asks").select(
         "id",
         "text",
         "grams",
+        "signature",
         F.when(finds_itself, F.col("text")).alias("match"),
         F.when(finds_itself, 1.0).otherwise(0.0).alias("similarity"),
     )
-    settled_at = 1.0
-    for level in [*(level for level in _LEVELS if level > threshold), threshold]:
-        waiting = stage(searched.where(F.col("similarity") < settled_at))
-        if not waiting.rows:
-            break
-        improved = checkpoint(_search(waiting, known, level))
-        searched = searched.where(F.col("similarity") >= settled_at).unionByName(improved)
-        settled_at = level
-    return searched.where(F.col("similarity") >= threshold).select("text", "match", "similarity")
+    similarity = F.col("similarity")
+    settled, waiting = [asking.where(similarity == 1)], stage(asking.where(similarity < 1))
+    if waiting.rows * known.rows > FEW_PAIRS:
+        close = max(_CLOSE_MATCH, threshold)
+        searched = index.search(index.sample(waiting, close), close).frame
+        settled.append(searched.where(similarity >= close))
+        waiting = index.sample(stage(searched.where(similarity < close)), threshold)
+    settled.append(index.search(waiting, threshold).frame.where(similarity >= threshold))
+    return union_all(settled).select("text", "match", "similarity")
+
+
+class _Index:
+    """The candidates on their shelves. Its methods take texts with their best matches so far and improve them."""
+
+    def __init__(self, known: Staged, threshold: float) -> None:
+        self._known = known
+        prefixes = _prefixes(known.frame.where("offers"), F.lit(threshold), F.xxhash64("text").alias("lot"))
+        theirs = {name: f"other_{name}" for name in ("id", "signature", "size", "place")}
+        self._shelved = prefixes.withColumnsRenamed(theirs)
+        # Two samples per shelf, because one of them may be the very text that is asking.
+        samples = F.array(F.min_by("other_id", "lot"), F.max_by("other_id", "lot"))
+        self._shelves = stage(self._shelved.groupBy(*_SHELF).agg(samples.alias("samples")))
+
+    def sample(self, waiting: Staged, level: float) -> Staged:
+        """Try one candidate for each trigram of a text, from the shelf with the best bound."""
+        sample = F.get(F.array_remove("samples", F.col("id")), 0)
+        promise = F.when(sample.isNotNull(), F.struct("bound", *_SHELF))
+        pairs = self._promising(waiting, level).groupBy("id", "gram").agg(F.max_by(sample, promise).alias("other_id"))
+        return self._compare(waiting, pairs)
+
+    def search(self, waiting: Staged, level: float) -> Staged:
+        """Try every candidate that could reach ``level``, so that a match which does is the very best."""
+        to_open = self._promising(waiting, level).select("id", "signature", "size", "similarity", *_SHELF)
+        mine, theirs = F.col("signature"), F.col("other_signature")
+        fewest_differences = sum(F.bit_count(mine[word].bitwiseXOR(theirs[word])) for word in range(_SIGNATURE_WORDS))
+        most_shared = F.floor((F.col("size") + F.col("other_size") - fewest_differences) / 2)
+        return self._compare(waiting, _worth_trying(lookup(self._shelved, to_open, _SHELF), most_shared, level))
+
+    def _promising(self, waiting: Staged, level: float) -> DataFrame:
+        probes = _prefixes(waiting.frame, F.greatest("similarity", F.lit(level)), "similarity")
+        most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+        return _worth_trying(lookup(probes, self._shelves, ["gram"]), most_shared, level)
+
+    def _compare(self, waiting: Staged, pairs: DataFrame) -> Staged:
+        distinct = checkpoint(pairs.select("id", "other_id").where(F.col("id") != F.col("other_id")).distinct())
+        others = self._known.select(
+            F.col("id").alias("other_id"), F.col("text").alias("match"), F.col("grams").alias("other_grams")
+        )
+        best = (
+            lookup(lookup(distinct, others, ["other_id"]), waiting.select("id", "grams"), ["id"])
+            .select("id", "match", jaccard(F.col("grams"), F.col("other_grams")).alias("similarity"))
+            .unionByName(waiting.frame.select("id", "match", "similarity"))
+            .groupBy("id")
+            .agg(
+                F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
+                F.max("similarity").alias("similarity"),
+            )
+        )
+        return stage(waiting.frame.drop("match", "similarity").join(best, "id"))
 
 
 def _distinct_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -59,49 +120,31 @@ def _distinct_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _with_rarest_first(texts: DataFrame) -> DataFrame:
-    """The texts that have trigrams, with their hashes as ``grams``, ordered by how few candidates hold them."""
-    grams = texts.select("id", "offers", F.explode(trigrams("text")).alias("gram"))
+    """The texts that have trigrams, with their hashes as ``grams``, ordered by how few candidates hold them.
+
+    Each trigram flips one bit of the ``signature``, so two texts differ in at least as many trigrams as bits.
+    """
+    # Texts are small and their trigrams many, so the number of tasks must not follow from the bytes.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+    grams = spread.select("id", "offers", F.explode(trigrams("text")).alias("gram"))
     hashed = grams.withColumn("gram", F.xxhash64("gram"))
     frequencies = hashed.groupBy("gram").agg(F.count_if("offers").alias("frequency"))
     ordered = F.sort_array(F.collect_list(F.struct("frequency", "gram")))["gram"]
-    return texts.join(lookup(hashed, frequencies, ["gram"]).groupBy("id").agg(ordered.alias("grams")), "id")
+    word, bit = F.pmod(F.shiftright("gram", 6), F.lit(_SIGNATURE_WORDS)), F.expr("shiftleft(1L, pmod(gram, 64))")
+    signature = F.array(*(F.bit_xor(F.when(word == each, bit).otherwise(0)) for each in range(_SIGNATURE_WORDS)))
+    per_text = lookup(hashed, frequencies, ["gram"]).groupBy("id")
+    return texts.join(per_text.agg(ordered.alias("grams"), signature.alias("signature")), "id")
 
 
-def _search(waiting: Staged, known: Staged, level: float) -> DataFrame:
-    """The waiting texts, each with its best match so far, which is its very best if it reaches ``level``."""
-    needed = F.greatest("similarity", F.lit(level))
-    probes = _prefixes(waiting.frame, needed, "similarity")
-    index = _prefixes(known.frame.where("offers"), F.lit(level)).withColumnsRenamed(
-        {name: f"other_{name}" for name in ("id", "size", "place")}
-    )
-    # From the first trigram that two texts share, they can share at most the shorter of the two remainders.
-    remainder = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
-    least_overlap = needed / (1 + needed) * (F.col("size") + F.col("other_size"))
-    pairs = (
-        lookup(index, probes, ["gram"])
-        .where((F.col("id") != F.col("other_id")) & (remainder >= least_overlap - _SLACK))
-        .select("id", "other_id")
-        .distinct()
-    )
-    others = known.select(
-        F.col("id").alias("other_id"), F.col("text").alias("match"), F.col("grams").alias("other_grams")
-    )
-    best = (
-        lookup(lookup(pairs, waiting.select("id", "grams"), ["id"]), others, ["other_id"])
-        .select("id", "match", jaccard(F.col("grams"), F.col("other_grams")).alias("similarity"))
-        .unionByName(waiting.frame.select("id", "match", "similarity"))
-        .groupBy("id")
-        .agg(
-            F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
-            F.max("similarity").alias("similarity"),
-        )
-    )
-    return waiting.frame.select("id", "text", "grams").join(best, "id")
-
-
-def _prefixes(texts: DataFrame, similarity: Column, *kept: str) -> DataFrame:
+def _prefixes(texts: DataFrame, similarity: Column, *kept: Column | str) -> DataFrame:
     """The trigrams of each text among which any text of this similarity must share one, with their places."""
     size = F.size("grams")
     length = size - F.ceil(similarity * size - _SLACK).cast("int") + 1
     prefix = F.posexplode(F.slice("grams", 1, length)).alias("place", "gram")
-    return texts.select("id", size.alias("size"), *kept, prefix)
+    return texts.select("id", "signature", size.alias("size"), *kept, prefix)
+
+
+def _worth_trying(pairs: DataFrame, most_shared: Column, level: float) -> DataFrame:
+    """The pairs whose ``bound`` on the similarity reaches ``level`` and beats the text's best match so far."""
+    bounded = pairs.withColumn("bound", most_shared / (F.col("size") + F.col("other_size") - most_shared))
+    return bounded.where((F.col("bound") >= level) & (F.col("bound") > F.col("similarity")))

@@ -5,12 +5,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from statpanel.plans import numbering
+from statpanel.plans import numbering, text_matching
 from statpanel.plans.components import connected_groups, linked_groups
 from statpanel.plans.concurrency import spread_for_writing, together
 from statpanel.plans.joins import lookup
-from statpanel.plans.staging import scratch_path, shared_folder, stage
-from statpanel.plans.text_matching import best_matches
+from statpanel.plans.staging import checkpoint, scratch_path, shared_folder, stage
 from tests import brute_force
 from tests.building import columns
 from tests.comparing import largest_task_share, plan_of, rows
@@ -103,20 +102,48 @@ def test_a_null_link_ties_nothing_together(spark, no_broadcasts):
     assert rows(groups) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
 
 
-@pytest.mark.parametrize(("threshold", "others_only"), [(0.6, False), (0.3, True), (1.0, True)])
-def test_text_matching_is_exact(spark, threshold, others_only):
+@pytest.mark.parametrize(
+    ("threshold", "others_only", "few_pairs"),
+    [(0.6, False, 0), (0.3, True, 0), (0.6, False, 10**6), (1.0, True, 10**6)],
+)
+def test_text_matching_is_exact(spark, monkeypatch, threshold, others_only, few_pairs):
+    monkeypatch.setattr(text_matching, "FEW_PAIRS", few_pairs)
     chance = random.Random(2)
     vocabulary = ["число", "объем", "школ", "мостов", "в городах", "в селах", "всего", "на конец года", "а", "бб"]
     phrases = [" ".join(chance.choices(vocabulary, k=chance.randint(1, 7))) for _ in range(300)]
     texts, candidates = set(phrases[:150]), set(phrases[150:])
-    expected = []
-    for text in sorted(texts):
-        allowed = candidates - {text} if others_only else candidates
-        score, _, match = min((-brute_force.trigram_similarity(text, other), other != text, other) for other in allowed)
-        if -score >= threshold:
-            expected.append((text, match, -score))
+
+    def excluded(text):
+        return {text} if others_only else set()
+
+    scores = {
+        text: {other: brute_force.trigram_similarity(text, other) for other in candidates - excluded(text)}
+        for text in sorted(texts)
+    }
     asking, offered = columns(spark, text=[*texts, None, ""]), columns(spark, text=[*candidates, None, ""])
-    assert rows(best_matches(asking, offered, threshold, others_only=others_only)) == expected
+    found = rows(text_matching.best_matches(asking, offered, threshold, others_only=others_only))
+    assert [text for text, _, _ in found] == [text for text in scores if max(scores[text].values()) >= threshold]
+    for text, match, similarity in found:
+        assert similarity == scores[text][match] == max(scores[text].values())
+        assert match == text or text not in scores[text]
+
+
+def test_a_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    stem = "выпуск изделий по перечню в натуральном счете без учета временно закрытых и переданных в другое ведение"
+    family = [f"{stem} {number}" for number in random.Random(4).sample(range(10**5, 10**6), 4000)]
+    texts, candidates = columns(spark, text=family[:1000]), columns(spark, text=family[1000:])
+    compared = []
+
+    def counting_checkpoint(frame):
+        stored = checkpoint(frame)
+        compared.append(stored.count() if stored.columns == ["id", "other_id"] else 0)
+        return stored
+
+    monkeypatch.setattr(text_matching, "checkpoint", counting_checkpoint)
+    found = rows(text_matching.best_matches(texts, candidates, 0.6))
+    assert len(found) == 1000
+    assert 1000 <= sum(compared) < 1000 * 3000 / 100
+    assert rows(text_matching.best_matches(texts.repartition(3), candidates.repartition(5), 0.6)) == found
 
 
 def test_concurrent_actions_all_end_before_a_failure_is_raised(spark):
