@@ -20,8 +20,8 @@ from statpanel.plans.staging import checkpoint, spool, stage
 
 # The matrix of inner products is collected for at most this many regions, which is 8 MiB.
 MAX_MATRIX_REGIONS = 1024
-# Squared distances below this are rounding noise.
-_NOISE = 1e-9
+# Squared distances below this share of the longest vector's squared length are rounding noise.
+_NOISE = 1e-13
 
 
 def region_types(profiles: DataFrame, count: int = 5, restarts: int = 50, seed: int = 42) -> DataFrame:
@@ -39,12 +39,13 @@ def region_types(profiles: DataFrame, count: int = 5, restarts: int = 50, seed:
     )
     chosen = regions.frame.orderBy(F.xxhash64("object_name"), "object_name").limit(MAX_MATRIX_REGIONS)
     names = pa.array(sorted(row.object_name for row in chosen.collect()), pa.string())
-    clusters, distances = _best_split(_inner_products(profiles, names), count, restarts, seed)
+    products = _inner_products(profiles, names)
+    clusters, distances = _best_split(products, count, restarts, seed)
     split = profiles.sparkSession.createDataFrame(
         pa.table({"object_name": names, "cluster": pa.array(clusters, pa.int32()), "distance": distances})
     )
     if regions.rows > len(names):
-        split = _refine(spool(lookup(scores, regions, ["object_name"], "semi")), split, count)
+        split = _refine(spool(lookup(scores, regions, ["object_name"], "semi")), split, count, _noise(products))
     return regions.frame.join(split, "object_name")
 
 
@@ -64,6 +65,10 @@ def _inner_products(profiles: DataFrame, names: pa.Array) -> np.ndarray:
     return sums.toArrow().sort_by("entry")["product"].to_numpy().reshape(size, size)
 
 
+def _noise(products: np.ndarray) -> float:
+    return _NOISE * products.diagonal().max()
+
+
 def _best_split(products: np.ndarray, count: int, restarts: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """The clusters, numbered in order of first appearance, and distances of the best of several runs."""
     if not len(products):
@@ -79,7 +84,7 @@ def _spread_start(products: np.ndarray, count: int, random: np.random.Generator)
     """A first split around centres drawn far from each other, as in k-means++."""
     lengths = products.diagonal()
     apart = lengths[:, None] + lengths - 2 * products
-    apart[apart < _NOISE] = 0.0
+    apart[apart < _noise(products)] = 0.0
     centres = [random.integers(len(products))]
     while len(centres) < count and (gaps := apart[centres].min(axis=0)).any():
         centres.append(random.choice(len(products), p=gaps / gaps.sum()))
@@ -95,22 +100,25 @@ def _settle(products: np.ndarray, clusters: np.ndarray, count: int) -> tuple[np.
         pulls = products @ shares
         to_means = np.where(sizes > 0, products.diagonal()[:, None] - 2 * pulls + (shares * pulls).sum(axis=0), np.inf)
         own = to_means[np.arange(len(clusters)), clusters]
-        if (moving := to_means.min(axis=1) < own - _NOISE).any():
+        if (moving := to_means.min(axis=1) < own - _noise(products)).any():
             clusters = np.where(moving, to_means.argmin(axis=1), clusters)
-        elif not sizes.all() and own.max() > _NOISE:
+        elif not sizes.all() and own.max() > _noise(products):
             clusters = np.where(np.arange(len(own)) == own.argmax(), sizes.argmin(), clusters)
         else:
             return clusters, own.clip(min=0.0)
 
 
-def _refine(scores: DataFrame, split: DataFrame, count: int) -> DataFrame:
+def _refine(scores: DataFrame, split: DataFrame, count: int, noise: float) -> DataFrame:
     """What ``_settle`` does, with joins over the scores in place of the matrix."""
+    total = np.inf
     while True:
         sizes = dict(split.groupBy("cluster").count().collect())
         placed = spool(_nearest_means(scores, split, sizes))
-        if placed.join(split, ["object_name", "cluster"], "anti").isEmpty():
+        total_before, total = total, placed.agg(F.sum("distance")).first()[0]
+        # A move that does not lower the total is a tie, which could otherwise go back and forth for ever.
+        if total >= total_before or placed.join(split, ["object_name", "cluster"], "anti").isEmpty():
             worst = placed.orderBy(F.desc("distance"), "object_name").first()
-            if len(sizes) == count or worst.distance <= _NOISE:
+            if len(sizes) == count or worst.distance <= noise:
                 return placed
             empty = min(set(range(count)) - set(sizes))
             is_worst = F.col("object_name") == worst.object_name

@@ -67,16 +67,20 @@ def effective_changes(feed: DataFrame) -> DataFrame:
     return counting.withColumn("deleted", is_delete()).select(*_CURRENT_COLUMNS)
 
 
+def deciding_changes(changes: DataFrame) -> DataFrame:
+    """Of the ``effective_changes`` to each cell, the one published last; a tie goes to the greater message id."""
+    return best_per_key(changes, CELL_KEY, [-F.unix_micros("published_at"), -F.col("message_id")])
+
+
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The current values after some ``effective_changes``: per cell, the latest published message decides.
+    """The current values after some ``deciding_changes``. Any message beats the release, but not a later message.
 
-    A delete stays as a row marked ``deleted``, so an older upsert that arrives later loses to it. That makes
-    the result independent of order and repetition. Only the changed cells are shuffled by key.
+    A delete stays as a row marked ``deleted``, so an older upsert that arrives later loses to it. That makes the
+    result independent of order and repetition. Only the changed cells are compared.
     """
-    changed = stage(changes.select(*CELL_KEY).distinct())
-    contenders = lookup(current, changed, CELL_KEY, "semi").unionByName(changes)
-    newest_first = [F.isnull("message_id"), -F.unix_micros("published_at"), F.bitwise_not("message_id")]
-    return lookup(current, changed, CELL_KEY, "anti").unionByName(best_per_key(contenders, CELL_KEY, newest_first))
+    changed = stage(changes.select(*CELL_KEY))
+    rivals = lookup(current.where(F.isnotnull("message_id")), changed, CELL_KEY, "semi")
+    return lookup(current, changed, CELL_KEY, "anti").unionByName(deciding_changes(rivals.unionByName(changes)))
 
 
 def proposed_values(feed: DataFrame) -> DataFrame:

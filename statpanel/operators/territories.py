@@ -67,8 +67,8 @@ def per_capita(observations: DataFrame) -> DataFrame:
 def spread(regional_cells: DataFrame, quantiles: Mapping[str, float] = SPREAD_QUANTILES) -> DataFrame:
     """Extremes, exact quantiles and the Gini coefficient of each cross-section.
 
-    All of them are weighted sums of the sorted values, so no pairs of regions are formed. The Gini
-    coefficient is null if a value is negative or all are zero.
+    The Gini coefficient is a weighted sum of the sorted values, so no pairs of regions are formed. It is null if a
+    value is negative or all are zero.
     """
     ordered = Window.partitionBy(*CROSS_SECTION_KEY).orderBy("indicator_value")
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -78,9 +78,11 @@ def spread(regional_cells: DataFrame, quantiles: Mapping[str, float] = SPREAD_QU
     value, place, last_place = F.col("indicator_value"), F.col("place"), F.col("last_place")
 
     def quantile(share: float) -> Column:
-        return F.sum(value * F.greatest(1 - F.abs(place - share * last_place), F.lit(0.0)))
+        wanted = share * last_place
+        below, above = F.max(F.when(place <= wanted, value)), F.min(F.when(place >= wanted, value))
+        return below + (above - below) * F.max(wanted % 1)
 
-    gini = F.try_divide(F.sum((2 * place - last_place) * value), F.count("*") * F.sum(value))
+    gini = F.try_divide(F.abs(F.sum((2 * place - last_place) * value)), F.count("*") * F.sum(value))
     return placed.groupBy(*CROSS_SECTION_KEY).agg(
         F.count("*").alias("region_count"),
         F.min(value).alias("value_min"),

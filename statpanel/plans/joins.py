@@ -65,6 +65,11 @@ def salted_join(
     return _join(split, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
+def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The fresh rows, and the stored ones whose key is not among them. Nulls in the key equal each other."""
+    return lookup(stored, fresh.select(*key), key, "anti", nulls_match=True).unionByName(fresh)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -2,5 +2,5 @@
 
 A query that writes does so under a fresh path in the shared folder and returns what it reads back. Where SQL
 can state a result, the constant ``<QUERY>_SQL`` below the query does so for DuckDB, and the tests compare the
-two.
+two. The other ``_SQL`` constants state the fixed part of a result that is partly drawn or estimated.
 """

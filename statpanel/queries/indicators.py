@@ -90,6 +90,14 @@ def unify_indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return unify_indicators(releases)
 
 
+CODES_PER_RELEASE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS release, indicator_code, count(*) AS row_count
+    FROM {name} WHERE indicator_code IS NOT NULL GROUP BY indicator_code"""
+    for name in RELEASES
+)
+
+
 def republished_indicator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of indicators that print the same figures under different codes."""
     return names.republished_groups(cells(release(spark, data_dir)))

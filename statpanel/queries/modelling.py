@@ -12,6 +12,8 @@ from statpanel.models.profiles import regional_profiles
 from statpanel.models.similarity import most_similar
 from statpanel.operators.dedup import cells
 from statpanel.operators.slices import Slice
+from statpanel.queries import sql
+from statpanel.queries.dimensions import BUILD_CATALOGUE_SQL
 from statpanel.queries.tables import release
 
 
@@ -20,6 +22,11 @@ def region_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected_values(cells(Slice(REGION).of(release(spark, data_dir))))
 
 
+POSITIVE_REGIONAL_CELLS_SQL = f"""
+SELECT {sql.CELL_KEY}, indicator_value FROM {sql.cells(where=sql.IS_REGION)} WHERE indicator_value > 0
+"""
+
+
 def similar_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every indicator and breakdown, another indicator with the most similar pattern across regions."""
     return most_similar(regional_profiles(release(spark, data_dir)))
@@ -30,16 +37,40 @@ def cluster_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_types(regional_profiles(release(spark, data_dir)))
 
 
+LATEST_CROSS_SECTIONS_SQL = f"""
+SELECT indicator_code, subsection, list(object_name) AS regions, list(indicator_value) AS figures
+FROM {sql.cells(where=sql.IS_REGION)} GROUP BY indicator_code, subsection, year
+QUALIFY year = max(year) OVER (PARTITION BY indicator_code, subsection)
+"""
+
+
 def classify_indicator_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """A section suggested for every indicator from its name. Codes ending in 0 or 5 are not learned from."""
     return suggest_sections(release(spark, data_dir), held_out=F.substring("indicator_code", -1, 1).isin("0", "5"))
 
 
+FILED_INDICATORS_SQL = f"""
+SELECT indicator_code, section, indicator_code[-1] IN ('0', '5') AS held_out
+FROM ({BUILD_CATALOGUE_SQL}) WHERE indicator_code IS NOT NULL AND indicator_name IS NOT NULL
+"""
+
+
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the absent values, and for every tenth real one, which is held out to test them."""
     return imputation.impute(release(spark, data_dir), held_out=F.col(ROW_ID) % 10 == 0)
 
 
+IMPUTATION_TARGETS_SQL = f"""
+WITH cells AS {sql.cells()}
+FROM (SELECT {sql.CELL_KEY}, true AS held_out, indicator_value AS actual_value FROM cells WHERE row_id % 10 = 0
+      UNION
+      SELECT {sql.CELL_KEY}, false, NULL FROM raw_observations ANTI JOIN cells USING ({sql.CELL_KEY})
+      WHERE indicator_value = -99999999 AND year IS NOT NULL)
+JOIN (SELECT {sql.SERIES_KEY}, avg(indicator_value) AS mean FROM cells WHERE row_id % 10 <> 0 GROUP BY ALL)
+    USING ({sql.SERIES_KEY})
+"""
+
+
 def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the estimates of held-out values are off for each indicator, to tell where to trust them."""
     return imputation.imputation_error(impute_missing_values(spark, data_dir))

@@ -129,6 +129,14 @@ def export_parquet_codecs(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(together(spark, *(partial(measured, codec) for codec in CODECS)))
 
 
+CODEC_CONTENTS_SQL = f"""
+SELECT unnest(['zstd', 'snappy', 'lz4', 'none']) AS codec, count(*) AS row_count,
+       count(*) FILTER ({sql.VALID}) AS ok_rows, count(DISTINCT indicator_code) AS indicator_count,
+       coalesce(sum(length(comment)), 0)::BIGINT AS comment_chars
+FROM raw_observations
+"""
+
+
 def export_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the whole labelled table as gzip CSV, and read it back with its declared types."""
     layout = Layout.under(scratch_path(spark, "export"))

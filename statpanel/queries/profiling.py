@@ -97,6 +97,20 @@ def approx_section_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.estimate_distincts(release(spark, data_dir))
 
 
+EXACT_SECTION_DISTINCTS_SQL = f"""
+SELECT section, count(*) AS row_count, count(DISTINCT ({sql.SERIES_KEY})) AS series_count,
+       count(DISTINCT ({sql.NATURAL_KEY})) AS key_count
+FROM raw_observations GROUP BY ROLLUP (section) HAVING section IS NOT NULL OR grouping(section) = 1
+"""
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual range of each indicator and unit, as a basis for plausibility limits."""
     return profile.estimate_quantiles(release(spark, data_dir))
+
+
+SORTED_VALUES_SQL = f"""
+SELECT indicator_code, indicator_unit, list(indicator_value ORDER BY indicator_value) AS sorted_values
+FROM raw_observations WHERE {sql.USABLE} AND indicator_code IS NOT NULL AND indicator_unit IS NOT NULL
+GROUP BY indicator_code, indicator_unit
+"""

@@ -9,21 +9,19 @@ retention. One writer at a time is assumed, and a second one fails when it commi
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from statpanel.sources import files
-from statpanel.sources.parquet import write_partitioned
+from statpanel.sources.parquet import read_parquet, write_parquet
 
 _COMMIT_NAME = re.compile(r"\d{10}\.json")
-_BUCKET = "bucket"
-_ROWS_PER_BUCKET = 1_000_000
-_FEWEST_BUCKETS, _MOST_BUCKETS = 8, 65_536
+# Each layer of a table has more than this many times the rows of the layer above it.
+_LAYER_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -72,72 +70,48 @@ class VersionedFolder:
         return Version(number, notes)
 
 
-class BucketedTable:
-    """A versioned table hashed into buckets, so that a change reads and rewrites only those it touches."""
+@dataclass(frozen=True)
+class _Layer:
+    folder: str
+    rows: int
+
+
+class LayeredTable:
+    """A versioned table of one row per key that takes a small change without being rewritten.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
+    A change is committed as a layer on top, and reading applies ``combine(older, newer)`` to the layers. A layer
+    that has grown to a fair part of the one below is folded into it. So there are only a few layers, and over time
+    the work of a merge follows the size of the changes and not that of the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         self._versions = VersionedFolder(spark, root)
+        self._combine = combine
 
     def exists(self) -> bool:
-        """Whether the table has been created."""
+        """Whether anything has been merged yet."""
         return self._versions.latest() is not None
 
-    def create(self, rows: DataFrame, bucket_by: Sequence[str], buckets: int = _FEWEST_BUCKETS) -> None:
-        """Store the first version. The number of buckets is fixed from here on."""
-        notes = {"schema": rows.schema.jsonValue(), "by": list(bucket_by), "buckets": buckets, "folders": {}}
-        self._store(rows, None, notes)
-
-    def read(self, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``near``, only the buckets that its rows fall into."""
-        notes = self._versions.current().notes
-        return self._scan(notes, notes["folders"] if near is None else self._touched(notes, near))
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``changes`` touches by ``combine(their stored rows, changes)``."""
-        version = self._versions.current()
-        touched = self._touched(version.notes, changes)
-        if touched:
-            kept = {bucket: name for bucket, name in version.notes["folders"].items() if bucket not in touched}
-            merged = combine(self._scan(version.notes, touched), changes)
-            self._store(merged, version, {**version.notes, "folders": kept})
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], bucket_by: Sequence[str]) -> None:
-        """Set the row of each key, creating the table if need be. Doing so twice changes nothing."""
-        if not self.exists():
-            self.create(rows, bucket_by)
-            return
-
-        def replace(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-            same_key = [stored[name].eqNullSafe(fresh[name]) for name in key]
-            return stored.join(fresh, same_key, "anti").unionByName(fresh)
-
-        self.merge(rows, replace)
-
-    def _store(self, rows: DataFrame, after: Version | None, notes: dict[str, Any]) -> None:
-        folder = self._versions.new_folder()
-        path = self._versions.path(folder)
-        # Unlike a repartition, a rebalance spreads an oversized bucket over several tasks.
-        bucketed = rows.withColumn(_BUCKET, _bucket(notes)).hint("rebalance", F.col(_BUCKET))
-        write_partitioned(bucketed, path, [_BUCKET])
-        names = (name.partition("=") for name in files.list_names(self._spark, path))
-        written = {bucket: folder for column, _, bucket in names if column == _BUCKET}
-        self._versions.commit(after, **{**notes, "folders": notes["folders"] | written})
-
-    def _scan(self, notes: dict[str, Any], buckets: Iterable[str]) -> DataFrame:
-        folders = notes["folders"]
-        paths = [f"{self._versions.path(folders[b])}/{_BUCKET}={b}" for b in buckets if b in folders]
-        return self._spark.read.schema(StructType.fromJson(notes["schema"])).parquet(*paths)
-
-    @staticmethod
-    def _touched(notes: dict[str, Any], rows: DataFrame) -> set[str]:
-        return {str(bucket) for (bucket,) in rows.select(_bucket(notes)).distinct().collect()}
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combined(self._layers(self._versions.current()))
 
+    def merge(self, changes: DataFrame) -> None:
+        """Commit a version that includes ``changes``, which hold one row per key."""
+        version = self._versions.latest()
+        layers = [*(self._layers(version) if version else []), self._write(changes)]
+        while len(layers) > 1 and layers[-2].rows <= _LAYER_GROWTH * layers[-1].rows:
+            layers[-2:] = [self._write(self._combined(layers[-2:]))]
+        self._versions.commit(version, layers=[asdict(layer) for layer in layers])
 
-def buckets_for(rows: int) -> int:
-    """A number of buckets that suits a table of about this many rows."""
-    return min(max(rows // _ROWS_PER_BUCKET, _FEWEST_BUCKETS), _MOST_BUCKETS)
+    def _write(self, rows: DataFrame) -> _Layer:
+        folder = self._versions.new_folder()
+        return _Layer(folder, write_parquet(rows, self._versions.path(folder)).count())
 
+    def _combined(self, layers: Sequence[_Layer]) -> DataFrame:
+        newest_first = (read_parquet(self._versions.spark, self._versions.path(each.folder)) for each in layers[::-1])
+        return reduce(lambda newer, older: self._combine(older, newer), newest_first)
 
-def _bucket(notes: dict[str, Any]) -> Column:
-    return F.pmod(F.xxhash64(*notes["by"]), F.lit(notes["buckets"]))
+    @staticmethod
+    def _layers(version: Version) -> list[_Layer]:
+        return [_Layer(**layer) for layer in version.notes["layers"]]

@@ -4,6 +4,9 @@ The running totals live in the query's state. A batch stores the new totals of t
 increments, so storing a batch twice does no harm.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,49 +15,46 @@ from statpanel.functions.values import status_of
 from statpanel.model import OK
 from statpanel.operators.changes import is_upsert
 from statpanel.operators.checks import FAIL, FULL_RELEASE, PASS, WARN
-from statpanel.sources.versions import BucketedTable
+from statpanel.plans.joins import upsert
+from statpanel.sources.versions import LayeredTable
 from statpanel.streaming.feed import Run, for_each_batch, once_each
 
+_COVERAGE_KEY = ("section",)
+_QUALITY_KEY = ("day", "source")
 _SECONDS_PER_DAY = 86_400
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
 
-def start_section_coverage(feed: DataFrame, folder: str, run: Run) -> StreamingQuery:
+def start_section_coverage(feed: DataFrame, table_path: str, run: Run) -> StreamingQuery:
     """Keep the messages, indicators, years and share of real values of each section up to date.
 
-    A stream cannot count distinct values, so the state is a tally per section and indicator, and the stored
-    coverage of each changed section is summed from the stored tallies.
+    A stream cannot count distinct values, so the state is a tally per section and indicator, from which each batch
+    sums the sections.
     """
-    key = ["section", "indicator_code"]
-    tallies, coverage = (BucketedTable(feed.sparkSession, f"{folder}/{name}") for name in ("tallies", "coverage"))
     upserts = feed.where(is_upsert() & F.col("section").isNotNull())
-    running = (
-        once_each(upserts.select("message_id", *key, "year", "indicator_value"))
-        .groupBy(*key)
+    tallies = (
+        once_each(upserts.select("message_id", "section", "indicator_code", "year", "indicator_value"))
+        .groupBy("section", "indicator_code")
         .agg(*_message_counts(), F.min("year").alias("year_min"), F.max("year").alias("year_max"))
     )
-
-    def store(batch: DataFrame, _: int) -> None:
-        tallies.upsert(batch, key, bucket_by=["section"])
-        sections = (
-            tallies.read(near=batch)
-            .groupBy("section")
-            .agg(
-                F.sum("message_count").alias("message_count"),
-                F.count("indicator_code").alias("indicator_count"),
-                F.min("year_min").alias("year_min"),
-                F.max("year_max").alias("year_max"),
-                (F.sum("ok_count") / F.sum("message_count")).alias("ok_share"),
-            )
+    table = _totals_table(feed.sparkSession, table_path, _COVERAGE_KEY)
+
+    def store(all_tallies: DataFrame, _: int) -> None:
+        sections = all_tallies.groupBy("section").agg(
+            F.sum("message_count").alias("message_count"),
+            F.count("indicator_code").alias("indicator_count"),
+            F.min("year_min").alias("year_min"),
+            F.max("year_max").alias("year_max"),
+            (F.sum("ok_count") / F.sum("message_count")).alias("ok_share"),
         )
-        coverage.upsert(sections, ["section"], bucket_by=["section"])
+        table.merge(sections)
 
-    return for_each_batch(running, store, run)
+    return for_each_batch(tallies, store, run, output_mode="complete")
 
 
-def read_section_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def read_section_coverage(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored coverage of each section."""
-    return BucketedTable(spark, f"{folder}/coverage").read()
+    return _totals_table(spark, table_path, _COVERAGE_KEY).read()
 
 
 def start_daily_quality(
@@ -84,7 +84,7 @@ def start_daily_quality(
     )
     days = (
         once_each(deliveries)
-        .groupBy("day", "source")
+        .groupBy(*_QUALITY_KEY)
         .agg(
             *_message_counts(),
             F.count_if("late").alias("late_count"),
@@ -93,13 +93,17 @@ def start_daily_quality(
         .withColumn("status", status)
         .drop("null_count")
     )
-    table = BucketedTable(feed.sparkSession, table_path)
-    return for_each_batch(days, lambda batch, _: table.upsert(batch, ["day", "source"], bucket_by=["day"]), run)
+    table = _totals_table(feed.sparkSession, table_path, _QUALITY_KEY)
+    return for_each_batch(days, lambda changed_days, _: table.merge(changed_days), run)
 
 
 def read_daily_quality(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored figures of each day and publication."""
-    return BucketedTable(spark, table_path).read()
+    return _totals_table(spark, table_path, _QUALITY_KEY).read()
+
+
+def _totals_table(spark: SparkSession, table_path: str, key: Sequence[str]) -> LayeredTable:
+    return LayeredTable(spark, table_path, partial(upsert, key=key))
 
 
 def _message_counts() -> list[Column]:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statpanel.model import CELL_KEY, OBSERVATION_COLUMNS, PANEL_KEY
+from statpanel.model import CELL_KEY, OBSERVATION_COLUMNS
 from statpanel.operators import changes
 from statpanel.operators.dedup import cells
 from statpanel.operators.labels import label
 from statpanel.sources.parquet import read_parquet, write_parquet
-from statpanel.sources.versions import BucketedTable, buckets_for
+from statpanel.sources.versions import LayeredTable
 from statpanel.streaming.feed import Run, append_to_files, for_each_batch, once_each
 
 
@@ -19,31 +19,31 @@ def start_labelled_log(feed: DataFrame, table_path: str, run: Run) -> StreamingQ
     return append_to_files(label(once_each(upserts)), table_path, run)
 
 
-def store_starting_values(release: DataFrame, table_path: str, buckets: int | None = None) -> None:
-    """Create a table of current values from a release, unless the table is there already.
-
-    Each indicator and breakdown lies in one bucket. Publications revise whole panels, so a batch touches few
-    buckets, and a panel is too small to make a bucket hot.
-    """
-    table = BucketedTable(release.sparkSession, table_path)
+def store_starting_values(release: DataFrame, table_path: str) -> None:
+    """Create a table of current values from the cells of a release, unless the table is there already."""
+    table = _values_table(release.sparkSession, table_path)
     if not table.exists():
-        table.create(changes.starting_values(cells(release)), PANEL_KEY, buckets or buckets_for(release.count()))
+        table.merge(changes.starting_values(cells(release)))
 
 
 def start_current_values(feed: DataFrame, table_path: str, run: Run) -> StreamingQuery:
-    """Merge upserts and deletes into a table made by ``store_starting_values``.
+    """Merge each batch of upserts and deletes into a table made by ``store_starting_values``.
 
     The merge is the same however often a message comes, so this query keeps no state of its own.
     """
-    table = BucketedTable(feed.sparkSession, table_path)
-    return for_each_batch(
-        changes.effective_changes(feed), lambda batch, _: table.merge(batch, changes.apply_changes), run
-    )
+    table = _values_table(feed.sparkSession, table_path)
+    if not table.exists():
+        raise FileNotFoundError(f"No starting values in {table_path}")
+
+    def store(batch: DataFrame, _: int) -> None:
+        table.merge(changes.deciding_changes(batch))
+
+    return for_each_batch(changes.effective_changes(feed), store, run)
 
 
 def read_current_values(spark: SparkSession, table_path: str) -> DataFrame:
     """The value of every cell that is not withdrawn; ``message_id`` is null if it is still the release's."""
-    rows = BucketedTable(spark, table_path).read().where(~F.col("deleted"))
+    rows = _values_table(spark, table_path).read().where(~F.col("deleted"))
     return rows.select(*CELL_KEY, "indicator_value", "indicator_unit", "message_id")
 
 
@@ -52,14 +52,13 @@ def start_revision_alerts(
 ) -> StreamingQuery:
     """Append an alert for each value that departs from the published one by more than ``tolerance`` of it.
 
-    ``published_path`` is a table made by ``store_starting_values``, of which a batch reads only the buckets
-    it concerns. Each batch owns one folder of alerts, so replaying it repeats none.
+    ``published_path`` is a table made by ``store_starting_values``, so the release is not reduced to cells again
+    for every batch. Each batch owns one folder of alerts, so replaying it repeats none.
     """
-    published = BucketedTable(feed.sparkSession, published_path)
+    published = read_current_values(feed.sparkSession, published_path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        figures = published.read(near=batch).where(~F.col("deleted"))
-        write_parquet(changes.large_revisions(batch, figures, tolerance), f"{alerts_path}/batch={batch_id}")
+        write_parquet(changes.large_revisions(batch, published, tolerance), f"{alerts_path}/batch={batch_id}")
 
     return for_each_batch(once_each(changes.proposed_values(feed)), store, run)
 
@@ -67,3 +66,7 @@ def start_revision_alerts(
 def read_revision_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """All alerts raised so far."""
     return read_parquet(spark, alerts_path).drop("batch")
+
+
+def _values_table(spark: SparkSession, table_path: str) -> LayeredTable:
+    return LayeredTable(spark, table_path, changes.apply_changes)

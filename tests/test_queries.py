@@ -9,9 +9,17 @@ import pytest
 from statpanel.queries import sql
 from statpanel.queries.dimensions import BUILD_CATALOGUE_SQL
 from statpanel.queries.index import QUERIES, equivalent_sql
+from statpanel.queries.indicators import CODES_PER_RELEASE_SQL
+from statpanel.queries.modelling import (
+    FILED_INDICATORS_SQL,
+    IMPUTATION_TARGETS_SQL,
+    LATEST_CROSS_SECTIONS_SQL,
+    POSITIVE_REGIONAL_CELLS_SQL,
+)
+from statpanel.queries.processing import CODEC_CONTENTS_SQL
+from statpanel.queries.profiling import EXACT_SECTION_DISTINCTS_SQL, SORTED_VALUES_SQL
 from statpanel.queries.samples import SAMPLE_QUOTAS_SQL
-from statpanel.queries.tables import RELEASES
-from statpanel.queries.validation import RUN_CHECKS_SQL, SUBMITTED_CHECKS_SQL
+from statpanel.queries.validation import RUN_CHECKS_SQL, STRICT_SAMPLE_VERDICTS_SQL, SUBMITTED_CHECKS_SQL
 from tests import brute_force
 from tests.comparing import assert_same_table
 
@@ -38,11 +46,7 @@ def test_inventory_agrees_with_what_processing_writes(tables):
 
 
 def test_every_codec_holds_the_same_rows(tables):
-    expected = tables.sql(f"""
-        SELECT unnest(['zstd', 'snappy', 'lz4', 'none']) AS codec, count(*) AS row_count,
-               count(*) FILTER ({sql.VALID}) AS ok_rows, count(DISTINCT indicator_code) AS indicator_count,
-               coalesce(sum(length(comment)), 0)::BIGINT AS comment_chars
-        FROM raw_observations""")
+    expected = tables.sql(CODEC_CONTENTS_SQL)
     assert_same_table(tables.result("export_parquet_codecs").drop_columns("size_bytes"), expected)
     assert all(each["size_bytes"] > 0 for each in tables.rows("export_parquet_codecs"))
 
@@ -59,15 +63,8 @@ def test_validation_gives_the_seven_verdicts(tables, name, checks):
 
 
 def test_strict_validation_is_true_of_the_sample(tables):
-    sample = tables.result("stratified_sample").drop_columns(["position", "value_status"])
-    expected = tables.sql(
-        f"""
-        SELECT position, check_name, status, position = 6 AND status = 'warn' AS ignored,
-               {sample.num_rows}::BIGINT AS rows_checked, bool_and(status = 'ok' OR ignored) OVER () AS passed
-        FROM (SELECT * REPLACE (if(position = 2, 'ok', status) AS status)
-              FROM ({RUN_CHECKS_SQL.replace("raw_observations", "drawn")}))""",
-        drawn=sample,
-    )
+    sample = tables.result("stratified_sample").drop_columns("position")
+    expected = tables.sql(STRICT_SAMPLE_VERDICTS_SQL, stored_sample=sample)
     assert_same_table(tables.result("validate_sample_strict"), expected)
 
 
@@ -139,9 +136,7 @@ def test_saved_searches_agree_with_python(tables):
 
 
 def test_distinct_estimates_are_close(tables):
-    exact = tables.fetch(f"""
-        SELECT section, count(*), count(DISTINCT ({sql.SERIES_KEY})), count(DISTINCT ({sql.NATURAL_KEY}))
-        FROM raw_observations GROUP BY ROLLUP (section) HAVING section IS NOT NULL OR grouping(section) = 1""")
+    exact = tables.fetch(EXACT_SECTION_DISTINCTS_SQL)
     estimates = {each["section"]: each for each in tables.rows("approx_section_distincts")}
     assert tables.result("approx_section_distincts").num_rows == len(exact)
     for section, count, series, keys in exact:
@@ -151,9 +146,7 @@ def test_distinct_estimates_are_close(tables):
 
 
 def test_quantile_estimates_are_real_values_of_nearly_the_right_rank(tables):
-    groups = tables.fetch(f"""
-        SELECT indicator_code, indicator_unit, list(indicator_value ORDER BY indicator_value) FROM raw_observations
-        WHERE {sql.USABLE} AND indicator_code IS NOT NULL AND indicator_unit IS NOT NULL GROUP BY 1, 2""")
+    groups = tables.fetch(SORTED_VALUES_SQL)
     found = tables.rows("approx_value_quantiles")
     estimates = {(each["indicator_code"], each["indicator_unit"]): each for each in found}
     assert len(found) == len(groups)
@@ -181,12 +174,8 @@ def test_name_suggestions_are_the_best_possible(tables):
 
 def test_unified_indicators_cover_every_code_consistently(tables):
     unified = tables.rows("unify_indicator_names")
-    entries = " UNION ALL ".join(
-        f"SELECT '{name}', indicator_code, count(*) FROM {name} WHERE indicator_code IS NOT NULL GROUP BY 2"
-        for name in RELEASES
-    )
     found = [(each["release"], each["indicator_code"], each["row_count"]) for each in unified]
-    assert sorted(found) == sorted(tables.fetch(entries))
+    assert sorted(found) == sorted(tables.fetch(CODES_PER_RELEASE_SQL))
     stable = [each for each in unified if each["release"] != "legacy_observations"]
     identities = {(each["indicator_code"], each["stable_code"], each["agreed_name"]) for each in stable}
     assert len(identities) == len({each["indicator_code"] for each in stable})
@@ -211,8 +200,7 @@ def test_harmonising_keeps_every_row_and_can_be_undone(tables):
 
 def test_region_and_year_effects_match_a_full_regression(tables):
     fitted = tables.result("region_year_effects")
-    positive = f"SELECT {sql.CELL_KEY}, indicator_value FROM {sql.cells(where=sql.IS_REGION)} WHERE indicator_value > 0"
-    assert_same_table(fitted.drop_columns(["expected_value", "ratio"]), tables.sql(positive))
+    assert_same_table(fitted.drop_columns(["expected_value", "ratio"]), tables.sql(POSITIVE_REGIONAL_CELLS_SQL))
     panels = defaultdict(list)
     for each in fitted.to_pylist():
         panels[each["indicator_code"], each["subsection"]].append(each)
@@ -223,10 +211,7 @@ def test_region_and_year_effects_match_a_full_regression(tables):
 
 
 def latest_cross_sections(tables):
-    latest = tables.fetch(f"""
-        SELECT indicator_code, subsection, list(object_name), list(indicator_value)
-        FROM {sql.cells(where=sql.IS_REGION)} GROUP BY 1, 2, year
-        QUALIFY year = max(year) OVER (PARTITION BY indicator_code, subsection)""")
+    latest = tables.fetch(LATEST_CROSS_SECTIONS_SQL)
     return {(code, subsection): dict(zip(names, values)) for code, subsection, names, values in latest}
 
 
@@ -240,10 +225,7 @@ def test_region_clusters_are_stable_and_tight(tables):
 
 def test_sections_are_predicted_better_than_by_always_naming_the_commonest(tables):
     predictions = tables.result("classify_indicator_section")
-    expected = tables.sql(f"""
-        SELECT indicator_code, section, indicator_code[-1] IN ('0', '5') AS held_out
-        FROM ({BUILD_CATALOGUE_SQL}) WHERE indicator_code || indicator_name IS NOT NULL""")
-    assert_same_table(predictions.drop_columns("predicted_section"), expected)
+    assert_same_table(predictions.drop_columns("predicted_section"), tables.sql(FILED_INDICATORS_SQL))
     filed = [each for each in predictions.to_pylist() if each["section"] is not None]
     seen = Counter(each["section"] for each in filed if not each["held_out"])
     assert set(predictions["predicted_section"].to_pylist()) <= set(seen)
@@ -255,14 +237,7 @@ def test_sections_are_predicted_better_than_by_always_naming_the_commonest(table
 
 def test_imputation_covers_its_targets_and_beats_the_series_mean(tables):
     estimates = tables.result("impute_missing_values")
-    targets = tables.sql(f"""
-        WITH cells AS {sql.cells()}
-        FROM (SELECT {sql.CELL_KEY}, true AS held_out, indicator_value AS actual_value FROM cells WHERE row_id % 10 = 0
-              UNION
-              SELECT {sql.CELL_KEY}, false, NULL FROM raw_observations ANTI JOIN cells USING ({sql.CELL_KEY})
-              WHERE indicator_value = -99999999 AND year IS NOT NULL)
-        JOIN (SELECT {sql.SERIES_KEY}, avg(indicator_value) AS mean FROM cells WHERE row_id % 10 <> 0 GROUP BY ALL)
-            USING ({sql.SERIES_KEY})""")
+    targets = tables.sql(IMPUTATION_TARGETS_SQL)
     assert_same_table(estimates.drop_columns("estimate"), targets.drop_columns("mean"))
     assert np.isfinite(estimates["estimate"].to_numpy()).all()
     [(tested, error, baseline)] = tables.fetch(

@@ -1,5 +1,6 @@
 import csv
 import gzip
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,11 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from statpanel.plans.joins import upsert
 from statpanel.sources import files, stamps
 from statpanel.sources.csv import read_csv, write_csv
 from statpanel.sources.layout import FULL, Layout, inventory, load_observations
 from statpanel.sources.parquet import Compression, read_parquet, read_release, write_parquet
-from statpanel.sources.versions import BucketedTable, VersionedFolder
+from statpanel.sources.versions import LayeredTable, VersionedFolder
 from tests.building import INF, NAN, RAW, columns, row, write
 from tests.comparing import rows
 
@@ -137,13 +139,16 @@ def test_the_second_of_two_competing_commits_fails(spark, tmp_path):
     assert folder.current().notes == {"by": "winner"}
 
 
-def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
-    table = BucketedTable(spark, str(tmp_path))
-    table.create(columns(spark, key=[None, *range(99)], value=["old"] * 100), ["key"], buckets=16)
-    before = set(tmp_path.glob("data/*/bucket=*"))
-    change = columns(spark, key=[None, 500], value=["new", "new"])
-    table.upsert(change, ["key"], ["key"])
-    assert len(set(tmp_path.glob("data/*/bucket=*")) - before) <= 2
-    assert rows(table.read()) == [(None, "new"), *((key, "old") for key in range(99)), (500, "new")]
-    assert set(rows(change)) < set(rows(table.read(near=change)))
-    assert table.read(near=change).count() < 40
+def test_small_merges_leave_the_bulk_of_a_table_alone_until_they_add_up(spark, tmp_path):
+    table, expected = LayeredTable(spark, str(tmp_path), partial(upsert, key=["key"])), {}
+
+    def merge(keys, value):
+        table.merge(columns(spark, key=keys, value=[value] * len(keys)))
+        expected.update(dict.fromkeys(keys, value))
+        assert rows(table.read()) == list(expected.items())
+        return [layer["rows"] for layer in VersionedFolder(spark, str(tmp_path)).current().notes["layers"]]
+
+    assert merge([None, *range(99)], "first") == [100]
+    assert merge([None, *range(90, 100)], "second") == [100, 11]
+    assert merge([99], "third") == [100, 11, 1]
+    assert merge([0, 99, 100], "fourth") == [102]
