@@ -117,8 +117,12 @@ def store_dimension(
     """Write one dimension table in its published order as Parquet and CSV, and return a scan of it."""
     dimension = DIMENSIONS[name]
     ordered = checkpoint(dimension.build(labelled).orderBy(*dimension.order()))
-    write_csv(ordered, layout.path(name, "csv"))
-    return write_parquet(ordered, layout.path(name), compression)
+    stored, _ = together(
+        labelled.sparkSession,
+        lambda: write_parquet(ordered, layout.path(name), compression),
+        lambda: write_csv(ordered, layout.path(name, "csv")),
+    )
+    return stored
 
 
 def store_sample(labelled: DataFrame, layout: Layout, options: ProcessOptions = DEFAULT_OPTIONS) -> DataFrame:

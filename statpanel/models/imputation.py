@@ -11,6 +11,8 @@ from statpanel.operators.dedup import best_per_key
 
 # A year's common movement is believed only if this many territories show it.
 _MIN_WITNESSES = 3
+# If the values on the two sides of a gap differ by more than this factor, one has probably slipped a decimal point.
+_SLIP_FACTOR = 7
 
 
 def impute(observations: DataFrame, held_out: Column | None = None) -> DataFrame:
@@ -90,9 +92,12 @@ def _with_movement(points: DataFrame) -> DataFrame:
 def _with_interpolation(points: DataFrame) -> DataFrame:
     """Add the estimate from the known values of the same series and unit; null if there is none."""
     level = F.try_divide("known", "movement").alias("level")
-    point = F.when(F.isnotnull("known"), F.struct(F.col("year").cast("double").alias("year"), level))
+    point = F.when(F.isnotnull("known"), F.struct(F.col("year").cast("double").alias("year"), level, "departure"))
     before, after = _around("point", *SERIES_KEY, "unit")
     flanked = points.withColumn("point", point).withColumns({"before": before, "after": after})
     start, end = F.col("before.level"), F.col("after.level")
     way = (F.col("year") - F.col("before.year")) / (F.col("after.year") - F.col("before.year"))
-    return flanked.withColumn("interpolated", F.coalesce(start + (end - start) * way, start, end) * F.col("movement"))
+    has_slip = (F.least(start, end) > 0) & ((start > _SLIP_FACTOR * end) | (end > _SLIP_FACTOR * start))
+    more_typical = F.when(F.abs("before.departure") < F.abs("after.departure"), start).otherwise(end)
+    between = F.when(has_slip, more_typical).otherwise(start + (end - start) * way)
+    return flanked.withColumn("interpolated", F.coalesce(between, start, end) * F.col("movement"))

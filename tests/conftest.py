@@ -18,7 +18,8 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "OFF",
     }
-    return build_session("local[*]", settings)
+    # The second number lets a failed task run once more, as it would on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

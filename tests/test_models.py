@@ -113,6 +113,12 @@ def test_a_held_out_value_and_its_later_copies_never_reach_the_estimate(spark):
     assert (estimate.held_out, estimate.actual_value, estimate.estimate) == (True, -1e9, pytest.approx(20.0))
 
 
+def test_imputation_does_not_lean_on_a_slipped_decimal_point(spark):
+    values = [10.0, 10.0, 11.0, NO_DATA_VALUE, 1200.0, 12.0]
+    observations = [row(year=year, value=value) for year, value in enumerate(values, start=2010)]
+    assert rows(impute(frame(spark, observations)), "estimate") == [(11.0,)]
+
+
 def test_imputation_converts_the_only_known_value_to_the_unit_of_the_gap(spark):
     observations = [row(value=2500.0, unit="тыс. руб."), row(year=2021, value=NO_DATA_VALUE, unit="млн руб.")]
     assert rows(impute(frame(spark, observations)), "estimate") == [(2.5,)]

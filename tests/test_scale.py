@@ -4,13 +4,15 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from statpanel.jobs.maintain import store_by_year
-from statpanel.operators import dedup, search, units
+from statpanel.operators import dedup, sampling, search, units
+from statpanel.plans.staging import stage
 from statpanel.queries.index import QUERIES
 from tests.building import frame, row
-from tests.comparing import largest_task_share, plan_of
+from tests.comparing import assert_same_table, largest_task_share, plan_of
 
 
 @pytest.fixture
@@ -70,3 +72,16 @@ def test_a_hot_year_is_written_by_several_tasks_and_a_small_one_by_few(half_one_
     store_by_year(half_one_key, "v1", str(tmp_path))
     assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("year=2020/part-*")) < 8000
     assert len(list(tmp_path.glob("year=2002/part-*"))) <= 2
+
+
+def test_tasks_that_die_midway_and_run_again_change_nothing(half_one_key, no_broadcasts):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("A failure staged by the test")
+
+    steady = half_one_key.repartition(3, "row_id")
+    flaky = steady.mapInArrow(die_on_first_attempt, steady.schema)
+    assert stage(flaky).rows == 40_000
+    for operator in (sampling.stratified_sample, dedup.rows_of_repeated_keys):
+        assert_same_table(operator(flaky).toArrow(), operator(steady).toArrow())
