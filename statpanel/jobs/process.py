@@ -70,12 +70,12 @@ def process(
     With ``resume``, outputs that are whole and come from this input and these options are left untouched.
     ``after_step`` is told the name of each step as it finishes.
     """
-    labelled = label(read_release(spark, input_path))
     first, *derived = steps = _steps(layout, options)
     folders = {step.name: [layout.path(out.table, out.file_format) for out in step.outputs] for step in steps}
     planned = {path for paths in folders.values() for path in paths}
     if any(files.lies_within(spark, input_path, path) for path in planned):
         raise ValueError(f"The outputs would overwrite the input {input_path}")
+    # Taken before the input is read, so that a change during the run makes the next run start over.
     release = stamps.fingerprint(spark, input_path)
 
     def run(step: _Step, rows: DataFrame) -> list[Output]:
@@ -91,7 +91,7 @@ def process(
             after_step(step.name)
         return step.outputs
 
-    written = run(first, labelled)
+    written = run(first, label(read_release(spark, input_path)))
     if written and (leftovers := layout.stored_paths(spark) - planned):
         log.warning("These options do not rewrite %s, which may hold an earlier release", ", ".join(sorted(leftovers)))
     stored = layout.read(spark, FULL)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.functions.columns import none_null
 from statpanel.functions.units import is_known_unit, rescale, unit_measure, unit_power
 from statpanel.functions.values import is_usable
 from statpanel.model import CROSS_SECTION_KEY
 from statpanel.operators.dimensions import most_frequent
-from statpanel.plans.joins import lookup
-from statpanel.plans.staging import checkpoint
+from statpanel.plans.joins import lookup, union_all
+from statpanel.plans.staging import checkpoint, stage
 
 
 def with_known_unit(observations: DataFrame) -> DataFrame:
@@ -61,10 +62,14 @@ def harmonise(observations: DataFrame) -> DataFrame:
     """
     stated, value, unit = F.col("indicator_unit"), F.col("indicator_value"), F.col("unit")
     has_unit = is_known_unit(stated)
-    completed = lookup(observations, _implied_units(observations), CROSS_SECTION_KEY, "left").withColumn(
-        "unit", F.when(has_unit, stated).otherwise(F.col("implied_unit"))
-    )
-    converted = lookup(completed, _conversions(observations), ["indicator_code", "unit"], "left")
+    # A row finds its rule by its unit or, lacking one, by its cross-section, so the wide table is joined only once.
+    selector = {
+        "for_unit": F.when(has_unit, stated),
+        "for_subsection": F.when(~has_unit, F.col("subsection")),
+        "for_year": F.when(~has_unit, F.col("year")),
+    }
+    rule_key = ["indicator_code", *selector]
+    converted = lookup(observations.withColumns(selector), _rules(observations), rule_key, "left", nulls_match=True)
     target, power = F.col("target_unit"), F.coalesce("power", F.lit(0))
     conversion = (
         F.when(target.isNull(), "no_unit")
@@ -88,14 +93,22 @@ def harmonise(observations: DataFrame) -> DataFrame:
     )
 
 
+def _rules(observations: DataFrame) -> DataFrame:
+    conversions = stage(_conversions(observations))
+    implied = lookup(_implied_units(observations), conversions, ["indicator_code", "unit"])
+    by_cross_section = implied.withColumnsRenamed({"subsection": "for_subsection", "year": "for_year"})
+    return union_all([conversions.frame.withColumn("for_unit", F.col("unit")), by_cross_section])
+
+
 def _implied_units(observations: DataFrame) -> DataFrame:
-    """The cross-sections in which some rows have no unit and all the others have the same."""
+    """The cross-sections in which some rows have no unit and all the others have the same ``unit``."""
     stated = F.col("indicator_unit")
-    units = observations.select(*CROSS_SECTION_KEY, F.when(is_known_unit(stated), stated).alias("unit"))
     return (
-        units.distinct()
+        observations.where(none_null(CROSS_SECTION_KEY))
+        .select(*CROSS_SECTION_KEY, F.when(is_known_unit(stated), stated).alias("stated"))
+        .distinct()
         .groupBy(*CROSS_SECTION_KEY)
-        .agg(F.max("unit").alias("implied_unit"), F.count("unit").alias("real"), F.count("*").alias("all"))
+        .agg(F.max("stated").alias("unit"), F.count("stated").alias("real"), F.count("*").alias("all"))
         .where((F.col("real") == 1) & (F.col("all") == 2))
         .drop("real", "all")
     )

@@ -6,9 +6,9 @@ and positional filtering; Xiao et al., "Top-k Set Similarity Joins", ICDE 2009).
 
 The candidates of one size that hold one trigram at one place form a *shelf*, and a bound holds for a whole shelf.
 Each text first tries a single candidate from its most promising shelves. After that it opens only the shelves that
-could beat its best match so far, those of high bounds first. So the wording that a large family of near copies has
-in common is never joined on. Of the pairs that opened shelves give, a 128-bit parity signature rules out most before
-they are shuffled (Sandes et al., "Bitmap Filter", Information Systems 2020).
+could beat its best match so far, those of high bounds first. So one sample closes the shelves of the wording that a
+large family of near copies has in common. Of the pairs that opened shelves give, a 128-bit parity signature rules out
+most before they are shuffled (Sandes et al., "Bitmap Filter", Information Systems 2020).
 """
 
 from pyspark.sql import Column, DataFrame

@@ -42,6 +42,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     Types are never inferred, since that would strip the leading zeros of territory codes.
     """
+    files.require(spark, path)
     return spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT).csv(path, schema=schema)
 
 

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless a file or folder is there."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     file_system, location = _resolve(spark, path)
@@ -54,6 +60,7 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 def data_files(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``length`` and ``modificationTime`` of a table's data files. Their content is not read."""
+    require(spark, path)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return listing.select("path", "length", "modificationTime")
 

@@ -40,8 +40,7 @@ DEFAULT_COMPRESSION = Compression()
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """A stored table, with the schema it has unless one is given. A missing table is an error."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"No table at {path}")
+    files.require(spark, path)
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
 
 

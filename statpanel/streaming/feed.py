@@ -32,8 +32,7 @@ class Run:
 
 def read_feed(spark: SparkSession, path: str, max_bytes_per_batch: int | None = None) -> DataFrame:
     """The messages in a Parquet file, or in a folder that Parquet files keep arriving in."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"No feed at {path}")
+    files.require(spark, path)
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_batch)
