@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from statpanel.model import ANY_RELEASE_SCHEMA, LABELLED_SCHEMA, ROW_ID
 from statpanel.operators.labels import conform, label
 from statpanel.operators.releases import merge_values, one_row_per_cell
+from statpanel.plans.concurrency import spread_for_writing
 from statpanel.sources.layout import checked_name
 from statpanel.sources.parquet import read_parquet, write_parquet, write_partitioned
 from statpanel.sources.versions import VersionedFolder
@@ -23,7 +24,8 @@ def archive_release(raw: DataFrame, release: str, archive_path: str) -> None:
 
     Columns are matched by name, and one that the release lacks is null.
     """
-    write_parquet(conform(label(raw), _ARCHIVED_SCHEMA), f"{archive_path}/release={checked_name(release)}")
+    folder = f"{archive_path}/release={checked_name(release)}"
+    write_parquet(spread_for_writing(conform(label(raw), _ARCHIVED_SCHEMA)), folder)
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
