@@ -22,21 +22,20 @@ def expected_values(regional_cells: DataFrame) -> DataFrame:
 
 
 def _fit_panel(panel: pa.Table) -> pa.Table:
-    """Sweep out the region effects, which leaves one small linear system in the year effects.
+    """Sweep out the effects of the longer side, usually the regions, which leaves a small system in the other.
 
     That system is singular, more so if the panel falls apart, but all its solutions give the same fit.
     """
-    region, year = (
-        panel[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("object_name", "year")
-    )
+    sides = (panel[name].combine_chunks().dictionary_encode().indices.to_numpy() for name in ("object_name", "year"))
+    column, row = sorted(sides, key=np.max)
     logs = np.log(panel["indicator_value"].to_numpy())
-    present = np.zeros((region.max() + 1, year.max() + 1))
-    present[region, year] = 1.0
-    years_of_region = present.sum(axis=1)
-    averaging = present / years_of_region[:, None]
-    region_mean = np.bincount(region, logs) / years_of_region
+    present = np.zeros((row.max() + 1, column.max() + 1))
+    present[row, column] = 1.0
+    cells_in_row = present.sum(axis=1)
+    averaging = present / cells_in_row[:, None]
+    row_mean = np.bincount(row, logs) / cells_in_row
 
     system = np.diag(present.sum(axis=0)) - present.T @ averaging
-    year_effect = np.linalg.lstsq(system, np.bincount(year, logs - region_mean[region]), rcond=1e-11)[0]
-    region_effect = region_mean - averaging @ year_effect
-    return panel.append_column("expected_value", pa.array(np.exp(region_effect[region] + year_effect[year])))
+    column_effect = np.linalg.lstsq(system, np.bincount(column, logs - row_mean[row]), rcond=1e-11)[0]
+    row_effect = row_mean - averaging @ column_effect
+    return panel.append_column("expected_value", pa.array(np.exp(row_effect[row] + column_effect[column])))

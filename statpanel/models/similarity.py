@@ -1,9 +1,9 @@
 """The most similar regional profile of another indicator, without comparing all pairs.
 
-Profiles are filed under the nearest of some randomly chosen pivots, and each is compared only with those filed
-under its own nearest pivots. How many pivots that takes depends on the data, so it is measured, not fixed: a
-small audit sample is searched exactly, and the search goes as wide as nearly all of the sample needed. A
-profile that finds nothing that way is searched exactly.
+Profiles are filed under the nearest of some pivots, and each is compared only with those filed under its own nearest
+pivots. How many pivots that takes depends on the data, so it is measured, not fixed: a small audit sample is searched
+exactly, and the search goes as wide as nearly all of the sample needed. A profile that finds nothing that way is
+searched exactly.
 """
 
 import math
@@ -45,9 +45,11 @@ def most_similar(profiles: DataFrame, tolerance: float = 0.02, recall: float = 0
     The match is null only if no other indicator has a profile.
     """
     staged = stage(profiles)
-    pivot_count = min(math.ceil(math.sqrt(staged.rows) / 2), MAX_PIVOTS)
-    pivots = _sample(staged.frame, pivot_count, f"pivots:{seed}")
-    filed = checkpoint(_route(_without_copies(staged.frame), pivots, width=1))
+    distinct = checkpoint(_without_copies(staged.frame))
+    drawn = _sample(distinct, min(math.ceil(2 * math.sqrt(staged.rows)), MAX_PIVOTS), f"pivots:{seed}")
+    pivots = _centres(_route(distinct, drawn, width=1))
+    pivot_count = len(pivots.value)
+    filed = checkpoint(_route(distinct, pivots, width=1))
     needs = _widths_needed(filed, pivots, _sample(staged.frame, AUDIT_SIZE, f"audit:{seed}"), tolerance)
     widths = {int(np.quantile(needs, recall, method="higher")), pivot_count} if needs else set()
 
@@ -68,6 +70,19 @@ def _sample(profiles: DataFrame, size: int, salt: str) -> Broadcast:
     return profiles.sparkSession.sparkContext.broadcast(rows.sort_by(_BY_KEY))
 
 
+def _centres(filed: DataFrame) -> Broadcast:
+    """The mean direction of the profiles under each pivot, which makes a better pivot than a random profile."""
+    score = F.col("score")
+    points = filed.select("pivots", F.inline(F.arrays_zip("regions", "scores")).alias("region", "score"))
+    sums = points.groupBy("pivots", "region").agg(F.sum(score).alias("score"))
+    centres = sums.groupBy("pivots").agg(
+        F.collect_list(F.struct("region", "score")).alias("points"), F.sqrt(F.avg(score * score)).alias("deviation")
+    )
+    standardised = F.transform("points.score", lambda each: F.coalesce(F.try_divide(each, "deviation"), F.lit(0.0)))
+    rows = centres.select(F.col("pivots")[0], "points.region", standardised).toDF("pivot", "regions", "scores")
+    return filed.sparkSession.sparkContext.broadcast(rows.toArrow().sort_by("pivot"))
+
+
 def _without_copies(profiles: DataFrame) -> DataFrame:
     """Of identical profiles only the first and the last: if any is of another code, one of these two is."""
     key = F.struct(*PANEL_KEY)
