@@ -31,7 +31,7 @@ def connected_groups(members: DataFrame, edges: DataFrame, member: str) -> DataF
 
     ``members`` has one row per member, and ``edges`` two columns of members.
     """
-    roots = _roots(edges)
+    roots = component_roots(edges)
     sizes = roots.groupBy(F.col("low").alias("group")).agg((F.count("*") + 1).alias("group_size"))
     grouped = (
         members.join(roots.withColumnRenamed("high", member), member, "left")
@@ -41,7 +41,7 @@ def connected_groups(members: DataFrame, edges: DataFrame, member: str) -> DataF
     return lookup(grouped, sizes, ["group"], "left").fillna({"group_size": 1})
 
 
-def _roots(edges: DataFrame) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
     """Each member (``high``) that is not the smallest of its component, with the one that is (``low``)."""
     left, right = edges.columns
     proper = edges.where(F.col(left) != F.col(right))
