@@ -1,0 +1,142 @@
+"""Finding leaked credentials: wide patterns propose candidates, and a random forest removes the false alarms.
+
+The forest is trained on findings that people have labelled, and is applied in the scan itself, without a shuffle.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from statpanel.functions.columns import named
+from statpanel.llm.frames import most_frequent
+from statpanel.llm.secret_candidates import CONTEXT_CHARS, LONGEST_WORD, candidate_features, candidate_spans
+from statpanel.llm.words import chunks, per_text
+from statpanel.plans.staging import checkpoint, scratch_path
+
+_EVIDENCE = ("value", "before", "after", "path")
+_CANDIDATE = pa.struct(
+    {"start": pa.int64(), "end": pa.int64(), "value": pa.string(), "before": pa.string(), "after": pa.string()}
+)
+_CANDIDATES = "array<struct<start: long, end: long, value: string, before: string, after: string>>"
+
+# Words of placeholders and identifiers, which belong in the dictionary even if the corpus lacks them.
+_CODE_WORDS = frozenset(
+    "access account admin api auth change client config data default dummy enter env example fake file get handler "
+    "here insert key manager name none password path placeholder private redacted replace request sample secret "
+    "server service set string test the todo token user value with your".split()
+)
+_TRAINING_PARTITIONS = 4
+
+
+@dataclass(frozen=True)
+class SecretTraining:
+    """The size of the forest, of the dictionary, and of the hashed sample of labelled findings that it learns from."""
+
+    trees: int = 40
+    depth: int = 10
+    dictionary_words: int = 30_000
+    max_examples: int = 20_000
+    seed: int = 0
+
+
+@dataclass(frozen=True)
+class SecretFilter:
+    """A fitted forest, and the dictionary that its coverage feature refers to."""
+
+    forest: RandomForestClassificationModel
+    dictionary: frozenset[str]
+
+
+def secret_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Everything that may be a credential, in the form in which findings are labelled.
+
+    A row has ``doc_id``, ``start`` and the exclusive ``end`` in characters from 0, the ``value``, the text ``before``
+    and ``after`` it, and the ``path`` of the document, taken from the column of that name if one is given.
+    """
+
+    def find(texts: list[bytes]) -> pa.ListArray:
+        found = [
+            [
+                (start, end, text[start:end], text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS])
+                for start, end in candidate_spans(text)
+            ]
+            for text in (encoded.decode(errors="replace") for encoded in texts)
+        ]
+        return pa.array(found, pa.list_(_CANDIDATE))
+
+    place = (named(path) if path else F.lit(None)).cast("string")
+    return docs.select("doc_id", F.inline(per_text(find, _CANDIDATES)("text")), place.alias("path"))
+
+
+def train_secret_filter(
+    findings: DataFrame, docs: DataFrame, training: SecretTraining = SecretTraining()
+) -> SecretFilter:
+    """Fit the forest to ``findings``: candidates with a boolean ``is_secret``. The dictionary is that of ``docs``.
+
+    Findings without a label are ignored, repeated ones count once, and null evidence is empty. Both labels must occur.
+    """
+    word_counts = docs.select("text").mapInArrow(_count_plain_words, "word string, count long")
+    dictionary = _CODE_WORDS.union(most_frequent(word_counts, training.dictionary_words, min_count=2)[0].to_pylist())
+
+    labelled = findings.select(*_EVIDENCE, F.col("is_secret").cast("boolean").cast("double").alias("label"))
+    drawn = labelled.dropna(subset="label").distinct().withColumn("draw", F.xxhash64("*", F.lit(training.seed)))
+    sample = drawn.orderBy("draw").limit(training.max_examples)
+    # Bagging draws by partition and position, so both are fixed here.
+    ordered = sample.repartition(_TRAINING_PARTITIONS, "draw").sortWithinPartitions("draw")
+    examples = checkpoint(ordered.select("label", _features(dictionary).alias("features")))
+    if examples.select("label").distinct().count() < 2:
+        raise ValueError("The labelled findings must hold both secrets and false alarms")
+    forest = RandomForestClassifier(
+        numTrees=training.trees, maxDepth=training.depth, featureSubsetStrategy="0.25", seed=training.seed
+    )
+    # A freshly fitted model holds on to the session through its summary and cannot be sent to tasks; a stored one can.
+    stored = scratch_path(docs.sparkSession, "forest")
+    forest.fit(examples).save(stored)
+    return SecretFilter(RandomForestClassificationModel.load(stored), dictionary)
+
+
+def rate_candidates(candidates: DataFrame, model: SecretFilter) -> DataFrame:
+    """The candidates with ``probability``: the forest's belief that each is a real credential."""
+    own = [named(name) for name in candidates.drop("probability").columns]
+    featured = candidates.select(F.struct(*own).alias("candidate"), _features(model.dictionary).alias("features"))
+    return model.forest.transform(featured).select("candidate.*", vector_to_array("probability")[1].alias("probability"))
+
+
+def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None, threshold: float = 0.5) -> DataFrame:
+    """One row for each candidate whose ``probability`` reaches ``threshold``.
+
+    It has the ``doc_id``, the ``start`` and exclusive ``end`` in characters from 0 and, so that the report leaks
+    nothing itself, only a ``hint`` of the value: its first tenth, four characters at most.
+
+    Null and empty texts have no findings, and neither has an empty table. Rows with a null or repeated id or a
+    null path are scanned like any other.
+    """
+    rated = rate_candidates(secret_candidates(docs, path), model).where(F.col("probability") >= threshold)
+    shown = F.least(F.floor(F.length("value") / 10), F.lit(4)).cast("int")
+    hint = F.concat(F.left("value", shown), F.lit("…"))
+    return rated.select("doc_id", "start", "end", hint.alias("hint"), "probability")
+
+
+def _features(dictionary: frozenset[str]) -> Column:
+    def compute(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
+        rows = zip(*(column.fill_null("").to_pylist() for column in (value, before, after, path)))
+        return pa.array([np.array(candidate_features(*row, dictionary), float) for row in rows], pa.list_(pa.float64()))
+
+    return array_to_vector(F.arrow_udf(compute, "array<double>")(*_EVIDENCE))
+
+
+def _count_plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words that consist of three or more ASCII letters, in lower case, with their counts in each batch."""
+    for batch in batches:
+        written = [pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string())) for texts in chunks(batch["text"])]
+        words, counts = pc.value_counts(pc.list_flatten(pa.chunked_array(written))).flatten()
+        lengths = pc.binary_length(words).to_numpy()
+        plain = pc.and_(pc.ascii_is_alpha(words), pa.array((lengths >= 3) & (lengths <= LONGEST_WORD)))
+        yield pa.record_batch({"word": pc.ascii_lower(words), "count": counts}).filter(plain)
