@@ -163,7 +163,8 @@ class _Counting:
 
         replies = replies.sort_by("shard")
         totals = np.empty((2, len(ngrams)), np.float32)
-        totals[:, self._by_shard(ngrams)] = [pc.list_flatten(replies[name]).to_numpy() for name in ("target", "background")]
+        answers = [pc.list_flatten(replies[name]).to_numpy() for name in ("target", "background")]
+        totals[:, self._by_shard(ngrams)] = answers
         in_target = np.repeat(block.in_target, block.lengths)
         target = [totals[0, place] - mine * in_target for place, mine in zip(places, own)]
         background = [totals[1, place] - mine for place, mine in zip(places, own)]
@@ -197,7 +198,7 @@ def _reply(requests: pa.Table) -> pa.Table:
     _, ngram = np.unique(pc.list_flatten(requests["ngrams"]).to_numpy(), return_inverse=True)
     bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(requests["ngrams"]).to_numpy())])
     totals = {
-        name: list_array(bounds, np.bincount(ngram, pc.list_flatten(requests[name]).to_numpy()).astype(np.float32)[ngram])
+        name: list_array(bounds, np.bincount(ngram, pc.list_flatten(requests[name])).astype(np.float32)[ngram])
         for name in ("target", "background")
     }
     return pa.table({"block": requests["block"], "shard": requests["shard"], **totals})

@@ -28,7 +28,9 @@ from statpanel.plans.staging import spool
 _CLOSING_TERMS = 3
 _PASSAGES_PER_PART = 8192
 
-_LEAK = pa.struct({"item_id": pa.int64(), "lcs_share": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64()})
+_LEAK = pa.struct(
+    {"item_id": pa.int64(), "lcs_share": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64()}
+)
 _LEAKS = "array<struct<item_id: long, lcs_share: double, answer_found: boolean, cosine: double>>"
 
 

@@ -50,7 +50,8 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     signed = spool(texts.select("doc_id", signature("text", similarity).alias("signed")).select("doc_id", "signed.*"))
-    components = _components(texts, signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)), similarity, block)
+    linkable = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    components = _components(texts, linkable, similarity, block)
     return _with_component(signed.select("doc_id", "n_shingles"), components).select(
         "doc_id",
         "n_shingles",
@@ -108,7 +109,7 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
     """Move both ends of the links to their components, so that those within one add nothing."""
-    half_moved = _with_component(links, components).select(F.col("partner").alias("doc_id"), F.col("component").alias("other"))
+    half_moved = _with_component(links, components).select("partner", "component").toDF("doc_id", "other")
     return _with_component(half_moved, components).select("component", "other")
 
 
@@ -142,7 +143,8 @@ def _blocks(members: DataFrame) -> DataFrame:
     side_share = F.when(in_core, F.col("core.share")).otherwise(F.col("all") - F.col("core.share"))
     blocks = F.greatest(F.ceil(side_share), F.lit(1))
     side = F.struct("home", in_core.alias("connected"), blocks.alias("blocks"))
-    return lookup(members, homes, ["home"]).select("doc_id", side.alias("side"), group_of(blocks, "doc_id").alias("block"))
+    block = group_of(blocks, "doc_id")
+    return lookup(members, homes, ["home"]).select("doc_id", side.alias("side"), block.alias("block"))
 
 
 def _block_pairs(buckets: DataFrame, blocks: DataFrame, texts: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ class Training:
     """The size of the model and how it is fitted.
 
     At most ``max_examples`` labelled documents, chosen by a hash of their id, are learned from. They are dealt into
-    parts of ``part_examples``. In each of the ``passes`` every part takes ``steps`` AdaGrad steps from the common model.
+    parts of ``part_examples``. In each of the ``passes`` each part takes ``steps`` AdaGrad steps from the common model.
     """
 
     slots: int = 1 << 15

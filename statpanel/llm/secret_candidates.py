@@ -19,7 +19,10 @@ _URL_PASSWORD = re.compile(r"://[^\s:/@]++:([^\s/@]{6,}+)@")
 
 _LETTERS = re.compile(r"[a-z]{3,}")
 # Lower case, upper case, digits and everything else.
-_CLASS_OF = bytes(0 if 97 <= byte <= 122 else 1 if 65 <= byte <= 90 else 2 if 48 <= byte <= 57 else 3 for byte in range(256))
+_CLASS_OF = bytes(
+    0 if each.islower() else 1 if each.isupper() else 2 if each.isdigit() else 3
+    for each in (bytes([byte]) for byte in range(256))
+)
 _CLASSES = 4
 _WORD_BUCKETS = 32
 
@@ -46,7 +49,7 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
 
 
 def candidate_features(value: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
-    """Length, character mix and transitions, dictionary coverage, and the hashed words of the path and of both sides."""
+    """Length, character mix and transitions, dictionary coverage, and hashed words of the path and of both sides."""
     classes = value.encode().translate(_CLASS_OF)
     size, steps = max(len(classes), 1), max(len(classes) - 1, 1)
     transitions = Counter(pairwise(classes))

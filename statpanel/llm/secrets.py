@@ -64,8 +64,8 @@ def secret_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     def find(texts: list[bytes]) -> pa.ListArray:
         found = [
             [
-                (start, end, text[start:end], text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS])
-                for start, end in candidate_spans(text)
+                (at, end, text[at:end], text[max(at - CONTEXT_CHARS, 0) : at], text[end : end + CONTEXT_CHARS])
+                for at, end in candidate_spans(text)
             ]
             for text in (encoded.decode(errors="replace") for encoded in texts)
         ]
@@ -106,7 +106,8 @@ def rate_candidates(candidates: DataFrame, model: SecretFilter) -> DataFrame:
     """The candidates with ``probability``: the forest's belief that each is a real credential."""
     own = [named(name) for name in candidates.drop("probability").columns]
     featured = candidates.select(F.struct(*own).alias("candidate"), _features(model.dictionary).alias("features"))
-    return model.forest.transform(featured).select("candidate.*", vector_to_array("probability")[1].alias("probability"))
+    of_secret = vector_to_array("probability")[1]
+    return model.forest.transform(featured).select("candidate.*", of_secret.alias("probability"))
 
 
 def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None, threshold: float = 0.5) -> DataFrame:
@@ -135,7 +136,8 @@ def _features(dictionary: frozenset[str]) -> Column:
 def _count_plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words that consist of three or more ASCII letters, in lower case, with their counts in each batch."""
     for batch in batches:
-        written = [pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string())) for texts in chunks(batch["text"])]
+        runs = (pa.array(texts, pa.binary()).view(pa.string()) for texts in chunks(batch["text"]))
+        written = [pc.ascii_split_whitespace(run) for run in runs]
         words, counts = pc.value_counts(pc.list_flatten(pa.chunked_array(written))).flatten()
         lengths = pc.binary_length(words).to_numpy()
         plain = pc.and_(pc.ascii_is_alpha(words), pa.array((lengths >= 3) & (lengths <= LONGEST_WORD)))
