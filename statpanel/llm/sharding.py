@@ -18,10 +18,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statpanel.functions.columns import named
+from statpanel.functions.columns import long_array, named
 from statpanel.llm.frames import row_hash, spare_name, uniform_draw
 from statpanel.plans.concurrency import shuffle_partitions
 
+_STRETCHES_PER_PARTITION = 8
+
 
 @dataclass(frozen=True)
 class Shard:
@@ -48,8 +50,8 @@ class ShardTree:
     shards: Sequence[Shard]
 
     def __post_init__(self) -> None:
-        if len({shard.number for shard in self.shards}) < len(self.shards):
-            raise ValueError("Two shards have the same number")
+        if len({shard.number for shard in self.shards if shard.number >= 0}) < len(self.shards):
+            raise ValueError("The numbers of the shards must differ and cannot be negative")
         weights = [shard.weight for shard in self.shards]
         if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
             raise ValueError("Weights must be finite and not negative, and one must be positive")
@@ -90,16 +92,15 @@ def assign_shards(docs: DataFrame, tree: ShardTree) -> DataFrame:
     The id alone decides the shard, so rows with the same id, or with none, share one. Slots follow a hash of the
     whole row, which shuffles a shard reproducibly; equal rows get neighbouring slots. An empty table stays empty.
 
-    No task numbers a whole shard. The hash range is cut into stretches, a few per shuffle partition, and each adds
-    the number of rows before it. ``docs`` is read twice for this and has to give the same rows both times.
+    No task numbers a whole shard. Its hash range is cut into stretches, the more the fuller it is, and each adds the
+    number of rows before it. ``docs`` is read again for these counts and has to give the same rows each time.
     """
     order, stretch, before = spare_name("order"), spare_name("stretch"), spare_name("before")
     rows = docs.drop("shard", "slot")
-    stretches = math.ceil(4 * shuffle_partitions(docs.sparkSession) / len(tree.shards))
     placed = rows.withColumns({"shard": tree.shard_of("doc_id"), order: row_hash(rows)})
-    placed = placed.withColumn(stretch, F.floor((F.col(order) / 2.0**64 + 0.5) * stretches))
+    placed = placed.withColumn(stretch, F.floor((F.col(order) / 2.0**64 + 0.5) * _stretch_count(placed)))
 
-    # One row per shard and stretch, a number that the data has no part in.
+    # One row per stretch: at most one per shard and a few per shuffle partition.
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch)) - F.col("count")
     offsets = placed.groupBy("shard", stretch).count().select("shard", stretch, earlier.alias(before))
     within = F.row_number().over(Window.partitionBy("shard", stretch).orderBy(order)) - 1
@@ -115,6 +116,14 @@ def write_shards(docs: DataFrame, tree: ShardTree, path: str) -> DataFrame:
     return docs.sparkSession.read.schema(sharded.schema).parquet(path)
 
 
+def _stretch_count(placed: DataFrame) -> Column:
+    """Into how many stretches each row's ``shard`` is cut."""
+    loads = dict(placed.groupBy("shard").count().collect())
+    stretches_per_row = _STRETCHES_PER_PARTITION * shuffle_partitions(placed.sparkSession) / max(sum(loads.values()), 1)
+    counts = (math.ceil(loads.get(shard, 0) * stretches_per_row) for shard in range(max(loads, default=0) + 1))
+    return F.get(long_array(counts), F.col("shard"))
+
+
 def _next_level(nodes: list[list[Shard]], name_of: Callable[[Shard], str]) -> tuple[Column, list[list[Shard]]]:
     """A constant that lists the children of each node, and the shards under each of those children."""
     listing, below = [], []
