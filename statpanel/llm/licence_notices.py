@@ -1,82 +1,73 @@
 """The wording by which texts declare their licence."""
 
-# The standard notices and customary one-line statements of each licence family.
+# Customary sentences around the name of a licence.
+_STATEMENTS = (
+    "Licensed under {}.",
+    "Released under {}.",
+    "This work is licensed under {}.",
+    "Distributed under the terms of {}.",
+    "Text is available under {}.",
+    "Use of this source code is governed by {}.",
+)
+
+
+def _declarations(names: tuple[str, ...], identifier: str, *notices: str) -> tuple[str, ...]:
+    statements = (statement.format(name) for name in names for statement in _STATEMENTS)
+    return (*statements, f"SPDX-License-Identifier: {identifier}", *notices)
+
+
+def _gnu(name: str, short_name: str) -> tuple[str, ...]:
+    notice = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of "
+        f"the {name} as published by the Free Software Foundation"
+    )
+    return _declarations((f"the {name}", f"the GNU {short_name}"), short_name, notice)
+
+
+def _creative_commons(*variants: tuple[str, str]) -> tuple[str, ...]:
+    names = [name for code, terms in variants for name in (f"CC {code}", f"a Creative Commons {terms} License")]
+    return _declarations(tuple(names), f"CC-{variants[0][0]}")
+
+
+# The names, SPDX identifier and standard notices of each licence family.
 NOTICES: dict[str, tuple[str, ...]] = {
-    "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Distributed under the terms of the MIT license.",
-        "SPDX-License-Identifier: MIT",
+    "MIT": _declarations(
+        ("the MIT License",),
+        "MIT",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         'documentation files (the "Software"), to deal in the Software without restriction',
     ),
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Released under the Apache 2.0 license.",
-        "SPDX-License-Identifier: Apache-2.0",
+    "Apache": _declarations(
+        ("the Apache License", "the Apache 2.0 License"),
+        "Apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
     ),
-    "BSD": (
-        "Licensed under the BSD 3-Clause License.",
-        "Released under the BSD 2-Clause License.",
-        "Use of this source code is governed by a BSD-style license.",
-        "SPDX-License-Identifier: BSD-3-Clause",
+    "BSD": _declarations(
+        ("the BSD 3-Clause License", "a BSD-style license"),
+        "BSD",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
-    "GPL": (
-        "Licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU General Public License, version 2.",
-        "Released under the GNU GPL.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
+    "GPL": _gnu("GNU General Public License", "GPL"),
+    "LGPL": _gnu("GNU Lesser General Public License", "LGPL"),
+    "AGPL": _gnu("GNU Affero General Public License", "AGPL"),
+    "MPL": _declarations(
+        ("the Mozilla Public License",),
+        "MPL",
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
     ),
-    "LGPL": (
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "Licensed under the GNU Lesser General Public License, version 2.1.",
-        "Released under the GNU LGPL.",
-        "SPDX-License-Identifier: LGPL-2.1-or-later",
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation",
+    "CC-BY": _creative_commons(("BY", "Attribution")),
+    "CC-BY-SA": _creative_commons(("BY-SA", "Attribution-ShareAlike")),
+    "CC-BY-ND": _creative_commons(("BY-ND", "Attribution-NoDerivatives")),
+    "CC-BY-NC": _creative_commons(
+        ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     ),
-    "AGPL": (
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "Released under the GNU AGPL.",
-        "SPDX-License-Identifier: AGPL-3.0-or-later",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation",
-    ),
-    "MPL": (
-        "Licensed under the Mozilla Public License, version 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ),
-    "CC-BY": (
-        "Licensed under CC BY 4.0.",
-        "SPDX-License-Identifier: CC-BY-4.0",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ),
-    "CC-BY-SA": (
-        "Licensed under CC BY-SA 4.0.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ),
-    "CC-BY-NC": (
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
-        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
-    ),
-    "CC-BY-ND": (
-        "Licensed under CC BY-ND 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-    ),
-    "public-domain": (
-        "This work is marked with CC0 1.0 Universal.",
+    "public-domain": _declarations(
+        ("CC0", "the Unlicense"),
+        "CC0",
         "This work has been dedicated to the public domain.",
         "This is free and unencumbered software released into the public domain.",
     ),
@@ -87,24 +78,12 @@ NOTICES: dict[str, tuple[str, ...]] = {
     ),
 }
 
-# How a text names a licence that is none of the above; the gap takes the licence's name.
-OTHER_NOTICES = (
-    "Licensed under the {} License.",
-    "Licensed under the {} License, Version 2.0.",
-    "Licensed under the {} Public License, version 1.1.",
-    "Released under the {} License.",
-    "Distributed under the terms of the {} license.",
-    "This work is licensed under a {} License.",
-    "Use is subject to the terms of the {} license agreement.",
-    "SPDX-License-Identifier: {}",
-)
+# Declarations of licences that are none of the above, with a gap for the word that names them.
+OTHER_NOTICES = _declarations(("the {} License", "the {} Public License", "a {} License Agreement"), "{}")
 
-# Wording that stands before a notice of any family and does not change its meaning.
-PREAMBLES = (
-    "",
-    "",
-    "This work is",
-    "This software is",
-    "Copyright (c) the authors.",
-    "Copyright (c) the authors. All rights reserved.",
-)
+# Everyday uses of the word that declare nothing, with a gap for a trade or a thing.
+ORDINARY_USES = ("applied for a {} license", "the {} license was revoked", "is a licensed {}", "without {} license")
+
+# Wording that stands before and after a notice of any family and does not change its meaning.
+PREAMBLES = ("", "", "This software is", "Copyright (c) the authors.", "Copyright (c). All rights reserved.")
+POSTSCRIPTS = ("", "", "version 2.0", "version 3 or later", "4.0 International", "See the LICENSE file for details.")

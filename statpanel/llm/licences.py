@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statpanel.llm.licence_notices import NOTICES, OTHER_NOTICES, PREAMBLES
+from statpanel.llm.licence_notices import NOTICES, ORDINARY_USES, OTHER_NOTICES, POSTSCRIPTS, PREAMBLES
 from statpanel.llm.words import hash_ngrams, per_text, split_terms
 
 UNKNOWN = "unknown"
@@ -31,6 +31,7 @@ _PARAGRAPH_BREAK = re.compile(rb"\n(?:(?<=[.!?]\n)|(?<=[.!?]\r\n)|(?=[ \t\r]*\n)
 # A paragraph with one of these is not trusted as an example of text without a licence.
 _LICENCE_CUES = r"(?i)licen[cs]|copyright|©|rights reserved|public domain|permi(ssion|tted)|prohibited|gpl|cc0"
 _EXAMPLE_CHARS = 600
+_SHORTEST_EXCERPT = 10
 
 _FINDING = pa.struct(
     {
@@ -111,8 +112,8 @@ def train_licence_model(
     Random(training.seed).shuffle(examples)
     held_out, taught = examples[: len(examples) // 4], examples[len(examples) // 4 :]
 
-    wording = [*(notice for family in notices.values() for notice in family), *OTHER_NOTICES, *PREAMBLES]
-    pieces = [piece for text in wording for variant in (text, _british(text)) for piece in variant.split("{}")]
+    spellings = [variant for text in _wording(notices) for variant in (text, _british(text))]
+    pieces = [piece for text in spellings for piece in text.split("{}")]
     ngrams = pd.Index(np.unique(_ngrams([piece.encode() for piece in pieces])[1]))
     templates = {family: [_ngram_set(text.encode()) for text in texts] for family, texts in notices.items()}
     fitted = _fit(docs.sparkSession, taught, ngrams, training.penalty)
@@ -133,6 +134,10 @@ def scan_licences(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6
     return found.withColumn("confirmed", (F.col("family") != UNKNOWN) & (F.col("template_overlap") >= min_overlap))
 
 
+def _wording(notices: Mapping[str, Sequence[str]]) -> list[str]:
+    return [*(notice for family in notices.values() for notice in family), *OTHER_NOTICES, *PREAMBLES, *POSTSCRIPTS]
+
+
 def _plain_paragraphs(docs: DataFrame, training: LicenceTraining) -> list[str]:
     """A bounded sample of short paragraphs that do not speak of licences, at most one from a document."""
     lines = F.split("text", "\n")
@@ -148,7 +153,7 @@ def _examples(
     """Paragraphs with their class: plain ones, and notices that are reworded and set among plain text."""
     random = Random(training.seed)
     plain = plain or [""]
-    legal_words = " ".join([*(text for family in notices.values() for text in family), *PREAMBLES]).split()
+    legal_words = " ".join(_wording(notices)).split()
 
     def surrounded(text: str) -> bytes:
         before, after = (random.choice(plain) if random.random() < 0.3 else "" for _ in range(2))
@@ -156,9 +161,12 @@ def _examples(
 
     def reworded(notice: str) -> bytes:
         words = (_british(notice) if random.random() < 0.2 else notice).split()
-        if len(words) > 15:
-            words = [word for word in words if word[0].isupper() or random.random() > 0.15]
-        return surrounded(" ".join([random.choice(PREAMBLES), *words]))
+        if len(words) > 4:
+            # A notice may break off once it has named its licence, and any of its small words may be another.
+            named = max((at for at, word in enumerate(words) if word.startswith("Licen")), default=0)
+            length = random.randint(min(max(named + 1, _SHORTEST_EXCERPT), len(words)), len(words))
+            words = [word if word[0].isupper() or random.random() > 0.1 else "x" for word in words[:length]]
+        return surrounded(" ".join([random.choice(PREAMBLES), *words, random.choice(POSTSCRIPTS)]))
 
     for paragraph in plain:
         yield paragraph.encode(), _NO_LICENCE
@@ -166,10 +174,11 @@ def _examples(
     for _ in range(4 * training.variations):
         yield surrounded(" x ".join(random.choices(legal_words, k=random.randint(1, 40)))), _NO_LICENCE
     for _ in range(2 * training.variations):
+        yield surrounded(f"{random.choice(ORDINARY_USES)} x {random.choice(POSTSCRIPTS)}".format("x")), _NO_LICENCE
         yield reworded(random.choice(OTHER_NOTICES).format("x")), _OTHER_LICENCE
     for label, family in enumerate(notices.values(), _OTHER_LICENCE + 1):
-        for variation in range(training.variations):
-            yield reworded(family[variation % len(family)]), label
+        for notice in random.choices(family, [len(notice) for notice in family], k=training.variations):
+            yield reworded(notice), label
 
 
 def _fit(
