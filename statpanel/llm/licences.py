@@ -51,13 +51,14 @@ class LicenceTraining:
 
     It sees ``variations`` of each family's notices and one paragraph from each of at most ``max_plain_examples``
     documents. A quarter of the examples is held out. They set the temperature of the probabilities, and the
-    confidence below which a family is reported as unknown: the one that ``doubt_rate`` of the right answers miss.
+    confidence below which a family is reported as unknown: one half, or as much more as it takes for at most
+    ``misnamed_share`` of the other licences to pass for a known family.
     """
 
     max_plain_examples: int = 2_000
     variations: int = 160
     penalty: float = 1e-4
-    doubt_rate: float = 0.01
+    misnamed_share: float = 0.005
     seed: int = 0
 
 
@@ -117,7 +118,7 @@ def train_licence_model(
     ngrams = pd.Index(np.unique(_ngrams([piece.encode() for piece in pieces])[1]))
     templates = {family: [_ngram_set(text.encode()) for text in texts] for family, texts in notices.items()}
     fitted = _fit(docs.sparkSession, taught, ngrams, training.penalty)
-    return _calibrated(LicenceModel(classes, ngrams, *fitted, templates), held_out, training.doubt_rate)
+    return _calibrated(LicenceModel(classes, ngrams, *fitted, templates), held_out, training.misnamed_share)
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, min_overlap: float = 0.6) -> DataFrame:
@@ -193,16 +194,17 @@ def _fit(
     return np.ascontiguousarray(model.coefficientMatrix.toArray().T, np.float32), model.interceptVector.toArray()
 
 
-def _calibrated(model: LicenceModel, held_out: list[tuple[bytes, int]], doubt_rate: float) -> LicenceModel:
+def _calibrated(model: LicenceModel, held_out: list[tuple[bytes, int]], misnamed_share: float) -> LicenceModel:
     """Scale the scores by the temperature that fits the held-out examples best (Guo et al., 2017)."""
     paragraphs, labels = zip(*held_out)
     logits, labels = model.logits(paragraphs), np.array(labels)
 
-    def of_right_class(temperature: float) -> np.ndarray:
-        return _softmax(logits / temperature)[np.arange(len(labels)), labels]
+    def likelihood(temperature: float) -> float:
+        return np.log(_softmax(logits / temperature)[np.arange(len(labels)), labels]).sum()
 
-    temperature = max(np.geomspace(0.5, 4, 31).tolist(), key=lambda value: np.log(of_right_class(value)).sum())
-    confidence = np.quantile(of_right_class(temperature)[labels > _OTHER_LICENCE], doubt_rate)
+    temperature = max(np.geomspace(0.5, 4, 31).tolist(), key=likelihood)
+    as_known = _softmax(logits[labels == _OTHER_LICENCE] / temperature)[:, _OTHER_LICENCE + 1 :].max(axis=1)
+    confidence = max(np.quantile(as_known, 1 - misnamed_share, method="higher"), 0.5)
     weights, intercepts = model.weights / temperature, model.intercepts / temperature
     return replace(model, weights=weights, intercepts=intercepts, min_confidence=float(confidence))
 
