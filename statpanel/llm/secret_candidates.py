@@ -54,6 +54,7 @@ def candidate_features(value: str, before: str, after: str, path: str, dictionar
     size, steps = max(len(classes), 1), max(len(classes) - 1, 1)
     transitions = Counter(pairwise(classes))
     entropy = -sum(count / len(value) * math.log2(count / len(value)) for count in Counter(value).values())
+    words_before = _LETTERS.findall(before.lower())
     return [
         len(value),
         entropy,
@@ -62,10 +63,12 @@ def candidate_features(value: str, before: str, after: str, path: str, dictionar
         sum(count for (first, second), count in transitions.items() if first != second) / steps,
         dictionary_coverage(value, dictionary),
         before.rstrip("\"' \t").endswith(("=", ":", "=>")),
+        _CREDENTIAL_NAME.search(before.rstrip("\"' \t=:>")) is not None,
         *(classes.count(kind) / size for kind in range(_CLASSES)),
         *(transitions[first, second] / steps for first in range(_CLASSES) for second in range(_CLASSES)),
         *_hashed(_LETTERS.findall(path.lower())),
-        *_hashed(_LETTERS.findall(before.lower())[-2:]),
+        *_hashed(words_before[-1:]),
+        *_hashed(words_before[-2:-1]),
         *_hashed(_LETTERS.findall(after.lower())[:1]),
     ]
 
