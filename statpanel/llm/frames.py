@@ -1,7 +1,8 @@
 """DataFrame steps that several corpus operators share."""
 
+import math
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from statpanel.functions.columns import named
+from statpanel.llm.words import chunks, list_array
 from statpanel.model import ROW_ID
+from statpanel.plans.concurrency import shuffle_partitions
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import spool
 
@@ -66,6 +69,40 @@ def most_frequent(partial_counts: DataFrame, at_most: int, min_count: int) -> tu
     return taken["word"].combine_chunks(), int(levels @ sizes)
 
 
+def count_slots(texts: DataFrame, slots_of: Callable[[list[bytes]], np.ndarray], size: int) -> np.ndarray:
+    """How often ``slots_of`` names each of ``size`` slots, over all chunks of the column ``text``.
+
+    Each task counts by itself and sends its filled slots in one packet per reducer, which adds them up as they come.
+    """
+    width = math.ceil(size / shuffle_partitions(texts.sparkSession))
+    packet = "first long, slots array<int>, counts array<long>"
+
+    def packets(counts: np.ndarray, first: int = 0) -> pa.RecordBatch:
+        filled = np.flatnonzero(counts)
+        stretches, starts = np.unique(filled // width, return_index=True)
+        lists = (list_array([*starts, len(filled)], each) for each in ((filled % width).astype("i4"), counts[filled]))
+        return pa.record_batch([first + stretches * width, *lists], ["first", "slots", "counts"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for chunk in chunks(batch["text"]):
+                np.add.at(counts, slots_of(chunk), 1)
+        yield packets(counts)
+
+    def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(width, np.int64)
+        for batch in batches:
+            np.add.at(counts, *(batch[name].flatten().to_numpy() for name in ("slots", "counts")))
+        yield packets(counts, key[0].as_py())
+
+    sums = texts.select("text").mapInArrow(count, packet).groupBy("first").applyInArrow(add, packet).toArrow()
+    totals = np.zeros(size, np.int64)
+    for first, slots, counts in zip(*sums.columns):
+        totals[first.as_py() + slots.values.to_numpy()] = counts.values.to_numpy()
+    return totals
+
+
 def sum_over_parts(parts: DataFrame, compute: Callable[[pa.Table], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
     """Compute one array from the rows of each value of ``part`` and return their sum.
 

@@ -73,8 +73,10 @@ def signature(text: Column | str, similarity: Similarity) -> Column:
     return per_text(partial(_sign, similarity=similarity), fields)(text)
 
 
-def shared_buckets(signed: DataFrame) -> DataFrame:
-    """Each table ``key`` that several documents have, with each of them (``doc_id``) and the smallest (``hub``).
+def neighbourhoods(signed: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that shares a table key with another, under the ``hub`` of each such bucket: its smallest id.
+
+    Two documents that share a bucket thus share a hub. Near copies meet in a hundred buckets but under few hubs.
 
     A table key can only be shared if both its halves are. The halves are therefore matched first, and the many
     documents that resemble no other never expand into table keys.
@@ -87,7 +89,7 @@ def shared_buckets(signed: DataFrame) -> DataFrame:
         .select("doc_id", "first", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))).alias("second"))
         .select("doc_id", F.xxhash64("first", "second").alias("key"))
     )
-    return spool(_shared(table_keys))
+    return spool(_shared(table_keys).select("hub", "doc_id").distinct())
 
 
 def _shared(keyed: DataFrame) -> DataFrame:

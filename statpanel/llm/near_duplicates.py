@@ -6,8 +6,8 @@ pairs are listed, and a task never holds more than about two blocks of texts:
 1. Documents with equal sets are reduced to one, which alone enters the buckets.
 2. Each candidate goes to a home, a small id among its bucket mates, and is compared with the others there. A large
    home is dealt into overlapping cells, which connects a large group of near copies in linear work.
-3. A bucket stays open if its members are neither all connected nor were all in one cell. A lossless filter removes
-   the members that cannot have a further link, and the rest meet block against block.
+3. A hub's neighbourhood stays open if its members are neither all connected nor were all in one cell. A lossless
+   filter removes the members that cannot have a further link, and the rest meet block against block.
 
 Only the last step can be quadratic, in the number of blocks of texts that narrowly miss each other.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.columns import named
 from statpanel.llm.frames import group_of, spare_name
-from statpanel.llm.minhash import Similarity, shared_buckets, signature
+from statpanel.llm.minhash import Similarity, neighbourhoods, signature
 from statpanel.llm.overlap import confirm_links, may_link_outside
 from statpanel.plans.components import component_roots
 from statpanel.plans.joins import lookup
@@ -86,19 +86,19 @@ def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity, blo
     copied = sets.where(F.col("copies") > 1).select("fingerprint", F.col("doc_id").alias("partner"))
     copy_links = lookup(signed.select("doc_id", "fingerprint"), copied, ["fingerprint"]).drop("fingerprint")
 
-    buckets = shared_buckets(sets)
-    candidates = spool(texts.join(_homes(buckets), "doc_id").withColumn("share", block.share(F.col("text"))))
+    neighbours = neighbourhoods(sets)
+    candidates = spool(texts.join(_homes(neighbours), "doc_id").withColumn("share", block.share(F.col("text"))))
     split_homes = candidates.groupBy("home").agg(F.ceil(F.sum("share")).alias("cells")).where(F.col("cells") > 2)
     housed = lookup(candidates, split_homes, ["home"], "left").fillna({"cells": 1})
     components = component_roots(confirm_links(_home_cells(housed), similarity).union(copy_links))
 
     members = spool(_with_component(housed.drop("text"), components))
-    open_buckets = spool(_open_buckets(buckets, members))
-    if open_buckets.isEmpty():
+    still_open = spool(_open_neighbourhoods(neighbours, members))
+    if still_open.isEmpty():
         return components
-    in_doubt = candidates.join(open_buckets.select("doc_id", "component").distinct(), "doc_id")
+    in_doubt = spool(candidates.join(still_open.select("doc_id", "component").distinct(), "doc_id"))
     undecided = spool(members.join(may_link_outside(in_doubt, similarity), "doc_id", "semi"))
-    cells = _block_pairs(open_buckets, _blocks(undecided), candidates.select("doc_id", "text"))
+    cells = _block_pairs(still_open, _blocks(undecided), in_doubt.select("doc_id", "text"))
     return component_roots(_between_components(confirm_links(cells, similarity), components).union(components))
 
 
@@ -113,9 +113,9 @@ def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
     return _with_component(half_moved, components).select("component", "other")
 
 
-def _homes(buckets: DataFrame) -> DataFrame:
+def _homes(neighbours: DataFrame) -> DataFrame:
     """The ``home`` of each candidate: the smallest bucket mate of its smallest bucket mate."""
-    nearest = spool(buckets.groupBy("doc_id").agg(F.min("hub").alias("hub")))
+    nearest = spool(neighbours.groupBy("doc_id").agg(F.min("hub").alias("hub")))
     return lookup(nearest, nearest.toDF("hub", "home"), ["hub"]).select("doc_id", "home")
 
 
@@ -126,13 +126,13 @@ def _home_cells(housed: DataFrame) -> DataFrame:
     return housed.withColumn("cell", F.explode(cells))
 
 
-def _open_buckets(buckets: DataFrame, members: DataFrame) -> DataFrame:
-    """The members of the buckets that may still hide a link between two components."""
-    rows = spool(buckets.select("key", "doc_id").join(members.drop("share"), "doc_id"))
+def _open_neighbourhoods(neighbours: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods that may still hide a link between two components."""
+    rows = spool(neighbours.join(members.drop("share"), "doc_id"))
     unconnected = F.min("component") != F.max("component")
     scattered = (F.min("home") != F.max("home")) | (F.max("cells") > 1)
-    open_keys = rows.groupBy("key").agg((unconnected & scattered).alias("open")).where("open").select("key")
-    return lookup(rows.select("key", "doc_id", "component"), open_keys, ["key"], "semi")
+    open_hubs = rows.groupBy("hub").agg((unconnected & scattered).alias("open")).where("open").select("hub")
+    return lookup(rows.select("hub", "doc_id", "component"), open_hubs, ["hub"], "semi")
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -147,15 +147,15 @@ def _blocks(members: DataFrame) -> DataFrame:
     return lookup(members, homes, ["home"]).select("doc_id", side.alias("side"), block.alias("block"))
 
 
-def _block_pairs(buckets: DataFrame, blocks: DataFrame, texts: DataFrame) -> DataFrame:
-    """Send each text to one cell per block of every side that it shares a bucket with.
+def _block_pairs(neighbours: DataFrame, blocks: DataFrame, texts: DataFrame) -> DataFrame:
+    """Send each text to one cell per block of every side that it shares a hub with.
 
     A side that is connected does not meet itself, which spares a large group of copies all comparisons within.
     """
-    rows = spool(buckets.select("key", "doc_id").join(blocks, "doc_id"))
-    sides = rows.select("key", F.col("side").alias("other")).distinct()
+    rows = spool(neighbours.select("hub", "doc_id").join(blocks, "doc_id"))
+    sides = rows.select("hub", F.col("side").alias("other")).distinct()
     worth_meeting = (F.col("side") != F.col("other")) | ~F.col("side.connected")
-    meetings = lookup(rows, sides, ["key"]).where(worth_meeting).drop("key").distinct()
+    meetings = lookup(rows, sides, ["hub"]).where(worth_meeting).drop("hub").distinct()
     own, other = F.xxhash64("side", "block"), F.xxhash64("other", "other_block")
     return (
         meetings.join(texts, "doc_id")

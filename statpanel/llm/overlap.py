@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.llm.frames import count_slots
 from statpanel.llm.minhash import Similarity, shingle_sets
-from statpanel.llm.words import chunks, list_array, per_text
+from statpanel.llm.words import chunks, list_array, per_text, places_within, struct_array
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import spool
 
 # The most entries of the document-by-shingle matrix that are held at once.
 _SLAB_ENTRIES = 1 << 22
+# Shingles are counted in this many hashed slots to tell the rare from the common.
+_FREQUENCY_SLOTS = 1 << 20
 
 
 def confirm_links(cells: DataFrame, similarity: Similarity) -> DataFrame:
@@ -43,30 +46,32 @@ def may_link_outside(texts: DataFrame, similarity: Similarity) -> DataFrame:
     (2008). With all sets ordered rarest shingle first, two sets overlap at most in what follows their first common
     shingle. So each position has a ``reach``: the size of the largest set that can be similar if it meets this one
     only there. Texts that share a template but have enough words of their own fall out without being compared.
+
+    Any order keeps the filter lossless, so hashed counts of a fixed size will do for "rarest", and only the first few
+    shingles of a text are ever shuffled.
     """
     numerator, denominator = similarity.ratio
 
-    def as_lists(chunk: list[bytes]) -> pa.ListArray:
-        shingles, bounds = shingle_sets(chunk, similarity.shingle_words)
-        return list_array(bounds, shingles.view(np.int64))
+    def slots(shingles: np.ndarray) -> np.ndarray:
+        return shingles.view(np.int64) & (_FREQUENCY_SLOTS - 1)
 
-    shingled = per_text(as_lists, "array<long>")("text").alias("shingles")
-    sets = spool(texts.select("doc_id", "component", F.xxhash64("text").alias("version"), shingled))
-    one_set = ["doc_id", "component", "version", "size"]
-    postings = sets.withColumn("size", F.size("shingles").cast("long")).select(
-        *one_set, F.explode("shingles").alias("shingle")
-    )
-    shared = postings.groupBy("shingle").count().where(F.col("count") > 1)
-    commonest_first = F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False)["shingle"]
-    ordered = lookup(postings, shared, ["shingle"]).groupBy(*one_set).agg(commonest_first.alias("shingles"))
-
-    overlap = F.col("place").cast("long") + 1
-    reach = F.floor(overlap * (numerator + denominator) / numerator) - F.col("size")
-    prefixes = spool(
-        ordered.select(*one_set, F.posexplode("shingles").alias("place", "shingle"))
-        .where(denominator * overlap >= numerator * F.col("size"))
-        .select("doc_id", "component", "size", "shingle", reach.alias("reach"))
-    )
+    counts = count_slots(texts, lambda chunk: slots(shingle_sets(chunk, similarity.shingle_words)[0]), _FREQUENCY_SLOTS)
+    frequencies = counts.astype(np.min_scalar_type(counts.max()))
+
+    def prefix(chunk: list[bytes]) -> pa.ListArray:
+        shingles, bounds = shingle_sets(chunk, similarity.shingle_words)
+        sizes = np.diff(bounds)
+        owner = np.repeat(np.arange(len(chunk)), sizes)
+        shingles = shingles[np.lexsort((frequencies[slots(shingles)], owner))]
+        size = sizes[owner]
+        overlap = size - places_within(sizes)
+        early = np.flatnonzero((denominator * overlap >= numerator * size) & (frequencies[slots(shingles)] > 1))
+        reach = overlap[early] * (numerator + denominator) // numerator - size[early]
+        entries = struct_array(shingle=shingles[early].view(np.int64), size=size[early], reach=reach)
+        return list_array(np.searchsorted(early, bounds), entries)
+
+    prefix_of = per_text(prefix, "array<struct<shingle: long, size: long, reach: long>>")
+    prefixes = spool(texts.select("doc_id", "component", F.inline(prefix_of("text"))))
     meeting_points = (
         prefixes.groupBy("shingle")
         .agg(
