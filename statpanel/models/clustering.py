@@ -1,25 +1,27 @@
 """Grouping regions into types by k-means over all regional profiles.
 
-There are few regions and very many profiles, and k-means needs only the regions' inner products. So one
-distributed pass sums that small matrix over all profiles, and the restarts and iterations run on it instead of
-on the data. If there are too many regions for one matrix, those that fit give the starting split, and Spark
-joins refine it over all of them.
+A region's vector has an entry per profile, so it grows with the table. One pass folds it into a short sketch, which
+keeps the cost of every split nearly unchanged (Cohen et al., "Dimensionality Reduction for k-Means Clustering", 2015).
+The restarts run in tasks, each on the sketches of all regions, which take about as much room as one panel. Joins over
+the real scores then take the best split on until no region has a nearer mean.
 """
 
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.model import PANEL_KEY
-from statpanel.models.profiles import blocks, dense
+from statpanel.operators.dedup import best_per_key
+from statpanel.plans.concurrency import shuffle_partitions
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import checkpoint, spool, stage
 
-# The matrix of inner products is collected for at most this many regions, which is 8 MiB.
-MAX_MATRIX_REGIONS = 1024
+# Each score is added, with a random sign, to one slot in each of the bands.
+_BANDS, _BAND_SLOTS = 4, 64
 # Squared distances below this share of the longest vector's squared length are rounding noise.
 _NOISE = 1e-13
 
@@ -34,91 +36,103 @@ def region_types(profiles: DataFrame, count: int = 5, restarts: int = 50, seed:
     scores = profiles.select(*PANEL_KEY, F.inline(F.arrays_zip("regions", "scores")).alias("object_name", "score"))
     regions = stage(
         scores.groupBy("object_name")
-        .agg(F.count("*").alias("profile_count"))
+        .agg(F.count("*").alias("profile_count"), F.sum(F.col("score") ** 2).alias("length"))
         .where(2 * F.col("profile_count") >= profiles.select(F.count("*")).scalar())
     )
-    chosen = regions.frame.orderBy(F.xxhash64("object_name"), "object_name").limit(MAX_MATRIX_REGIONS)
-    names = pa.array(sorted(row.object_name for row in chosen.collect()), pa.string())
-    products = _inner_products(profiles, names)
-    clusters, distances = _best_split(products, count, restarts, seed)
-    split = profiles.sparkSession.createDataFrame(
-        pa.table({"object_name": names, "cluster": pa.array(clusters, pa.int32()), "distance": distances})
-    )
-    if regions.rows > len(names):
-        split = _refine(spool(lookup(scores, regions, ["object_name"], "semi")), split, count, _noise(products))
-    return regions.frame.join(split, "object_name")
+    scores = spool(lookup(scores, regions, ["object_name"], "semi"))
+    split = checkpoint(_best_start(_sketches(scores, seed), count, restarts, seed))
+    if regions.rows:
+        split = _refine(scores, split, count, _NOISE * regions.frame.agg(F.max("length")).first()[0])
+    return regions.frame.drop("length").join(split, "object_name")
 
 
-def _inner_products(profiles: DataFrame, names: pa.Array) -> np.ndarray:
-    size = len(names)
+def _exact_sum(term: Column) -> Column:
+    """Decimals add up to the same number in whatever order the tasks finish."""
+    return F.sum(term.cast("decimal(38,18)")).cast("double")
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((size, size))
-        for block in blocks(batches):
-            matrix = dense(block, names)
-            products += matrix.T @ matrix
-        yield pa.record_batch({"entry": np.arange(size * size), "product": products.ravel()})
 
-    # Decimals add up to the same matrix in whatever order the tasks finish.
-    total = F.sum(F.col("product").cast("decimal(38,18)")).cast("double").alias("product")
-    sums = profiles.mapInArrow(partial_sum, "entry long, product double").groupBy("entry").agg(total)
-    return sums.toArrow().sort_by("entry")["product"].to_numpy().reshape(size, size)
+def _sketches(scores: DataFrame, seed: int) -> DataFrame:
+    """One row per region, with the ``slots`` of its sketch that are filled and their ``sums``."""
+    lots = F.array(*(F.xxhash64(F.lit(f"{seed}:{band}"), *PANEL_KEY) for band in range(_BANDS)))
+    slot = F.col("band") * _BAND_SLOTS + F.pmod("lot", F.lit(_BAND_SLOTS))
+    return (
+        scores.select("object_name", "score", F.posexplode(lots).alias("band", "lot"))
+        .groupBy("object_name", slot.alias("slot"))
+        .agg(_exact_sum(F.signum("lot") * F.col("score")).alias("sum"))
+        .groupBy("object_name")
+        .agg(F.collect_list(F.struct("slot", "sum")).alias("sketch"))
+        .select("object_name", F.col("sketch.slot").alias("slots"), F.col("sketch.sum").alias("sums"))
+    )
 
 
-def _noise(products: np.ndarray) -> float:
-    return _NOISE * products.diagonal().max()
+def _best_start(sketches: DataFrame, count: int, restarts: int, seed: int) -> DataFrame:
+    """The split of the restart with the smallest total distance between the sketches."""
+    tasks = min(restarts, shuffle_partitions(sketches.sparkSession))
 
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("object_name").combine_chunks()
+        points = np.zeros((len(rows), _BANDS * _BAND_SLOTS))
+        points[pc.list_parent_indices(rows["slots"]), pc.list_flatten(rows["slots"])] = pc.list_flatten(rows["sums"])
+        attempts = map(partial(_attempt, points, count, seed), range(rows["task"][0].as_py(), restarts, tasks))
+        total, restart, clusters = min(attempts)
+        columns = {"cluster": pa.array(clusters, pa.int32()), "distance": [total] * len(rows)}
+        return pa.table({"object_name": rows["object_name"], **columns, "restart": [restart] * len(rows)})
 
-def _best_split(products: np.ndarray, count: int, restarts: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The clusters, numbered in order of first appearance, and distances of the best of several runs."""
-    if not len(products):
-        return np.empty(0, int), np.empty(0)
-    random = np.random.default_rng(seed)
-    runs = (_settle(products, _spread_start(products, count, random), count) for _ in range(restarts))
-    clusters, distances = min(runs, key=lambda run: run[1].sum())
+    copies = sketches.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "task")
+    splits = copies.groupBy("task").applyInArrow(run, "object_name string, cluster int, distance double, restart long")
+    return best_per_key(splits, ["object_name"], ["distance", "restart"]).drop("restart")
+
+
+def _attempt(points: np.ndarray, count: int, seed: int, restart: int) -> tuple[float, int, list[int]]:
+    """The total distance of one restart, its number, and its clusters numbered in order of first appearance."""
+    lengths = np.square(points).sum(axis=1)
+    clusters = _spread_start(points, lengths, count, np.random.default_rng([seed, restart]))
+    clusters, distances = _settle(points, lengths, clusters, count)
     numbers = {cluster: number for number, cluster in enumerate(dict.fromkeys(clusters))}
-    return np.array([numbers[cluster] for cluster in clusters]), distances
+    return distances.sum(), restart, [numbers[cluster] for cluster in clusters]
 
 
-def _spread_start(products: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _spread_start(points: np.ndarray, lengths: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """A first split around centres drawn far from each other, as in k-means++."""
-    lengths = products.diagonal()
-    apart = lengths[:, None] + lengths - 2 * products
-    apart[apart < _noise(products)] = 0.0
-    centres = [random.integers(len(products))]
-    while len(centres) < count and (gaps := apart[centres].min(axis=0)).any():
-        centres.append(random.choice(len(products), p=gaps / gaps.sum()))
-    return apart[centres].argmin(axis=0)
+    apart, gaps = [], np.ones(len(points))
+    while len(apart) < count and gaps.any():
+        centre = random.choice(len(points), p=gaps / gaps.sum())
+        distances = lengths + lengths[centre] - 2 * points @ points[centre]
+        apart.append(np.where(distances < _NOISE * lengths.max(), 0.0, distances))
+        gaps = np.min(apart, axis=0)
+    return np.argmin(apart, axis=0)
 
 
-def _settle(products: np.ndarray, clusters: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _settle(points: np.ndarray, lengths: np.ndarray, clusters: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Move regions to the nearest mean until none moves. An empty cluster takes the worst-placed region."""
+    noise = _NOISE * lengths.max()
     while True:
         members = np.eye(count)[clusters]
         sizes = members.sum(axis=0)
-        shares = members / np.maximum(sizes, 1)
-        pulls = products @ shares
-        to_means = np.where(sizes > 0, products.diagonal()[:, None] - 2 * pulls + (shares * pulls).sum(axis=0), np.inf)
+        means = (members / np.maximum(sizes, 1)).T @ points
+        to_means = np.where(sizes > 0, lengths[:, None] - 2 * (points @ means.T) + np.square(means).sum(axis=1), np.inf)
         own = to_means[np.arange(len(clusters)), clusters]
-        if (moving := to_means.min(axis=1) < own - _noise(products)).any():
+        if (moving := to_means.min(axis=1) < own - noise).any():
             clusters = np.where(moving, to_means.argmin(axis=1), clusters)
-        elif not sizes.all() and own.max() > _noise(products):
+        elif not sizes.all() and own.max() > noise:
             clusters = np.where(np.arange(len(own)) == own.argmax(), sizes.argmin(), clusters)
         else:
             return clusters, own.clip(min=0.0)
 
 
 def _refine(scores: DataFrame, split: DataFrame, count: int, noise: float) -> DataFrame:
-    """What ``_settle`` does, with joins over the scores in place of the matrix."""
+    """What ``_settle`` does, with joins over the scores in place of the sketches."""
     total = np.inf
     while True:
-        sizes = dict(split.groupBy("cluster").count().collect())
+        sizes = dict(sorted(split.groupBy("cluster").count().collect()))
         placed = spool(_nearest_means(scores, split, sizes))
-        total_before, total = total, placed.agg(F.sum("distance")).first()[0]
+        total_before, total = total, placed.agg(_exact_sum(F.col("distance"))).first()[0]
         # A move that does not lower the total is a tie, which could otherwise go back and forth for ever.
         if total >= total_before or placed.join(split, ["object_name", "cluster"], "anti").isEmpty():
+            if len(sizes) == count:
+                return placed
             worst = placed.orderBy(F.desc("distance"), "object_name").first()
-            if len(sizes) == count or worst.distance <= noise:
+            if worst.distance <= noise:
                 return placed
             empty = min(set(range(count)) - set(sizes))
             is_worst = F.col("object_name") == worst.object_name
@@ -130,16 +144,16 @@ def _nearest_means(scores: DataFrame, split: DataFrame, sizes: dict[int, int]) -
     """Each region's nearest cluster mean. The means are a table with a row per profile and a column per cluster."""
     score = F.col("score")
     placed = lookup(scores, split.select("object_name", "cluster"), ["object_name"])
-    sums = stage(placed.groupBy(*PANEL_KEY).pivot("cluster", list(sizes)).sum("score"))
+    sums = stage(placed.groupBy(*PANEL_KEY).pivot("cluster", list(sizes)).agg(_exact_sum(score)))
     means = {cluster: F.coalesce(str(cluster), F.lit(0.0)) / size for cluster, size in sizes.items()}
-    lengths = dict(zip(means, sums.frame.agg(*(F.sum(mean * mean) for mean in means.values())).first()))
+    lengths = dict(zip(means, sums.frame.agg(*(_exact_sum(mean * mean) for mean in means.values())).first()))
 
     def option(cluster: int) -> Column:
-        distance = F.sum(score * (score - 2 * means[cluster])) + lengths[cluster]
+        distance = _exact_sum(score * (score - 2 * means[cluster])) + lengths[cluster]
         return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
 
     return (
-        lookup(scores, sums, PANEL_KEY, "left")
+        lookup(scores, sums, PANEL_KEY)
         .groupBy("object_name")
         .agg(F.array_min(F.array(*map(option, sizes))).alias("nearest"))
         .select("object_name", "nearest.cluster", F.greatest("nearest.distance", F.lit(0.0)).alias("distance"))
