@@ -40,10 +40,10 @@ def regional_profiles(observations: DataFrame, min_distinct_values: int = 10) ->
     return _adjusted(centred, operator.truediv, F.sqrt(_mean(lambda score: score * score)))
 
 
-def blocks(batches: Iterable[Profiles]) -> Iterator[Profiles]:
+def blocks(batches: Iterable[Profiles], size: int = _BLOCK) -> Iterator[Profiles]:
     """The batches cut into pieces that are small enough to make dense."""
     for batch in batches:
-        yield from (batch.slice(start, _BLOCK) for start in range(0, len(batch), _BLOCK))
+        yield from (batch.slice(start, size) for start in range(0, len(batch), size))
 
 
 def dense(profiles: Profiles, regions: pa.Array) -> np.ndarray:
@@ -64,9 +64,9 @@ def cosines(left: Profiles, right: Profiles) -> np.ndarray:
     return products / np.sqrt(_region_counts(left))[:, None] / np.sqrt(_region_counts(right))
 
 
-def places_in(known: pa.Array, texts: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The index of each text among the known ones, or -1."""
-    return pc.index_in(texts, value_set=known).fill_null(-1).to_numpy()
+def places_in(known: pa.Array, values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The index of each value among the known ones, or -1."""
+    return pc.index_in(values, value_set=known).fill_null(-1).to_numpy()
 
 
 def _region_counts(profiles: Profiles) -> np.ndarray:

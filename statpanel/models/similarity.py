@@ -1,18 +1,18 @@
 """The most similar regional profile of another indicator, without comparing all pairs.
 
-Profiles are filed under the nearest of some pivots, and each is compared only with those filed under its own nearest
-pivots. How many pivots that takes depends on the data, so it is measured, not fixed: a small audit sample is searched
-exactly, and the search goes as wide as nearly all of the sample needed. A profile that finds nothing that way is
-searched exactly.
+Profiles are filed under the nearest of some pivots, whose number grows with theirs. Each profile first looks under its
+own nearest pivots, and then widens the search by itself. The profiles of another pivot lie beyond the border between
+that pivot and its own, so they can beat its match only if the border is nearer than the match. The ratio of these two
+distances is the pivot's *remoteness*. Opening all pivots with a remoteness below 1 is exact. Far fewer are enough for
+most profiles, and an exact search of a sample tells how few.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,66 +21,171 @@ from statpanel.functions.columns import long_array
 from statpanel.model import PANEL_KEY
 from statpanel.models.profiles import Profiles, blocks, cosines, places_in
 from statpanel.operators.dedup import best_per_key
-from statpanel.plans.staging import checkpoint, stage
+from statpanel.plans.joins import union_all
+from statpanel.plans.staging import Staged, checkpoint, stage
 
-# The only profiles that are collected and broadcast are at most this many pivots and audit profiles.
-MAX_PIVOTS = 4096
-AUDIT_SIZE = 512
+# The pivots are all that is collected and sent to the tasks. If they would take more room than this, the profiles are
+# split over several indexes.
+INDEX_BYTES = 32 << 20
 # One task compares about this many profiles with as many others, however crowded their pivot is.
-TILE_ROWS = 4096
+TILE_ROWS = 2048
 
-_ROUTED_SCHEMA = (
-    "indicator_code string, subsection string, regions array<string>, scores array<double>, pivots array<int>"
-)
+_ENTRY_BYTES = 16
+_FIRST_PIVOTS = 4
+# The sample is so large that this many of its profiles are expected to fall outside ``recall``.
+_EXPECTED_MISSES = 5
+# The most cosines between profiles and pivots that a task holds at once.
+_ROUTING_CELLS = 1 << 21
+
+_PROFILE_SCHEMA = "indicator_code string, subsection string, regions array<long>, scores array<double>"
+_PROFILE_COLUMNS = [*PANEL_KEY, "regions", "scores"]
 _MATCH_SCHEMA = pa.schema(
-    {**dict.fromkeys([*PANEL_KEY, "match_code", "match_subsection"], pa.string()), "similarity": pa.float64()}
+    dict.fromkeys([*PANEL_KEY, "match_code", "match_subsection"], pa.string())
+    | dict.fromkeys(["similarity", "remoteness"], pa.float64())
 )
 _BY_KEY = [(name, "ascending") for name in PANEL_KEY]
 
+# Given some profiles and their cosines with the pivots: the remoteness of each pivot, infinite if it stays closed.
+Choice = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
+
 
 def most_similar(profiles: DataFrame, tolerance: float = 0.02, recall: float = 0.99, seed: int = 42) -> DataFrame:
     """For each of the ``regional_profiles``, a profile of another code and their exact cosine ``similarity``.
 
-    For a share ``recall`` of the audit sample, the similarity is within ``tolerance`` of the best possible.
-    The match is null only if no other indicator has a profile.
+    For about a share ``recall`` of the profiles, and for all if that is 1, the similarity is within ``tolerance`` of
+    the best possible. The match is null only if no other indicator has a profile.
     """
-    staged = stage(profiles)
-    distinct = checkpoint(_without_copies(staged.frame))
-    drawn = _sample(distinct, min(math.ceil(2 * math.sqrt(staged.rows)), MAX_PIVOTS), f"pivots:{seed}")
-    pivots = _centres(_route(distinct, drawn, width=1))
-    pivot_count = len(pivots.value)
-    filed = checkpoint(_route(distinct, pivots, width=1))
-    needs = _widths_needed(filed, pivots, _sample(staged.frame, AUDIT_SIZE, f"audit:{seed}"), tolerance)
-    widths = {int(np.quantile(needs, recall, method="higher")), pivot_count} if needs else set()
-
-    matches = profiles.sparkSession.createDataFrame(_MATCH_SCHEMA.empty_table())
-    for width in sorted(widths):
-        seeking = checkpoint(_route(staged.frame.join(matches, list(PANEL_KEY), "anti"), pivots, width))
-        so_far = stage(matches.unionByName(_search(seeking, filed, pivot_count)))
-        matches = so_far.frame
-        if so_far.rows == staged.rows:
-            break
-    sizes = staged.frame.select(*PANEL_KEY, F.size("regions").cast("long").alias("region_count"))
-    return sizes.join(matches, list(PANEL_KEY), "left")
-
-
-def _sample(profiles: DataFrame, size: int, salt: str) -> Broadcast:
-    chosen = profiles.select(*PANEL_KEY).orderBy(F.xxhash64(F.lit(salt), *PANEL_KEY), *PANEL_KEY).limit(size)
-    rows = profiles.join(F.broadcast(chosen), list(PANEL_KEY), "semi").toArrow()
-    return profiles.sparkSession.sparkContext.broadcast(rows.sort_by(_BY_KEY))
+    numeric = stage(profiles.withColumn("regions", F.transform("regions", lambda name: F.xxhash64(name))))
+    regions = numeric.frame.select(F.explode("regions")).distinct().count()
+    indexes = math.ceil((_pivot_count(numeric.rows) * regions * _ENTRY_BYTES / INDEX_BYTES) ** 2)
+
+    found = [profiles.sparkSession.createDataFrame(_MATCH_SCHEMA.empty_table())]
+    for number in range(indexes):
+        part = stage(_without_copies(numeric.frame.where(F.pmod(F.xxhash64(*PANEL_KEY), F.lit(indexes)) == number)))
+        if part.rows:
+            found.append(_Index(part, seed).matches(numeric.frame, tolerance, recall))
+    sizes = numeric.frame.select(*PANEL_KEY, F.size("regions").cast("long").alias("region_count"))
+    return sizes.join(_best(union_all(found)).drop("remoteness"), list(PANEL_KEY), "left")
+
+
+class _Index:
+    """Profiles filed under pivots. Pivots with few profiles share a shelf, so that a seeker is sent to it only once."""
+
+    def __init__(self, candidates: Staged, seed: int) -> None:
+        self._seed = seed
+        drawn = _sample(candidates.frame, _pivot_count(candidates.rows), f"pivots:{seed}").toArrow().sort_by(_BY_KEY)
+        self._pivots = _centres(_file(candidates.frame, drawn))
+        filed = checkpoint(_file(candidates.frame, self._pivots))
+
+        code = F.col("indicator_code")
+        contents = filed.groupBy("pivot").agg(F.count("*"), F.when(F.min(code) == F.max(code), F.min(code))).collect()
+        self.sizes, sole_codes = np.zeros(len(self._pivots), np.int64), [None] * len(self._pivots)
+        for pivot, size, sole_code in contents:
+            self.sizes[pivot], sole_codes[pivot] = size, sole_code
+        self._sole_codes = pa.array(sole_codes, pa.string())
+        self._shelves = (np.cumsum(self.sizes) - self.sizes) // TILE_ROWS
+        self._filed = filed.withColumn("shelf", long_array(self._shelves)[F.col("pivot")])
+
+    def matches(self, profiles: DataFrame, tolerance: float, recall: float) -> DataFrame:
+        """Some matches of each profile, among them its best one as far as ``recall`` asks."""
+        first = checkpoint(_best(self.search(self._route(profiles, self._nearest()))))
+        seeking = profiles.join(first.select(*PANEL_KEY, "similarity"), list(PANEL_KEY))
+        seeking = checkpoint(seeking.where(F.col("similarity") + tolerance < 1))
+        reach = 1.0 if recall >= 1 else self._reach_needed(seeking, tolerance, recall)
+        return first.unionByName(self.search(self._route(seeking, self._within(reach, tolerance))))
+
+    def search(self, routed: DataFrame) -> DataFrame:
+        """The best match of each profile under each of its pivots. Crowded shelves are cut into a grid of tiles."""
+
+        def strips(side: DataFrame) -> Column:
+            sizes = dict(side.groupBy("shelf").count().collect())
+            counts = (math.ceil(sizes.get(shelf, 1) / TILE_ROWS) for shelf in range(self._shelves[-1] + 1))
+            return long_array(counts)[F.col("shelf")]
+
+        grid = {"row": strips(routed), "column": strips(self._filed)}
+
+        def tiled(side: DataFrame, within: str, across: str) -> GroupedData:
+            placed = side.withColumn(within, F.pmod(F.xxhash64(F.lit(within), *PANEL_KEY), grid[within]))
+            return placed.withColumn(across, F.explode(F.sequence(F.lit(0), grid[across] - 1))).groupBy("shelf", *grid)
+
+        tiles = tiled(routed, "row", "column").cogroup(tiled(self._filed, "column", "row"))
+        return tiles.applyInArrow(_best_in_tile, from_arrow_schema(_MATCH_SCHEMA))
+
+    def _reach_needed(self, seeking: DataFrame, tolerance: float, recall: float) -> float:
+        """The remoteness up to which a share ``recall`` of a sample has to search for a good enough match."""
+        sample = checkpoint(_sample(seeking, math.ceil(_EXPECTED_MISSES / (1 - recall)), f"audit:{self._seed}"))
+        exact = self.search(self._route(sample, self._within(1.0, tolerance)))
+        offers = union_all([exact, sample.select(*PANEL_KEY, "similarity", F.lit(-1.0).alias("remoteness"))])
+        shortfall = F.max("similarity").over(Window.partitionBy(*PANEL_KEY)) - F.col("similarity")
+        good_enough = offers.withColumn("shortfall", shortfall).where(F.col("shortfall") <= tolerance)
+        needs = [row[-1] for row in good_enough.groupBy(*PANEL_KEY).agg(F.min("remoteness")).collect()]
+        return float(np.quantile(needs or [1.0], recall, method="higher"))
+
+    def _nearest(self) -> Choice:
+        useless = self._useless()
+
+        def choose(block: pa.RecordBatch, closeness: np.ndarray) -> np.ndarray:
+            closeness = np.where(useless(block), -np.inf, closeness)
+            last = np.sort(closeness, axis=1)[:, -_FIRST_PIVOTS:][:, :1]
+            return np.where((closeness >= last) & np.isfinite(closeness), 0.0, np.inf)
+
+        return choose
+
+    def _within(self, reach: float, tolerance: float) -> Choice:
+        pivots, useless, nearest = self._pivots, self._useless(), self._nearest()
+
+        def choose(block: pa.RecordBatch, closeness: np.ndarray) -> np.ndarray:
+            gaps = np.sqrt((2 - 2 * cosines(pivots.take(closeness.argmax(axis=1)), pivots)).clip(min=1e-12))
+            to_border = (closeness.max(axis=1, keepdims=True) - closeness) / gaps
+            to_beat = block["similarity"].to_numpy()[:, None] + tolerance
+            remoteness = np.where(to_beat > 0, to_border / np.sqrt((1 - to_beat**2).clip(min=1e-12)), 0.0)
+            opened_before = np.isfinite(nearest(block, closeness))
+            return np.where((remoteness > reach) | opened_before | useless(block), np.inf, remoteness)
+
+        return choose
+
+    def _useless(self) -> Callable[[pa.RecordBatch], np.ndarray]:
+        """Tells, for each profile, the pivots that hold no profile of another code."""
+        empty, sole_codes = self.sizes == 0, self._sole_codes
+        return lambda block: empty | _same_code(block["indicator_code"], sole_codes)
+
+    def _route(self, profiles: DataFrame, choose: Choice) -> DataFrame:
+        """Each profile once per ``shelf`` on which it opens ``pivots``, with their ``remoteness``."""
+        pivots, shelves = self._pivots, self._shelves
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches, _routing_rows(pivots)):
+                remoteness = choose(block, cosines(block, pivots))
+                row, pivot = np.nonzero(np.isfinite(remoteness))
+                starts = np.flatnonzero(np.diff(row, prepend=-1) | np.diff(shelves[pivot], prepend=-1))
+                bounds = pa.array([*starts, len(row)], pa.int32())
+                yield (
+                    block.select(_PROFILE_COLUMNS)
+                    .take(row[starts])
+                    .append_column("shelf", pa.array(shelves[pivot[starts]]))
+                    .append_column("pivots", pa.ListArray.from_arrays(bounds, pivot))
+                    .append_column("remoteness", pa.ListArray.from_arrays(bounds, remoteness[row, pivot]))
+                )
 
+        schema = f"{_PROFILE_SCHEMA}, shelf long, pivots array<long>, remoteness array<double>"
+        return checkpoint(profiles.mapInArrow(route, schema))
+
+
+def _pivot_count(profiles: int) -> int:
+    return math.ceil(2 * math.sqrt(profiles))
+
+
+def _routing_rows(pivots: pa.Table) -> int:
+    return max(_ROUTING_CELLS // max(len(pivots), TILE_ROWS), 1)
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    return best_per_key(matches, PANEL_KEY, [-F.col("similarity"), "match_code", "match_subsection"])
 
-def _centres(filed: DataFrame) -> Broadcast:
-    """The mean direction of the profiles under each pivot, which makes a better pivot than a random profile."""
-    score = F.col("score")
-    points = filed.select("pivots", F.inline(F.arrays_zip("regions", "scores")).alias("region", "score"))
-    sums = points.groupBy("pivots", "region").agg(F.sum(score).alias("score"))
-    centres = sums.groupBy("pivots").agg(
-        F.collect_list(F.struct("region", "score")).alias("points"), F.sqrt(F.avg(score * score)).alias("deviation")
-    )
-    standardised = F.transform("points.score", lambda each: F.coalesce(F.try_divide(each, "deviation"), F.lit(0.0)))
-    rows = centres.select(F.col("pivots")[0], "points.region", standardised).toDF("pivot", "regions", "scores")
-    return filed.sparkSession.sparkContext.broadcast(rows.toArrow().sort_by("pivot"))
+
+def _sample(profiles: DataFrame, size: int, salt: str) -> DataFrame:
+    chosen = profiles.select(*PANEL_KEY).orderBy(F.xxhash64(F.lit(salt), *PANEL_KEY), *PANEL_KEY).limit(size)
+    return profiles.join(F.broadcast(chosen), list(PANEL_KEY), "semi")
 
 
 def _without_copies(profiles: DataFrame) -> DataFrame:
@@ -90,73 +195,50 @@ def _without_copies(profiles: DataFrame) -> DataFrame:
     return profiles.groupBy("regions", "scores").agg(ends).select(F.inline("ends"), "regions", "scores")
 
 
-def _route(profiles: DataFrame, pivots: Broadcast, width: int) -> DataFrame:
-    """Add the numbers of each profile's ``width`` nearest ``pivots``."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            yield block.append_column("pivots", pa.array(list(_nearest_first(block, pivots.value)[:, :width])))
+def _file(profiles: DataFrame, pivots: pa.Table) -> DataFrame:
+    """Add the number of each profile's nearest ``pivot``."""
 
-    return profiles.mapInArrow(route, _ROUTED_SCHEMA)
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, _routing_rows(pivots)):
+            yield block.append_column("pivot", pa.array(cosines(block, pivots).argmax(axis=1)))
 
+    return profiles.mapInArrow(file, f"{_PROFILE_SCHEMA}, pivot long")
 
-def _widths_needed(filed: DataFrame, pivots: Broadcast, audit: Broadcast, tolerance: float) -> list[int]:
-    """For each audit profile, how many of its nearest pivots it takes to find a good enough match."""
 
-    def near_best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width_to_reach = np.argsort(_nearest_first(audit.value, pivots.value), axis=1) + 1
-        for block in blocks(batches):
-            scores = _foreign_cosines(block, audit.value)
-            row, sample = np.nonzero(np.isfinite(scores) & (scores >= scores.max(axis=0) - tolerance))
-            width = width_to_reach[sample, pc.list_flatten(block["pivots"]).to_numpy()[row]]
-            yield pa.record_batch({"sample": sample, "width": width, "similarity": scores[row, sample]})
-
-    per_width = (
-        filed.mapInArrow(near_best, "sample long, width long, similarity double")
-        .groupBy("sample", "width")
-        .agg(F.max("similarity").alias("similarity"))
-        .withColumn("best", F.max("similarity").over(Window.partitionBy("sample")))
+def _centres(filed: DataFrame) -> pa.Table:
+    """The mean direction of the profiles under each pivot, which makes a better pivot than a random profile."""
+    score = F.col("score")
+    points = filed.select("pivot", F.inline(F.arrays_zip("regions", "scores")).alias("region", "score"))
+    sums = points.groupBy("pivot", "region").agg(F.sum(score).alias("score"))
+    centres = sums.groupBy("pivot").agg(
+        F.collect_list(F.struct("region", "score")).alias("points"), F.sqrt(F.avg(score * score)).alias("deviation")
     )
-    good_enough = per_width.where(F.col("similarity") >= F.col("best") - tolerance)
-    return [width for _, width in good_enough.groupBy("sample").agg(F.min("width")).collect()]
-
-
-def _search(seeking: DataFrame, filed: DataFrame, pivot_count: int) -> DataFrame:
-    """The best match of each seeking profile under its pivots. Crowded pivots are cut into a grid of tiles."""
-    seeking, filed = (side.withColumn("pivot", F.explode("pivots")).drop("pivots") for side in (seeking, filed))
-
-    def strips(side: DataFrame) -> Column:
-        sizes = dict(side.groupBy("pivot").count().collect())
-        return long_array(math.ceil(sizes.get(pivot, 1) / TILE_ROWS) for pivot in range(pivot_count))[F.col("pivot")]
-
-    grid = {"row": strips(seeking), "column": strips(filed)}
-
-    def tiled(side: DataFrame, within: str, across: str) -> GroupedData:
-        placed = side.withColumn(within, F.pmod(F.xxhash64(*PANEL_KEY), grid[within]))
-        return placed.withColumn(across, F.explode(F.sequence(F.lit(0), grid[across] - 1))).groupBy("pivot", *grid)
-
-    tiles = tiled(seeking, "row", "column").cogroup(tiled(filed, "column", "row"))
-    found = tiles.applyInArrow(_best_in_tile, from_arrow_schema(_MATCH_SCHEMA))
-    return best_per_key(found, PANEL_KEY, [-F.col("similarity"), "match_code", "match_subsection"])
+    standardised = F.transform("points.score", lambda each: F.coalesce(F.try_divide(each, "deviation"), F.lit(0.0)))
+    rows = centres.select("pivot", "points.region", standardised).toDF("pivot", "regions", "scores")
+    return rows.toArrow().sort_by("pivot")
 
 
 def _best_in_tile(seeking: pa.Table, filed: pa.Table) -> pa.Table:
-    candidates = filed.sort_by(_BY_KEY)
+    seeking, filed = seeking.combine_chunks(), filed.sort_by(_BY_KEY)
+    seeker = pc.list_parent_indices(seeking["pivots"]).to_numpy()
+    opened, remoteness = (pc.list_flatten(seeking[name]).to_numpy() for name in ("pivots", "remoteness"))
     matches = [_MATCH_SCHEMA.empty_table()]
-    for block in blocks([seeking] if len(candidates) else []):
-        scores = _foreign_cosines(block, candidates)
+    for pivot in np.intersect1d(opened, filed["pivot"]):
+        visitors = seeking.select(_PROFILE_COLUMNS).take(seeker[opened == pivot])
+        candidates = filed.filter(pc.equal(filed["pivot"], pivot))
+        scores = _foreign_cosines(visitors, candidates)
         best, similarity = candidates.select(PANEL_KEY).take(scores.argmax(axis=1)), scores.max(axis=1)
-        columns = [*block.select(PANEL_KEY).columns, *best.columns, similarity.clip(-1.0, 1.0)]
-        matches.append(pa.table(columns, schema=_MATCH_SCHEMA).filter(np.isfinite(similarity)))
-    return pa.concat_tables(matches)
+        figures = similarity.clip(-1.0, 1.0), remoteness[opened == pivot]
+        found = pa.table([*visitors.select(PANEL_KEY).columns, *best.columns, *figures], schema=_MATCH_SCHEMA)
+        matches.append(found.filter(np.isfinite(similarity)))
+    return pa.concat_tables(matches).combine_chunks()
 
 
-def _nearest_first(profiles: Profiles, pivots: pa.Table) -> np.ndarray:
-    return np.argsort(-cosines(profiles, pivots), axis=1, kind="stable").astype(np.int32)
+def _same_code(left: pa.Array, right: pa.Array) -> np.ndarray:
+    codes = pc.unique(left)
+    return places_in(codes, left)[:, None] == places_in(codes, right)
 
 
 def _foreign_cosines(left: Profiles, right: Profiles) -> np.ndarray:
     """The cosines, with minus infinity where both profiles belong to one indicator."""
-    codes = pc.unique(right["indicator_code"])
-    same_code = places_in(codes, left["indicator_code"])[:, None] == places_in(codes, right["indicator_code"])
-    return np.where(same_code, -np.inf, cosines(left, right))
+    return np.where(_same_code(left["indicator_code"], right["indicator_code"]), -np.inf, cosines(left, right))

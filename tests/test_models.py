@@ -59,9 +59,48 @@ def test_a_single_indicator_has_no_match(spark):
     assert rows(matches, "region_count", "match_code", "similarity") == [(12, None, None)] * 2
 
 
-@pytest.mark.parametrize("matrix_regions", [1024, 25, 3], ids=["one matrix", "refined by joins", "too few seeds"])
-def test_planted_types_of_regions_are_found(spark, monkeypatch, matrix_regions):
-    monkeypatch.setattr(clustering, "MAX_MATRIX_REGIONS", matrix_regions)
+def test_full_recall_is_exact_even_over_several_indexes(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "INDEX_BYTES", 5000)
+    noise = np.random.default_rng(7).normal(size=(300, 12))
+    cross_sections = cross_sections_of(noise, [f"K{n % 40}" for n in range(300)])
+    keys, _, matrix = brute_force.standardised(cross_sections)
+    codes = np.array([code for code, _ in keys])
+    best = np.where(codes[:, None] == codes, -1, matrix @ matrix.T / 12).max(axis=1)
+    matches = similarity.most_similar(profiles_of(spark, cross_sections), tolerance=0.0, recall=1.0)
+    assert [found[-1] for found in rows(matches)] == pytest.approx(best)
+
+
+def test_the_compared_share_of_pairs_falls_as_structured_data_grows(spark, monkeypatch):
+    search, compared = similarity._Index.search, []
+
+    def counting(index, routed):
+        compared.append(sum(index.sizes[pivots].sum() for (pivots,) in routed.select("pivots").collect()))
+        return search(index, routed)
+
+    def share(size):
+        chance = np.random.default_rng(8)
+        matrix = np.tile(chance.normal(size=(size // 20, 12)), (20, 1)) + 0.3 * chance.normal(size=(size, 12))
+        cross_sections = cross_sections_of(matrix, [f"K{n}" for n in range(size)])
+        compared.clear()
+        matches = similarity.most_similar(profiles_of(spark, cross_sections))
+        brute_force.assert_good_matches(matches.toArrow().to_pylist(), cross_sections)
+        return sum(compared) / size**2
+
+    monkeypatch.setattr(similarity._Index, "search", counting)
+    assert share(8000) < min(0.06, share(500) / 2)
+
+
+def test_over_a_thousand_loosely_clustered_regions_are_split_about_as_well_as_by_many_plain_runs(spark):
+    chance = np.random.default_rng(9)
+    matrix = np.tile(chance.normal(size=(12, 7)), 160) + 0.8 * chance.normal(size=(12, 1120))
+    cross_sections = cross_sections_of(matrix, ["K"] * 12)
+    found = clustering.region_types(profiles_of(spark, cross_sections))
+    brute_force.assert_good_clusters(found.toArrow().to_pylist(), cross_sections)
+
+
+@pytest.mark.parametrize("band_slots", [64, 1], ids=["usual sketch", "coarse sketch"])
+def test_planted_types_of_regions_are_found(spark, monkeypatch, band_slots):
+    monkeypatch.setattr(clustering, "_BAND_SLOTS", band_slots)
     chance = np.random.default_rng(4)
     matrix = np.tile(chance.normal(size=(60, 5)), 8) + 0.1 * chance.normal(size=(60, 40))
     cross_sections = cross_sections_of(matrix, ["K"] * 60)
