@@ -21,20 +21,19 @@ from statpanel.plans.staging import Staged, checkpoint, stage
 
 # Shelves with a bound below this are opened only for the texts that find no match as close as this.
 _CLOSE_MATCH = 0.9
-# If there are no more pairs of texts than this, the last pass is cheaper than the passes that would prepare it.
-FEW_PAIRS = 2_000_000
 # Keeps a rounding error from shortening a prefix.
 _SLACK = 1e-9
 
 _SHELF = ("gram", "other_size", "other_place")
+_BEST_SO_FAR = ("similarity", "match_id")
 _SIGNATURE_WORDS = 2
 
 
 def best_matches(texts: DataFrame, candidates: DataFrame, threshold: float, *, others_only: bool = False) -> DataFrame:
     """``text``, ``match`` and ``similarity`` for each text that has a candidate reaching ``threshold``.
 
-    Both inputs have a column ``text``. An equal candidate wins, unless ``others_only`` rules it out. Other ties
-    fall arbitrarily, but the same way in every run.
+    Both inputs have a column ``text``. An equal candidate wins, unless ``others_only`` rules it out. Of other equally
+    similar candidates the first by code point wins, so a match never depends on unrelated texts.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}")
@@ -47,17 +46,15 @@ def best_matches(texts: DataFrame, candidates: DataFrame, threshold: float, *, o
         "grams",
         "signature",
         F.when(finds_itself, F.col("text")).alias("match"),
+        F.when(finds_itself, F.col("id")).alias("match_id"),
         F.when(finds_itself, 1.0).otherwise(0.0).alias("similarity"),
     )
     similarity = F.col("similarity")
-    settled, waiting = [asking.where(similarity == 1)], stage(asking.where(similarity < 1))
-    if waiting.rows * known.rows > FEW_PAIRS:
-        close = max(_CLOSE_MATCH, threshold)
-        searched = index.search(index.sample(waiting, close), close).frame
-        settled.append(searched.where(similarity >= close))
-        waiting = index.sample(stage(searched.where(similarity < close)), threshold)
-    settled.append(index.search(waiting, threshold).frame.where(similarity >= threshold))
-    return union_all(settled).select("text", "match", "similarity")
+    close = max(_CLOSE_MATCH, threshold)
+    searched = index.search(index.sample(stage(asking.where(similarity < 1)), close), close).frame
+    widened = index.search(index.sample(stage(searched.where(similarity < close)), threshold), threshold).frame
+    settled = [asking.where(similarity == 1), searched.where(similarity >= close), widened]
+    return union_all(settled).where(similarity >= threshold).select("text", "match", "similarity")
 
 
 class _Index:
@@ -65,30 +62,30 @@ class _Index:
 
     def __init__(self, known: Staged, threshold: float) -> None:
         self._known = known
-        prefixes = _prefixes(known.frame.where("offers"), F.lit(threshold), F.xxhash64("text").alias("lot"))
+        prefixes = _prefixes(known.frame.where("offers"), F.lit(threshold))
         theirs = {name: f"other_{name}" for name in ("id", "signature", "size", "place")}
         self._shelved = prefixes.withColumnsRenamed(theirs)
-        # Two samples per shelf, because one of them may be the very text that is asking.
-        samples = F.array(F.min_by("other_id", "lot"), F.max_by("other_id", "lot"))
-        self._shelves = stage(self._shelved.groupBy(*_SHELF).agg(samples.alias("samples")))
+        # The first text of a shelf wins its ties. The last stands in when the first is the very text that is asking.
+        ends = F.min("other_id").alias("other_id"), F.max("other_id").alias("last_id")
+        self._shelves = stage(self._shelved.groupBy(*_SHELF).agg(*ends))
 
     def sample(self, waiting: Staged, level: float) -> Staged:
         """Try one candidate for each trigram of a text, from the shelf with the best bound."""
-        sample = F.get(F.array_remove("samples", F.col("id")), 0)
-        promise = F.when(sample.isNotNull(), F.struct("bound", *_SHELF))
+        sample = F.coalesce(F.nullif("other_id", "id"), F.nullif("last_id", "id"))
+        promise = F.when(sample.isNotNull(), F.struct("bound", -sample))
         pairs = self._promising(waiting, level).groupBy("id", "gram").agg(F.max_by(sample, promise).alias("other_id"))
         return self._compare(waiting, pairs)
 
     def search(self, waiting: Staged, level: float) -> Staged:
         """Try every candidate that could reach ``level``, so that a match which does is the very best."""
-        to_open = self._promising(waiting, level).select("id", "signature", "size", "similarity", *_SHELF)
+        to_open = self._promising(waiting, level).select("id", "signature", "size", *_BEST_SO_FAR, *_SHELF)
         mine, theirs = F.col("signature"), F.col("other_signature")
         fewest_differences = sum(F.bit_count(mine[word].bitwiseXOR(theirs[word])) for word in range(_SIGNATURE_WORDS))
         most_shared = F.floor((F.col("size") + F.col("other_size") - fewest_differences) / 2)
         return self._compare(waiting, _worth_trying(lookup(self._shelved, to_open, _SHELF), most_shared, level))
 
     def _promising(self, waiting: Staged, level: float) -> DataFrame:
-        probes = _prefixes(waiting.frame, F.greatest("similarity", F.lit(level)), "similarity")
+        probes = _prefixes(waiting.frame, F.greatest("similarity", F.lit(level)), *_BEST_SO_FAR)
         most_shared = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
         return _worth_trying(lookup(probes, self._shelves, ["gram"]), most_shared, level)
 
@@ -99,24 +96,22 @@ class _Index:
         )
         best = (
             lookup(lookup(distinct, others, ["other_id"]), waiting.select("id", "grams"), ["id"])
-            .select("id", "match", jaccard(F.col("grams"), F.col("other_grams")).alias("similarity"))
-            .unionByName(waiting.frame.select("id", "match", "similarity"))
+            .withColumn("similarity", jaccard(F.col("grams"), F.col("other_grams")))
+            .select("id", "match", "similarity", F.col("other_id").alias("match_id"))
+            .unionByName(waiting.frame.select("id", "match", *_BEST_SO_FAR))
             .groupBy("id")
-            .agg(
-                F.min_by("match", F.struct(-F.col("similarity"), "match")).alias("match"),
-                F.max("similarity").alias("similarity"),
-            )
+            .agg(F.min_by(F.struct("match", *_BEST_SO_FAR), F.struct(-F.col("similarity"), "match_id")).alias("best"))
         )
-        return stage(waiting.frame.drop("match", "similarity").join(best, "id"))
+        return stage(waiting.frame.drop("match", *_BEST_SO_FAR).join(best.select("id", "best.*"), "id"))
 
 
 def _distinct_texts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each text once, with a short ``id`` and whether it ``asks`` for a match or ``offers`` to be one."""
+    """Each text once, with an ``id`` that sorts as it does, and whether it ``asks`` for a match or ``offers`` one."""
     sides = union_all(
         side.select("text", F.lit(asks).alias("asks")) for side, asks in ((texts, True), (candidates, False))
     )
     merged = sides.groupBy("text").agg(F.max("asks").alias("asks"), (~F.min("asks")).alias("offers"))
-    return checkpoint(merged.withColumn("id", F.monotonically_increasing_id()))
+    return checkpoint(merged.orderBy("text").withColumn("id", F.monotonically_increasing_id()))
 
 
 def _with_rarest_first(texts: DataFrame) -> DataFrame:
@@ -145,6 +140,8 @@ def _prefixes(texts: DataFrame, similarity: Column, *kept: Column | str) -> Data
 
 
 def _worth_trying(pairs: DataFrame, most_shared: Column, level: float) -> DataFrame:
-    """The pairs whose ``bound`` on the similarity reaches ``level`` and beats the text's best match so far."""
+    """The pairs whose ``bound`` on the similarity reaches ``level`` and could displace the best match so far."""
+    bound, best = F.col("bound"), F.col("similarity")
+    wins_tie = (bound == best) & (F.col("other_id") < F.col("match_id"))
     bounded = pairs.withColumn("bound", most_shared / (F.col("size") + F.col("other_size") - most_shared))
-    return bounded.where((F.col("bound") >= level) & (F.col("bound") > F.col("similarity")))
+    return bounded.where((bound >= level) & ((bound > best) | wins_tie))

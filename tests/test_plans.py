@@ -102,12 +102,8 @@ def test_a_null_link_ties_nothing_together(spark, no_broadcasts):
     assert rows(groups) == [("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1), ("e", "e", 1)]
 
 
-@pytest.mark.parametrize(
-    ("threshold", "others_only", "few_pairs"),
-    [(0.6, False, 0), (0.3, True, 0), (0.6, False, 10**6), (1.0, True, 10**6)],
-)
-def test_text_matching_is_exact(spark, monkeypatch, threshold, others_only, few_pairs):
-    monkeypatch.setattr(text_matching, "FEW_PAIRS", few_pairs)
+@pytest.mark.parametrize(("threshold", "others_only"), [(0.6, False), (0.3, True), (1.0, True)])
+def test_text_matching_is_exact_and_gives_ties_to_the_first_text(spark, threshold, others_only):
     chance = random.Random(2)
     vocabulary = ["число", "объем", "школ", "мостов", "в городах", "в селах", "всего", "на конец года", "а", "бб"]
     phrases = [" ".join(chance.choices(vocabulary, k=chance.randint(1, 7))) for _ in range(300)]
@@ -125,7 +121,16 @@ def test_text_matching_is_exact(spark, monkeypatch, threshold, others_only, few_
     assert [text for text, _, _ in found] == [text for text in scores if max(scores[text].values()) >= threshold]
     for text, match, similarity in found:
         assert similarity == scores[text][match] == max(scores[text].values())
-        assert match == text or text not in scores[text]
+        tied = [other for other, score in scores[text].items() if score == similarity]
+        assert match == (text if text in tied else min(tied))
+
+
+def test_a_tied_match_stays_the_same_when_unrelated_names_are_added(spark):
+    tied = [f"число вечерних школ {letter}" for letter in "дгвб"]
+    unrelated = [f"{number} школ б" for number in range(2000)]
+    for candidates in (tied, tied + unrelated):
+        asking, offered = columns(spark, text=["число вечерних школ а"]), columns(spark, text=candidates)
+        assert rows(text_matching.best_matches(asking, offered, 0.6), "match") == [("число вечерних школ б",)]
 
 
 def test_a_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
