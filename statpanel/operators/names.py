@@ -8,12 +8,14 @@ from statpanel.functions.text import normalise_name
 from statpanel.model import CROSS_SECTION_KEY
 from statpanel.operators.dedup import best_per_key
 from statpanel.plans.components import linked_groups
-from statpanel.plans.joins import lookup
-from statpanel.plans.staging import checkpoint
+from statpanel.plans.joins import lookup, union_all
+from statpanel.plans.staging import checkpoint, stage
 from statpanel.plans.text_matching import best_matches
 
 # Names less alike than this are taken to be unrelated.
 NAME_SIMILARITY = 0.6
+# A name that no more codes than this have on one side pairs each code of the other side with that many at most.
+_FEW_CODES = 8
 
 
 def crosswalk(legacy: DataFrame, current: DataFrame) -> DataFrame:
@@ -88,27 +90,38 @@ def _spellings(observations: DataFrame) -> DataFrame:
 def _count_candidates(old: DataFrame, new: DataFrame) -> DataFrame:
     """Count the current codes behind the names of each legacy code, and pick ``some_code`` among them.
 
-    A name such as "total" can belong to a great many codes on both sides. The codes behind a legacy code's
-    most shared name are therefore only counted. Those behind its other names are listed, and count unless
-    they also have the most shared one.
+    A name such as "total" can belong to a great many codes on both sides. Codes with the same such names form a
+    family, and only families are joined, by their sizes. The pairs of codes that the other names give are few. They
+    are listed, and count unless their families already do.
     """
-    per_name = new.groupBy("text").agg(F.count("*").alias("candidates"), F.min("indicator_code").alias("some_code"))
-    shared = lookup(old, per_name, ["text"])
-    main = best_per_key(shared, ["legacy_code"], [-F.col("candidates"), "text"])
-    other_names = (
-        shared.select("legacy_code", "text")
-        .join(main.select("legacy_code", F.col("text").alias("main_text")), "legacy_code")
-        .where(F.col("text") != F.col("main_text"))
-    )
-    further = (
-        lookup(new, other_names, ["text"])
-        .join(new.withColumnRenamed("text", "main_text"), ["main_text", "indicator_code"], "anti")
-        .select("legacy_code", F.lit(1).alias("candidates"), F.col("indicator_code").alias("some_code"))
-        .distinct()
-    )
-    return (
-        main.drop("text")
-        .unionByName(further)
-        .groupBy("legacy_code")
-        .agg(F.sum("candidates").alias("candidates"), F.min("some_code").alias("some_code"))
+    old_uses, new_uses = (side.groupBy("text").count() for side in (old, new))
+    uses = old_uses.join(new_uses.withColumnRenamed("count", "new_count"), "text")
+    shared = stage(uses.select("text", (F.least("count", "new_count") > _FEW_CODES).alias("common")))
+    old = _with_family(lookup(old, shared, ["text"]), "legacy_code", "old_family")
+    new = _with_family(lookup(new, shared, ["text"]), "indicator_code", "new_family")
+
+    def common_names(side: DataFrame, family: str) -> DataFrame:
+        return checkpoint(side.where("common").select("text", family).distinct())
+
+    families = ["old_family", "new_family"]
+    pairs_of_families = lookup(common_names(old, "old_family"), common_names(new, "new_family"), ["text"])
+    related = stage(pairs_of_families.select(*families).distinct())
+    sizes = new.groupBy("new_family").agg(
+        F.count_distinct("indicator_code").alias("candidates"), F.min("indicator_code").alias("some_code")
     )
+    totals = F.sum("candidates").alias("candidates"), F.min("some_code").alias("some_code")
+    per_family = lookup(related.frame, sizes, ["new_family"]).groupBy("old_family").agg(*totals)
+    by_common_names = lookup(old.select("legacy_code", "old_family").distinct(), per_family, ["old_family"])
+
+    pairs = lookup(old.where(~F.col("common")), new.where(~F.col("common")).drop("common"), ["text"])
+    unrelated = lookup(pairs, related, families, "anti")
+    by_rare_names = unrelated.select("legacy_code", F.col("indicator_code").alias("some_code")).distinct()
+    counted = union_all([by_common_names, by_rare_names.withColumn("candidates", F.lit(1))])
+    return counted.groupBy("legacy_code").agg(*totals)
+
+
+def _with_family(names: DataFrame, code: str, family: str) -> DataFrame:
+    """Add a 128-bit digest of the common names of each row's code, which is null if it has none."""
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "text")).alias(half) for half in ("upper", "lower")))
+    names = checkpoint(names)
+    return checkpoint(lookup(names, names.where("common").groupBy(code).agg(digest.alias(family)), [code], "left"))
