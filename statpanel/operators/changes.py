@@ -7,9 +7,12 @@ from statpanel.functions.columns import none_null
 from statpanel.functions.values import is_usable
 from statpanel.model import CELL_KEY, DELETE, UPSERT
 from statpanel.operators.dedup import best_per_key
+from statpanel.plans.concurrency import shuffle_partitions
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import stage
 
+PERIODS_PER_PARTITION = 32
+
 _CURRENT_COLUMNS = (*CELL_KEY, "indicator_value", "indicator_unit", "message_id", "published_at", "deleted")
 
 
@@ -23,22 +26,16 @@ def is_delete() -> Column:
     return F.col("change_kind") == DELETE
 
 
-def history(feed: DataFrame, period_seconds: int = 3600) -> DataFrame:
+def history(feed: DataFrame) -> DataFrame:
     """One row per version of each cell, valid from its opening message until another value or a delete.
 
     One cell may hold a large part of the feed, so its messages never meet in one window. Runs of equal state
-    are found within short periods, and only each period's first and last run go on to be stitched together.
+    are found within the periods of ``timeline``, and only each period's first and last run go on to be stitched.
     """
-    state = F.struct(is_delete().alias("deleted"), F.when(is_upsert(), F.col("indicator_value")).alias("value"))
-    moments = (
-        feed.where((is_upsert() | is_delete()) & none_null([*CELL_KEY, "published_at"]))
-        .groupBy(*CELL_KEY, F.col("published_at").alias("valid_from"))
-        .agg(F.max("message_id").alias("message_id"), F.max_by(state, "message_id").alias("state"))
-        .withColumn("period", F.floor(F.unix_seconds("valid_from") / period_seconds))
-    )
     in_period = Window.partitionBy(*CELL_KEY, "period").orderBy("valid_from")
     runs = (
-        moments.withColumn("before", F.lag("state").over(in_period))
+        timeline(feed)
+        .withColumn("before", F.lag("state").over(in_period))
         .where(~F.col("state").eqNullSafe(F.col("before")))
         .withColumn("valid_to", F.lead("valid_from").over(in_period))
     )
@@ -50,6 +47,24 @@ def history(feed: DataFrame, period_seconds: int = 3600) -> DataFrame:
     )
 
 
+def timeline(feed: DataFrame) -> DataFrame:
+    """The ``state`` of each cell from each moment on, cut into periods that all hold the same number of rows.
+
+    The rows are sorted by cell and time and then counted off, so a burst is divided however short it is. There are
+    a few dozen periods per shuffle partition, which also bounds what is left of one cell for stitching.
+    """
+    state = F.struct(is_delete().alias("deleted"), F.when(is_upsert(), F.col("indicator_value")).alias("value"))
+    moments = stage(
+        feed.where((is_upsert() | is_delete()) & none_null([*CELL_KEY, "published_at"]))
+        .groupBy(*CELL_KEY, F.col("published_at").alias("valid_from"))
+        .agg(F.max("message_id").alias("message_id"), F.max_by(state, "message_id").alias("state"))
+        .orderBy(*CELL_KEY, "valid_from")
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    period_rows = moments.rows // (PERIODS_PER_PARTITION * shuffle_partitions(feed.sparkSession)) + 1
+    return moments.frame.withColumn("period", F.expr(f"serial DIV {period_rows}")).drop("serial")
+
+
 def starting_values(cells: DataFrame) -> DataFrame:
     """A release's cells as a table of current values that no message has touched yet."""
     untouched = {
