@@ -1,23 +1,8 @@
-"""Matching and normalising Russian free text."""
+"""Normalising and comparing Russian free text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# U makes case folding and \w cover Cyrillic; d leaves the line feed as the only line end, as in Perl.
-_EXACT_CASE = "(?Ud)"
-_ANY_CASE = "(?iUd)"
-
-
-def matches(text: Column, pattern: str, *, ignore_case: bool = False) -> Column:
-    """Whether a regular expression matches anywhere in the text."""
-    return text.rlike((_ANY_CASE if ignore_case else _EXACT_CASE) + pattern)
-
-
-def is_valid_pattern(pattern: Column) -> Column:
-    """Whether ``matches`` would accept the pattern. Null is not valid."""
-    flagged = F.concat(F.lit(_ANY_CASE), pattern)
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), flagged).isNotNull()
-
 
 def normalise_name(name: Column | str) -> Column:
     """Lower case, ``е`` for ``ё``, and single spaces in place of everything but letters and digits."""

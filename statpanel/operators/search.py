@@ -7,7 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from statpanel.functions.text import is_valid_pattern, matches
+from statpanel.functions.patterns import is_valid_pattern, matches
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import checkpoint, scratch_path
 
@@ -19,10 +19,16 @@ _HITS_SCHEMA = "search_field string, search_text string, indicator_code string"
 
 
 def search(catalogue: DataFrame, text: str, field: str = DEFAULT_FIELD, *, literal: bool = False) -> DataFrame:
-    """The entries whose ``field`` matches a regular expression anywhere, or holds a ``literal`` text."""
+    """The entries whose ``field`` matches a regular expression anywhere, or holds a ``literal`` text.
+
+    An unknown field and a broken expression raise ``ValueError``.
+    """
     if field not in SEARCH_FIELDS:
         raise ValueError(f"Cannot search {field!r}; choose from {', '.join(SEARCH_FIELDS)}")
-    return catalogue.where(matches(F.col(field), re.escape(text) if literal else text, ignore_case=True))
+    pattern = re.escape(text) if literal else text
+    if not catalogue.sparkSession.sql("VALUES (1)").select(is_valid_pattern(pattern)).first()[0]:
+        raise ValueError(f"{text!r} is not a valid regular expression")
+    return catalogue.where(matches(F.col(field), pattern, ignore_case=True))
 
 
 def observations_of(observations: DataFrame, entries: DataFrame) -> DataFrame:
@@ -46,6 +52,7 @@ def answer_requests(
         .otherwise("ok")
     )
     asked = requests.select("request_id", field.alias("search_field"), "search_text", outcome.alias("outcome"))
+    asked = checkpoint(asked)
     is_ok = F.col("outcome") == "ok"
     hits = _all_hits(catalogue, asked.where(is_ok).select(*_SEARCH).distinct(), searches_per_pass)
 

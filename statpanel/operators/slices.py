@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import all_of, any_of
-from statpanel.functions.text import matches
+from statpanel.functions.patterns import matches
 from statpanel.model import DISTRICT, REGION
 
 
