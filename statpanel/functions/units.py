@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from statpanel.model import PLACEHOLDER_UNITS
 
-# Russian multiplier words that can open a unit, with their powers of ten.
-_MULTIPLIERS = {
-    r"тыс|тысяч[аи]?": 3,
-    r"млн|миллион(?:а|ы|ов)?": 6,
-    r"млрд|миллиард(?:а|ы|ов)?": 9,
-    r"трлн|триллион(?:а|ы|ов)?": 12,
-}
+# How the Russian words for thousand, million and billion begin, with their powers of ten.
+_MULTIPLIERS = {"тыс": 3, "млн|миллион": 6, "млрд|миллиард": 9}
+
+# Kilograms are counted as tonnes.
+_KILOGRAMS, _TONNES, _KILOGRAM_POWER = "кг", "тонн", -3
+
+# A closing remark that marks a figure as an estimate, and an opening "in". Neither changes what is measured.
+_FILLERS = r"\Aв |(?<![^ ])\(оценка\) \z"
 
 # Spelled-out measures and their usual abbreviations.
 _ABBREVIATIONS = {
@@ -23,8 +24,10 @@ _ABBREVIATIONS = {
     r"процент(?:а|ы|ов)?": "%",
 }
 
-# The remark that marks a figure as an estimate. It does not change what is measured.
-_ESTIMATE_REMARK = r"\(оценка\)"
+
+def is_placeholder_unit(unit: Column) -> Column:
+    """True for the texts that stand in the unit column when there is no unit; false for null."""
+    return unit.isNotNull() & unit.isin(*PLACEHOLDER_UNITS)
 
 
 def is_known_unit(unit: Column) -> Column:
@@ -33,18 +36,23 @@ def is_known_unit(unit: Column) -> Column:
 
 
 def unit_power(unit: Column) -> Column:
-    """The unit's power of ten: 6 for ``млн руб.``, 0 for ``руб.``, null without a real unit."""
-    plain = _plain(unit)
-    powers = [F.when(plain.rlike(rf"(?U)^(?:{word})\b"), power) for word, power in _MULTIPLIERS.items()]
-    return F.when(is_known_unit(unit), F.coalesce(*powers, F.lit(0)))
+    """The unit's power of ten: 6 for ``млн руб.``, 0 for ``руб.``, -3 for ``кг``, null without a real unit."""
+    powers = [F.when(_words(unit).rlike(rf"\A(?:{start})"), power) for start, power in _MULTIPLIERS.items()]
+    of_measure = F.when(_counted(unit) == _KILOGRAMS, _KILOGRAM_POWER).otherwise(0)
+    return F.when(is_known_unit(unit), F.coalesce(*powers, F.lit(0)) + of_measure)
 
 
 def unit_measure(unit: Column) -> Column:
-    """What the unit counts: ``руб`` for ``млн руб.`` and ``тысяч рублей``, null without a real unit."""
-    measure = F.regexp_replace(_plain(unit), rf"(?U)^(?:{'|'.join(_MULTIPLIERS)})\b ?", "")
-    for spelled, short in _ABBREVIATIONS.items():
-        measure = F.regexp_replace(measure, rf"(?U)\b{spelled}\b", short)
-    return F.when(is_known_unit(unit), measure)
+    """What the unit counts: ``руб.`` for ``в млн руб.``, ``тонн`` for ``кг``, null without a real unit."""
+    return F.when(is_known_unit(unit), F.regexp_replace(_counted(unit), rf"\A{_KILOGRAMS}\z", _TONNES))
+
+
+def abbreviated(measure: Column) -> Column:
+    """One spelling of a measure for all publications: ``руб`` for ``руб.`` and ``рублей``."""
+    short = F.trim(F.regexp_replace(measure, r"(?U)[.\s]+", " "))
+    for spelled, abbreviation in _ABBREVIATIONS.items():
+        short = F.regexp_replace(short, rf"(?U)\b{spelled}\b", abbreviation)
+    return short
 
 
 def rescale(value: Column, power: Column) -> Column:
@@ -53,5 +61,11 @@ def rescale(value: Column, power: Column) -> Column:
     return F.when(power < 0, value / factor).otherwise(value * factor)
 
 
-def _plain(unit: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(unit), rf"(?U)(?:{_ESTIMATE_REMARK}|[.\s])++", " "))
+def _words(unit: Column) -> Column:
+    """The telling words in lower case, each followed by one space."""
+    spaced = F.regexp_replace(F.concat(F.ltrim(F.lower(unit)), F.lit(" ")), " +", " ")
+    return F.regexp_replace(spaced, _FILLERS, "")
+
+
+def _counted(unit: Column) -> Column:
+    return F.rtrim(F.regexp_replace(_words(unit), rf"\A(?:{'|'.join(_MULTIPLIERS)})[^ ]* ", ""))

@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.functions.columns import none_null
-from statpanel.functions.units import is_known_unit, rescale, unit_measure, unit_power
-from statpanel.functions.values import is_usable
-from statpanel.model import CROSS_SECTION_KEY
+from statpanel.functions.units import is_known_unit, is_placeholder_unit, rescale, unit_measure, unit_power
+from statpanel.functions.values import is_sentinel
 from statpanel.operators.dimensions import most_frequent
 from statpanel.plans.joins import lookup, union_all
-from statpanel.plans.staging import checkpoint, stage
+from statpanel.plans.staging import checkpoint
 
 
-def with_known_unit(observations: DataFrame) -> DataFrame:
-    """The rows that state a real unit."""
-    return observations.where(is_known_unit(F.col("indicator_unit")))
+def without_placeholder_units(observations: DataFrame) -> DataFrame:
+    """The rows that do not declare themselves to have no unit. A null unit declares nothing, so such rows stay."""
+    return observations.where(~is_placeholder_unit(F.col("indicator_unit")))
 
 
 def unit_counts(observations: DataFrame) -> DataFrame:
     """``row_count`` and the span of years of each indicator code and real unit."""
     return (
-        with_known_unit(observations)
-        .where(F.col("indicator_code").isNotNull())
+        observations.where(F.col("indicator_code").isNotNull() & is_known_unit(F.col("indicator_unit")))
         .groupBy("indicator_code", "indicator_unit")
         .agg(F.count("*").alias("row_count"), F.min("year").alias("year_min"), F.max("year").alias("year_max"))
     )
@@ -45,88 +42,57 @@ def usage(observations: DataFrame) -> DataFrame:
     return with_primary_unit(counts, counts).select(*counts.columns, is_primary)
 
 
-def harmonise(observations: DataFrame) -> DataFrame:
-    """Every row with its value and unit converted to its indicator's primary unit, where that is possible.
-
-    The result is still a table of observations, so every other operator accepts it. Sentinels are never
-    scaled. Added columns:
-
-    ``original_value``, ``original_unit``, ``primary_unit``, ``factor``
-        What the row said, what the indicator mostly uses, and what the value was multiplied by.
-    ``unit_inferred``
-        The row had no unit and took the only one stated for its indicator, breakdown and year.
-    ``conversion``
-        ``unchanged``, ``relabelled`` (another spelling) or ``rescaled`` for rows now in the primary unit.
-        ``incompatible`` for another measure, such as tonnes beside pieces: these are brought to the most
-        frequent unit of their own measure, so their series are consistent too. ``no_unit`` if none is known.
+def with_conversion(observations: DataFrame) -> DataFrame:
+    """Add each row's ``value`` in the ``unit`` that its indicator most often uses for the same measure.
+
+    ``factor`` is what the figure was multiplied by; sentinels, NaN and null are never scaled. The ``outcome`` is
+
+    * ``no_unit`` for a row without a code or a real unit, which stays as it is and has no factor;
+    * ``incompatible`` if the unit is not the indicator's ``primary_unit``, as with tonnes beside pieces;
+    * otherwise ``unchanged``, ``relabelled`` if only the unit's text changed, or ``rescaled``.
     """
-    stated, value, unit = F.col("indicator_unit"), F.col("indicator_value"), F.col("unit")
-    has_unit = is_known_unit(stated)
-    # A row finds its rule by its unit or, lacking one, by its cross-section, so the wide table is joined only once.
-    selector = {
-        "for_unit": F.when(has_unit, stated),
-        "for_subsection": F.when(~has_unit, F.col("subsection")),
-        "for_year": F.when(~has_unit, F.col("year")),
-    }
-    rule_key = ["indicator_code", *selector]
-    converted = lookup(observations.withColumns(selector), _rules(observations), rule_key, "left", nulls_match=True)
-    target, power = F.col("target_unit"), F.coalesce("power", F.lit(0))
-    conversion = (
+    value, target = F.col("indicator_value"), F.col("target_unit")
+    power = F.when(value.isNull() | F.isnan(value) | is_sentinel(value), 0).otherwise(F.col("power"))
+    outcome = (
         F.when(target.isNull(), "no_unit")
         .when(target != F.col("primary_unit"), "incompatible")
-        .when(power != 0, "rescaled")
-        .when(target != unit, "relabelled")
-        .otherwise("unchanged")
+        .when(target == F.col("indicator_unit"), "unchanged")
+        .when(power == 0, "relabelled")
+        .otherwise("rescaled")
     )
-    replaced = {
-        "indicator_value": F.when(is_usable(value), rescale(value, power)).otherwise(value),
-        "indicator_unit": F.coalesce(target, stated),
-    }
-    return converted.select(
-        *(replaced[name].alias(name) if name in replaced else name for name in observations.columns),
-        value.alias("original_value"),
-        stated.alias("original_unit"),
+    # Rows without a real unit meet a rule of their code that holds just its primary unit, so one join serves all.
+    stated = F.when(is_known_unit(F.col("indicator_unit")), F.col("indicator_unit"))
+    rows, rules = observations.withColumn("stated_unit", stated), _conversions(observations)
+    return lookup(rows, rules, ["indicator_code", "stated_unit"], "left", nulls_match=True).select(
+        *observations.columns,
         "primary_unit",
-        rescale(F.lit(1.0), power).alias("factor"),
-        (~has_unit & unit.isNotNull()).alias("unit_inferred"),
-        conversion.alias("conversion"),
+        F.coalesce(rescale(value, power), value).alias("value"),
+        F.coalesce(target, "indicator_unit").alias("unit"),
+        F.when(target.isNotNull(), rescale(F.lit(1.0), power)).alias("factor"),
+        outcome.alias("outcome"),
     )
 
 
-def _rules(observations: DataFrame) -> DataFrame:
-    conversions = stage(_conversions(observations))
-    implied = lookup(_implied_units(observations), conversions, ["indicator_code", "unit"])
-    by_cross_section = implied.withColumnsRenamed({"subsection": "for_subsection", "year": "for_year"})
-    return union_all([conversions.frame.withColumn("for_unit", F.col("unit")), by_cross_section])
-
-
-def _implied_units(observations: DataFrame) -> DataFrame:
-    """The cross-sections in which some rows have no unit and all the others have the same ``unit``."""
-    stated = F.col("indicator_unit")
-    return (
-        observations.where(none_null(CROSS_SECTION_KEY))
-        .select(*CROSS_SECTION_KEY, F.when(is_known_unit(stated), stated).alias("stated"))
-        .distinct()
-        .groupBy(*CROSS_SECTION_KEY)
-        .agg(F.max("stated").alias("unit"), F.count("stated").alias("real"), F.count("*").alias("all"))
-        .where((F.col("real") == 1) & (F.col("all") == 2))
-        .drop("real", "all")
-    )
+def harmonise(observations: DataFrame) -> DataFrame:
+    """The observations with the values and units of ``with_conversion`` in place of their own."""
+    converted = {"indicator_value": F.col("value"), "indicator_unit": F.col("unit")}
+    return with_conversion(observations).withColumns(converted).select(*observations.columns)
 
 
 def _conversions(observations: DataFrame) -> DataFrame:
-    """For each code and unit: the ``target_unit`` and the ``power`` of ten that leads there.
+    """For each code and ``stated_unit``: the ``target_unit`` and the ``power`` of ten that leads there.
 
     Unit texts are parsed here, once per code, and never per observation.
     """
-    unit, primary = F.col("indicator_unit"), F.col("primary_unit")
+    unit = F.col("indicator_unit")
     counts = checkpoint(unit_counts(observations).withColumn("measure", unit_measure(unit)))
     measure_key = ["indicator_code", "measure"]
     usual = counts.groupBy(*measure_key).agg(most_frequent(unit, F.col("row_count")).alias("target_unit"))
-    return with_primary_unit(lookup(counts, usual, measure_key), counts).select(
+    rules = with_primary_unit(lookup(counts, usual, measure_key), counts).select(
         "indicator_code",
-        unit.alias("unit"),
-        primary,
+        unit.alias("stated_unit"),
+        "primary_unit",
         "target_unit",
         (unit_power(unit) - unit_power(F.col("target_unit"))).alias("power"),
     )
+    return union_all([rules, primary_units(counts)])

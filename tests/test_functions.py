@@ -2,9 +2,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statpanel.functions import formats, text, units, values
+from statpanel.functions import formats, patterns, text, units, values
 from tests.building import INF, NAN, columns
 
+# Each pattern with a text that it matches and one that it does not.
+PERL_FORMS = {
+    "(?P<w>зарплата)": ["Зарплата", "плата"],
+    "(?P<моё_имя>.)(?P=моё_имя)": ["тонн", "тон"],
+    "{итог}": ["{ИТОГ}", "итог"],
+    "зарплата(?#c)": ["зарплата", "c"],
+    "[[]1": ["[1]", "1"],
+    "[[:alpha:]]": ["ё", ":1"],
+    "^[^][:digit:][:^word:]]$": ["я", "]"],
+    "[а&&б]": ["&", "в"],
+    r"^а{,2}б{2}\p{L}\{": ["аббв{", "аааббв{"],
+}
+
 
 @pytest.fixture
 def apply(spark):
@@ -47,25 +60,38 @@ def test_edition_is_the_last_run_of_exactly_four_digits(apply):
 
 
 def test_only_a_line_feed_ends_a_line(apply):
-    assert apply(lambda x: text.matches(x, "а.*б"), ["а\rб", "а\nб", "А б"]) == [True, False, False]
+    assert apply(lambda x: patterns.matches(x, "а.*б"), ["а\rб", "а\nб", "А б"]) == [True, False, False]
 
 
 def test_broken_patterns_are_recognised_without_an_error(apply):
-    assert apply(text.is_valid_pattern, ["а|б", "", "(а", "[а-", "*", None]) == [True, True, False, False, False, False]
+    assert apply(patterns.is_valid_pattern, ["а|б", "", *PERL_FORMS]) == [True] * (2 + len(PERL_FORMS))
+    assert apply(patterns.is_valid_pattern, ["(а", "[а-", "*", "[[:colour:]]", "(?#", "(?P=x)", None]) == [False] * 7
+
+
+@pytest.mark.parametrize("pattern", PERL_FORMS)
+def test_forms_that_java_spells_differently_match_as_in_perl(apply, pattern):
+    assert apply(lambda x: patterns.matches(x, pattern, ignore_case=True), PERL_FORMS[pattern]) == [True, False]
 
 
 def test_units_split_into_power_and_measure(apply):
     expected = {
-        "руб.": (0, "руб"),
-        "млн руб.": (6, "руб"),
-        "Тысяч рублей": (3, "руб"),
-        "тыс.руб. (оценка)": (3, "руб"),
-        "миллиардов\N{NO-BREAK SPACE}тонн": (9, "т"),
-        "тыс. кв. м": (3, "кв м"),
-        "тысячных долей": (0, "тысячных долей"),
-        "на 10 тыс. человек": (0, "на 10 тыс чел"),
-        "руб. (в ценах 2010 года)": (0, "руб (в ценах 2010 года)"),
+        "руб.": (0, "руб."),
+        "млн руб.": (6, "руб."),
+        "Тысяч рублей": (3, "рублей"),
+        " В  тыс.  тонн (оценка) ": (3, "тонн"),
+        "кг": (-3, "тонн"),
+        "миллиардов кг": (6, "тонн"),
+        "тыс. кв. м": (3, "кв. м"),
+        "тыс.": (3, ""),
+        "в (оценка)": (0, ""),
+        "на 10 тыс. человек": (0, "на 10 тыс. человек"),
+        "руб.(оценка)": (0, "руб.(оценка)"),
         "ND": (None, None),
         None: (None, None),
     }
     assert list(zip(apply(units.unit_power, expected), apply(units.unit_measure, expected))) == list(expected.values())
+
+
+def test_measures_have_one_abbreviation(apply):
+    measures = ["рублей", "руб.", "на 10 тыс. человек", "кв.\N{NO-BREAK SPACE}м"]
+    assert apply(units.abbreviated, measures) == ["руб", "руб", "на 10 тыс чел", "кв м"]

@@ -150,26 +150,36 @@ def test_values_are_converted_to_the_primary_unit_and_sentinels_are_not(spark):
         row(year=2010, value=3.5, unit="млн руб."),
         row(year=2010, value=HIDDEN_VALUE, unit="млн руб."),
         row(year=2010, value=4.0, unit="ND"),
-        row(year=2011, value=700.0, unit="рублей"),
+        row(year=2011, value=700.0, unit="руб."),
         row(year=2012, value=8.0, unit="тыс. руб. (оценка)"),
-        row(year=2013, value=1.0, unit="тонн"),
-        row(year=2013, value=2.0, unit="тыс. тонн"),
+        *[row(year=2013, value=1.0, unit="тонн")] * 2,
+        row(year=2013, value=2.0, unit="в тыс. тонн"),
+        row(year=2013, value=500.0, unit="кг"),
         row(year=2013, value=3.0, unit=None),
     ]
-    converted = units.harmonise(frame(spark, observations))
-    in_order = rows(converted, "row_id", "indicator_value", "indicator_unit", "conversion")
+    converted = units.with_conversion(frame(spark, observations))
+    in_order = rows(converted, "row_id", "value", "unit", "factor", "outcome")
     assert [found[1:] for found in in_order[3:]] == [
-        (2500.0, "тыс. руб.", "unchanged"),
-        (3500.0, "тыс. руб.", "rescaled"),
-        (HIDDEN_VALUE, "тыс. руб.", "rescaled"),
-        (4000.0, "тыс. руб.", "rescaled"),
-        (0.7, "тыс. руб.", "rescaled"),
-        (8.0, "тыс. руб.", "relabelled"),
-        (1.0, "тонн", "incompatible"),
-        (2000.0, "тонн", "incompatible"),
-        (3.0, None, "no_unit"),
+        (2500.0, "тыс. руб.", 1.0, "unchanged"),
+        (3500.0, "тыс. руб.", 1000.0, "rescaled"),
+        (HIDDEN_VALUE, "тыс. руб.", 1.0, "relabelled"),
+        (4.0, "ND", None, "no_unit"),
+        (0.7, "тыс. руб.", 0.001, "rescaled"),
+        (8.0, "тыс. руб.", 1.0, "relabelled"),
+        *[(1.0, "тонн", 1.0, "incompatible")] * 2,
+        (2000.0, "тонн", 1000.0, "incompatible"),
+        (0.5, "тонн", 0.001, "incompatible"),
+        (3.0, None, None, "no_unit"),
     ]
-    assert rows(converted.where("unit_inferred"), "original_value", "original_unit") == [(4.0, "ND")]
+    assert set(rows(converted, "primary_unit")) == {("тыс. руб.",)}
+    harmonised = rows(units.harmonise(frame(spark, observations)), "row_id", "indicator_value", "indicator_unit")
+    assert harmonised == [found[:3] for found in in_order]
+
+
+def test_a_null_unit_passes_the_filter_but_is_not_counted_as_a_unit(spark):
+    table = frame(spark, [row(unit=unit) for unit in ("ND", "CD", None, None, "шт.")])
+    assert rows(units.without_placeholder_units(table), "indicator_unit") == [(None,), (None,), ("шт.",)]
+    assert rows(units.unit_counts(table), "indicator_unit", "row_count") == [("шт.", 1)]
 
 
 def test_the_crosswalk_counts_a_code_once_however_many_names_lead_to_it(spark):
@@ -182,8 +192,25 @@ def test_the_crosswalk_counts_a_code_once_however_many_names_lead_to_it(spark):
     ]
 
 
-@pytest.mark.parametrize("period_seconds", [1, 5 * 3600, 10**9])
-def test_history_is_that_of_replaying_the_messages_whatever_the_period(spark, period_seconds):
+def test_the_crosswalk_agrees_with_comparing_sets_of_common_and_rare_names(spark):
+    chance = random.Random(5)
+
+    def named(codes):
+        choices = [*["всего", "итого", "прочие"] * 15, *(f"имя {number}" for number in range(60))]
+        return {f"K{code}": set(chance.choices(choices, k=chance.randint(1, 4))) for code in range(codes)}
+
+    old, new = named(70), named(90)
+    legacy, current = (
+        frame(spark, [row(code=code, name=name) for code in side for name in side[code]]) for side in (old, new)
+    )
+    candidates = {code: [other for other in new if old[code] & new[other]] for code in old}
+    expected = [(code, found[0] if len(found) == 1 else None, len(found)) for code, found in sorted(candidates.items())]
+    assert rows(names.crosswalk(legacy, current), "legacy_code", "current_code", "candidate_count") == expected
+
+
+@pytest.mark.parametrize("periods", [1, 5, 1000])
+def test_history_is_that_of_replaying_the_messages_whatever_the_period(spark, monkeypatch, periods):
+    monkeypatch.setattr(changes, "PERIODS_PER_PARTITION", periods)
     chance = random.Random(3)
     kinds, values = ["upsert"] * 4 + ["delete"], [1.0] * 6 + [NAN, NAN, None]
     hours = chance.choices(range(200), k=300)
@@ -197,7 +224,7 @@ def test_history_is_that_of_replaying_the_messages_whatever_the_period(spark, pe
             if state:
                 versions.append({"message_id": each["message_id"], "valid_from": moment, "valid_to": None})
             current = state
-    found = changes.history(frame(spark, messages * 2, FEED), period_seconds)
+    found = changes.history(frame(spark, messages * 2, FEED))
     assert found.toArrow().select(list(versions[0])).sort_by("valid_from").to_pylist() == versions
 
 
