@@ -4,8 +4,8 @@ Names alone mislead: different indicators share a name or differ in one word, wh
 many ways. So two codes are merged on either of two grounds.
 
 * Their names are equal or nearest to each other, *and* they print the same figures for the same cells.
-* Their normalised names and their measures are equal, and at most one stable code has that name and measure.
-  This covers an old code whose years do not overlap with its successor's.
+* Their normalised names and their measures are equal, at most one stable code has that name and measure, and their
+  figures do not contradict each other. This covers an old code whose years do not overlap with its successor's.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.columns import none_null
 from statpanel.functions.text import normalise_name
-from statpanel.functions.units import unit_measure
+from statpanel.functions.units import abbreviated, rescale, unit_measure, unit_power
 from statpanel.model import CELL_KEY
 from statpanel.operators.dedup import usable
 from statpanel.operators.dimensions import most_frequent
@@ -47,6 +47,7 @@ def unify_indicators(
     name_similarity: float = NAME_SIMILARITY,
     min_shared_values: int = 3,
     min_shared_share: float = 0.2,
+    max_revision: float = 0.1,
 ) -> DataFrame:
     """One row per release and indicator code, with its ``stable_code`` and ``agreed_name``.
 
@@ -57,7 +58,8 @@ def unify_indicators(
     the number of codes in the group.
 
     Two codes print the same figures if they share ``min_shared_values`` different values that make up
-    ``min_shared_share`` of the smaller one's figures, which allows for revisions and a partial overlap.
+    ``min_shared_share`` of the smaller one's figures, which allows for revisions and a partial overlap. They
+    contradict each other if, in one unit, most of their common cells are more than ``max_revision`` apart.
     """
     rows = union_all(
         release.observations.where(none_null(["indicator_code"])).select(
@@ -73,8 +75,12 @@ def unify_indicators(
     )
     entries = checkpoint(_entries(rows))
     codes = checkpoint(_codes(entries))
-    by_figures = checkpoint(_figure_links(rows, _blocks(codes, name_similarity), min_shared_values, min_shared_share))
-    grouped = connected_groups(codes, by_figures.unionByName(_name_links(codes)), "node")
+    by_figures, by_name = together(
+        rows.sparkSession,
+        lambda: checkpoint(_figure_links(rows, _blocks(codes, name_similarity), min_shared_values, min_shared_share)),
+        lambda: checkpoint(_name_links(rows, codes, max_revision)),
+    )
+    grouped = connected_groups(codes, by_figures.unionByName(by_name), "node")
 
     stable_code = F.concat_ws(":", F.nullif("scheme", F.lit(_STABLE_SCHEME)), "indicator_code")
     leaders = codes.select("node", stable_code, "name").toDF("group", "stable_code", "agreed_name")
@@ -100,7 +106,7 @@ def _entries(rows: DataFrame) -> DataFrame:
         return counted.groupBy(*entry).agg(most_frequent(F.col(name), F.col("count")).alias(name), *extra)
 
     names = usual(F.col("indicator_name"), "indicator_name", F.sum("count").alias("row_count"))
-    return names.join(usual(unit_measure(F.col("indicator_unit")), "measure"), entry)
+    return names.join(usual(abbreviated(unit_measure(F.col("indicator_unit"))), "measure"), entry)
 
 
 def _codes(entries: DataFrame) -> DataFrame:
@@ -118,15 +124,50 @@ def _codes(entries: DataFrame) -> DataFrame:
     )
 
 
-def _name_links(codes: DataFrame) -> DataFrame:
-    """Link the codes with one name and measure, unless that would join two stable codes."""
+def _name_links(rows: DataFrame, codes: DataFrame, max_revision: float) -> DataFrame:
+    """Link the codes with one name and measure to the best leader among them, unless two of them are stable.
+
+    A code that contradicts any of its namesakes is linked only if its figures agree with the leader's.
+    """
     described = codes.where(none_null(["text"]))
     anchors = (
         described.groupBy("text", "measure")
         .agg(F.min("node").alias("other"), F.count("*").alias("codes"), F.count_if("is_stable").alias("stable"))
         .where((F.col("codes") > 1) & (F.col("stable") <= 1))
     )
-    return lookup(described, anchors, ["text", "measure"], nulls_match=True).select("node", "other")
+    namesakes = checkpoint(lookup(described, anchors, ["text", "measure"], nulls_match=True))
+    under_leaders = namesakes.select(*_CODE, "node", F.col("other").alias("leader"))
+    verdicts = checkpoint(_agreements(rows, under_leaders, max_revision))
+    doubted = verdicts.where(~F.col("agrees")).select(F.explode(F.array("node", "other")).alias("node"))
+    vouched_for = verdicts.where(F.col("agrees") & (F.col("other") == F.col("leader"))).select("node")
+    return namesakes.join(doubted.distinct().subtract(vouched_for), "node", "anti").select("node", "other")
+
+
+def _agreements(rows: DataFrame, namesakes: DataFrame, max_revision: float) -> DataFrame:
+    """Whether a ``node`` ``agrees`` with an ``other`` code under the same ``leader`` in most cells that both fill.
+
+    In each cell, every code is held against the first of those that fill it, so the work is linear in the figures.
+    """
+    cell = ["leader", "subsection", "object_name", "year"]
+    amount = rescale(F.col("indicator_value"), F.coalesce(unit_power(F.col("indicator_unit")), F.lit(0)))
+    real = usable(rows).select("scheme", *CELL_KEY, "indicator_value", "indicator_unit", "age")
+    newest = F.min_by(amount, F.struct("age", amount)).alias("amount")
+    figures = spool(lookup(real, namesakes, _CODE).groupBy(*cell, "node").agg(newest))
+    firsts = (
+        figures.groupBy(*cell)
+        .agg(
+            F.min("node").alias("other"), F.min_by("amount", "node").alias("other_amount"), F.count("*").alias("codes")
+        )
+        .where(F.col("codes") > 1)
+    )
+    own, theirs = F.col("amount"), F.col("other_amount")
+    is_close = F.abs(own - theirs) <= max_revision * F.greatest(F.abs(own), F.abs(theirs))
+    return (
+        lookup(figures, firsts, cell)
+        .where((F.col("node") != F.col("other")) & ((own != 0) | (theirs != 0)))
+        .groupBy("leader", "node", "other")
+        .agg((2 * F.count_if(is_close) >= F.count("*")).alias("agrees"))
+    )
 
 
 def _blocks(codes: DataFrame, threshold: float) -> DataFrame:

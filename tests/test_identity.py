@@ -25,6 +25,13 @@ def unified(spark):
         *indicator("edition 1", FERRIES, 500.0),
         *indicator("edition 2", FERRIES.replace("частной", "часной"), 500.0),
         *indicator("K1", "Совсем другое", 100.0),
+        *indicator("small total", "Всего", 100.0),
+        *indicator("large total", "Всего", 9000.0),
+        *indicator("total in thousands", "Всего", 500.0, unit="тыс. чел."),
+        *indicator("one rest", "Прочие", 100.0),
+        *indicator("another rest", "Прочие", 9000.0),
+        *indicator("one claimant", "Итого", 100.0, year=2005),
+        *indicator("another claimant", "Итого", 9000.0, year=2005),
     ]
     prior = [*indicator("K1", f"{BRIDGES}, прежняя методика", 100.0), *indicator("A0", SCHOOLS, 200.0)]
     current = [
@@ -33,6 +40,8 @@ def unified(spark):
         *indicator("K2", SCHOOLS, 200.0),
         *indicator("K3", SCHOOLS, 300.0),
         *indicator("K4", None, 100.0),
+        *indicator("K5", "Всего", 500_000.0),
+        *indicator("K6", "Итого", 700.0),
     ]
     releases = [
         Release("old", frame(spark, old), own_codes=True),
@@ -48,6 +57,7 @@ def unified(spark):
         ("prior", "K1", "K1", "code"),
         ("old", "typo", "K1", "figures"),
         ("old", "earlier", "K1", "name"),
+        ("old", "total in thousands", "K5", "name"),
         ("old", "namesake", "K3", "figures"),
         ("prior", "A0", "K2", "figures"),
         ("old", "edition 2", "old:edition 1", "figures"),
@@ -62,6 +72,13 @@ def test_a_name_or_figures_or_an_equal_code_alone_merge_nothing(unified, code):
     assert (unified["old", code].stable_code, unified["old", code].code_count) == (f"old:{code}", 1)
 
 
+@pytest.mark.parametrize(
+    "code", ["small total", "large total", "one rest", "another rest", "one claimant", "another claimant"]
+)
+def test_namesakes_whose_figures_contradict_stay_apart_with_or_without_a_current_code(unified, code):
+    assert (unified["old", code].stable_code, unified["old", code].code_count) == (f"old:{code}", 1)
+
+
 def test_namesakes_with_different_figures_and_nameless_codes_stay_apart(unified):
     assert [unified["current", code].stable_code for code in ("K2", "K3", "K4")] == ["K2", "K3", "K4"]
 
