@@ -14,6 +14,15 @@ from statpanel.sources import files
 
 CODECS = ("zstd", "snappy", "lz4", "none")
 
+# Spark's lz4 splits a page of over 255 KiB into several blocks, which PyArrow cannot read. These keep pages below
+# that, as long as no four texts in a row take more than 190 KiB together.
+_SMALL_PAGES = {
+    "parquet.page.size": "65536",
+    "parquet.dictionary.page.size": "196608",
+    "parquet.page.size.check.estimate": "false",
+    "parquet.page.size.row.check.min": "4",
+}
+
 # A derived row id holds the file's number above this many bits of row index.
 _ROW_INDEX_BITS = 36
 
@@ -31,8 +40,8 @@ class Compression:
 
     def options(self) -> dict[str, str]:
         """The writer options that select this compression."""
-        level = {"parquet.compression.codec.zstd.level": str(self.level)} if self.codec == "zstd" else {}
-        return {"compression": self.codec, **level}
+        tuning = {"zstd": {"parquet.compression.codec.zstd.level": str(self.level)}, "lz4": _SMALL_PAGES}
+        return {"compression": self.codec, **tuning.get(self.codec, {})}
 
 
 DEFAULT_COMPRESSION = Compression()
