@@ -5,12 +5,13 @@ from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from statpanel.jobs.process import DEFAULT_OPTIONS, ProcessOptions, process
 from statpanel.jobs.validate import validate
 from statpanel.operators.checks import DEFAULT_POLICY, FULL_RELEASE, Expectations, Policy
 from statpanel.operators.labels import label
-from statpanel.sources import files
+from statpanel.sources import files, stamps
 from statpanel.sources.layout import Layout, checked_name
 from statpanel.sources.parquet import read_parquet
 from statpanel.sources.versions import VersionedFolder
@@ -57,11 +58,15 @@ def offer_release(
     """Offer a raw release to the published folder ``root``.
 
     Every offer leaves a report and a change-log entry. Validation comes first, so a rejected release costs no
-    write. An accepted one is processed beside the published set, and one commit switches all of its outputs.
+    write. An accepted one is processed beside the published set, and one commit switches all of its outputs and is
+    its entry in the log. Repeating the offer that is published now changes nothing and returns that entry.
     """
     versions = VersionedFolder(spark, root)
     before = versions.latest()
     previous = before.notes["offer"] if before else {}
+    origin = repr((release, stamps.fingerprint(spark, input_path), options, expected, policy))
+    if before and before.notes.get("origin") == origin:
+        return Offer(**previous)
     moment = datetime.now(UTC)
     entry_name = f"{moment:%Y%m%dT%H%M%S%f}-{checked_name(release)}"
     report_path = f"{root}/reports/{entry_name}.md"
@@ -85,8 +90,9 @@ def offer_release(
     if offer.passed:
         folder = versions.new_folder()
         process(spark, input_path, Layout.under(versions.path(folder)), options)
-        versions.commit(before, folder=folder, offer=asdict(offer))
-    files.create_text(spark, f"{root}/changelog/{entry_name}.json", json.dumps(asdict(offer)))
+        versions.commit(before, folder=folder, origin=origin, offer=asdict(offer))
+    else:
+        files.create_text(spark, f"{root}/changelog/{entry_name}.json", json.dumps(asdict(offer)))
     return offer
 
 
@@ -101,7 +107,8 @@ def published(spark: SparkSession, root: str) -> Published | None:
 
 def change_log(spark: SparkSession, root: str) -> DataFrame:
     """Every offer made to ``root``, accepted or not, with the columns of ``Offer``."""
-    return spark.read.schema(_LOG_SCHEMA).json(f"{root}/changelog")
+    accepted = VersionedFolder(spark, root).notes(f"offer struct<{_LOG_SCHEMA}>").select("offer.*")
+    return accepted.unionByName(files.read_json_lines(spark, f"{root}/changelog", _LOG_SCHEMA).where(~F.col("passed")))
 
 
 def _exceeds(new: int | None, old: int | None) -> bool | None:

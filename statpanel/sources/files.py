@@ -72,6 +72,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The records of a folder of JSON files; none if the folder is missing."""
+    return spark.read.schema(schema).json(folder) if exists(spark, folder) else spark.createDataFrame([], schema)
+
+
 def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
     """Stream lines into one UTF-8 file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)

@@ -2,12 +2,11 @@
 
 New files go to a fresh folder under ``data/``, and creating one small numbered file under ``commits/`` makes
 them current. A job that stops before that leaves the earlier state readable and can simply be run again.
-Nothing is ever deleted, so running readers are safe; expiring old folders is left to the storage's own
-retention. One writer at a time is assumed, and a second one fails when it commits.
+Nothing is ever deleted, so running readers are safe; expiring old data folders is left to the storage's own
+retention, which must spare ``commits/``. One writer at a time is assumed, and a second one fails when it commits.
 """
 
 import json
-import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
@@ -19,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from statpanel.sources import files
 from statpanel.sources.parquet import read_parquet, write_parquet
 
-_COMMIT_NAME = re.compile(r"\d{10}\.json")
 # Each layer of a table has more than this many times the rows of the layer above it.
 _LAYER_GROWTH = 8
 
@@ -40,13 +38,21 @@ class VersionedFolder:
     root: str
 
     def latest(self) -> Version | None:
-        """The current version, if anything has been committed."""
-        names = filter(_COMMIT_NAME.fullmatch, files.list_names(self.spark, f"{self.root}/commits"))
-        name = max(names, default=None)
-        if name is None:
+        """The current version, if anything has been committed.
+
+        Commits are numbered without gaps, so the last is found by doubling and halving instead of listing them all.
+        """
+        present, absent = 0, 1
+        while files.exists(self.spark, self._commit_path(absent)):
+            present, absent = absent, 2 * absent
+        while (middle := (present + absent) // 2) > present:
+            if files.exists(self.spark, self._commit_path(middle)):
+                present = middle
+            else:
+                absent = middle
+        if not present:
             return None
-        notes = json.loads(files.read_text(self.spark, f"{self.root}/commits/{name}"))
-        return Version(int(name.removesuffix(".json")), notes)
+        return Version(present, json.loads(files.read_text(self.spark, self._commit_path(present))))
 
     def current(self) -> Version:
         """The current version; having none is an error."""
@@ -66,9 +72,16 @@ class VersionedFolder:
     def commit(self, after: Version | None, **notes: Any) -> Version:
         """Make a new version current. Raises ``FileExistsError`` if ``after`` already has a successor."""
         number = after.number + 1 if after else 1
-        files.create_text(self.spark, f"{self.root}/commits/{number:010}.json", json.dumps(notes))
+        files.create_text(self.spark, self._commit_path(number), json.dumps(notes))
         return Version(number, notes)
 
+    def notes(self, schema: str) -> DataFrame:
+        """The notes of all commits as a table."""
+        return files.read_json_lines(self.spark, f"{self.root}/commits", schema)
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:010}.json"
+
 
 @dataclass(frozen=True)
 class _Layer:
