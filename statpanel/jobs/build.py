@@ -31,5 +31,5 @@ def build(
     after_step: Callable[[str], None] | None = None,
 ) -> Build:
     """Write whichever outputs are missing, unfinished or from another input, then always validate."""
-    written = process(spark, input_path, layout, options, resume=True, after_step=after_step)
+    written = process(spark, input_path, layout, options, resume=True, after_step=after_step).written
     return Build(written, validate_stored(spark, layout, report_path, expected, policy))

@@ -9,8 +9,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from statpanel.model import ROW_ID, STATUSES
 from statpanel.operators import sampling
 from statpanel.operators.dimensions import DIMENSIONS
 from statpanel.operators.labels import label
@@ -46,6 +48,23 @@ class Output:
     file_format: str
 
 
+@dataclass(frozen=True)
+class InputSummary:
+    """The shape of a raw release, without ``row_id``, and its rows by status from the commonest down."""
+
+    rows: int
+    columns: int
+    statuses: dict[str, int]
+
+
+@dataclass(frozen=True)
+class Processed:
+    """The outputs that were written, and what the input held unless the labelled table was up to date."""
+
+    written: list[Output]
+    summary: InputSummary | None
+
+
 @dataclass(frozen=True)
 class _Step:
     """Writes its ``outputs`` from the labelled rows. They depend on the input and on ``settings`` alone."""
@@ -64,13 +83,17 @@ def process(
     *,
     resume: bool = False,
     after_step: Callable[[str], None] | None = None,
-) -> list[Output]:
-    """Write the published set in place of an earlier one, and return the outputs that were written.
+) -> Processed:
+    """Write the published set in place of an earlier one.
 
     With ``resume``, outputs that are whole and come from this input and these options are left untouched.
     ``after_step`` is told the name of each step as it finishes.
+
+    Both folders and every output note which input they stand for. So an output that these options do not rewrite is
+    never taken for part of the new release.
     """
-    first, *derived = steps = _steps(layout, options)
+    counts = Observation()
+    first, *derived = steps = _steps(layout, options, counts)
     folders = {step.name: [layout.path(out.table, out.file_format) for out in step.outputs] for step in steps}
     planned = {path for paths in folders.values() for path in paths}
     if any(files.lies_within(spark, input_path, path) for path in planned):
@@ -85,18 +108,25 @@ def process(
             return []
         step.write(rows)
         for path in folders[step.name]:
+            stamps.note_input(spark, path, release)
             stamps.stamp(spark, path, origin)
             log.info("Wrote %s", path)
         if after_step:
             after_step(step.name)
         return step.outputs
 
-    written = run(first, label(read_release(spark, input_path)))
+    raw = read_release(spark, input_path)
+    labelled = label(raw)
+    for folder in (layout.processed_dir, layout.samples_dir):
+        if stamps.noted_input(spark, folder) != release:
+            stamps.note_input(spark, folder, release)
+    written = run(first, labelled)
     if written and (leftovers := layout.stored_paths(spark) - planned):
         log.warning("These options do not rewrite %s, which may hold an earlier release", ", ".join(sorted(leftovers)))
     stored = layout.read(spark, FULL)
     results = together(spark, *(partial(run, step, stored) for step in derived))
-    return [*written, *(output for result in results for output in result)]
+    summary = _summary(raw, counts.get) if written else None
+    return Processed([*written, *(output for result in results for output in result)], summary)
 
 
 def store_labelled(
@@ -139,13 +169,22 @@ def store_sample(labelled: DataFrame, layout: Layout, options: ProcessOptions =
     return sample
 
 
-def _steps(layout: Layout, options: ProcessOptions) -> list[_Step]:
+def _summary(raw: DataFrame, counts: dict[str, int]) -> InputSummary:
+    occurring = sorted((status for status in STATUSES if counts[status]), key=lambda status: (-counts[status], status))
+    return InputSummary(counts["rows"], len(raw.drop(ROW_ID).columns), {status: counts[status] for status in occurring})
+
+
+def _steps(layout: Layout, options: ProcessOptions, counts: Observation) -> list[_Step]:
     compression, size = options.compression, options.sample_size
 
     def both_formats(role: str, table: str) -> list[Output]:
         return [Output(role, table, "parquet"), Output(role, table, "csv")]
 
-    store_full = partial(store_labelled, layout=layout, compression=compression)
+    def store_full(labelled: DataFrame) -> None:
+        by_status = (F.count_if(F.col("value_status") == status).alias(status) for status in STATUSES)
+        counted = spread_for_writing(labelled).observe(counts, F.count("*").alias("rows"), *by_status)
+        write_parquet(counted, layout.path(FULL), compression)
+
     steps = [_Step(FULL, [Output(FULL, FULL, "parquet")], (compression,), store_full)]
     if options.gzip_csv:
         export = partial(export_labelled, layout=layout)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statpanel.model import ROW_ID
 from statpanel.plans.joins import union_all
-from statpanel.sources import files
+from statpanel.sources import files, stamps
 from statpanel.sources.csv import read_csv
 from statpanel.sources.parquet import read_parquet
 
@@ -48,6 +48,13 @@ class Layout:
             if name.endswith(tuple(_SUFFIXES.values()))
         }
 
+    def is_current(self, spark: SparkSession, table: str) -> bool:
+        """Whether a table is there, and is not left over from another input than the one last processed here."""
+        path = self.path(table)
+        if not files.exists(spark, path):
+            return False
+        return stamps.noted_input(spark, path.rpartition("/")[0]) in (None, stamps.noted_input(spark, path))
+
     def read(self, spark: SparkSession, table: str, file_format: str = "parquet") -> DataFrame:
         """A stored table; CSV columns come back as text. A missing table is an error."""
         reader = read_parquet if file_format == "parquet" else read_csv
@@ -84,10 +91,15 @@ def checked_name(release: str) -> str:
     return release
 
 
-def first_sample(spark: SparkSession, layout: Layout) -> str | None:
-    """The stored sample that is first by name, so ``sample_1000`` comes before ``sample_500``."""
+def stored_samples(spark: SparkSession, layout: Layout) -> list[str]:
+    """The names of the stored samples by code point, so ``sample_1000`` comes before ``sample_500``."""
     found = (_STORED_SAMPLE.fullmatch(name) for name in files.list_names(spark, layout.samples_dir))
-    return min((match[1] for match in found if match), default=None)
+    return sorted(match[1] for match in found if match)
+
+
+def first_sample(spark: SparkSession, layout: Layout) -> str | None:
+    """The first of the ``stored_samples`` that is not left over from an earlier input."""
+    return next((name for name in stored_samples(spark, layout) if layout.is_current(spark, name)), None)
 
 
 def load_observations(spark: SparkSession, layout: Layout) -> Loaded:
@@ -108,7 +120,10 @@ def shape(table: DataFrame) -> DataFrame:
 
 
 def inventory(spark: SparkSession, layout: Layout) -> DataFrame:
-    """Which of the five published tables exist, with the rows, columns and MiB of their stored files."""
+    """Which of the five published tables exist, with the ``name``, rows, columns and MiB of what is stored.
+
+    A table that is left over from an earlier input counts as missing.
+    """
     tables = {
         "Full dataset": FULL,
         "Catalogue": "catalogue",
@@ -116,12 +131,13 @@ def inventory(spark: SparkSession, layout: Layout) -> DataFrame:
         "Sections": "sections",
         "Sample": first_sample(spark, layout),
     }
-    figures = {"row_count": "long", "column_count": "int", "size_mib": "double"}
+    figures = {"name": "string", "row_count": "long", "column_count": "int", "size_mib": "double"}
     blanks = [F.lit(None).cast(kind).alias(figure) for figure, kind in figures.items()]
     parts = [spark.range(1).select(F.explode(F.lit(list(tables))).alias("label"), *blanks)]
     for label, name in tables.items():
-        if name is not None and files.exists(spark, layout.path(name)):
+        if name is not None and layout.is_current(spark, name):
             size = files.data_files(spark, layout.path(name)).agg((F.sum("length") / 2**20).alias("size_mib"))
-            parts.append(union_all([shape(layout.read(spark, name)), size]).withColumn("label", F.lit(label)))
+            measured = union_all([shape(layout.read(spark, name)), size])
+            parts.append(measured.withColumns({"label": F.lit(label), "name": F.lit(name)}))
     present = (F.count("row_count") > 0).alias("present")
     return union_all(parts).groupBy("label").agg(present, *(F.max(name).alias(name) for name in figures))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from statpanel.sources import files
 
+_INPUT_NOTE = "_INPUT"
+
 
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Identifies a table by the names, sizes and modification times of its files."""
@@ -30,6 +32,17 @@ def is_stamped(spark: SparkSession, folder: str, origin: str) -> bool:
     return files.exists(spark, folder) and files.exists(spark, _stamp_path(spark, folder, origin))
 
 
+def note_input(spark: SparkSession, folder: str, release: str) -> None:
+    """Record the ``fingerprint`` of the input that a table, or a folder of tables, stands for."""
+    files.write_lines(spark, f"{folder}/{_INPUT_NOTE}", [release])
+
+
+def noted_input(spark: SparkSession, folder: str) -> str | None:
+    """What ``note_input`` recorded, if anything."""
+    path = f"{folder}/{_INPUT_NOTE}"
+    return files.read_text(spark, path).strip() if files.exists(spark, path) else None
+
+
 def _stamp_path(spark: SparkSession, folder: str, origin: str) -> str:
     digest = hashlib.sha256(f"{origin}/{files.total_bytes(spark, folder)}".encode()).hexdigest()
     return f"{folder}/_BUILT_{digest}"

@@ -12,7 +12,7 @@ from statpanel.plans.joins import upsert
 from statpanel.sources import files, stamps
 from statpanel.sources.csv import read_csv, write_csv
 from statpanel.sources.layout import FULL, Layout, inventory, load_observations
-from statpanel.sources.parquet import Compression, read_parquet, read_release, write_parquet
+from statpanel.sources.parquet import CODECS, Compression, read_parquet, read_release, write_parquet
 from statpanel.sources.versions import LayeredTable, VersionedFolder
 from tests.building import INF, NAN, RAW, columns, row, write
 from tests.comparing import rows
@@ -39,6 +39,14 @@ def test_parquet_is_written_with_the_codec_in_place_of_an_earlier_copy(spark, tm
     assert pq.read_metadata(part).row_group(0).column(0).compression == stored
 
 
+@pytest.mark.parametrize("codec", CODECS)
+def test_pyarrow_reads_every_codec_even_if_long_texts_follow_short_ones(spark, tmp_path, codec):
+    comment = F.repeat(F.format_string("примечание %d ", "id"), F.when(F.col("id") > 30_000, 400).otherwise(1))
+    table = spark.range(0, 30_200, 1, 1).select(comment.alias("comment"))
+    stored = write_parquet(table, str(tmp_path), Compression(codec))
+    assert pq.read_table(tmp_path)["comment"].to_pylist() == stored.toArrow()["comment"].to_pylist()
+
+
 def test_the_level_applies_to_zstd_only(spark, tmp_path):
     table = spark.range(0, 50_000, 1, 1).select(F.format_string("строка номер %d", F.col("id") * 7919 % 50_021))
 
@@ -115,7 +123,7 @@ def test_inventory_measures_data_files_and_reports_missing_tables(spark, tmp_pat
     assert {present for (present,) in rows(inventory(spark, layout), "present")} == {False}
     write_parquet(columns(spark, row_id=[1, 2, 3], text=list("abc")), layout.path("sample_3"))
     size = sum(part.stat().st_size for part in Path(layout.path("sample_3")).glob("part-*"))
-    assert rows(inventory(spark, layout).where("present")) == [("Sample", True, 3, 1, size / 2**20)]
+    assert rows(inventory(spark, layout).where("present")) == [("Sample", True, "sample_3", 3, 1, size / 2**20)]
 
 
 def test_a_stamp_fits_only_its_origin_and_a_whole_folder(spark, tmp_path):
@@ -139,6 +147,18 @@ def test_the_second_of_two_competing_commits_fails(spark, tmp_path):
     assert folder.current().notes == {"by": "winner"}
 
 
+def test_the_latest_commit_is_found_without_walking_them_all(spark, tmp_path, monkeypatch):
+    (tmp_path / "commits").mkdir()
+    folder, exists, probes = VersionedFolder(spark, str(tmp_path)), files.exists, []
+    monkeypatch.setattr(files, "exists", lambda *arguments: probes.append(arguments) or exists(*arguments))
+    for number in range(1, 1001):
+        (tmp_path / f"commits/{number:010}.json").write_text("{}")
+        if number in (1, 2, 3, 7, 8, 1000):
+            probes.clear()
+            assert folder.latest().number == number
+            assert len(probes) <= 20
+
+
 def test_small_merges_leave_the_bulk_of_a_table_alone_until_they_add_up(spark, tmp_path):
     table, expected = LayeredTable(spark, str(tmp_path), partial(upsert, key=["key"])), {}
 
