@@ -99,7 +99,7 @@ FROM {sql.cells()} ANTI JOIN deciding USING ({sql.CELL_KEY})
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert when an arriving value departs from the release by more than a tenth."""
     root, feed, run = _stream(spark, data_dir)
-    values.store_starting_values(release(spark, data_dir), f"{root}/published")
+    values.store_published_values(release(spark, data_dir), f"{root}/published")
     values.start_revision_alerts(feed, f"{root}/published", f"{root}/alerts", run).awaitTermination()
     return values.read_revision_alerts(spark, f"{root}/alerts")
 

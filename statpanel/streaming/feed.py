@@ -51,10 +51,8 @@ def append_to_files(rows: DataFrame, table_path: str, run: Run) -> StreamingQuer
     return _start(rows.sparkSession, writer, run)
 
 
-def for_each_batch(
-    rows: DataFrame, store: Callable[[DataFrame, int], None], run: Run, output_mode: str = "update"
-) -> StreamingQuery:
-    """Hand the rows and number of each batch to ``store``, which must tolerate being replayed."""
+def for_each_batch(rows: DataFrame, store: Callable[[DataFrame, int], None], run: Run) -> StreamingQuery:
+    """Hand the changed rows and the number of each batch to ``store``, which must tolerate being replayed."""
 
     def cached(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -63,7 +61,7 @@ def for_each_batch(
         finally:
             batch.unpersist()
 
-    return _start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(cached), run)
+    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(cached), run)
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:

@@ -15,12 +15,13 @@ from statpanel.functions.values import status_of
 from statpanel.model import OK
 from statpanel.operators.changes import is_upsert
 from statpanel.operators.checks import FAIL, FULL_RELEASE, PASS, WARN
-from statpanel.plans.joins import upsert
+from statpanel.plans.joins import union_all, upsert
 from statpanel.sources.versions import LayeredTable
 from statpanel.streaming.feed import Run, for_each_batch, once_each
 
 _COVERAGE_KEY = ("section",)
 _QUALITY_KEY = ("day", "source")
+_SIGHTING_SALTS = 32
 _SECONDS_PER_DAY = 86_400
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 
@@ -28,28 +29,26 @@ _MICROSECONDS_PER_HOUR = 3_600_000_000
 def start_section_coverage(feed: DataFrame, table_path: str, run: Run) -> StreamingQuery:
     """Keep the messages, indicators, years and share of real values of each section up to date.
 
-    A stream cannot count distinct values, so the state is a tally per section and indicator, from which each batch
-    sums the sections.
+    A stream cannot count distinct values, so the first sighting of each indicator in a section becomes an event that
+    is counted like the messages. Sightings are thinned out by salt first, which divides a busy indicator among tasks.
     """
     upserts = feed.where(is_upsert() & F.col("section").isNotNull())
-    tallies = (
-        once_each(upserts.select("message_id", "section", "indicator_code", "year", "indicator_value"))
-        .groupBy("section", "indicator_code")
-        .agg(*_message_counts(), F.min("year").alias("year_min"), F.max("year").alias("year_max"))
-    )
-    table = _totals_table(feed.sparkSession, table_path, _COVERAGE_KEY)
-
-    def store(all_tallies: DataFrame, _: int) -> None:
-        sections = all_tallies.groupBy("section").agg(
-            F.sum("message_count").alias("message_count"),
+    messages = once_each(upserts.select("message_id", "section", "year", "indicator_value"))
+    salt = F.pmod(F.xxhash64("message_id"), F.lit(_SIGHTING_SALTS)).alias("salt")
+    sightings = upserts.select("section", "indicator_code", salt).dropDuplicates().drop("salt").dropDuplicates()
+    sections = (
+        union_all([messages, sightings])
+        .groupBy("section")
+        .agg(
+            F.count("message_id").alias("message_count"),
             F.count("indicator_code").alias("indicator_count"),
-            F.min("year_min").alias("year_min"),
-            F.max("year_max").alias("year_max"),
-            (F.sum("ok_count") / F.sum("message_count")).alias("ok_share"),
+            F.min("year").alias("year_min"),
+            F.max("year").alias("year_max"),
+            F.try_divide(F.count_if(_is_real()), F.count("message_id")).alias("ok_share"),
         )
-        table.merge(sections)
-
-    return for_each_batch(tallies, store, run, output_mode="complete")
+    )
+    table = _totals_table(feed.sparkSession, table_path, _COVERAGE_KEY)
+    return for_each_batch(sections, lambda changed_sections, _: table.merge(changed_sections), run)
 
 
 def read_section_coverage(spark: SparkSession, table_path: str) -> DataFrame:
@@ -86,7 +85,8 @@ def start_daily_quality(
         once_each(deliveries)
         .groupBy(*_QUALITY_KEY)
         .agg(
-            *_message_counts(),
+            F.count("*").alias("message_count"),
+            F.count_if(_is_real()).alias("ok_count"),
             F.count_if("late").alias("late_count"),
             F.count_if(F.isnull("indicator_value")).alias("null_count"),
         )
@@ -106,6 +106,5 @@ def _totals_table(spark: SparkSession, table_path: str, key: Sequence[str]) -> L
     return LayeredTable(spark, table_path, partial(upsert, key=key))
 
 
-def _message_counts() -> list[Column]:
-    is_real = status_of(F.col("indicator_value")) == OK
-    return [F.count("*").alias("message_count"), F.count_if(is_real).alias("ok_count")]
+def _is_real() -> Column:
+    return status_of(F.col("indicator_value")) == OK

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from statpanel.model import CELL_KEY, OBSERVATION_COLUMNS
+from statpanel.model import CELL_KEY, OBSERVATION_COLUMNS, PANEL_KEY
 from statpanel.operators import changes
 from statpanel.operators.dedup import cells
 from statpanel.operators.labels import label
+from statpanel.sources.buckets import BUCKET_ROWS, BucketedTable, store_bucketed
 from statpanel.sources.parquet import read_parquet, write_parquet
 from statpanel.sources.versions import LayeredTable
 from statpanel.streaming.feed import Run, append_to_files, for_each_batch, once_each
@@ -47,18 +48,25 @@ def read_current_values(spark: SparkSession, table_path: str) -> DataFrame:
     return rows.select(*CELL_KEY, "indicator_value", "indicator_unit", "message_id")
 
 
+def store_published_values(release: DataFrame, table_path: str, bucket_rows: int = BUCKET_ROWS) -> None:
+    """Store the cells of a release in buckets of whole panels, unless the table is there already."""
+    figures = cells(release).select(*CELL_KEY, "indicator_value")
+    store_bucketed(figures, table_path, PANEL_KEY, release.count(), bucket_rows)
+
+
 def start_revision_alerts(
     feed: DataFrame, published_path: str, alerts_path: str, run: Run, tolerance: float = 0.1
 ) -> StreamingQuery:
     """Append an alert for each value that departs from the published one by more than ``tolerance`` of it.
 
-    ``published_path`` is a table made by ``store_starting_values``, so the release is not reduced to cells again
-    for every batch. Each batch owns one folder of alerts, so replaying it repeats none.
+    ``published_path`` is a table made by ``store_published_values``, of which a batch reads only the buckets that its
+    messages fall in. Each batch owns one folder of alerts, so replaying it repeats none.
     """
-    published = read_current_values(feed.sparkSession, published_path)
+    published = BucketedTable(feed.sparkSession, published_path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_parquet(changes.large_revisions(batch, published, tolerance), f"{alerts_path}/batch={batch_id}")
+        alerts = changes.large_revisions(batch, published.around(batch), tolerance)
+        write_parquet(alerts, f"{alerts_path}/batch={batch_id}")
 
     return for_each_batch(once_each(changes.proposed_values(feed)), store, run)
 

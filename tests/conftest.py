@@ -23,13 +23,26 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory):
-    """Three folders of input tables: ordinary ones, small ones full of odd rows, and empty ones."""
-    return {
-        "ordinary": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
-        "awkward": write_awkward_tables(tmp_path_factory.mktemp("awkward")),
-        "empty": write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True),
-    }
+def test_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def ordinary_dir(test_data_dir):
+    return os.path.join(test_data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    """Small input tables full of odd rows."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), empty=True)
 
 
 @pytest.fixture
@@ -53,13 +66,13 @@ def no_broadcasts(settings):
 
 
 @pytest.fixture(scope="session", params=["ordinary", "awkward", "empty"])
-def tables(request, spark, data_dirs):
+def tables(request, spark):
     """One of the folders, with every ready-made query run on it once.
 
     Nothing is broadcast for the awkward tables, so they take the paths that large tables take.
     """
     spark.conf.set(BROADCAST_LIMIT, "-1" if request.param == "awkward" else "10MB")
     try:
-        return QueriedFolder(spark, data_dirs[request.param])
+        return QueriedFolder(spark, request.getfixturevalue(f"{request.param}_dir"))
     finally:
         spark.conf.unset(BROADCAST_LIMIT)

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from statpanel.queries.index import equivalent_sql
 from statpanel.queries.tables import CURRENT, FEED, release, table_path
 from statpanel.sources.parquet import read_parquet
-from statpanel.sources.versions import VersionedFolder
+from statpanel.sources.versions import LayeredTable, VersionedFolder
 from statpanel.streaming import monitoring, values
 from statpanel.streaming.feed import Run, read_feed
 from tests import building
@@ -33,6 +33,10 @@ STREAMS = {
     "stream_apply_changes": (values.start_current_values, values.read_current_values),
     "stream_revision_alerts": (start_alerts, read_alerts),
 }
+STARTING_TABLES = {
+    "stream_apply_changes": values.store_starting_values,
+    "stream_revision_alerts": values.store_published_values,
+}
 
 
 def progress_before_last_commit(progress: Path, copy: Path) -> Path:
@@ -43,13 +47,13 @@ def progress_before_last_commit(progress: Path, copy: Path) -> Path:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_small_batches_late_copies_and_a_replayed_batch_change_nothing(spark, data_dirs, tmp_path, settings, name):
+def test_small_batches_late_copies_and_a_replayed_batch_change_nothing(spark, awkward_dir, tmp_path, settings, name):
     settings("spark.sql.session.timeZone", "Asia/Vladivostok")
     start, read = STREAMS[name]
-    data_dir, table, inbox = data_dirs["awkward"], f"{tmp_path}/table", tmp_path / "inbox"
+    data_dir, table, inbox = awkward_dir, f"{tmp_path}/table", tmp_path / "inbox"
     inbox.mkdir()
-    if name in ("stream_apply_changes", "stream_revision_alerts"):
-        values.store_starting_values(release(spark, data_dir, CURRENT), table)
+    if name in STARTING_TABLES:
+        STARTING_TABLES[name](release(spark, data_dir, CURRENT), table)
     messages = pq.read_table(table_path(data_dir, FEED))
 
     def deliver_and_run(progress, **deliveries):
@@ -94,3 +98,15 @@ def test_a_running_query_keeps_its_state_on_disk_and_leaves_the_session_as_it_wa
         query.stop()
     assert "RocksDB" in (tmp_path / "progress/offsets/0").read_text()
     assert spark.conf.getAll == before
+
+
+def test_a_batch_emits_only_the_sections_that_it_changed(spark, tmp_path, monkeypatch):
+    emitted = []
+    monkeypatch.setattr(LayeredTable, "merge", lambda _, changed: emitted.append(rows(changed)))
+    deliveries = [[message(n, 0, section=f"S{n}") for n in range(30)], [message(30, 1, section="S3", value=None)]]
+    for number, delivery in enumerate(deliveries):
+        write(tmp_path / f"inbox/{number}.parquet", delivery, building.FEED)
+        feed, run = read_feed(spark, f"{tmp_path}/inbox"), Run(f"{tmp_path}/progress")
+        monitoring.start_section_coverage(feed, f"{tmp_path}/table", run).awaitTermination()
+    assert len(emitted[0]) == 30
+    assert emitted[1:] == [[("S3", 2, 1, 2020, 2020, 0.5)]]
