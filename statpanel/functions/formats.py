@@ -28,3 +28,8 @@ def span(first: Column | str, last: Column | str) -> Column:
 def text(*parts: Column | str) -> Column:
     """Columns and fixed texts in a row; null if any column is null."""
     return F.concat(*(F.lit(part) if isinstance(part, str) else part for part in parts))
+
+
+def quoted(value: Column | str) -> Column:
+    """A text in quotation marks, which make stray spaces visible, or the bare word ``null``."""
+    return F.coalesce(F.concat(F.lit('"'), value, F.lit('"')), F.lit("null"))

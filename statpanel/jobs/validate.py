@@ -4,12 +4,20 @@ import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from statpanel.model import ANY_RELEASE_SCHEMA
-from statpanel.operators.checks import DEFAULT_POLICY, FULL_RELEASE, Expectations, Policy, gate, run_checks
+from statpanel.operators.checks import (
+    DEFAULT_POLICY,
+    FULL_RELEASE,
+    Expectations,
+    Policy,
+    gate,
+    name_unknown_labels,
+    run_checks,
+)
 from statpanel.operators.labels import conform
-from statpanel.operators.profile import headline_figures, section_summary
+from statpanel.operators.profile import headline_figures, section_summary, tallies
 from statpanel.operators.report import markdown_lines, report_entries
 from statpanel.plans.concurrency import together
 from statpanel.plans.staging import checkpoint
@@ -68,17 +76,21 @@ def validate(
     """Check and profile a table, and write the report, naming ``source``, whatever the verdict."""
     spark = table.sparkSession
     known = conform(table, ANY_RELEASE_SCHEMA, lenient=True)
-    checks, figures, sections = together(
-        spark,
-        lambda: checkpoint(run_checks(table, expected)),
-        lambda: checkpoint(headline_figures(known)),
-        lambda: section_summary(known),
-    )
+
+    def describe() -> list[DataFrame]:
+        reduced = checkpoint(tallies(known))
+        return together(spark, lambda: checkpoint(headline_figures(known, reduced)), lambda: section_summary(reduced))
+
+    def judge() -> tuple[DataFrame, Row]:
+        results = checkpoint(run_checks(table, expected))
+        decision = gate(results, {"given": policy}).first()
+        return name_unknown_labels(results, table) if decision.n_fail else results, decision
+
+    (checks, verdict), (figures, sections) = together(spark, judge, describe)
     entries = report_entries(figures, checks, sections)
     lines = markdown_lines(entries, source, datetime.now(UTC), sample_mode=expected.sample_mode)
     files.write_lines(spark, report_path, lines)
 
-    verdict = gate(checks, {"given": policy}).first()
     counts = (verdict.n_ok, verdict.n_warn, verdict.n_ignored, verdict.n_fail)
     log.info("%s: %d ok, %d warned, %d ignored, %d failed; see %s", source, *counts, report_path)
     return Validation(verdict.passed, checks, figures, entries)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from statpanel.functions.columns import is_missing
-from statpanel.functions.formats import grouped, percent, span, text
+from statpanel.functions.formats import grouped, percent, quoted, span, text
 from statpanel.functions.values import is_unknown_status, leaks_sentinel
 from statpanel.model import FIRST_YEAR, LABELLED_COLUMNS, NATURAL_KEY, OK, ROW_ID, STATUSES
 from statpanel.operators.dedup import repeated_keys
@@ -191,8 +191,6 @@ ALL_CHECKS: tuple[CheckBuilder, ...] = (
     duplicate_check,
     null_check,
 )
-# The checks that decide whether a table fails. The others cost more and add only warnings.
-BLOCKING_CHECKS = (schema_check, status_check, year_check, sentinel_check)
 # The checks that make sense for a part of a table, under the names of their result columns.
 CONTENT_CHECKS = {
     "status_check": status_check,
@@ -257,6 +255,22 @@ def unknown_labels(table: DataFrame) -> DataFrame:
     )
 
 
+def name_unknown_labels(results: DataFrame, table: DataFrame, shown: int = 20) -> DataFrame:
+    """The check results, with the ``shown`` commonest unknown labels added to the detail of a failed status check.
+
+    This costs a scan of one column, and only for a table that has such labels.
+    """
+    failed = (F.col("check_name") == STATUS_VALUES) & (F.col("offenders") > 0)
+    if results.where(failed).isEmpty():
+        return results
+    label = F.col("value_status").cast("string")
+    counts = table.where(is_unknown_status(label)).groupBy(quoted(label).alias("label")).count()
+    commonest = counts.orderBy(F.desc("count"), "label").take(shown + 1)
+    listed = [f"{name} ({rows:,})" for name, rows in commonest[:shown]] + ["…"] * (len(commonest) > shown)
+    detail = F.when(failed, text(F.col("detail"), f": {', '.join(listed)}")).otherwise(F.col("detail"))
+    return results.withColumn("detail", detail)
+
+
 def nulls_per_column(table: DataFrame, expected: Expectations = FULL_RELEASE) -> DataFrame:
     """How many true nulls and NaNs each column holds, and whether that is ``unexpected``."""
     counts = _null_counts([column for column in table.schema if column.name != ROW_ID])

@@ -9,7 +9,7 @@ from statpanel.functions.columns import none_null
 from statpanel.functions.formats import percent, span
 from statpanel.functions.values import is_usable, nan_to_null
 from statpanel.model import NATURAL_KEY, OK, REGION, SERIES_KEY, STATUSES
-from statpanel.operators.dimensions import DIMENSIONS, section_coverage
+from statpanel.operators.dimensions import DIMENSIONS
 from statpanel.operators.slices import Slice
 from statpanel.plans.numbering import numbered
 from statpanel.plans.staging import checkpoint
@@ -21,14 +21,10 @@ _MAIN_COLUMNS = ("section", "indicator_code", "object_level", "year", "value_sta
 _CUBE_AXES = {"section": "all_sections", "object_level": "all_levels", "year": "all_years"}
 
 
-def headline_figures(labelled: DataFrame) -> DataFrame:
-    """One row with the thirteen figures that summarise a release.
-
-    Several exact distinct counts in one aggregate would multiply the input, so the table is first reduced to
-    one row per section, indicator and publication. Regions are counted apart, from two other columns.
-    """
+def tallies(labelled: DataFrame) -> DataFrame:
+    """The table reduced to one row of counts, years and value figures per section, indicator and publication."""
     real_value = F.when(F.col("value_status") == OK, nan_to_null("indicator_value"))
-    reduced = labelled.groupBy("section", "indicator_code", "source").agg(
+    return labelled.groupBy("section", "indicator_code", "source").agg(
         F.count("*").alias("row_count"),
         F.min("year").alias("year_min"),
         F.max("year").alias("year_max"),
@@ -38,7 +34,15 @@ def headline_figures(labelled: DataFrame) -> DataFrame:
         F.sum(real_value).alias("value_sum"),
         F.count(real_value).alias("value_count"),
     )
-    figures = reduced.agg(
+
+
+def headline_figures(labelled: DataFrame, reduced: DataFrame | None = None) -> DataFrame:
+    """One row with the thirteen figures that summarise a release. ``reduced`` are its ``tallies``, if they are at hand.
+
+    Several exact distinct counts in one aggregate would multiply the input, so they are taken of the tallies.
+    Regions are counted apart, from two other columns.
+    """
+    figures = (tallies(labelled) if reduced is None else reduced).agg(
         _total("row_count").alias("total_rows"),
         F.count_distinct("indicator_code").alias("total_indicators"),
         F.count_distinct("section").alias("total_sections"),
@@ -74,9 +78,20 @@ def frequencies(table: DataFrame, column: str, count_name: str = "row_count") ->
     return numbered(counts, [F.desc(count_name), column]).select(column, count_name, "position")
 
 
-def section_summary(labelled: DataFrame) -> DataFrame:
-    """Section coverage for display: numbered from the largest, with ``years`` and ``pct_ok`` as text."""
-    return numbered(section_coverage(labelled), DIMENSIONS["sections"].order()).select(
+def section_summary(reduced: DataFrame) -> DataFrame:
+    """From ``tallies``, section coverage for display: numbered from the largest, ``years`` and ``pct_ok`` as text."""
+    coverage = (
+        reduced.where(F.col("section").isNotNull())
+        .groupBy("section")
+        .agg(
+            F.sum(F.when(F.col("indicator_code").isNotNull(), F.col("row_count")).otherwise(0)).alias("row_count"),
+            F.count_distinct("indicator_code").alias("indicator_count"),
+            F.min("year_min").alias("year_min"),
+            F.max("year_max").alias("year_max"),
+            (F.sum(f"rows_{OK}") / F.sum("row_count")).alias("ok_share"),
+        )
+    )
+    return numbered(coverage, DIMENSIONS["sections"].order()).select(
         "section",
         "position",
         "row_count",

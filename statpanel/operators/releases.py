@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statpanel.functions.columns import none_null
 from statpanel.functions.values import is_usable
 from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, PANEL_KEY, ROW_ID
-from statpanel.operators.checks import BLOCKING_CHECKS, FAIL, run_checks
+from statpanel.operators.checks import FAIL, SchemaDifference
 from statpanel.operators.dedup import best_per_key, cells
 from statpanel.operators.dimensions import first_descriptions
 from statpanel.operators.profile import STATUS_COUNTS, headline_figures
@@ -30,21 +30,29 @@ _MERGED_COLUMNS = ("indicator_value", "indicator_unit", "source", "version_date"
 
 
 def checklist(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The headline counts and failing checks of two labelled releases, side by side.
+    """The headline counts and failing checks of two releases as ``label`` returns them, side by side.
 
     ``as_expected`` tells whether rows grew, whether years were extended and whether every check that fails
-    now failed before. It is null for the other metrics.
+    now failed before. It is null for the other metrics. Such labels cannot leak a sentinel, and the other failures
+    follow from the columns and the counts, so the checks cost no scan.
     """
 
     def metrics(labelled: DataFrame) -> DataFrame:
-        counts = headline_figures(labelled).unpivot([], list(_COMPARED_FIGURES), "metric", "value")
-        failing = run_checks(labelled, suite=BLOCKING_CHECKS).where(F.col("status") == FAIL)
-        failures = failing.agg(
-            F.lit("failing_checks").alias("metric"),
-            F.count("*").alias("value"),
-            F.collect_set("position").alias("failing"),
-        )
-        return union_all([counts, failures])
+        total = F.col("total_rows")
+        fails = {
+            "schema": F.lit(SchemaDifference.of(labelled.columns).status == FAIL),
+            "status": (total == 0) | (sum(map(F.col, STATUS_COUNTS)) < total),
+            "years": F.isnull("year_min"),
+        }
+        failing = F.array_compact(F.array(*(F.when(failed, check) for check, failed in fails.items())))
+
+        def metric(name: str, value: Column, checks: Column | None = None) -> Column:
+            named = F.lit(name).alias("metric")
+            return F.struct(named, value.cast("long").alias("value"), F.lit(checks).alias("failing"))
+
+        counts = [metric(name, F.col(name)) for name in _COMPARED_FIGURES]
+        failures = metric("failing_checks", F.size(failing), failing)
+        return headline_figures(labelled).select(F.inline(F.array(*counts, failures)))
 
     change = F.col("new.value") - F.col("old.value")
     nothing_new_fails = F.array_size(F.array_except("new.failing", "old.failing")) == 0

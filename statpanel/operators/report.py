@@ -1,6 +1,6 @@
 """The readable quality report: headline figures, check verdicts and section coverage."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -67,8 +67,8 @@ def markdown_lines(entries: DataFrame, source: str, moment: datetime, *, sample_
         if part != current:
             current = part
             title, heads = _PARTS[part]
-            yield from ("", f"## {title}", "", _table_row(heads), _table_row(["---"] * len(heads)))
-        yield _table_row(cells)
+            yield from ("", f"## {title}", "", table_row(heads), table_row(["---"] * len(heads)))
+        yield table_row(cells)
 
 
 def _summary() -> dict[str, Column]:
@@ -93,6 +93,7 @@ def _summary() -> dict[str, Column]:
     }
 
 
-def _table_row(cells) -> str:
+def table_row(cells: Iterable[str | None]) -> str:
+    """One row of a Markdown table."""
     shown = ("n/a" if cell is None else " ".join(cell.replace("|", r"\|").splitlines()) for cell in cells)
     return f"| {' | '.join(shown)} |"

@@ -16,7 +16,7 @@ from statpanel.functions.formats import round_half_even
 from statpanel.model import ROW_ID
 from statpanel.plans.joins import lookup
 from statpanel.plans.numbering import numbered_within, top
-from statpanel.plans.staging import stage
+from statpanel.plans.staging import checkpoint, stage
 
 STRATA = ("section", "object_level")
 DEFAULT_SIZE = 1000
@@ -36,14 +36,9 @@ def quotas(observations: DataFrame, size: int = DEFAULT_SIZE, strata: Sequence[s
     """
     _require_positive(size)
     rows = F.col("stratum_rows")
-    total = observations.select(F.count("*")).scalar()
-    proportional = round_half_even(rows.cast("double") * size / total).cast("long")
-    return (
-        observations.where(none_null(strata))
-        .groupBy(*strata)
-        .agg(F.count("*").alias("stratum_rows"))
-        .withColumn("quota", F.least(F.greatest(proportional, F.lit(1)), rows))
-    )
+    counts = checkpoint(observations.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    proportional = round_half_even(rows.cast("double") * size / counts.select(F.sum(rows)).scalar()).cast("long")
+    return counts.where(none_null(strata)).withColumn("quota", F.least(F.greatest(proportional, F.lit(1)), rows))
 
 
 def draw_strata(

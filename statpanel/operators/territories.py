@@ -31,7 +31,7 @@ def reconcile_totals(
     value, is_child = F.col("indicator_value"), F.col("children").isNull()
     child_value = F.when(is_child, value)
     totals = (
-        lookup(cells(observations), _roles(observations, parents), _TERRITORY_YEAR)
+        lookup(cells(observations), _roles(observations, parents), _TERRITORY_YEAR, costly=True)
         .groupBy(*PANEL_KEY, F.col("total_name").alias("object_name"), "year")
         .agg(
             F.max(F.when(~is_child, value)).alias("stored_value"),
@@ -60,7 +60,7 @@ def per_capita(observations: DataFrame) -> DataFrame:
     population = largest.select(
         *_TERRITORY_YEAR, value.alias("population"), F.col("indicator_unit").alias("population_unit")
     )
-    joined = lookup(cells(observations).select(*CELL_KEY, value), population, _TERRITORY_YEAR, "left")
+    joined = lookup(cells(observations).select(*CELL_KEY, value), population, _TERRITORY_YEAR, "left", costly=True)
     return joined.withColumn("per_capita", value / F.col("population"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 from statpanel.functions.columns import all_of, long_array
 from statpanel.model import ROW_ID
 from statpanel.plans.concurrency import shuffle_partitions
-from statpanel.plans.staging import Staged, stage
+from statpanel.plans.staging import Staged, spool, stage
 
 # Keys are hashed into this many slots to measure skew, so the measurement has a fixed size.
 _SLOTS = 4096
@@ -29,17 +29,19 @@ def lookup(
     how: str = "inner",
     *,
     nulls_match: bool = False,
+    costly: bool = False,
 ) -> DataFrame:
     """Join a large, possibly skewed table to a derived one of unknown size.
 
     ``table`` is computed and measured first. If it fits ``spark.sql.autoBroadcastJoinThreshold`` it is
     broadcast and ``facts`` is not shuffled at all; otherwise the hot keys of ``facts`` are salted.
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. Finding the hot keys reads ``facts`` once more, so
+    ``costly`` ones, such as the result of a shuffle, are stored first in that case.
     """
     staged = table if isinstance(table, Staged) else stage(table)
     if staged.size_bytes <= _broadcast_limit(facts.sparkSession):
         return _join(facts, F.broadcast(staged.frame), on, how, nulls_match)
-    return salted_join(facts, staged.frame, on, how, nulls_match=nulls_match)
+    return salted_join(spool(facts) if costly else facts, staged.frame, on, how, nulls_match=nulls_match)
 
 
 def salted_join(

@@ -67,7 +67,7 @@ FROM {sql.VALID_ROWS} WHERE section IS NOT NULL GROUP BY section
 
 def section_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numbered section coverage, formatted as the quality report shows it."""
-    return profile.section_summary(labelled(spark, data_dir))
+    return profile.section_summary(profile.tallies(labelled(spark, data_dir)))
 
 
 SECTION_SUMMARY_SQL = f"""

@@ -8,11 +8,16 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from statpanel.jobs.maintain import store_by_year
-from statpanel.operators import dedup, sampling, search, units
+from statpanel.jobs.validate import validate
+from statpanel.operators import changes, dedup, names, sampling, search, units
+from statpanel.plans.joins import lookup
 from statpanel.plans.staging import stage
 from statpanel.queries.index import QUERIES
-from tests.building import frame, row
-from tests.comparing import assert_same_table, largest_task_share, plan_of
+from statpanel.queries.tables import labelled
+from statpanel.sources.buckets import BucketedTable
+from statpanel.streaming.values import store_published_values
+from tests.building import FEED, frame, message, row
+from tests.comparing import assert_same_table, largest_task_share, plan_of, rows
 
 
 @pytest.fixture
@@ -33,8 +38,8 @@ def test_no_query_pairs_all_rows_or_calls_python_per_row(tables):
     assert not re.findall("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", "".join(tables.plans))
 
 
-def test_a_ranking_scans_once_with_its_filters_and_only_its_columns(spark, data_dirs):
-    plan = plan_of(QUERIES["top_latest_first"](spark, data_dirs["ordinary"]))
+def test_a_ranking_scans_once_with_its_filters_and_only_its_columns(spark, ordinary_dir):
+    plan = plan_of(QUERIES["top_latest_first"](spark, ordinary_dir))
     [pushed], [read] = re.findall("PushedFilters: .*", plan), re.findall("ReadSchema: .*", plan)
     assert "EqualTo(object_level" in pushed and "StringContains(indicator_name" in pushed
     assert "comment" not in read and "source" not in read
@@ -48,8 +53,8 @@ def test_copies_of_a_key_are_reduced_before_the_only_shuffle(half_one_key, reduc
     assert "Window" not in after_shuffle
 
 
-def test_all_checks_together_shuffle_nothing_but_totals_and_keys(spark, data_dirs):
-    plan = plan_of(QUERIES["run_checks"](spark, data_dirs["ordinary"]), "simple")
+def test_all_checks_together_shuffle_nothing_but_totals_and_keys(spark, ordinary_dir):
+    plan = plan_of(QUERIES["run_checks"](spark, ordinary_dir), "simple")
     assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (2, 1)
 
 
@@ -85,3 +90,49 @@ def test_tasks_that_die_midway_and_run_again_change_nothing(half_one_key, no_bro
     assert stage(flaky).rows == 40_000
     for operator in (sampling.stratified_sample, dedup.rows_of_repeated_keys):
         assert_same_table(operator(flaky).toArrow(), operator(steady).toArrow())
+
+
+def test_validating_a_table_and_comparing_two_take_four_scans_each(spark, ordinary_dir, tmp_path, monkeypatch):
+    assert plan_of(QUERIES["release_comparison"](spark, ordinary_dir), "simple").count("FileScan") == 4
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def noted(each):
+        plans.append(plan_of(each, "simple"))
+        return checkpoint(each)
+
+    monkeypatch.setattr(frame_class, "checkpoint", noted)
+    result = validate(labelled(spark, ordinary_dir), "release", f"{tmp_path}/report.md")
+    assert "".join([*plans, plan_of(result.entries, "simple")]).count("FileScan") == 4
+
+
+def test_a_burst_of_messages_for_one_cell_is_shared_among_the_tasks(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(200_000)))
+    burst = frame(spark, [message(0, 0)], FEED).withColumn("message_id", numbers)
+    number = F.col("message_id")
+    burst = burst.withColumns({"published_at": F.timestamp_millis(number), "indicator_value": number.cast("double")})
+    assert largest_task_share(changes.timeline(burst)) < 0.25
+    assert largest_task_share(changes.history(burst)) < 0.25
+
+
+def test_codes_with_two_common_names_are_never_joined_pair_by_pair(spark, monkeypatch):
+    sizes = []
+
+    def counting(*arguments, **options):
+        joined = lookup(*arguments, **options)
+        sizes.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(names, "lookup", counting)
+    side = frame(spark, [row(code=f"K{n}", name=name) for n in range(1000) for name in ("Всего", "Итого", f"Имя {n}")])
+    assert rows(names.crosswalk(side, side), "candidate_count") == [(1000,)] * 1000
+    assert max(sizes) <= 3000
+
+
+def test_a_small_batch_reads_a_small_part_of_the_published_cells(spark, half_one_key, tmp_path):
+    store_published_values(half_one_key, str(tmp_path), bucket_rows=1000)
+    read = BucketedTable(spark, str(tmp_path)).around(frame(spark, [row(code="7"), row(code="9")]))
+    files = read.select(F.input_file_name(), "indicator_code").collect()
+    assert {"7", "9"} <= {code for _, code in files}
+    assert len({name for name, _ in files}) <= 2 < 30 < len(list(tmp_path.rglob("part-*")))
