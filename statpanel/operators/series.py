@@ -10,6 +10,9 @@ from statpanel.operators.dedup import best_per_key
 MAD_SCALE = 0.6745
 OUTLIER_SCORE = 3.5
 
+# The words by which a unit says that its figures are a percentage of the year before.
+YEAR_ON_YEAR_UNIT = "к прошлому году"
+
 
 def yearly_change(cells: DataFrame) -> DataFrame:
     """Each cell's ``change`` and ``growth`` since the year before, never across a gap or a change of unit."""
@@ -26,6 +29,30 @@ def yearly_change(cells: DataFrame) -> DataFrame:
     return compared.withColumns({"change": change, "growth": F.try_divide(change, F.abs("previous_value"))})
 
 
+def with_run(cells: DataFrame) -> DataFrame:
+    """Add ``run``, a number that the cells of a series share as long as their years follow each other."""
+    place = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy("year"))
+    return cells.withColumn("run", F.col("year").cast("long") - place)
+
+
+def chain_indices(cells: DataFrame, unit_phrase: str = YEAR_ON_YEAR_UNIT) -> DataFrame:
+    """Turn the positive figures that are a percentage of the year before into levels against a base year.
+
+    ``base_year`` is the year before an unbroken run of such figures, since nothing can be chained across a gap.
+    ``chained_index`` is the level with that year as 100, and ``mean_index`` the geometric mean of the run so far.
+    """
+    value = F.col("indicator_value")
+    so_far = Window.partitionBy(*SERIES_KEY, "run").orderBy("year")
+    growth_before = F.product(value / 100).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    return with_run(cells.where((value > 0) & F.col("indicator_unit").contains(unit_phrase))).select(
+        *CELL_KEY,
+        value,
+        F.try_subtract(F.min("year").over(so_far), F.lit(1)).alias("base_year"),
+        (value * F.coalesce(growth_before, F.lit(1.0))).alias("chained_index"),
+        F.exp(F.avg(F.log(value)).over(so_far)).alias("mean_index"),
+    )
+
+
 def fill_gaps(cells: DataFrame, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
     """One row per series and year between its first and last cell, with the ``origin`` of each ``value``.
 

@@ -1,9 +1,13 @@
 """Change, gaps, outliers and trends along each series."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from statpanel.operators import series
+from statpanel.model import REGION
+from statpanel.operators import panels, series
 from statpanel.operators.dedup import cells
+from statpanel.operators.slices import Slice
+from statpanel.plans.joins import lookup
 from statpanel.queries import sql
 from statpanel.queries.tables import release
 
@@ -82,3 +86,46 @@ FROM (FROM {sql.cells()}
               first(indicator_unit) OVER (PARTITION BY {sql.SERIES_KEY} ORDER BY year DESC))
 GROUP BY {sql.SERIES_KEY}, indicator_unit HAVING count(*) >= 3
 """
+
+
+def chain_linked_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The indices that are published as percent of the year before, chained into levels against a base year."""
+    rows = release(spark, data_dir)
+    indices = rows.where(F.col("indicator_unit").contains(series.YEAR_ON_YEAR_UNIT)).select("indicator_code").distinct()
+    return series.chain_indices(cells(lookup(rows, indices, ["indicator_code"], "semi")))
+
+
+CHAIN_LINKED_INDICES_SQL = f"""
+WITH runs AS (
+    SELECT *, year - row_number() OVER (PARTITION BY {sql.SERIES_KEY} ORDER BY year) AS run
+    FROM {sql.cells()} WHERE indicator_value > 0 AND contains(indicator_unit, 'к прошлому году')
+)
+SELECT {sql.CELL_KEY}, indicator_value, min(year) OVER so_far - 1 AS base_year,
+       100 * product(indicator_value / 100) OVER so_far AS chained_index,
+       exp(avg(ln(indicator_value)) OVER so_far) AS mean_index
+FROM runs WINDOW so_far AS (PARTITION BY {sql.SERIES_KEY}, run ORDER BY year)
+"""
+
+
+def balanced_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of every indicator and breakdown, the largest block of regions and consecutive years without a hole."""
+    return panels.largest_balanced(cells(Slice(REGION).of(release(spark, data_dir))))
+
+
+BALANCED_PANELS_SQL = f"""
+WITH cells AS (
+    SELECT *, row_number() OVER (PARTITION BY {sql.SERIES_KEY} ORDER BY year) AS place
+    FROM {sql.cells(where=sql.IS_REGION)}
+), complete AS (
+    SELECT {sql.SERIES_KEY}, a.year AS year_from, b.year AS year_to,
+           count(*) OVER (PARTITION BY indicator_code, subsection, a.year, b.year) AS region_count
+    FROM cells a JOIN cells b USING ({sql.SERIES_KEY})
+    WHERE b.year > a.year AND b.year::BIGINT - a.year = b.place - a.place
+), chosen AS (
+    FROM complete WHERE region_count >= 2
+    QUALIFY rank() OVER (PARTITION BY indicator_code, subsection
+                         ORDER BY (year_to - year_from + 1) * region_count DESC, year_to DESC, year_from) = 1
+)
+SELECT {sql.CELL_KEY}, indicator_value, indicator_unit, year_from, year_to, region_count
+FROM cells JOIN chosen USING ({sql.SERIES_KEY}) WHERE year BETWEEN year_from AND year_to
+"""
