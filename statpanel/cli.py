@@ -1,4 +1,4 @@
-"""The command line. It exits with 1 if the quality gate rejects, and with 2 on a bad input or option."""
+"""The command line. It exits with 1 if a gate or an audit rejects, and with 2 on a bad input or option."""
 
 import argparse
 import logging
@@ -6,24 +6,35 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statpanel.jobs.audit import audit
 from statpanel.jobs.build import build
-from statpanel.jobs.explore import search_catalogue, standard_analyses
+from statpanel.jobs.explore import example_tables, search_catalogue, standard_analyses
+from statpanel.jobs.intake import report_to_senders
+from statpanel.jobs.migrate import migrate_release
 from statpanel.jobs.process import DEFAULT_OPTIONS, ProcessOptions, process
 from statpanel.jobs.publish import offer_release, published
 from statpanel.jobs.validate import Validation, validate_path, validate_stored
 from statpanel.operators.checks import FULL_RELEASE, Expectations, Policy
 from statpanel.operators.dimensions import DIMENSIONS
+from statpanel.operators.identity import Release
 from statpanel.operators.search import DEFAULT_FIELD, SEARCH_FIELDS
 from statpanel.queries.index import QUERIES
 from statpanel.session import build_session
 from statpanel.sources import files
 from statpanel.sources.layout import Layout, inventory
-from statpanel.sources.parquet import CODECS, Compression, write_parquet
+from statpanel.sources.parquet import CODECS, Compression, read_release, write_parquet
 
 log = logging.getLogger(__name__)
 
 DONE, REJECTED, BAD_INPUT = 0, 1, 2
 
+_EXAMPLE_TITLES = {
+    "grp": "Leading regions by gross regional product",
+    "wages": "Mean monthly wages by federal district",
+    "population": "Leading regions by population",
+    "sections": "Sections by valid rows",
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
@@ -41,7 +52,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _process(spark: SparkSession, args: argparse.Namespace) -> int:
     """Turn a raw release into the labelled table, its dimensions and a sample."""
-    process(spark, args.input, _layout(spark, args), _options(args), resume=args.resume)
+    summary = process(spark, args.input, _layout(spark, args), _options(args), resume=args.resume).summary
+    if summary:
+        print(f"Read {summary.rows:,} rows of {summary.columns} columns")
+        for status, rows in summary.statuses.items():
+            print(f"{status}: {rows:,}")
     return DONE
 
 
@@ -68,10 +83,35 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> int:
     return DONE if offer.passed else REJECTED
 
 
+def _findings(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Tell each sender of a submitted table what to fix."""
+    findings = report_to_senders(read_release(spark, args.table), args.report)
+    log.info("See %s", args.report)
+    return DONE if findings.where("rejected").isEmpty() else REJECTED
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Check that the stored dimensions and sample belong to the stored full table."""
+    result = audit(spark, _layout(spark, args), args.findings)
+    result.summary.orderBy("output").show(truncate=False)
+    return DONE if result.consistent else REJECTED
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Bring an old release with codes of its own into the form of newer ones."""
+    old = Release("legacy", read_release(spark, args.input), own_codes=True)
+    newer = [Release(f"newer-{place}", read_release(spark, path)) for place, path in enumerate(args.newer)]
+    return _verdict(migrate_release(old, newer, args.to, args.version_date).validation)
+
+
 def _examples(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run the four standard analyses."""
-    results = standard_analyses(spark, _layout(spark, args))
-    return _deliver(results.orderBy("analysis", "rank", "label", "year"), args)
+    if args.output:
+        return _deliver(standard_analyses(spark, _layout(spark, args)), args)
+    for name, table in example_tables(spark, _layout(spark, args)).items():
+        print(_EXAMPLE_TITLES[name])
+        table.show(args.show, truncate=False)
+    return DONE
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -175,6 +215,19 @@ def _parser() -> argparse.ArgumentParser:
     publishing.add_argument("--name", required=True, help="what to call the release")
     publishing.add_argument("--to", required=True, help="the published folder")
 
+    finding = command("findings", _findings)
+    finding.add_argument("table", help="the submitted table, with the senders' own labels")
+    finding.add_argument("--report", default="sender_findings.md", help="where the Markdown report goes")
+
+    auditing = command("audit", _audit, stored)
+    auditing.add_argument("--findings", default="audit_findings.parquet", help="where stale and missing entries go")
+
+    migrating = command("migrate", _migrate)
+    migrating.add_argument("input", help="the old release")
+    migrating.add_argument("newer", nargs="+", help="the releases with stable codes, the current one last")
+    migrating.add_argument("--to", required=True, help="the folder for the outputs")
+    migrating.add_argument("--version-date", required=True, help="the version to give the old release")
+
     command("examples", _examples, stored, result)
     command("info", _info, stored, result)
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.formats import round_half_even
 from statpanel.operators.labels import valid
+from statpanel.operators.profile import frequencies
 from statpanel.operators.rankings import top_by_first_row, top_by_largest_row
-from statpanel.operators.reshape import FIRST_SHOWN_YEAR, yearly_means
+from statpanel.operators.reshape import FIRST_SHOWN_YEAR, yearly_means, years_as_columns
 from statpanel.operators.search import DEFAULT_FIELD, search
 from statpanel.operators.slices import DISTRICT_WAGES, REGIONAL_POPULATION, REGIONAL_PRODUCT
 from statpanel.plans.joins import union_all
@@ -35,6 +36,17 @@ def standard_analyses(spark: SparkSession, layout: Layout) -> DataFrame:
     return stacked.select("analysis", "label", "year", "rank", "value", "unit")
 
 
+def example_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
+    """The same four analyses laid out for reading: wages as districts by years, and sections from the largest down."""
+    rows = valid(load_observations(spark, layout).frame)
+    return {
+        "grp": top_by_first_row(REGIONAL_PRODUCT.of(rows)).orderBy("rank"),
+        "wages": years_as_columns(DISTRICT_WAGES.of(rows)).orderBy("object_name"),
+        "population": top_by_largest_row(REGIONAL_POPULATION.of(rows)).orderBy("rank"),
+        "sections": frequencies(rows, "section", "valid_rows").orderBy("position"),
+    }
+
+
 def search_catalogue(
     spark: SparkSession, layout: Layout, text: str, field: str = DEFAULT_FIELD, *, literal: bool = False
 ) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from statpanel.model import LABELLED_COLUMNS
 from statpanel.operators.checks import rejection_reason
+from statpanel.operators.findings import findings_lines, sender_findings
 from statpanel.operators.records import LOADED, parse_records
 from statpanel.plans.concurrency import together
+from statpanel.sources import files
 from statpanel.sources.parquet import write_parquet
 
 
@@ -35,6 +37,13 @@ def quarantine_rows(submitted: DataFrame, accepted_path: str, quarantine_path: s
     return _store(submitted.where(reason.isNull()), accepted_path, rejected, quarantine_path)
 
 
+def report_to_senders(submitted: DataFrame, report_path: str) -> DataFrame:
+    """Write a Markdown report of what each sender has to fix, and return the findings behind it."""
+    findings = sender_findings(submitted)
+    files.write_lines(submitted.sparkSession, report_path, findings_lines(findings))
+    return findings
+
+
 def _store(accepted: DataFrame, accepted_path: str, rejected: DataFrame, quarantine_path: str) -> Intake:
     return Intake(
         *together(

@@ -1,24 +1,32 @@
 """The units of indicators, and their identity across codes, spellings and releases."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from statpanel.jobs.migrate import migrate_release
 from statpanel.model import CELL_KEY
 from statpanel.operators import names, units
 from statpanel.operators.dedup import cells
 from statpanel.operators.identity import Release, unify_indicators
+from statpanel.operators.migration import KEPT
+from statpanel.plans.staging import scratch_path
 from statpanel.queries import sql
 from statpanel.queries.tables import CURRENT, LEGACY, RELEASES, release, table
 
+# The version that the old release, which carries none, is given when it is migrated.
+LEGACY_VERSION = "2023-12-31"
+
 _FIGURE = ("row_id", *CELL_KEY, "indicator_value", "indicator_unit")
 
 
 def filter_known_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures that state a real unit."""
-    return units.with_known_unit(release(spark, data_dir)).select(*_FIGURE)
+    """The figures whose unit is not a placeholder for none."""
+    return units.without_placeholder_units(release(spark, data_dir)).select(*_FIGURE)
 
 
 FILTER_KNOWN_UNITS_SQL = f"""
-SELECT row_id, {sql.CELL_KEY}, indicator_value, indicator_unit FROM raw_observations WHERE {sql.KNOWN_UNIT}
+SELECT row_id, {sql.CELL_KEY}, indicator_value, indicator_unit
+FROM raw_observations WHERE indicator_unit IS NULL OR {sql.KNOWN_UNIT}
 """
 
 
@@ -56,7 +64,36 @@ FROM raw_observations LEFT JOIN ({UNIT_MODE_SQL}) USING (indicator_code)
 
 def harmonise_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observation converted to its indicator's primary unit, with what was done to it."""
-    return units.harmonise(release(spark, data_dir))
+    return units.with_conversion(release(spark, data_dir).select(*_FIGURE))
+
+
+HARMONISE_UNITS_SQL = f"""
+WITH words AS (
+    SELECT *, [word FOR word IN split(lower(indicator_unit), ' ') IF word <> ''] AS written,
+           if(written[-1] = '(оценка)', written[:-2], written) AS unremarked,
+           if(unremarked[1] = 'в', unremarked[2:], unremarked) AS telling
+    FROM ({UNIT_USAGE_SQL})
+), parsed AS (
+    SELECT *, CASE WHEN telling[1] LIKE 'тыс%' THEN 1e3 WHEN telling[1] SIMILAR TO '(млн|миллион).*' THEN 1e6
+                   WHEN telling[1] SIMILAR TO '(млрд|миллиард).*' THEN 1e9 ELSE 1 END AS multiplier,
+           if(multiplier > 1, telling[2:], telling) AS counted,
+           if(counted = ['кг'], ['тонн'], counted) AS measure, multiplier / if(counted = ['кг'], 1000, 1) AS scale
+    FROM words
+), rules AS (
+    SELECT indicator_code, indicator_unit, first(indicator_unit) OVER usual AS target,
+           scale / first(scale) OVER usual AS ratio
+    FROM parsed WINDOW usual AS (PARTITION BY indicator_code, measure ORDER BY row_count DESC, indicator_unit)
+), converted AS (
+    SELECT *, CASE WHEN target IS NOT NULL THEN if({sql.VALID} AND NOT isnan(indicator_value), ratio, 1) END AS factor
+    FROM ({JOIN_PRIMARY_UNIT_SQL}) LEFT JOIN rules USING (indicator_code, indicator_unit)
+)
+SELECT row_id, {sql.CELL_KEY}, indicator_value, indicator_unit, primary_unit,
+       indicator_value * coalesce(factor, 1) AS value, coalesce(target, indicator_unit) AS unit, factor,
+       CASE WHEN target IS NULL THEN 'no_unit' WHEN target <> primary_unit THEN 'incompatible'
+            WHEN target = indicator_unit THEN 'unchanged' WHEN factor = 1 THEN 'relabelled' ELSE 'rescaled'
+       END AS outcome
+FROM converted
+"""
 
 
 def legacy_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +123,7 @@ def legacy_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stable code and agreed name for every indicator code of every release."""
-    releases = [Release(name, table(spark, data_dir, name), own_codes=name == LEGACY) for name in RELEASES]
-    return unify_indicators(releases)
+    return unify_indicators(_releases(spark, data_dir))
 
 
 CODES_PER_RELEASE_SQL = " UNION ALL ".join(
@@ -98,6 +134,44 @@ CODES_PER_RELEASE_SQL = " UNION ALL ".join(
 )
 
 
+def migrate_legacy_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the old release with today's codes, names and layout, and tell what became of each of its rows."""
+    old, *newer = _releases(spark, data_dir)
+    written = migrate_release(old, newer, scratch_path(spark, "migration"), LEGACY_VERSION)
+    kept = written.release.join(written.origins, "row_id").withColumn("outcome", F.lit(KEPT))
+    return kept.unionByName(written.set_aside).select(*_MIGRATED)
+
+
+_MIGRATED = (
+    "row_id legacy_code indicator_code indicator_name subsection object_name object_oktmo year indicator_value "
+    "indicator_unit source version_date value_status outcome"
+).split()
+
+# Over a view named unified, since SQL cannot repeat the merging of codes.
+MIGRATED_ROWS_SQL = f"""
+WITH successors AS (
+    SELECT object_oktmo, object_name AS successor FROM raw_observations GROUP BY object_oktmo, object_name
+    QUALIFY object_name IS NOT NULL AND count(*) * 10 >= 9 * sum(count(*)) OVER (PARTITION BY object_oktmo)
+), renewed AS (
+    SELECT * REPLACE (stable_code AS indicator_code, agreed_name AS indicator_name,
+                      if(object_name NOT IN (SELECT object_name FROM raw_observations WHERE object_name IS NOT NULL),
+                         coalesce(successor, object_name), object_name) AS object_name),
+           indicator_code AS legacy_code, '{LEGACY_VERSION}' AS version_date,
+           [run FOR run IN regexp_extract_all(source, '[0-9]+') IF len(run) = 4][-1] AS edition
+    FROM {sql.labelled(LEGACY)} LEFT JOIN successors USING (object_oktmo)
+    LEFT JOIN (SELECT indicator_code, stable_code, agreed_name FROM unified WHERE release = '{LEGACY}')
+        USING (indicator_code)
+), judged AS (
+    SELECT *, CASE WHEN NOT ({sql.HAS_CELL_KEY}) THEN 'incomplete'
+                   WHEN row_number() OVER (PARTITION BY {sql.CELL_KEY}
+                                           ORDER BY {sql.USABLE} DESC, edition DESC NULLS LAST, row_id) = 1
+                   THEN 'kept' ELSE 'superseded' END AS outcome
+    FROM renewed
+)
+SELECT {", ".join(_MIGRATED)} FROM judged
+"""
+
+
 def republished_indicator_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of indicators that print the same figures under different codes."""
     return names.republished_groups(cells(release(spark, data_dir)))
@@ -119,3 +193,7 @@ printed AS (
 SELECT indicator_code, min(other) AS group_code, count(*) OVER (PARTITION BY min(other)) AS group_size
 FROM reach GROUP BY indicator_code
 """
+
+
+def _releases(spark: SparkSession, data_dir: str) -> list[Release]:
+    return [Release(name, release(spark, data_dir, name), own_codes=name == LEGACY) for name in RELEASES]

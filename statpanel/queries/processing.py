@@ -1,12 +1,11 @@
-"""From a delivery to published files: reading, labelling, exporting and recovering."""
+"""From a delivery to published files: reading, labelling, exporting and reporting."""
 
-from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.jobs.build import build
+from statpanel.jobs.explore import example_tables
 from statpanel.jobs.intake import load_records
 from statpanel.jobs.process import Output, export_labelled, process, store_dimension, store_labelled
 from statpanel.model import LABELLED_COLUMNS, LABELLED_SCHEMA, OBSERVATION_COLUMNS, OK
@@ -14,11 +13,13 @@ from statpanel.operators.dimensions import DIMENSIONS, catalogue
 from statpanel.operators.records import LOADED
 from statpanel.plans.concurrency import together
 from statpanel.plans.joins import union_all
+from statpanel.plans.numbering import numbered
 from statpanel.plans.staging import scratch_path
 from statpanel.queries import sql
 from statpanel.queries.dimensions import BUILD_CATALOGUE_SQL, BUILD_OBJECTS_SQL
+from statpanel.queries.profiling import SECTION_VALID_COUNTS_SQL, STATUS_COUNTS_SQL
 from statpanel.queries.samples import SAMPLE_QUOTAS_SQL
-from statpanel.queries.tables import CURRENT, PRIOR, labelled, table, table_path
+from statpanel.queries.tables import CURRENT, labelled, table, table_path
 from statpanel.sources import files
 from statpanel.sources.csv import read_csv, write_csv
 from statpanel.sources.layout import FULL, Layout, inventory, shape
@@ -52,7 +53,7 @@ def process_release(spark: SparkSession, data_dir: str) -> DataFrame:
         names = F.lit(output.role).alias("output"), F.lit(output.file_format).alias("format")
         return shape(layout.read(spark, output.table, output.file_format)).select(*names, "*")
 
-    outputs = process(spark, table_path(data_dir, CURRENT), layout)
+    outputs = process(spark, table_path(data_dir, CURRENT), layout).written
     return union_all(together(spark, *(partial(measured, output) for output in outputs)))
 
 
@@ -68,37 +69,46 @@ FROM (FROM {_STORED_SHAPES}
 """
 
 
-def process_and_validate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: a run that is stopped early, two more on the same input, and one on a new input.
-
-    Returns what each finished run did and what the folder held afterwards.
-    """
-    root = scratch_path(spark, "resumed")
-    layout = Layout.under(root)
-    run = partial(build, spark, layout=layout, report_path=f"{root}/report.md")
-
-    def stop(step: str) -> None:
-        raise InterruptedError(f"Stopped after {step}")
-
-    with suppress(InterruptedError):
-        run(table_path(data_dir, PRIOR), after_step=stop)
-    runs = []
-    for number, name in enumerate([PRIOR, PRIOR, CURRENT], start=2):
-        result = run(table_path(data_dir, name))
-        counts = [layout.read(spark, stored).count() for stored in (FULL, "catalogue", "sections")]
-        runs.append((number, bool(result.written), *counts, result.validation.passed))
-    schema = "run int, processed boolean, full_rows long, catalogue_rows long, section_rows long, passed boolean"
-    return spark.createDataFrame(runs, schema)
-
-
-PROCESS_AND_VALIDATE_RESUME_SQL = " UNION ALL ".join(
-    f"""
-    SELECT {run} AS run, {processed} AS processed, count(*) AS full_rows,
-           count(DISTINCT [indicator_code]) AS catalogue_rows, count(DISTINCT section) AS section_rows,
-           count(indicator_value) = count(*) AND count(year) > 0 AS passed
-    FROM {name}"""
-    for run, processed, name in [(2, True, PRIOR), (3, False, PRIOR), (4, True, CURRENT)]
+def quick_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the release, and list the figures that the commands ``process``, ``info`` and ``examples`` print."""
+    layout = Layout.under(scratch_path(spark, "quick-start"))
+    summary = process(spark, table_path(data_dir, CURRENT), layout).summary
+    stored, examples = together(spark, lambda: inventory(spark, layout), lambda: example_tables(spark, layout))
+
+    def listed(figures: dict[str, int]) -> DataFrame:
+        rows = [(place, *figure) for place, figure in enumerate(figures.items(), start=1)]
+        return spark.createDataFrame(rows, "position int, label string, value long")
+
+    wages = numbered(examples["wages"], ["object_name"]).withColumnRenamed("object_name", "label")
+    year_columns = {int(name.removeprefix("y")): F.col(name) for name in wages.columns[2:]}
+    years = F.array(*(F.struct(F.lit(year), mean.alias("value")) for year, mean in year_columns.items()))
+    sample = stored.where(F.col("label") == "Sample").select(F.lit(1), "name", "row_count")
+    parts = {
+        "wages": wages.select("position", "label", F.inline(years.cast("array<struct<year: int, value: double>>"))),
+        "input": listed({"rows": summary.rows, "columns": summary.columns}),
+        "status": listed(summary.statuses),
+        "sample": sample.toDF("position", "label", "value"),
+        "sections": examples["sections"].withColumnsRenamed({"section": "label", "valid_rows": "value"}),
+    }
+    return union_all(rows.select(F.lit(part).alias("part"), "*") for part, rows in parts.items())
+
+
+QUICK_START_REPORT_SQL = f"""
+WITH wages AS (
+    FROM {sql.VALID_ROWS} WHERE {sql.IS_DISTRICT} AND {sql.IS_WAGE} AND object_name IS NOT NULL AND year IS NOT NULL
+), grid AS (
+    SELECT object_name, row_number() OVER (ORDER BY object_name)::INT AS position,
+           unnest((SELECT list(DISTINCT year) FROM wages WHERE year >= 2015)) AS year
+    FROM (SELECT DISTINCT object_name FROM wages)
 )
+SELECT 'wages' AS part, position, object_name AS label, year, round_even(avg(indicator_value), 0) AS value
+FROM grid LEFT JOIN wages USING (object_name, year) GROUP BY ALL
+UNION ALL SELECT 'input', 1, 'rows', NULL, count(*) FROM raw_observations
+UNION ALL SELECT 'input', 2, 'columns', NULL, count(*) FROM (DESCRIBE raw_observations) WHERE column_name <> 'row_id'
+UNION ALL SELECT 'status', position, value_status, NULL, row_count FROM ({STATUS_COUNTS_SQL})
+UNION ALL SELECT 'sample', 1, 'sample_1000', NULL, least(coalesce(sum(quota), 0), 1000) FROM ({SAMPLE_QUOTAS_SQL})
+UNION ALL SELECT 'sections', position, section, NULL, valid_rows FROM ({SECTION_VALID_COUNTS_SQL})
+"""
 
 
 def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +116,7 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = Layout.under(scratch_path(spark, "inventory"))
     store = partial(store_dimension, store_labelled(labelled(spark, data_dir), layout), layout)
     together(spark, *(partial(store, name) for name in DIMENSIONS))
-    return inventory(spark, layout)
+    return inventory(spark, layout).drop("name")
 
 
 def export_parquet_codecs(spark: SparkSession, data_dir: str) -> DataFrame:

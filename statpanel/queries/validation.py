@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.jobs.intake import quarantine_rows
+from statpanel.jobs.intake import quarantine_rows, report_to_senders
 from statpanel.jobs.process import store_labelled, store_sample
 from statpanel.jobs.validate import Validation, validate, validate_path, validate_stored
 from statpanel.model import LABELLED_COLUMNS
 from statpanel.operators import checks
 from statpanel.operators.checks import Expectations, Policy
 from statpanel.operators.issues import triage
+from statpanel.plans.concurrency import together
 from statpanel.plans.joins import union_all
 from statpanel.plans.staging import scratch_path
 from statpanel.queries import sql
@@ -25,6 +26,7 @@ GATE_POLICIES = {
     ),
 }
 
+_VERDICT = ("check_name", "status", "offenders")
 _UNKNOWN_STATUS = "coalesce(value_status NOT IN ('ok', 'no_data', 'hidden'), true)"
 _LEAKS = "value_status = 'ok' AND indicator_value IN (-99999999, -77777777)"
 
@@ -163,11 +165,18 @@ CHECK_YEAR_RANGE_SQL = _one_check_sql(4)
 
 
 def check_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether any sentinel passes for a real value."""
-    return _one_check(spark, data_dir, checks.sentinel_check)
+    """Whether any sentinel passes for a real value, in the labelled release and under the senders' own labels."""
+    tables = {CURRENT: labelled(spark, data_dir), SUBMITTED: table(spark, data_dir, SUBMITTED)}
+    return union_all(
+        checks.run_checks(rows, suite=[checks.sentinel_check]).select(F.lit(name).alias("table_name"), *_VERDICT)
+        for name, rows in tables.items()
+    )
 
 
-CHECK_SENTINELS_SQL = _one_check_sql(5)
+CHECK_SENTINELS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, check_name, status, offenders FROM {_checks_sql(rows)} WHERE position = 5"
+    for name, rows in ((CURRENT, sql.labelled()), (SUBMITTED, SUBMITTED))
+)
 
 
 def check_duplicate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,6 +242,40 @@ GROUP BY source
 """
 
 
+def sender_findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the submitted table, write a report that tells each sender what to fix, and return its findings."""
+    root = scratch_path(spark, "findings")
+    findings, _ = together(
+        spark,
+        lambda: report_to_senders(release(spark, data_dir, SUBMITTED), f"{root}/senders.md"),
+        lambda: validate_path(spark, table_path(data_dir, SUBMITTED), f"{root}/report.md"),
+    )
+    return findings
+
+
+SENDER_FINDINGS_REPORT_SQL = f"""
+WITH offences AS (
+    SELECT source, 'unknown_status' AS finding, value_status AS item, 'fail' AS severity, row_id
+    FROM submitted_observations WHERE {_UNKNOWN_STATUS}
+    UNION ALL
+    SELECT source, 'sentinel_leak', indicator_value::BIGINT::TEXT, 'fail', row_id
+    FROM submitted_observations WHERE {_LEAKS}
+    UNION ALL
+    SELECT sender, 'null_column', item, 'warn', row_id
+    FROM (UNPIVOT (SELECT row_id, source AS sender, COLUMNS(* EXCLUDE (row_id, indicator_value)) IS NULL
+                   FROM submitted_observations)
+          ON COLUMNS(* EXCLUDE (row_id, sender)) INTO NAME item VALUE is_null)
+    WHERE is_null
+    UNION ALL
+    SELECT source, 'duplicate_key', indicator_code, 'warn', row_id
+    FROM submitted_observations QUALIFY count(*) OVER (PARTITION BY source, {sql.NATURAL_KEY}) > 1
+)
+SELECT source, finding, item, severity, count(*) AS row_count, min(row_id) AS first_row_id,
+       bool_or(severity = 'fail') OVER (PARTITION BY source) AS rejected
+FROM offences GROUP BY source, finding, item, severity
+"""
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the two releases and the submitted table may be published under each of the gate policies."""
     tables = {
@@ -330,4 +373,4 @@ def _with_verdict(validation: Validation) -> DataFrame:
 
 
 def _one_check(spark: SparkSession, data_dir: str, check: checks.CheckBuilder) -> DataFrame:
-    return checks.run_checks(labelled(spark, data_dir), suite=[check]).select("check_name", "status", "offenders")
+    return checks.run_checks(labelled(spark, data_dir), suite=[check]).select(*_VERDICT)

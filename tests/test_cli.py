@@ -1,7 +1,8 @@
 import pytest
 
 from statpanel.cli import BAD_INPUT, DONE, REJECTED, main
-from tests.building import RAW, row, write
+from statpanel.model import DISTRICT, HIDDEN_VALUE
+from tests.building import LABELLED, RAW, row, write
 
 PRODUCT = "Валовой региональный продукт"
 
@@ -36,11 +37,32 @@ def test_a_published_release_can_be_explored(run, raw, tmp_path):
     assert run("info", "--published", root)[0] == BAD_INPUT
     assert run("publish", raw, "--name", "v1", "--to", root)[0] == DONE
     assert PRODUCT in run("search", "ВАЛОВОЙ", "--published", root)[1]
-    assert "Северная область|2024|1" in run("examples", "--published", root)[1]
+    assert run("search", "(", "--published", root)[0] == BAD_INPUT
+    assert "|1   |Северная область|2024|" in run("examples", "--published", root)[1]
+    assert run("audit", "--published", root, "--findings", tmp_path / "findings")[0] == DONE
     assert "Full dataset|true" in run("info", "--published", root)[1]
 
 
-def test_a_query_can_be_written_to_a_new_folder(run, spark, data_dirs, tmp_path):
-    command = ["query", "top_latest_first", data_dirs["ordinary"], "--output", tmp_path / "top"]
+def test_the_quick_start_reports_the_input_the_sample_wages_by_year_and_ranked_sections(run, tmp_path):
+    wage = {"name": "Среднемесячная заработная плата", "level": DISTRICT, "place": "Округ", "section": "Труд"}
+    wages = [row(year=2015, value=10.0, **wage), row(year=2017, value=12.0, **wage)]
+    observations = [*wages, row(), row(value=HIDDEN_VALUE)]
+    places = ["--processed-dir", tmp_path / "p", "--samples-dir", tmp_path / "s"]
+    printed = run("process", write(tmp_path / "wages.parquet", observations), *places, "--sample-size", 7)[1]
+    assert printed == "Read 4 rows of 14 columns\nok: 3\nhidden: 1\n"
+    assert "sample_7" in run("info", *places)[1]
+    examples = run("examples", *places)[1].replace(" ", "")
+    assert "|object_name|y2015|y2017|" in examples and "|Округ|10.0|12.0|" in examples
+    assert "|Труд|2|1|\n|Население|1|2|" in examples
+
+
+def test_findings_reject_a_table_with_a_failing_sender(run, tmp_path):
+    for status, code in (("ok", DONE), ("fine", REJECTED)):
+        table = write(tmp_path / f"{status}.parquet", [row(status=status)], LABELLED)
+        assert run("findings", table, "--report", tmp_path / "findings.md")[0] == code
+
+
+def test_a_query_can_be_written_to_a_new_folder(run, spark, ordinary_dir, tmp_path):
+    command = ["query", "top_latest_first", ordinary_dir, "--output", tmp_path / "top"]
     assert [run(*command)[0] for _ in range(2)] == [DONE, BAD_INPUT]
     assert spark.read.parquet(f"{tmp_path}/top").count() == 10

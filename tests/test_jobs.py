@@ -5,15 +5,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from statpanel.jobs import maintain, publish
+from statpanel.jobs.audit import audit
 from statpanel.jobs.explore import search_catalogue, standard_analyses
-from statpanel.jobs.intake import load_records, quarantine_rows
-from statpanel.jobs.process import ProcessOptions, process
+from statpanel.jobs.intake import load_records, quarantine_rows, report_to_senders
+from statpanel.jobs.migrate import migrate_release
+from statpanel.jobs.process import InputSummary, ProcessOptions, process, store_labelled
 from statpanel.jobs.validate import validate, validate_path, validate_stored
-from statpanel.model import HIDDEN_VALUE, OBSERVATION_COLUMNS
+from statpanel.model import HIDDEN_VALUE, LABELLED_COLUMNS, OBSERVATION_COLUMNS
 from statpanel.operators.checks import Expectations
-from statpanel.sources.layout import FULL, Layout
+from statpanel.operators.identity import Release
+from statpanel.sources.layout import FULL, Layout, inventory
 from statpanel.sources.versions import VersionedFolder
-from tests.building import LABELLED, RAW, columns, frame, row, write
+from tests.building import LABELLED, NAN, RAW, columns, frame, row, write
 from tests.comparing import rows
 
 SMALL_SAMPLE = ProcessOptions(sample_size=3)
@@ -51,7 +54,8 @@ def test_resuming_writes_only_what_is_unfinished_damaged_or_outdated(spark, tmp_
     raw = write(tmp_path / "raw.parquet", [row(), row()])
 
     def resume(options=SMALL_SAMPLE):
-        return {(output.role, output.file_format) for output in process(spark, raw, layout, options, resume=True)}
+        written = process(spark, raw, layout, options, resume=True).written
+        return {(output.role, output.file_format) for output in written}
 
     with pytest.raises(InterruptedError):
         process(spark, raw, layout, SMALL_SAMPLE, after_step=stop)
@@ -74,6 +78,73 @@ def test_resuming_writes_only_what_is_unfinished_damaged_or_outdated(spark, tmp_
     assert rows(layout.read(spark, "catalogue"), "indicator_code") == [("K2",)]
 
 
+def test_outputs_left_over_from_an_earlier_input_are_never_taken_for_the_new_one(spark, tmp_path):
+    layout, report = Layout.under(str(tmp_path)), f"{tmp_path}/report.md"
+    good = write(tmp_path / "good.parquet", [row(value=HIDDEN_VALUE), row(), row(value=HIDDEN_VALUE)])
+    bad = write(tmp_path / "bad.parquet", [row(value=None)])
+    assert process(spark, good, layout, SMALL_SAMPLE).summary == InputSummary(3, 14, {"hidden": 2, "ok": 1})
+    with pytest.raises(InterruptedError):
+        process(spark, bad, layout, ProcessOptions(sample_size=5), after_step=stop)
+    assert rows(inventory(spark, layout).where("present"), "name") == [(FULL,)]
+    assert process(spark, bad, layout, ProcessOptions(sample_size=5), resume=True).summary is None
+    assert not validate_stored(spark, layout, report, Expectations(sample_mode=True)).passed
+    assert Path(layout.path("sample_3")).exists()
+
+
+def test_the_audit_finds_the_entries_that_no_longer_belong_and_changes_nothing(spark, tmp_path):
+    layout, findings = Layout.under(f"{tmp_path}/out"), f"{tmp_path}/findings"
+    unchanged = [row(value=NAN, comment=None), row(code=None)]
+    process(spark, write(tmp_path / "raw.parquet", [*unchanged, row(code="K2")]), layout, SMALL_SAMPLE)
+    assert audit(spark, layout, findings).consistent
+
+    store_labelled(frame(spark, [*unchanged, row(code="K2", name="Новое имя")], LABELLED), layout)
+    files = data_files(tmp_path / "out")
+    result = audit(spark, layout, findings)
+    assert not result.consistent and data_files(tmp_path / "out") == files
+    assert rows(result.summary) == [
+        ("catalogue", 3, 1, 1, False),
+        ("objects", 1, 0, 0, True),
+        ("sample", 3, 1, None, False),
+        ("sections", 1, 0, 0, True),
+    ]
+    assert "Новое имя" in result.findings.where("problem = 'missing'").first().entry
+    with pytest.raises(ValueError, match="among the audited"):
+        audit(spark, layout, layout.path("catalogue"))
+
+
+def test_migration_writes_one_row_per_cell_under_current_codes_and_names(spark, tmp_path):
+    editions = [("Свод, 2019", 1.0), ("Свод, 2021", 2.0), ("Свод, 2022", HIDDEN_VALUE)]
+    former = [row(code="old", place="Северный край", year=2005, source=source, value=x) for source, x in editions]
+    others = [row(code="old", place="Прежний округ", oktmo="00000000", year=2005), row(code=None)]
+    current = [*[row()] * 9, row(place="Опечатка"), *(row(place=name, oktmo="00000000") for name in "АБ")]
+    old = Release("old", frame(spark, [*former, *others]).drop("version_date"), own_codes=True)
+    done = migrate_release(old, [Release("new", frame(spark, current))], str(tmp_path), "2020-01-01")
+    assert done.release.columns == ["row_id", *LABELLED_COLUMNS]
+    assert rows(done.release, "row_id", "indicator_code", "object_name", "version_date") == [
+        (2, "K1", "Северная область", "2020-01-01"),
+        (4, "K1", "Прежний округ", "2020-01-01"),
+    ]
+    assert rows(done.set_aside, "row_id", "outcome") == [(1, "superseded"), (3, "superseded"), (5, "incomplete")]
+    assert rows(done.mapping, "legacy_code", "stable_code") == [("old", "K1")]
+    assert done.validation.passed and (tmp_path / "report.md").exists()
+
+
+def test_both_reports_name_the_labels_that_a_sender_has_to_fix(spark, tmp_path):
+    sent = [row(source="А", year=year, status=status) for year, status in enumerate(["OK ", "OK ", None])]
+    submitted = frame(spark, [*sent, row(source=None), row(source=None)], LABELLED)
+    assert rows(report_to_senders(submitted, f"{tmp_path}/senders.md")) == [
+        (None, "duplicate_key", "K1", "warn", 2, 4, False),
+        (None, "null_column", "source", "warn", 2, 4, False),
+        ("А", "null_column", "value_status", "warn", 1, 3, True),
+        ("А", "unknown_status", None, "fail", 1, 3, True),
+        ("А", "unknown_status", "OK ", "fail", 2, 1, True),
+    ]
+    senders = (tmp_path / "senders.md").read_text()
+    assert senders.index('## "А": rejected') < senders.index('| fail | unknown_status | "OK " | 2 | 1 |')
+    validate(submitted, "sent", f"{tmp_path}/report.md")
+    assert 'none of ok, no_data, hidden: "OK " (2), null (1) |' in (tmp_path / "report.md").read_text()
+
+
 def test_processing_refuses_a_missing_input_and_one_that_it_would_overwrite(spark, tmp_path):
     layout = Layout.under(str(tmp_path))
     with pytest.raises(FileNotFoundError):
@@ -140,6 +211,17 @@ def test_a_rejected_or_stopped_release_leaves_the_published_one_in_place(spark,
     assert all(Path(path).exists() for (path,) in rows(log, "report_path"))
 
 
+def test_a_stop_right_after_publishing_leaves_one_correct_log_entry(spark, tmp_path, monkeypatch):
+    root, commit = f"{tmp_path}/published", VersionedFolder.commit
+    raw = write(tmp_path / "raw.parquet", [row()])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(VersionedFolder, "commit", lambda *arguments, **notes: stop(commit(*arguments, **notes)))
+        publish.offer_release(spark, raw, "first", root, SMALL_SAMPLE)
+    assert rows(publish.change_log(spark, root), "release", "passed", "rows_grew") == [("first", True, None)]
+    assert publish.offer_release(spark, raw, "first", root, SMALL_SAMPLE).rows_grew is None
+    assert publish.change_log(spark, root).count() == 1
+
+
 def test_exploring_a_sample_without_the_standard_indicators_gives_only_sections(spark, tmp_path):
     layout = Layout.under(str(tmp_path))
     write(Path(layout.path("sample_1")), [row()], LABELLED)
