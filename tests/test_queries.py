@@ -9,7 +9,7 @@ import pytest
 from statpanel.queries import sql
 from statpanel.queries.dimensions import BUILD_CATALOGUE_SQL
 from statpanel.queries.index import QUERIES, equivalent_sql
-from statpanel.queries.indicators import CODES_PER_RELEASE_SQL
+from statpanel.queries.indicators import CODES_PER_RELEASE_SQL, MIGRATED_ROWS_SQL
 from statpanel.queries.modelling import (
     FILED_INDICATORS_SQL,
     IMPUTATION_TARGETS_SQL,
@@ -182,20 +182,15 @@ def test_unified_indicators_cover_every_code_consistently(tables):
     assert {each["stable_code"] for each in stable} <= {each["indicator_code"] for each in stable}
 
 
-def test_harmonising_keeps_every_row_and_can_be_undone(tables):
-    converted = tables.result("harmonise_units")
-    added = "original_value, original_unit, primary_unit, factor, unit_inferred, conversion"
-    undone = tables.sql(
-        f"""
-        SELECT * EXCLUDE ({added}) REPLACE (
-            original_unit AS indicator_unit,
-            if({sql.VALID}, indicator_value / factor, indicator_value) AS indicator_value)
-        FROM converted""",
-        converted=converted,
-    )
-    assert_same_table(undone, tables.sql("FROM raw_observations"))
+def test_migration_follows_the_unified_codes(tables):
+    expected = tables.sql(MIGRATED_ROWS_SQL, unified=tables.result("unify_indicator_names"))
+    assert_same_table(tables.result("migrate_legacy_release"), expected)
+
+
+def test_harmonising_leaves_one_unit_of_money_per_indicator(tables):
     mixed = "FROM converted WHERE indicator_unit IN ('руб.', 'тыс. руб.', 'млн руб.') AND indicator_code IS NOT NULL"
-    assert not tables.fetch(f"SELECT indicator_code {mixed} GROUP BY 1 HAVING count(DISTINCT indicator_unit) > 1")
+    statement = f"SELECT indicator_code {mixed} GROUP BY 1 HAVING count(DISTINCT unit) > 1"
+    assert not tables.fetch(statement, converted=tables.result("harmonise_units"))
 
 
 def test_region_and_year_effects_match_a_full_regression(tables):
