@@ -38,8 +38,8 @@ def test_processing_writes_ordered_dimensions_and_a_short_preview(spark, tmp_pat
     layout = Layout.under(str(tmp_path))
     filing = [("K2", "А"), (None, "Б"), ("K1", "Б"), ("K1", "Б")]
     observations = [row(code=code, section=section, name="я" * 61) for code, section in filing]
-    written = process(spark, write(tmp_path / "raw.parquet", observations), layout, ProcessOptions(3, gzip_csv=False))
-    assert len(written) == 10
+    result = process(spark, write(tmp_path / "raw.parquet", observations), layout, ProcessOptions(3, gzip_csv=False))
+    assert len(result.written) == 10
     assert not Path(layout.path(FULL, "csv_gz")).exists()
     codes = [line.split(";")[0] for line in csv_lines(layout.path("catalogue", "csv"))]
     assert codes == ["indicator_code", "K1", "K2", ""]
