@@ -14,12 +14,14 @@ class Evidence:
 
     The longest common subsequence of terms is taken between the item and a window of the text that is ``stretch``
     times as long. It has to cover ``share_alone`` of the item, or ``share_with_answer`` if the item's answer stands
-    nearby too. Fewer than ``min_terms`` common terms prove nothing, so shorter items are never reported.
+    nearby too. Fewer than ``min_terms`` common terms prove nothing, so shorter items are never reported. An
+    unbroken quotation of ``excerpt_terms`` terms is a leak however long the item is.
     """
 
     share_alone: float = 0.6
     share_with_answer: float = 0.4
     min_terms: int = 6
+    excerpt_terms: int = 20
     stretch: float = 1.5
 
 
@@ -35,6 +37,7 @@ class Item:
         for place, term in enumerate(terms):
             places[term] |= 1 << place
         self._places = dict(places)
+        self._terms = list(terms)
 
     def common_subsequence(self, terms: Sequence[int]) -> int:
         """The length of the longest common subsequence, by the bit-parallel method of Crochemore et al. (2001)."""
@@ -48,10 +51,11 @@ class Item:
         """The share of the item that the terms restate and whether they give its answer, if that proves a leak."""
         evidence = self._evidence
         ceiling = self.common_subsequence(terms)
-        if ceiling < self._needed(min(evidence.share_alone, evidence.share_with_answer)):
+        quoted = ceiling >= evidence.excerpt_terms and _share_a_run(self._terms, terms, evidence.excerpt_terms)
+        if not quoted and ceiling < self._needed(min(evidence.share_alone, evidence.share_with_answer)):
             return None
-        answered = self._answered_in(terms)
-        needed = self._needed(evidence.share_with_answer if answered else evidence.share_alone)
+        answered = _share_a_run(self.answer, terms, len(self.answer))
+        needed = 1 if quoted else self._needed(evidence.share_with_answer if answered else evidence.share_alone)
 
         # The best window begins at a term of the item, and has at most as many in common as it has terms of the item.
         starts = np.flatnonzero([term in self._places for term in terms])
@@ -66,8 +70,8 @@ class Item:
     def _needed(self, share: float) -> int:
         return max(math.ceil(round(share * self.size, 9)), self._evidence.min_terms, 1)
 
-    def _answered_in(self, terms: list[int]) -> bool:
-        size = len(self.answer)
-        return size > 0 and any(
-            term == self.answer[0] and terms[at : at + size] == self.answer for at, term in enumerate(terms)
-        )
+
+def _share_a_run(one: list[int], other: list[int], length: int) -> bool:
+    """Whether some ``length`` terms follow each other in both; never for a length of 0."""
+    runs = [zip(*(terms[ahead:] for ahead in range(length))) for terms in (one, other)]
+    return not set(runs[0]).isdisjoint(runs[1])
