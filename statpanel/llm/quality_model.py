@@ -21,7 +21,7 @@ from pyspark.sql.types import NumericType
 from statpanel.functions.columns import named
 from statpanel.llm.frames import group_of, sum_over_parts
 from statpanel.llm.words import Words, chunks, hash_ngrams, scramble, split_words
-from statpanel.plans.staging import spool
+from statpanel.plans.staging import checkpoint, spool
 
 # A statistic between 0 and 1 switches on one feature for each of these steps that it exceeds.
 _STEPS = np.array([0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.75, 0.9])
@@ -100,7 +100,7 @@ def train_quality_model(
         .limit(training.max_examples)
     )
     texts = docs.select("doc_id", "text", _metadata_hashes(docs, metadata).alias("metadata"))
-    examples = spool(texts.join(F.broadcast(chosen), "doc_id").distinct().withColumn("draw", draw))
+    examples = spool(texts.join(F.broadcast(checkpoint(chosen)), "doc_id").distinct().withColumn("draw", draw))
     n_parts = math.ceil(examples.count() / training.part_examples)
 
     parameters = np.zeros((1 + training.factors, _RESERVED_SLOTS + training.slots), np.float32)
