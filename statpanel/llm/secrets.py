@@ -3,28 +3,26 @@
 The forest is trained on findings that people have labelled, and is applied in the scan itself, without a shuffle.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from statpanel.functions.columns import named
 from statpanel.llm.frames import most_frequent
 from statpanel.llm.secret_candidates import CONTEXT_CHARS, LONGEST_WORD, candidate_features, candidate_spans
-from statpanel.llm.words import chunks, per_text
+from statpanel.llm.words import chunks
 from statpanel.plans.staging import checkpoint, scratch_path
 
 _EVIDENCE = ("value", "before", "after", "path")
-_CANDIDATE = pa.struct(
-    {"start": pa.int64(), "end": pa.int64(), "value": pa.string(), "before": pa.string(), "after": pa.string()}
-)
-_CANDIDATES = "array<struct<start: long, end: long, value: string, before: string, after: string>>"
+_CANDIDATE = pa.schema(dict.fromkeys(["doc_id", "start", "end"], pa.int64()) | dict.fromkeys(_EVIDENCE, pa.string()))
 
 # Words of placeholders and identifiers, which belong in the dictionary even if the corpus lacks them.
 _CODE_WORDS = frozenset(
@@ -60,19 +58,7 @@ def secret_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
     A row has ``doc_id``, ``start`` and the exclusive ``end`` in characters from 0, the ``value``, the text ``before``
     and ``after`` it, and the ``path`` of the document, taken from the column of that name if one is given.
     """
-
-    def find(texts: list[bytes]) -> pa.ListArray:
-        found = [
-            [
-                (at, end, text[at:end], text[max(at - CONTEXT_CHARS, 0) : at], text[end : end + CONTEXT_CHARS])
-                for at, end in candidate_spans(text)
-            ]
-            for text in (encoded.decode(errors="replace") for encoded in texts)
-        ]
-        return pa.array(found, pa.list_(_CANDIDATE))
-
-    place = (named(path) if path else F.lit(None)).cast("string")
-    return docs.select("doc_id", F.inline(per_text(find, _CANDIDATES)("text")), place.alias("path"))
+    return _texts(docs, path).mapInArrow(_find_candidates, from_arrow_schema(_CANDIDATE))
 
 
 def train_secret_filter(
@@ -103,11 +89,8 @@ def train_secret_filter(
 
 
 def rate_candidates(candidates: DataFrame, model: SecretFilter) -> DataFrame:
-    """The candidates with ``probability``: the forest's belief that each is a real credential."""
-    own = [named(name) for name in candidates.drop("probability").columns]
-    featured = candidates.select(F.struct(*own).alias("candidate"), _features(model.dictionary).alias("features"))
-    of_secret = vector_to_array("probability")[1]
-    return model.forest.transform(featured).select("candidate.*", of_secret.alias("probability"))
+    """The evidence of each candidate with ``probability``: the forest's belief that it is a real credential."""
+    return _rated(candidates.select(*_EVIDENCE, _features(model.dictionary).alias("features")), model)
 
 
 def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None, threshold: float = 0.5) -> DataFrame:
@@ -119,26 +102,64 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None,
     Null and empty texts have no findings, and neither has an empty table. Rows with a null or repeated id or a
     null path are scanned like any other.
     """
-    rated = rate_candidates(secret_candidates(docs, path), model).where(F.col("probability") >= threshold)
+    dictionary, features = model.dictionary, pa.field("features", pa.list_(pa.float64()))
+
+    # Finding and describing share one pass, and so one Python worker per task.
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in _find_candidates(batches):
+            yield found.append_column(features, _feature_lists(dictionary, *(found[name] for name in _EVIDENCE)))
+
+    described = _texts(docs, path).mapInArrow(describe, from_arrow_schema(_CANDIDATE.append(features)))
+    rated = _rated(described.withColumn("features", array_to_vector("features")), model)
     shown = F.least(F.floor(F.length("value") / 10), F.lit(4)).cast("int")
     hint = F.concat(F.left("value", shown), F.lit("…"))
-    return rated.select("doc_id", "start", "end", hint.alias("hint"), "probability")
+    likely = rated.where(F.col("probability") >= threshold)
+    return likely.select("doc_id", "start", "end", hint.alias("hint"), "probability")
+
+
+def _rated(featured: DataFrame, model: SecretFilter) -> DataFrame:
+    of_secret = vector_to_array("probability")[1].alias("probability")
+    return model.forest.transform(featured).select(*featured.drop("features").columns, of_secret)
+
+
+def _texts(docs: DataFrame, path: str | None) -> DataFrame:
+    place = (named(path) if path else F.lit(None)).cast("string")
+    return docs.select(F.col("doc_id").cast("long"), "text", place.alias("path"))
+
+
+def _find_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        origins = zip(batch["doc_id"].to_pylist(), batch["path"].to_pylist())
+        for texts in chunks(batch["text"]):
+            found = [
+                (doc_id, start, end, *_with_context(text, start, end), path)
+                for text, (doc_id, path) in zip((encoded.decode(errors="replace") for encoded in texts), origins)
+                for start, end in candidate_spans(text)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_CANDIDATE)))
+
+
+def _with_context(text: str, start: int, end: int) -> tuple[str, str, str]:
+    return text[start:end], text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
 
 
 def _features(dictionary: frozenset[str]) -> Column:
     def compute(value: pa.Array, before: pa.Array, after: pa.Array, path: pa.Array) -> pa.Array:
-        rows = zip(*(column.fill_null("").to_pylist() for column in (value, before, after, path)))
-        return pa.array([np.array(candidate_features(*row, dictionary), float) for row in rows], pa.list_(pa.float64()))
+        return _feature_lists(dictionary, value, before, after, path)
 
     return array_to_vector(F.arrow_udf(compute, "array<double>")(*_EVIDENCE))
 
 
+def _feature_lists(dictionary: frozenset[str], *evidence: pa.Array) -> pa.ListArray:
+    rows = zip(*(column.fill_null("").to_pylist() for column in evidence))
+    return pa.array([np.array(candidate_features(*row, dictionary), float) for row in rows], pa.list_(pa.float64()))
+
+
 def _count_plain_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words that consist of three or more ASCII letters, in lower case, with their counts in each batch."""
     for batch in batches:
-        runs = (pa.array(texts, pa.binary()).view(pa.string()) for texts in chunks(batch["text"]))
-        written = [pc.ascii_split_whitespace(run) for run in runs]
-        words, counts = pc.value_counts(pc.list_flatten(pa.chunked_array(written))).flatten()
-        lengths = pc.binary_length(words).to_numpy()
-        plain = pc.and_(pc.ascii_is_alpha(words), pa.array((lengths >= 3) & (lengths <= LONGEST_WORD)))
-        yield pa.record_batch({"word": pc.ascii_lower(words), "count": counts}).filter(plain)
+        counts = Counter()
+        for texts in chunks(batch["text"]):
+            counts.update(filter(bytes.isalpha, b" ".join(texts).lower().split()))
+        words = [word for word in counts if 3 <= len(word) <= LONGEST_WORD]
+        yield pa.record_batch({"word": pa.array(words, pa.string()), "count": pa.array(map(counts.get, words), "i8")})

@@ -4,10 +4,9 @@ import string
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from statpanel.llm.secret_candidates import candidate_spans, dictionary_coverage
-from statpanel.llm.secrets import SecretTraining, rate_candidates, scan_secrets, train_secret_filter
+from statpanel.llm.secrets import SecretTraining, rate_candidates, scan_secrets, secret_candidates, train_secret_filter
 from tests.comparing import plan_of, rows
 from tests.llm.corpus import corpus, prose
 
@@ -58,8 +57,15 @@ def test_coverage_counts_the_characters_of_known_words():
 
 
 def test_held_out_findings_are_told_apart_by_value_neighbours_and_path(spark, model):
-    rated = rate_candidates(spark.createDataFrame([*map(labelled, range(5000, 5500))], FINDING), model)
-    assert rated.where((F.col("probability") >= 0.5) == F.col("is_secret")).count() >= 490
+    held_out = {finding[:4]: finding[4] for finding in map(labelled, range(5000, 5500))}
+    rated = rate_candidates(spark.createDataFrame([(*evidence, None) for evidence in held_out], FINDING), model)
+    assert sum((row.probability >= 0.5) == held_out[row[:4]] for row in rated.collect()) >= 490
+
+
+def test_candidates_come_with_their_context_and_path_for_labelling(spark):
+    docs = corpus(spark, [(1, None), (2, f"{'é' * 60} {token(1)} end", "a.py")])
+    expected = (2, 61, 61 + len(token(1)), token(1), "é" * 47 + " ", " end", "a.py")
+    assert rows(secret_candidates(docs, "source")) == [expected]
 
 
 def test_a_scan_reports_real_secrets_by_character_without_revealing_them(spark, model):
