@@ -30,6 +30,14 @@ def uniform_draw(*parts: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*parts), 12) + 0.5) / float(1 << 52)
 
 
+def bounded_sample(rows: DataFrame, total: int, at_most: int, draw: Column) -> DataFrame:
+    """Of about ``total`` rows, the ``at_most`` with the smallest ``uniform_draw``.
+
+    Draws that are far too large to win are dropped in the scan, so the final choice does not grow with the table.
+    """
+    return rows.where(draw * total < (math.sqrt(at_most) + 3) ** 2).orderBy(draw).limit(at_most)
+
+
 def row_hash(rows: DataFrame) -> Column:
     """A hash of all values of a row. Nested values enter as text, because maps cannot be hashed."""
     plain = (StringType, NumericType)

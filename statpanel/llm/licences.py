@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statpanel.llm.frames import bounded_sample, uniform_draw
 from statpanel.llm.licence_notices import NOTICES, ORDINARY_USES, OTHER_NOTICES, POSTSCRIPTS, PREAMBLES
 from statpanel.llm.words import hash_ngrams, per_text, split_terms
 
@@ -143,8 +144,9 @@ def _plain_paragraphs(docs: DataFrame, training: LicenceTraining) -> list[str]:
     """A bounded sample of short paragraphs that do not speak of licences, at most one from a document."""
     lines = F.split("text", "\n")
     line = F.get(lines, F.pmod(F.octet_length("text"), F.size(lines)))
-    short = docs.select(line.alias("line")).where(F.length("line").between(1, _EXAMPLE_CHARS))
-    drawn = short.orderBy(F.xxhash64("line", F.lit(training.seed))).limit(training.max_plain_examples)
+    short = docs.select("doc_id", line.alias("line")).where(F.length("line").between(1, _EXAMPLE_CHARS))
+    draw = uniform_draw("doc_id", F.lit(training.seed))
+    drawn = bounded_sample(short, docs.count(), training.max_plain_examples, draw)
     return sorted({row.line for row in drawn.collect() if not re.search(_LICENCE_CUES, row.line)})
 
 
