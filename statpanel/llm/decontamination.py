@@ -5,7 +5,8 @@ space, in which every passage of every document is compared by cosine with every
 each hit, the longest common subsequence and the item's answer decide. The search is one scan without a shuffle.
 
 A benchmark has the columns ``item_id`` and ``text``, and may have ``answer``. An item without an answer is taken as a
-completion task, whose answer is its last three terms. Case and punctuation never matter.
+completion task, whose answer is its last three terms. An item of more than 512 words is matched section by section.
+Case and punctuation never matter.
 """
 
 import math
@@ -26,6 +27,7 @@ from statpanel.plans.joins import union_all
 from statpanel.plans.staging import spool
 
 _CLOSING_TERMS = 3
+_SECTION_WORDS = 512
 _PASSAGES_PER_PART = 8192
 
 _LEAK = pa.struct(
@@ -93,9 +95,7 @@ def drop_leaks(
 
 def _searches(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, evidence: Evidence) -> list[Column]:
     """For each block of the benchmark, a column with the leaks of its items in ``text``."""
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
-    items = spool(items.where(F.length("text") > 0).distinct())
+    items = spool(_sections(benchmark).distinct())
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
     blocks = math.ceil(size / retrieval.block_bytes)
 
@@ -111,6 +111,18 @@ def _searches(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, evide
     return searches or [F.array().cast(_LEAKS)]
 
 
+def _sections(benchmark: DataFrame) -> DataFrame:
+    """The items that have a text, with the long ones cut into sections of equal length."""
+    answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string")
+    items = benchmark.where(F.length("text") > 0).select(
+        F.col("item_id").cast("long"), F.split("text", r"\s+").alias("words"), answer.alias("answer")
+    )
+    size = F.size("words")
+    width = F.ceil(size / F.ceil(size / _SECTION_WORDS)).cast("int")
+    texts = F.transform(F.sequence(F.lit(1), size, width), lambda at: F.array_join(F.slice("words", at, width), " "))
+    return items.select("item_id", F.explode(texts).alias("text"), "answer")
+
+
 def _fitting_sample(docs: DataFrame, n_passages: int, retrieval: Retrieval) -> DataFrame:
     """Distinct texts with about ``fit_passages`` passages and a total mass of about 1, dealt into parts."""
     wanted = max(min(retrieval.fit_passages, n_passages), 1)

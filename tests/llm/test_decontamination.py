@@ -97,8 +97,8 @@ def test_a_loose_paraphrase_counts_only_with_the_answer_and_shuffled_words_never
 
 
 def test_an_unbroken_excerpt_of_a_long_item_is_a_leak_and_a_short_phrase_is_not(spark):
-    item = prose("essay", 400).split()
-    excerpts = [item[start : start + 24] for start in range(0, 360, 18)] + [item[100:112]]
+    item = prose("essay", 15_000).split()
+    excerpts = [*(item[start : start + 24] for start in range(0, 342, 18)), item[-60:], item[100:112]]
     texts = [" ".join([prose(n, 50 + n), *excerpt, prose(n + 0.5, 50)]) for n, excerpt in enumerate(excerpts)]
     leaks = find_leaks(corpus(spark, texts), benchmark_of(spark, [(1, " ".join(item))]))
     assert rows(leaks.where("NOT contaminated"), "doc_id") == [(20,)]
