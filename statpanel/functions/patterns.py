@@ -32,7 +32,7 @@ _POSIX_CLASSES = {
 _FORMS = re.compile(
     r"""
       \(\?(?:P?<|')(?P<group>\w+)[>']
-    | (?:\(\?P=|\\k[<'{])(?P<reference>\w+)[)>'}]
+    | (?:\(\?P=|\\k[<'{])(?P<backreference>\w+)[)>'}]
     | (?P<comment>\(\?\#[^)]*\))
     | (?P<opening>\[\^?+)(?P<members>\]?+(?:\[:\^?[a-z]+:\]|\\.|[^\]])*+)\]
     | \{,(?P<at_most>[0-9]+)\}
@@ -69,8 +69,8 @@ def _respell(form: re.Match) -> str:
     match form.lastgroup:
         case "group":
             return f"(?<g{form['group'].encode().hex()}>"
-        case "reference":
-            return rf"\k<g{form['reference'].encode().hex()}>"
+        case "backreference":
+            return rf"\k<g{form['backreference'].encode().hex()}>"
         case "comment":
             return ""
         case "members":
