@@ -6,7 +6,13 @@ from random import Random
 import pytest
 
 from statpanel.llm.secret_candidates import candidate_spans, dictionary_coverage
-from statpanel.llm.secrets import SecretTraining, rate_candidates, scan_secrets, secret_candidates, train_secret_filter
+from statpanel.llm.secret_scan import (
+    SecretTraining,
+    rate_candidates,
+    scan_secrets,
+    secret_candidates,
+    train_secret_filter,
+)
 from tests.comparing import plan_of, rows
 from tests.llm.corpus import corpus, prose
 
