@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from statpanel.functions.columns import named
-from statpanel.llm.frames import group_of, sum_over_parts
+from statpanel.llm.frames import bounded_sample, group_of, sum_over_parts, uniform_draw
 from statpanel.llm.words import Words, chunks, hash_ngrams, scramble, split_words
 from statpanel.plans.staging import checkpoint, spool
 
@@ -90,17 +90,16 @@ def train_quality_model(
     ignored, several labels of one id are averaged, and repeated rows count once. With nothing to learn from, the model
     scores every text 0.5. The result does not depend on how the tables are partitioned.
     """
-    draw = F.xxhash64("doc_id", F.lit(training.seed))
-    chosen = (
+    draw = uniform_draw("doc_id", F.lit(training.seed))
+    usable = spool(
         labels.where(F.col("label").cast("double").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(F.col("label").cast("double")).alias("label"))
         .join(docs.select("doc_id"), "doc_id", "semi")
-        .orderBy(draw, "doc_id")
-        .limit(training.max_examples)
     )
+    chosen = checkpoint(bounded_sample(usable, usable.count(), training.max_examples, draw))
     texts = docs.select("doc_id", "text", _metadata_hashes(docs, metadata).alias("metadata"))
-    examples = spool(texts.join(F.broadcast(checkpoint(chosen)), "doc_id").distinct().withColumn("draw", draw))
+    examples = spool(texts.join(F.broadcast(chosen), "doc_id").distinct().withColumn("draw", draw))
     n_parts = math.ceil(examples.count() / training.part_examples)
 
     parameters = np.zeros((1 + training.factors, _RESERVED_SLOTS + training.slots), np.float32)
