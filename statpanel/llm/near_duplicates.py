@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from statpanel.functions.columns import named
 from statpanel.llm.frames import group_of, spare_name
+from statpanel.llm.linking import merge_groups
 from statpanel.llm.minhash import Similarity, neighbourhoods, signature
 from statpanel.llm.overlap import confirm_links, may_link_outside
-from statpanel.plans.components import component_roots
 from statpanel.plans.joins import lookup
-from statpanel.plans.staging import spool
+from statpanel.plans.staging import spool, stage
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ def drop_near_duplicates(
 
 
 def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
-    """Each document (``high``) that is linked to a smaller one, with the smallest (``low``)."""
+    """Each ``doc_id`` that is linked to another, with its ``component``."""
     sets = spool(
         signed.groupBy("fingerprint", "half_keys").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
@@ -87,10 +87,11 @@ def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity, blo
     copy_links = lookup(signed.select("doc_id", "fingerprint"), copied, ["fingerprint"]).drop("fingerprint")
 
     neighbours = neighbourhoods(sets)
-    candidates = spool(texts.join(_homes(neighbours), "doc_id").withColumn("share", block.share(F.col("text"))))
+    candidates = texts.join(_homes(neighbours), "doc_id").distinct()
+    candidates = spool(candidates.withColumn("share", block.share(F.col("text"))))
     split_homes = candidates.groupBy("home").agg(F.ceil(F.sum("share")).alias("cells")).where(F.col("cells") > 2)
     housed = lookup(candidates, split_homes, ["home"], "left").fillna({"cells": 1})
-    components = component_roots(confirm_links(_home_cells(housed), similarity).union(copy_links))
+    components = spool(merge_groups(confirm_links(_home_cells(housed), similarity).union(copy_links)))
 
     members = spool(_with_component(housed.drop("text"), components))
     still_open = spool(_open_neighbourhoods(neighbours, members))
@@ -99,24 +100,19 @@ def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity, blo
     in_doubt = spool(candidates.join(still_open.select("doc_id", "component").distinct(), "doc_id"))
     undecided = spool(members.join(may_link_outside(in_doubt, similarity), "doc_id", "semi"))
     cells = _block_pairs(still_open, _blocks(undecided), in_doubt.select("doc_id", "text"))
-    return component_roots(_between_components(confirm_links(cells, similarity), components).union(components))
+    return merge_groups(confirm_links(cells, similarity).union(components))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    joined = rows.join(components, "doc_id", "left")
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _between_components(links: DataFrame, components: DataFrame) -> DataFrame:
-    """Move both ends of the links to their components, so that those within one add nothing."""
-    half_moved = _with_component(links, components).select("partner", "component").toDF("doc_id", "other")
-    return _with_component(half_moved, components).select("component", "other")
-
-
 def _homes(neighbours: DataFrame) -> DataFrame:
     """The ``home`` of each candidate: the smallest bucket mate of its smallest bucket mate."""
-    nearest = spool(neighbours.groupBy("doc_id").agg(F.min("hub").alias("hub")))
-    return lookup(nearest, nearest.toDF("hub", "home"), ["hub"]).select("doc_id", "home")
+    nearest = stage(neighbours.groupBy("doc_id").agg(F.min("hub").alias("hub")))
+    onward = nearest.select(F.col("doc_id").alias("hub"), F.col("hub").alias("home"))
+    return lookup(nearest.frame, onward, ["hub"]).select("doc_id", "home")
 
 
 def _home_cells(housed: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.llm.frames import count_slots
+from statpanel.llm.linking import first_reachable
 from statpanel.llm.minhash import Similarity, shingle_sets
 from statpanel.llm.words import chunks, list_array, per_text, places_within, struct_array
 from statpanel.plans.joins import lookup
@@ -22,8 +23,8 @@ _FREQUENCY_SLOTS = 1 << 20
 def confirm_links(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the full sets of the texts in each ``cell``.
 
-    The result ties each linked ``doc_id`` to one ``partner`` that it reaches within the cell, so it has fewer rows
-    than the cell however many pairs are similar.
+    The result ties each linked ``doc_id`` to the smallest that it reaches within the cell, its ``partner``. It thus
+    has fewer rows than the cell however many pairs are similar.
     """
     numerator, denominator = similarity.ratio
 
@@ -33,7 +34,8 @@ def confirm_links(cells: DataFrame, similarity: Similarity) -> DataFrame:
         sizes = np.concatenate([np.diff(bounds) for _, bounds in sets])
         common = _intersections(np.concatenate([shingles for shingles, _ in sets]), sizes)
         ids = cell["doc_id"].to_numpy()
-        partners = ids[_first_reachable(denominator * common >= numerator * (sizes[:, None] + sizes - common))]
+        similar = denominator * common >= numerator * (sizes[:, None] + sizes - common)
+        partners = ids[first_reachable(len(ids), *np.nonzero(similar))]
         return pa.table({"doc_id": ids, "partner": partners}).filter(ids != partners)
 
     return cells.select("cell", "doc_id", "text").groupBy("cell").applyInArrow(link, "doc_id long, partner long")
@@ -101,13 +103,3 @@ def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         common += (slab @ slab.T).astype(np.int64)
     np.fill_diagonal(common, sizes)
     return common
-
-
-def _first_reachable(linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row that it is connected with."""
-    first = np.arange(len(linked))
-    while True:
-        nearer = first[np.where(linked, first, len(first)).min(axis=1)]
-        if np.array_equal(nearer, first):
-            return first
-        first = nearer

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from statpanel.llm import near_duplicates, queries
+from statpanel.llm import linking, near_duplicates, queries
 from statpanel.llm.minhash import Similarity, signature
 from statpanel.llm.near_duplicates import BlockSize, drop_near_duplicates, near_duplicate_groups
 from statpanel.llm.overlap import confirm_links, may_link_outside
@@ -48,7 +48,7 @@ def counted_words(name: str, start: int, end: int) -> str:
 
 @pytest.fixture
 def cell_sizes(monkeypatch):
-    """For each round of comparisons, the number of texts in each of its cells."""
+    """For each step that compares, the number of texts in each of its cells."""
     sizes = []
 
     def counting(cells, similarity):
@@ -77,7 +77,7 @@ def test_chains_ties_short_texts_and_crowds_are_exact_even_in_tiny_blocks(spark,
         *(edited(template, 3, seed % 9).rsplit(" ", seed % 13)[0] for seed in range(40)),
     ]
     chance.shuffle(texts)
-    documents = [*enumerate(texts), *odd_rows(), (906, prose("copied", 30))]
+    documents = [*enumerate(texts), *odd_rows(), (906, prose("copied", 30)), *[(950, template)] * 60]
     found = near_duplicate_groups(corpus(spark, documents), Similarity(0.85), BlockSize(documents=8))
     assert Counter(rows(found)) == exact_groups(documents, 85)
     assert len(cell_sizes) == 2 and max(map(max, cell_sizes)) < 40
@@ -92,6 +92,15 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, cell_sizes):
     assert sum(map(sum, cell_sizes)) < 8 * len(copies)
 
 
+@pytest.mark.parametrize("bridges", [0, 10**6], ids=["by joins", "in one task"])
+def test_overlapping_groups_merge_alike_however_their_bridges_are_resolved(spark, monkeypatch, bridges):
+    monkeypatch.setattr(linking, "SINGLE_TASK_BRIDGES", bridges)
+    groups = [Random(seed).sample(range(-200, 200), 3) for seed in range(80)]
+    links = [(doc_id, min(group)) for group in groups for doc_id in group]
+    merged = linking.merge_groups(spark.createDataFrame(links, "doc_id long, partner long"))
+    assert rows(merged) == sorted(brute_force.components({doc_id for doc_id, _ in links}, links).items())
+
+
 def test_the_prefix_filter_keeps_every_linked_text_and_drops_those_that_share_only_a_template(spark):
     template = prose("template", 60)
     documents = list(enumerate(f"{template} {prose(seed, 25)}" for seed in range(60)))
