@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from statpanel.functions.columns import named
-from statpanel.llm.frames import most_frequent
+from statpanel.llm.frames import bounded_sample, most_frequent, uniform_draw
 from statpanel.llm.secret_candidates import CONTEXT_CHARS, LONGEST_WORD, candidate_features, candidate_spans
 from statpanel.llm.words import chunks
-from statpanel.plans.staging import checkpoint, scratch_path
+from statpanel.plans.staging import checkpoint, scratch_path, spool
 
 _EVIDENCE = ("value", "before", "after", "path")
 _CANDIDATE = pa.schema(dict.fromkeys(["doc_id", "start", "end"], pa.int64()) | dict.fromkeys(_EVIDENCE, pa.string()))
@@ -72,8 +72,9 @@ def train_secret_filter(
     dictionary = _CODE_WORDS.union(most_frequent(word_counts, training.dictionary_words, min_count=2)[0].to_pylist())
 
     labelled = findings.select(*_EVIDENCE, F.col("is_secret").cast("boolean").cast("double").alias("label"))
-    drawn = labelled.dropna(subset="label").distinct().withColumn("draw", F.xxhash64("*", F.lit(training.seed)))
-    sample = drawn.orderBy("draw").limit(training.max_examples)
+    usable = spool(labelled.dropna(subset="label").distinct())
+    drawn = usable.withColumn("draw", uniform_draw(*usable.columns, F.lit(training.seed)))
+    sample = bounded_sample(drawn, usable.count(), training.max_examples, F.col("draw"))
     # Bagging draws by partition and position, so both are fixed here.
     ordered = sample.repartition(_TRAINING_PARTITIONS, "draw").sortWithinPartitions("draw")
     examples = checkpoint(ordered.select("label", _features(dictionary).alias("features")))
