@@ -6,9 +6,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from statpanel.llm.frames import sum_over_parts
+from statpanel.llm.frames import count_slots, sum_over_parts
 from statpanel.llm.words import Words, chunks, places_within, split_terms
 
 # A passage is two halves of this many terms, and a new one begins at every half.
@@ -27,8 +26,12 @@ _OVERSAMPLING = 8
 
 @dataclass(frozen=True)
 class Passages:
-    """Passages of several texts. Each has its ``owner`` text, the ``start`` of its first term within that text, and
-    the rows ``first_half`` and ``first_half + 1`` of ``halves``, which hold term slots."""
+    """Passages of several texts.
+
+    Each has its ``owner`` text, the ``start`` of its first term within that text, and the rows ``first_half`` and
+    ``first_half + 1`` of ``halves``, which hold term slots. A half holds a term only once, so that a word which is
+    repeated over and over cannot drown the words beside it.
+    """
 
     halves: np.ndarray
     first_half: np.ndarray
@@ -44,9 +47,11 @@ class Passages:
         slots = np.full(n_halves.sum() * HALF_TERMS, _PADDING, np.int32)
         shift = np.repeat(before * HALF_TERMS - terms.bounds[:-1], sizes)
         slots[np.arange(len(shift)) + shift] = terms.hashes & np.uint64(_SLOTS - 1)
+        halves = np.sort(slots.reshape(-1, HALF_TERMS), axis=1)
+        halves[~_run_starts(halves)] = _PADDING
         n_passages = np.maximum(n_halves - 1, 0)
         owner, place = np.repeat(np.arange(len(sizes)), n_passages), places_within(n_passages)
-        return cls(slots.reshape(-1, HALF_TERMS), before[owner] + place, owner, place * HALF_TERMS)
+        return cls(halves, before[owner] + place, owner, place * HALF_TERMS)
 
     def __len__(self) -> int:
         return len(self.owner)
@@ -78,20 +83,12 @@ class Passages:
 def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
     """The signed inverse passage frequency of every slot over all of ``texts``, and their number of passages."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders, n_passages = np.zeros(_SLOTS + 1, np.int64), 0
-        for batch in batches:
-            for chunk in chunks(batch["text"]):
-                slots = Passages.of(split_terms(chunk)).sorted_slots()
-                np.add.at(holders, slots[_run_starts(slots)], 1)
-                n_passages += len(slots)
-        holders[_PADDING] = n_passages
-        yield pa.record_batch({"slot": np.flatnonzero(holders), "holders": holders[holders > 0]})
-
-    partial = texts.select("text").mapInArrow(count, "slot long, holders long")
-    counted = partial.groupBy("slot").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.zeros(_SLOTS + 1, np.int64)
-    holders[counted["slot"].to_numpy()] = counted["holders"].to_numpy()
+    def slots_of(chunk: list[bytes]) -> np.ndarray:
+        """The distinct slots of each passage, and the padding once per passage so that it counts them."""
+        slots = Passages.of(split_terms(chunk)).sorted_slots()
+        return np.append(slots[_run_starts(slots) & (slots != _PADDING)], np.full(len(slots), _PADDING))
+
+    holders = count_slots(texts, slots_of, _SLOTS + 1)
     n_passages = int(holders[_PADDING])
     signs = np.where(np.arange(_SLOTS + 1) & _COLUMNS, -1, 1)
     weights = signs * (1 + np.log((1 + n_passages) / (1 + holders)))

@@ -96,6 +96,13 @@ def test_a_loose_paraphrase_counts_only_with_the_answer_and_shuffled_words_never
     assert found == [(0, 7, 0.5, True), (3, 7, 1.0, False)]
 
 
+def test_a_short_quotation_is_found_amid_one_endlessly_repeated_word(spark):
+    item = prose("short", 10)
+    texts = [f"{f'spam{n} ' * (40 + n)}{item}{f' spam{n}' * 40}" for n in range(16)]
+    docs = corpus(spark, [*texts, *(prose(n, 2000) for n in range(5))])
+    assert find_leaks(docs, benchmark_of(spark, [(1, item)])).where("contaminated").count() == 16
+
+
 def test_an_unbroken_excerpt_of_a_long_item_is_a_leak_and_a_short_phrase_is_not(spark):
     item = prose("essay", 15_000).split()
     excerpts = [*(item[start : start + 24] for start in range(0, 342, 18)), item[-60:], item[100:112]]
