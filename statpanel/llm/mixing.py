@@ -50,16 +50,21 @@ def repetition_rates(sizes: DataFrame, weights: DataFrame, budget: float = 1.0,
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def mix(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def draw_key(docs: DataFrame) -> Column:
+    """What decides a row's luck in a mix: its id or, if it has none, its other values."""
+    return F.coalesce(F.col("doc_id").cast("long"), row_hash(docs))
+
+
+def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, key: Column | None = None) -> DataFrame:
     """Every row as often as its source's rate says, with all its columns.
 
     A row comes ``floor(rate)`` times, and once more with a probability equal to the fraction of the rate. That draw
-    is a hash of ``seed`` and ``doc_id``, so reruns agree and rows that share an id share their luck. A row without
-    an id draws by its other values. Rows of a source without a rate are left out, empty texts are repeated like
-    any other, and an empty table gives an empty mix.
+    is a hash of ``seed`` and ``key``, by default ``draw_key``, so reruns agree, rows that share an id share their luck
+    and a row without an id draws by its other values. Rows of a source without a rate are left out, empty texts are
+    repeated like any other, and an empty table gives an empty mix.
     """
     rate, copy = spare_name("rate"), spare_name("copy")
-    draw = uniform_draw(F.lit(seed), F.col("doc_id").cast("long"), F.when(F.col("doc_id").isNull(), row_hash(docs)))
+    draw = uniform_draw(F.lit(seed), draw_key(docs) if key is None else key)
     copies = F.floor(rate) + (draw < F.col(rate) - F.floor(rate)).cast("int")
     rated = attach(docs, rates.select("source", F.col("rate").alias(rate)), {"source": F.col("source")})
     return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(True), copies.cast("int")))).drop(rate, copy)

@@ -70,12 +70,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of the sources, weighted 1, 2 and 3 in turn, takes from each document."""
+    """How many words a mix of the sources, weighted 1, 2 and 3 in turn, takes from each document.
+
+    Every row is reported by itself, even if it is repeated or has no id.
+    """
     docs = table(spark, data_dir, "documents")
-    sized = spool(docs.select("doc_id", "source", mixing.word_count("text").alias("size")))
+    row, key = F.monotonically_increasing_id().alias("row"), mixing.draw_key(docs).alias("key")
+    sized = spool(docs.select(row, key, "doc_id", "source", mixing.word_count("text").alias("size")))
     sizes = mixing.source_sizes(sized, F.col("size"))
     rates = mixing.repetition_rates(sizes, mixing.cyclic_weights(sizes))
-    copies = mixing.mix(sized, rates).withColumn("taken", F.col("size"))
+    copies = mixing.mix(sized, rates, key=F.col("key")).withColumn("taken", F.col("size"))
     ledger = copies.unionByName(sized.withColumn("taken", F.lit(0)))
     taken = spool(ledger.groupBy(*sized.columns).agg(F.sum("taken").alias("taken")))
     return lookup(taken, rates, ["source"], nulls_match=True).select("doc_id", "size", "source_size", "target", "taken")

@@ -7,7 +7,7 @@ from statpanel.llm import mixing
 from statpanel.llm.queries import source_mix
 from tests.building import columns
 from tests.comparing import largest_task_share, plan_of, rows
-from tests.llm.corpus import assert_columns_survive, odd_rows, words_of
+from tests.llm.corpus import assert_columns_survive, corpus, odd_rows, prose, words_of
 
 
 def test_sources_weigh_one_two_three_by_code_point_with_null_last(spark):
@@ -66,6 +66,16 @@ def test_an_empty_table_gives_an_empty_mix(nothing):
     assert mixing.mix(nothing, mixing.repetition_rates(sizes, mixing.cyclic_weights(sizes))).isEmpty()
 
 
+def test_the_report_lists_repeated_rows_and_rows_without_an_id_as_the_mix_takes_them(spark, tmp_path):
+    repeated, nameless = [(1, prose(1, 10), "small")] * 2, [(None, prose(seed, 20), "large") for seed in range(40)]
+    corpus(spark, [*repeated, *nameless]).write.parquet(f"{tmp_path}/documents.parquet")
+    report = Counter(rows(source_mix(spark, str(tmp_path)), "doc_id", "size", "taken"))
+
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    drawn = mixing.mix(docs, columns(spark, source=["large"], rate=[760 / 800])).count()
+    assert report == Counter({(1, 10, 30): 2, (None, 20, 20): drawn, (None, 20, 0): 40 - drawn})
+
+
 def test_the_mix_of_the_whole_corpus_comes_near_its_targets(spark, ordinary_dir, duck):
     duck.register("mixed", source_mix(spark, ordinary_dir).toArrow())
     sizes = duck.sql("SELECT size, text FROM documents FULL JOIN mixed USING (doc_id)").fetchall()
