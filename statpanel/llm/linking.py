@@ -1,18 +1,19 @@
 """Joining the groups that separate tasks have found into connected components."""
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statpanel.llm.frames import group_of
 from statpanel.plans.components import component_roots
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import spool, stage
 
-# The most bridges between groups that one task resolves by itself. More are resolved by repeated joins.
-SINGLE_TASK_BRIDGES = 1_000_000
+# About so many bridges between groups are contracted by one task. This sets memory use, not the components.
+CELL_BRIDGES = 1_000_000
 
 
 def merge_groups(links: DataFrame) -> DataFrame:
@@ -20,15 +21,16 @@ def merge_groups(links: DataFrame) -> DataFrame:
 
     ``links`` ties documents to the smallest id of a group that they are in, their ``partner``. Only the documents that
     are in several groups connect anything further, so the search runs on these bridges and not on the links.
+    Each cell of bridges is contracted to stars first, which leaves the joins only the chains that cross cells.
     """
     memberships = links.select(F.explode(F.array("doc_id", "partner")).alias("doc_id"), "partner")
     grouped = memberships.groupBy("doc_id").agg(F.collect_set("partner").alias("groups"))
     documents = spool(grouped).withColumn("group", F.array_min("groups"))
-    bridges = stage(documents.select(F.explode(F.array_remove("groups", F.col("group"))).alias("other"), "group"))
-    if bridges.rows <= SINGLE_TASK_BRIDGES:
-        roots = bridges.frame.coalesce(1).mapInArrow(_roots, "high long, low long")
-    else:
-        roots = component_roots(bridges.frame)
+    others = F.explode(F.array_remove("groups", F.col("group")))
+    bridges = stage(documents.select(others.alias("other"), "group").distinct())
+    cell = group_of(max(math.ceil(bridges.rows / CELL_BRIDGES), 1), "other", "group")
+    stars = bridges.frame.withColumn("cell", cell).groupBy("cell").applyInArrow(_stars, "high long, low long")
+    roots = component_roots(stars)
     merged = lookup(documents.drop("groups"), roots.toDF("group", "root"), ["group"], "left")
     return merged.select("doc_id", F.coalesce("root", "group").alias("component"))
 
@@ -44,9 +46,8 @@ def first_reachable(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarra
     return first
 
 
-def _roots(bridges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (np.stack([column.to_numpy() for column in batch.columns]) for batch in bridges)
-    ends = np.hstack([np.empty((2, 0), np.int64), *pieces])
+def _stars(bridges: pa.Table) -> pa.Table:
+    ends = np.stack([bridges[end].to_numpy() for end in ("other", "group")])
     ids, places = np.unique(ends, return_inverse=True)
     roots = ids[first_reachable(len(ids), *places.reshape(ends.shape))]
-    yield pa.record_batch({"high": ids[ids != roots], "low": roots[ids != roots]})
+    return pa.table({"high": ids, "low": roots}).filter(ids != roots)

@@ -92,9 +92,9 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, cell_sizes):
     assert sum(map(sum, cell_sizes)) < 8 * len(copies)
 
 
-@pytest.mark.parametrize("bridges", [0, 10**6], ids=["by joins", "in one task"])
-def test_overlapping_groups_merge_alike_however_their_bridges_are_resolved(spark, monkeypatch, bridges):
-    monkeypatch.setattr(linking, "SINGLE_TASK_BRIDGES", bridges)
+@pytest.mark.parametrize("bridges", [1, 10, 10**6])
+def test_overlapping_groups_merge_alike_however_many_bridges_a_cell_holds(spark, monkeypatch, bridges):
+    monkeypatch.setattr(linking, "CELL_BRIDGES", bridges)
     groups = [Random(seed).sample(range(-200, 200), 3) for seed in range(80)]
     links = [(doc_id, min(group)) for group in groups for doc_id in group]
     merged = linking.merge_groups(spark.createDataFrame(links, "doc_id long, partner long"))
