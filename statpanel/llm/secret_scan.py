@@ -3,6 +3,7 @@
 The forest is trained on findings that people have labelled, and is applied in the scan itself, without a shuffle.
 """
 
+import warnings
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,9 +47,9 @@ class SecretTraining:
 
 @dataclass(frozen=True)
 class SecretFilter:
-    """A fitted forest, and the dictionary that its coverage feature refers to."""
+    """A fitted forest, if there was anything to learn, and the dictionary that its coverage feature refers to."""
 
-    forest: RandomForestClassificationModel
+    forest: RandomForestClassificationModel | None
     dictionary: frozenset[str]
 
 
@@ -66,7 +67,8 @@ def train_secret_filter(
 ) -> SecretFilter:
     """Fit the forest to ``findings``: candidates with a boolean ``is_secret``. The dictionary is that of ``docs``.
 
-    Findings without a label are ignored, repeated ones count once, and null evidence is empty. Both labels must occur.
+    Findings without a label are ignored, repeated ones count once, and null evidence is empty. Unless both labels
+    occur there is nothing to tell apart: the filter then rates every candidate 0.5, so a scan reports them all.
     """
     word_counts = docs.select("text").mapInArrow(_count_plain_words, "word string, count long")
     dictionary = _CODE_WORDS.union(most_frequent(word_counts, training.dictionary_words, min_count=2)[0].to_pylist())
@@ -79,7 +81,8 @@ def train_secret_filter(
     ordered = sample.repartition(_TRAINING_PARTITIONS, "draw").sortWithinPartitions("draw")
     examples = checkpoint(ordered.select("label", _features(dictionary).alias("features")))
     if examples.select("label").distinct().count() < 2:
-        raise ValueError("The labelled findings must hold both secrets and false alarms")
+        warnings.warn("The findings lack secrets or false alarms, so no candidate will be filtered out", stacklevel=2)
+        return SecretFilter(None, dictionary)
     forest = RandomForestClassifier(
         numTrees=training.trees, maxDepth=training.depth, featureSubsetStrategy="0.25", seed=training.seed
     )
@@ -119,6 +122,8 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None,
 
 
 def _rated(featured: DataFrame, model: SecretFilter) -> DataFrame:
+    if model.forest is None:
+        return featured.drop("features").withColumn("probability", F.lit(0.5))
     of_secret = vector_to_array("probability")[1].alias("probability")
     return model.forest.transform(featured).select(*featured.drop("features").columns, of_secret)
 

@@ -90,6 +90,9 @@ def test_odd_and_empty_tables_have_no_findings(odd, nothing, model):
     assert scan_secrets(nothing, model).isEmpty()
 
 
-def test_findings_of_one_kind_cannot_train_a_filter(spark, nothing):
-    with pytest.raises(ValueError, match="both"):
-        train_secret_filter(spark.createDataFrame([labelled(0)], FINDING), nothing)
+@pytest.mark.parametrize("seeds", [[], [0], [2]], ids=["no findings", "only a secret", "only a false alarm"])
+def test_a_filter_with_nothing_to_tell_apart_warns_and_reports_every_candidate(spark, nothing, seeds):
+    with pytest.warns(UserWarning, match="no candidate will be filtered"):
+        model = train_secret_filter(spark.createDataFrame([*map(labelled, seeds)], FINDING), nothing)
+    docs = corpus(spark, [f'token = "{token(1)}"', f'checksum = "{token(2)}"', "plain words"])
+    assert rows(scan_secrets(docs, model), "doc_id", "probability") == [(0, 0.5), (1, 0.5)]
