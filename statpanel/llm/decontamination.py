@@ -2,7 +2,7 @@
 
 Texts are cut into overlapping passages and weighted by TF-IDF over the whole corpus. A randomised SVD gives a latent
 space, in which every passage of every document is compared by cosine with every passage of the benchmark. Around
-each hit, the longest common subsequence and the item's answer decide. The search is one scan without a shuffle.
+each hit, the longest common subsequence and the item's answer decide. The search needs no shuffle.
 
 A benchmark has the columns ``item_id`` and ``text``, and may have ``answer``. An item without an answer is taken as a
 completion task, whose answer is its last three terms. An item of more than 512 words is matched section by section.
@@ -11,8 +11,9 @@ Case and punctuation never matter.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,9 @@ class Retrieval:
     ``fit_passages`` passages, with equal weight on both. Every passage is searched, sampled or not. It is a candidate
     if its cosine reaches ``min_cosine`` times the cosine to be expected of a verbatim quotation.
 
-    The benchmark is indexed and sent to the executors in blocks of about ``block_bytes`` of text. Each block has its
-    own space and its own scan of the corpus, so a large benchmark costs time but neither memory nor recall.
+    The benchmark is indexed in blocks of about ``block_bytes`` of text. Each block has its own space, so a large
+    benchmark costs time but no recall. One scan of the corpus searches ``blocks_per_scan`` of them, which bounds what
+    is sent to the executors (about 9 MB a block at these defaults) and has no effect on the result.
     """
 
     rank: int = 128
@@ -53,6 +55,7 @@ class Retrieval:
     fit_passages: int = 32_768
     min_cosine: float = 0.35
     block_bytes: int = 1 << 17
+    blocks_per_scan: int = 8
     seed: int = 0
 
 
@@ -67,10 +70,8 @@ def find_leaks(
     id count as one. An empty table gives an empty result.
     """
     leak = F.col("leak")
-    found = union_all(
-        docs.select("doc_id", F.explode_outer(leaks).alias("leak"))
-        for leaks in _searches(docs, benchmark, retrieval, evidence)
-    )
+    leaks = _search(docs, [F.col("doc_id")], benchmark, retrieval, evidence)
+    found = union_all([docs.select("doc_id"), leaks])
     order = ("lcs_share", "item_id", "answer_found", "cosine")
     worst = F.max(F.when(leak.isNotNull(), F.struct(*(leak[name].alias(name) for name in order))))
     items = F.collect_set(F.when(leak.isNotNull(), F.struct(leak["item_id"])))
@@ -86,29 +87,54 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows whose text restates no item, with all their columns. Ids play no part, so they may be null or repeat."""
     keys = {"text_hash": F.xxhash64("text"), "text_bytes": F.octet_length("text")}
-    leaked = union_all(
-        docs.where(F.size(leaks) > 0).select(*(key.alias(name) for name, key in keys.items()))
-        for leaks in _searches(docs, benchmark, retrieval, evidence)
-    )
-    return attach(docs, leaked.distinct(), keys, "anti")
+    leaks = _search(docs, [key.alias(name) for name, key in keys.items()], benchmark, retrieval, evidence)
+    return attach(docs, leaks.select(*keys).distinct(), keys, "anti")
 
 
-def _searches(docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, evidence: Evidence) -> list[Column]:
-    """For each block of the benchmark, a column with the leaks of its items in ``text``."""
-    items = spool(_sections(benchmark).distinct())
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
-    blocks = math.ceil(size / retrieval.block_bytes)
+def _search(
+    docs: DataFrame, keys: Sequence[Column], benchmark: DataFrame, retrieval: Retrieval, evidence: Evidence
+) -> DataFrame:
+    """Each confirmed ``leak`` with the ``keys`` of its row. A scan is stored before the next is prepared."""
 
-    searches = []
-    if blocks:
-        weights, n_passages = term_weights(docs.select("text").union(items.select("text")))
-        sample = _fitting_sample(docs, n_passages, retrieval)
-    for number in range(blocks):
-        block = items.where(group_of(blocks, "item_id", "text") == number)
-        index = _Index(block, sample, weights, retrieval, evidence)
-        if index.passages:
-            searches.append(per_text(index.leaks, _LEAKS)("text"))
-    return searches or [F.array().cast(_LEAKS)]
+    def listed(leaks: Column) -> DataFrame:
+        return docs.select(*keys, F.explode(leaks).alias("leak"))
+
+    scans = [
+        spool(listed(per_text(partial(_leaks, indexes=indexes), _LEAKS)("text")))
+        for indexes in _indexes_by_scan(docs, benchmark, retrieval, evidence)
+    ]
+    return union_all(scans or [listed(F.array().cast(_LEAKS))])
+
+
+def _indexes_by_scan(
+    docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, evidence: Evidence
+) -> Iterator[list["_Index"]]:
+    """The indexes of all blocks that have a term, in groups of at most ``blocks_per_scan``."""
+    items = spool(_sections(benchmark).distinct())
+    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0]
+    if not size:
+        return
+    weights, n_passages = term_weights(docs.select("text").union(items.select("text")))
+    sample = _fitting_sample(docs, n_passages, retrieval)
+    numbers = range(math.ceil(size / retrieval.block_bytes))
+    block = group_of(len(numbers), "item_id", "text")
+    for first in numbers[:: retrieval.blocks_per_scan]:
+        indexes = (
+            _Index(items.where(block == number), sample, weights, retrieval, evidence)
+            for number in numbers[first : first + retrieval.blocks_per_scan]
+        )
+        if filled := [index for index in indexes if index.passages]:
+            yield filled
+
+
+def _leaks(texts: list[bytes], indexes: list["_Index"]) -> pa.ListArray:
+    """The confirmed leaks of each text. The texts are split once for all indexes."""
+    terms = split_terms(texts)
+    passages, found = Passages.of(terms), [[] for _ in texts]
+    for index in indexes:
+        for text, leak in index.leaks(terms, passages):
+            found[text].append(leak)
+    return pa.array(found, pa.list_(_LEAK))
 
 
 def _sections(benchmark: DataFrame) -> DataFrame:
@@ -160,16 +186,13 @@ class _Index:
         filled = np.minimum(terms.counts[self.passages.owner] - self.passages.start, PASSAGE_TERMS) / PASSAGE_TERMS
         self.thresholds = (retrieval.min_cosine * retained * np.sqrt(filled)).astype(np.float32)
 
-    def leaks(self, texts: list[bytes]) -> pa.ListArray:
-        """The confirmed leaks of each text."""
-        terms = split_terms(texts)
-        found = [[] for _ in texts]
-        for (text, number), hits in self._candidates(Passages.of(terms)).items():
+    def leaks(self, terms: Words, passages: Passages) -> Iterator[tuple[int, tuple]]:
+        """Each confirmed leak, after the number of its text."""
+        for (text, number), hits in self._candidates(passages).items():
             item, own = self.items[number], terms.hashes[terms.bounds[text] : terms.bounds[text + 1]]
             for start, end, cosine in _regions(hits, item.window + len(item.answer)):
                 if proof := item.confirm(own[start:end].tolist()):
-                    found[text].append((self.ids[number], *proof, round(cosine, 4)))
-        return pa.array(found, pa.list_(_LEAK))
+                    yield text, (self.ids[number], *proof, round(cosine, 4))
 
     def _candidates(self, passages: Passages) -> dict[tuple[int, int], list[tuple[int, float]]]:
         """By text and item, the starts and cosines of the passages that resemble a passage of the item.

@@ -13,7 +13,7 @@ from statpanel.llm.latent_space import Passages, randomised_svd, term_weights
 from statpanel.llm.queries import benchmark_leaks
 from statpanel.llm.words import split_terms
 from statpanel.plans.staging import checkpoint
-from tests.comparing import rows
+from tests.comparing import plan_of, rows
 from tests.llm.corpus import assert_columns_survive, corpus, edited, prose
 
 TERMS = st.lists(st.integers(0, 4), max_size=30)
@@ -85,6 +85,17 @@ def test_retrieval_finds_nearly_all_paraphrases_that_comparing_everything_finds(
     assert len(found) >= 0.97 * len(exact)
 
 
+def test_blocks_that_share_a_scan_find_what_they_find_in_scans_of_their_own(spark):
+    items = [prose(f"item {number}", 30) for number in range(30)]
+    texts = [f"{items[n]} {prose(n, 50)} {paraphrased(items[n + 15], n)}" for n in range(15)]
+    docs, benchmark = corpus(spark, [*texts, prose("clean", 300)]), benchmark_of(spark, enumerate(items))
+    third = math.ceil(len("".join(items).encode()) / 3)
+    apart, shared = (find_leaks(docs, benchmark, Retrieval(block_bytes=third, blocks_per_scan=n)) for n in (1, 2))
+    assert [plan_of(leaks, "simple").count("FileScan") for leaks in (apart, shared)] == [3, 2]
+    assert rows(shared) == rows(apart)
+    assert rows(shared, "doc_id", "n_items") == [*((n, 2) for n in range(15)), (15, 0)]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer_and_shuffled_words_never(spark):
     question = " ".join(f"term{number}" for number in range(24))
     loose = " ".join(word if at % 2 else "ba" for at, word in enumerate(question.split()))
