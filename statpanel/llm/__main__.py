@@ -16,6 +16,8 @@ _QUERIES = (
     queries.near_duplicates,
     queries.benchmark_leaks,
     queries.licence_findings,
+    queries.secret_findings,
+    queries.url_verdicts,
     queries.source_mix,
     queries.shard_manifest,
 )

@@ -1,4 +1,4 @@
-"""Ready-made runs of the corpus operators on a folder with the tables ``documents``, ``labels`` and ``benchmark``."""
+"""Ready-made runs of the corpus operators on a folder of tables, such as ``documents`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,9 @@ from statpanel.llm.minhash import Similarity
 from statpanel.llm.near_duplicates import near_duplicate_groups
 from statpanel.llm.quality_model import score_quality, train_quality_model
 from statpanel.llm.repetition import measure_repetition
+from statpanel.llm.secret_scan import scan_secrets, train_secret_filter
 from statpanel.llm.sharding import Shard, ShardTree, write_shards
+from statpanel.llm.url_filter import judge_captures
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import scratch_path, spool
 from statpanel.queries.tables import table
@@ -94,3 +96,17 @@ def licence_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repetition_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats itself, and whether the quality rules keep it."""
     return measure_repetition(table(spark, data_dir, "documents"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the documents hold credentials, by a forest fitted to the table ``labelled_findings``.
+
+    A document's source stands for its path.
+    """
+    docs = table(spark, data_dir, "documents")
+    return scan_secrets(docs, train_secret_filter(table(spark, data_dir, "labelled_findings"), docs), path="source")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each row of ``captures`` was blocked, when it was fetched, by the dated entries of ``url_list``."""
+    return judge_captures(table(spark, data_dir, "captures"), table(spark, data_dir, "url_list"))

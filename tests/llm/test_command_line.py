@@ -9,3 +9,13 @@ def test_a_result_is_written_to_a_new_folder_only_and_a_missing_table_is_reporte
     for data_dir, output in ((ordinary_dir, "report"), (str(tmp_path), "another")):
         with pytest.raises(SystemExit, match="2"):
             main(["repetition_report", data_dir, f"{tmp_path}/{output}"], spark)
+
+
+def test_stored_captures_are_judged_by_a_stored_list(spark, tmp_path):
+    captures = [("https://www.example.org/a", "2024-01-01"), ("https://www.example.org/a", "2024-03-01")]
+    entries = [("example.org", "block", "2024-02-01")]
+    spark.createDataFrame(captures, ["url", "fetched_at"]).write.parquet(f"{tmp_path}/captures.parquet")
+    spark.createDataFrame(entries, ["pattern", "action", "effective_at"]).write.parquet(f"{tmp_path}/url_list.parquet")
+    main(["url_verdicts", str(tmp_path), f"{tmp_path}/judged"], spark)
+    judged = spark.read.parquet(f"{tmp_path}/judged").select("fetched_at", "blocked")
+    assert dict(judged.collect()) == {"2024-01-01": False, "2024-03-01": True}

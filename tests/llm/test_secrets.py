@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from statpanel.llm.__main__ import main
 from statpanel.llm.secret_candidates import candidate_spans, dictionary_coverage
 from statpanel.llm.secret_scan import (
     SecretTraining,
@@ -96,3 +97,11 @@ def test_a_filter_with_nothing_to_tell_apart_warns_and_reports_every_candidate(s
         model = train_secret_filter(spark.createDataFrame([*map(labelled, seeds)], FINDING), nothing)
     docs = corpus(spark, [f'token = "{token(1)}"', f'checksum = "{token(2)}"', "plain words"])
     assert rows(scan_secrets(docs, model), "doc_id", "probability") == [(0, 0.5), (1, 0.5)]
+
+
+def test_the_command_line_learns_from_stored_findings_and_scans_the_documents(spark, tmp_path):
+    docs = corpus(spark, [(0, f'token = "{token(9)}"', "src/app.py"), (1, f'checksum = "{token(8)}"', "src/app.py")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([*map(labelled, range(500))], FINDING).write.parquet(f"{tmp_path}/labelled_findings.parquet")
+    main(["secret_findings", str(tmp_path), f"{tmp_path}/found"], spark)
+    assert rows(spark.read.parquet(f"{tmp_path}/found"), "doc_id", "start", "end") == [(0, 9, 9 + len(token(9)))]
