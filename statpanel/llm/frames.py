@@ -2,7 +2,7 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +14,7 @@ from statpanel.functions.columns import named
 from statpanel.llm.words import chunks, list_array
 from statpanel.model import ROW_ID
 from statpanel.plans.concurrency import shuffle_partitions
-from statpanel.plans.joins import lookup
+from statpanel.plans.joins import lookup, salted_join
 from statpanel.plans.staging import spool
 
 _SLICES = 16
@@ -50,8 +50,21 @@ def group_of(groups: Column | int, *parts: Column | str) -> Column:
     return F.pmod(F.xxhash64(*parts), F.lit(groups))
 
 
-def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str = "inner") -> DataFrame:
-    """``lookup`` for rows whose columns may have any name or type; ``keys`` computes the table's key from them.
+def hash_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
+) -> DataFrame:
+    """Join wide rows to a narrow table that grows with them. Hot keys are salted, and the rows are never sorted."""
+    return salted_join(rows, table.hint("shuffle_hash"), on, how, nulls_match=nulls_match)
+
+
+def attach(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Mapping[str, Column],
+    how: str = "inner",
+    join: Callable[..., DataFrame] = lookup,
+) -> DataFrame:
+    """A ``join`` for rows whose columns may have any name or type; ``keys`` computes the table's key from them.
 
     Null keys equal each other. The table's other columns follow those of ``rows`` and replace any of the same name.
     """
@@ -60,7 +73,7 @@ def attach(rows: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: s
     packed = rows.select(
         F.struct(*own).alias("_row"), row_hash(rows).alias(ROW_ID), *(key.alias(name) for name, key in keys.items())
     )
-    return lookup(packed, table, list(keys), how, nulls_match=True).select("_row.*", *added)
+    return join(packed, table, list(keys), how, nulls_match=True).select("_row.*", *added)
 
 
 def most_frequent(partial_counts: DataFrame, at_most: int, min_count: int) -> tuple[pa.Array, int]:

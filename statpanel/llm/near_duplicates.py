@@ -14,11 +14,11 @@ Only the last step can be quadratic, in the number of blocks of texts that narro
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import named
-from statpanel.llm.frames import group_of, spare_name
+from statpanel.llm.frames import attach, group_of, hash_join
 from statpanel.llm.linking import merge_groups
 from statpanel.llm.minhash import Similarity, neighbourhoods, signature
 from statpanel.llm.overlap import confirm_links, may_link_outside
@@ -67,15 +67,19 @@ def drop_near_duplicates(
 
     Of several rows with the id that is kept, the first in the order of their values stays. Rows without an id all stay.
     """
-    dropped = near_duplicate_groups(docs, similarity, block).where(~F.col("kept")).select("doc_id")
-    columns, place = [named(name) for name in docs.columns], spare_name("place")
-    by_values = Window.partitionBy("doc_id").orderBy(*(column.cast("string").asc_nulls_last() for column in columns))
-    first_rows = (
-        docs.where(F.col("doc_id").isNotNull())
-        .withColumn(place, F.row_number().over(by_values))
-        .where(F.col(place) == 1)
-    )
-    return first_rows.join(dropped, "doc_id", "anti").select(*columns).union(docs.where(F.col("doc_id").isNull()))
+    groups = near_duplicate_groups(docs, similarity, block).where(F.col("doc_id").isNotNull())
+    losing_rows = spool(groups.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
+    key = {"doc_id": F.col("doc_id").cast("long")}
+    untouched = attach(docs, losing_rows.select("doc_id"), key, "anti", hash_join)
+    repeated = losing_rows.where("kept").select("doc_id")
+    return untouched if repeated.isEmpty() else untouched.union(_first_rows(attach(docs, repeated, key, "semi")))
+
+
+def _first_rows(docs: DataFrame) -> DataFrame:
+    """The first row of each id, by its values as text with nulls last. Rows are reduced before the shuffle."""
+    columns = [named(name) for name in docs.columns]
+    values = F.array(*(F.struct(each.isNull().alias("last"), each.cast("string").alias("value")) for each in columns))
+    return docs.groupBy("doc_id").agg(F.min_by(F.struct(*columns), values).alias("row")).select("row.*")
 
 
 def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity, block: BlockSize) -> DataFrame:
@@ -87,7 +91,7 @@ def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity, blo
     copy_links = lookup(signed.select("doc_id", "fingerprint"), copied, ["fingerprint"]).drop("fingerprint")
 
     neighbours = neighbourhoods(sets)
-    candidates = texts.join(_homes(neighbours), "doc_id").distinct()
+    candidates = hash_join(texts, _homes(neighbours), ["doc_id"]).distinct()
     candidates = spool(candidates.withColumn("share", block.share(F.col("text"))))
     split_homes = candidates.groupBy("home").agg(F.ceil(F.sum("share")).alias("cells")).where(F.col("cells") > 2)
     housed = lookup(candidates, split_homes, ["home"], "left").fillna({"cells": 1})

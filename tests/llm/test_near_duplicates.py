@@ -11,7 +11,7 @@ from statpanel.llm.near_duplicates import BlockSize, drop_near_duplicates, near_
 from statpanel.llm.overlap import confirm_links, may_link_outside
 from statpanel.plans.staging import checkpoint
 from tests import brute_force
-from tests.comparing import rows
+from tests.comparing import plan_of, rows
 from tests.llm.corpus import assert_columns_survive, corpus, edited, odd_rows, prose
 
 
@@ -129,6 +129,20 @@ def test_dropping_leaves_one_row_per_group_with_all_its_columns(odd):
     assert_columns_survive(kept, docs)
 
 
+def test_dropping_copies_does_not_sort_the_texts(spark):
+    kept = drop_near_duplicates(corpus(spark, [prose(number % 8, 40) for number in range(10)]))
+    plan = plan_of(kept, "simple")
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert rows(kept, "doc_id") == [(number,) for number in range(8)]
+
+
+def test_an_id_with_most_of_the_rows_keeps_its_first_when_nothing_can_be_broadcast(spark, no_broadcasts):
+    crowd = [(7, None), *((7, prose(number % 5, 30), f"source {number % 3}") for number in range(300))]
+    others = [(1, prose("one", 30), "web"), (2, prose("one", 30), "web"), *[(None, prose("one", 30), "web")] * 2]
+    kept = drop_near_duplicates(corpus(spark, [*crowd, *others]))
+    assert rows(kept, "doc_id", "text", "source") == [*others[2:], others[0], min(crowd[1:])]
+
+
 def test_an_empty_table_stays_empty(nothing):
     assert drop_near_duplicates(nothing).isEmpty()
 
