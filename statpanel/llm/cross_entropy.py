@@ -4,28 +4,35 @@ Data", 2010): how much worse, per token, a model of the target documents predict
 The n-gram counts are exact, cover the whole corpus and are never collected or broadcast. Documents are dealt into
 blocks. A block sends each of its distinct n-grams once, with its own counts, to the shard that owns it; the shard adds
 them up and answers with the totals. An n-gram that every document has thus costs one entry per block.
+
+Words and n-grams go by their 64-bit hashes, so no table of the vocabulary is needed. An earlier exchange of the same
+kind counts the words, and tells each block which of its own are too rare to be known.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statpanel.llm.frames import group_of, most_frequent
-from statpanel.llm.words import chunks, list_array, per_text, scramble, split_words
+from statpanel.llm.frames import group_of
+from statpanel.llm.words import ROLL, chunks, list_array, per_text, scramble, split_words
+from statpanel.plans.joins import union_all
+from statpanel.plans.staging import spool
 
-# Token 0 is never used, so that n-grams of different lengths have different codes.
-_BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
+# Every other token is the hash of a word. 0 is the code of the empty n-gram.
+_BOUNDARY, _UNKNOWN = 1, 2
+_NO_BLOCK = -1
 
-_REQUEST = "shard long, block long, ngrams array<long>, target array<int>, background array<int>"
-_REPLY = "block long, shard long, target array<float>, background array<float>"
+_WORDS = "shard long, packet binary"
+_RARE = "block long, rare array<long>, known_words long"
+_PACKET = "shard long, block long, packet binary"
 _SCORES = "doc_id long, in_target boolean, n_tokens long, target_entropy double, background_entropy double"
 
 
@@ -33,25 +40,19 @@ _SCORES = "doc_id long, in_target boolean, n_tokens long, target_entropy double,
 class NgramModels:
     """What the target and the background model have in common, which is everything but their counts.
 
-    The vocabulary holds the ``vocabulary_size`` commonest words of the corpus that occur ``min_count`` times; all
-    others are one unknown word. Each order is smoothed towards the next lower one with a Dirichlet prior of strength
-    ``smoothing``. ``block_tokens`` sets the memory of a task and has no effect on the scores.
+    The vocabulary holds every word that occurs at least ``min_count`` times in the corpus; all others are one unknown
+    word. Each order is smoothed towards the next lower one with a Dirichlet prior of strength ``smoothing``.
+    ``block_tokens`` sets the memory of a task and has no effect on the scores.
     """
 
     order: int = 2
-    vocabulary_size: int = 1 << 18
     min_count: int = 2
     smoothing: float = 500.0
     block_tokens: int = 1 << 20
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.radix**self.order >= 1 << 63:
-            raise ValueError("The order must be at least 1, and an n-gram over the vocabulary must fit in 63 bits")
-
-    @property
-    def radix(self) -> int:
-        """An n-gram is coded as the number that has its tokens as digits to this base."""
-        return self.vocabulary_size + _FIRST_WORD
+        if self.order < 1:
+            raise ValueError("The order must be at least 1")
 
 
 def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, models: NgramModels = NgramModels()) -> DataFrame:
@@ -65,51 +66,74 @@ def cross_entropy_difference(docs: DataFrame, target_ids: DataFrame, models: Ngr
     A null or empty text is scored by its end mark alone. Repeated rows each count and each get a score, and a row
     without an id is never part of the target. Without any target all scores are 0. An empty table stays empty.
     """
-    word_counts = docs.select("text").mapInArrow(_count_words, "word long, count long")
-    vocabulary, n_words = most_frequent(word_counts, models.vocabulary_size, models.min_count)
-    blocks = max(math.ceil((n_words + docs.count()) / models.block_tokens), 1)
-    counting = _Counting(models, len(vocabulary), shards=blocks * max(models.order - 1, 1))
-
-    # The target ids travel to the blocks as rows without tokens, which spares the texts a join.
+    lengths = per_text(lambda texts: pa.array(split_words(texts).counts + 1), "long")("text")
+    n_tokens = docs.select(lengths.alias("length")).agg(F.sum("length")).first()[0] or 1
+    blocks = math.ceil(n_tokens / models.block_tokens)
     doc_id = F.col("doc_id").cast("long")
-    tokens = per_text(partial(_encode, vocabulary=pd.Index(vocabulary.to_numpy())), "array<int>")("text")
-    text_block = group_of(blocks, F.coalesce(doc_id, F.xxhash64("text")))
+    texts = docs.select(group_of(blocks, F.coalesce(doc_id, F.xxhash64("text"))).alias("block"), doc_id, "text")
+    rare, known_words = _rare_words(texts, models.min_count, shards=blocks)
+    counting = _Counting(models, known_words, shards=blocks * max(models.order - 1, 1))
+
+    # The target ids and the rare words travel to the blocks as rows without tokens, which spares the texts a join.
     marks = target_ids.select(doc_id).dropna().distinct().select(group_of(blocks, "doc_id").alias("block"), "doc_id")
-    rows = docs.select(text_block.alias("block"), doc_id, tokens.alias("tokens"))
-    rows = rows.unionByName(marks, allowMissingColumns=True)
+    tokens = per_text(_encode, "array<long>")("text")
+    rows = union_all([texts.select("block", "doc_id", tokens.alias("tokens")), marks, rare])
 
-    requests = rows.groupBy("block").applyInArrow(lambda block: counting.request(block), _REQUEST)
-    replies = requests.groupBy("shard").applyInArrow(_reply, _REPLY)
+    requests = rows.groupBy("block").applyInArrow(lambda block: counting.request(block), _PACKET)
+    replies = requests.groupBy("shard").applyInArrow(_reply, _PACKET)
     answered = rows.groupBy("block").cogroup(replies.groupBy("block"))
     scored = answered.applyInArrow(lambda block, totals: counting.score(block, totals), _SCORES)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
+def _rare_words(texts: DataFrame, min_count: int, shards: int) -> tuple[DataFrame, int]:
+    """Lists of the ``rare`` words of each ``block``, and the number of words in the corpus that are not rare."""
+
+    def judge(requests: pa.Table) -> pa.Table:
+        (words, counts, blocks), _ = _unpack(requests["packet"], columns=3)
+        _, word = np.unique(words, return_inverse=True)
+        is_known = np.bincount(word, counts) >= min_count
+        rare = np.flatnonzero(~is_known[word])
+        rare = rare[np.argsort(blocks[rare])]
+        receivers, starts = np.unique(blocks[rare], return_index=True)
+        # The first row is for no block and holds the shard's share of the vocabulary.
+        lists = list_array([0, *starts, len(rare)], words[rare])
+        known_words = np.append(is_known.sum(), np.zeros_like(receivers))
+        return pa.table([np.append(_NO_BLOCK, receivers), lists, known_words], ["block", "rare", "known_words"])
+
+    counted = texts.select("block", "text").mapInArrow(partial(_count_words, min_count, shards), _WORDS)
+    judged = spool(counted.groupBy("shard").applyInArrow(judge, _RARE))
+    known_words = judged.agg(F.sum("known_words")).first()[0] or 0
+    return judged.where(F.col("block") != _NO_BLOCK).select("block", "rare"), known_words
+
+
 class _Block:
-    """The documents of one block, with their tokens in one array."""
+    """The documents of one block, with their tokens in one array and the unknown word in place of the rare ones."""
 
     def __init__(self, rows: pa.Table) -> None:
-        is_mark = rows["tokens"].is_null()
-        documents = rows.filter(pc.invert(is_mark))
+        is_document = rows["tokens"].is_valid()
+        documents = rows.filter(is_document)
         self.ids = documents["doc_id"]
-        self.in_target = pc.is_in(self.ids, rows["doc_id"].filter(is_mark).combine_chunks()).to_numpy()
+        marked = rows["doc_id"].filter(pc.invert(is_document)).drop_null()
+        self.in_target = pc.is_in(self.ids, marked.combine_chunks()).to_numpy()
         self.lengths = pc.list_value_length(documents["tokens"]).to_numpy().astype(np.int64)
-        self.tokens = pc.list_flatten(documents["tokens"]).to_numpy()
+        tokens = pc.list_flatten(documents["tokens"])
+        is_rare = pc.is_in(tokens, pc.list_flatten(rows["rare"]).combine_chunks())
+        self.tokens = pc.if_else(is_rare, _UNKNOWN, tokens).to_numpy().view(np.uint64)
 
     def ngrams(self, models: NgramModels) -> Iterator[np.ndarray]:
         """For each length from 0 to the order, the code of the n-gram that ends at each token.
 
         Before the beginning of a document stand as many boundary marks as are needed.
         """
-        codes = np.zeros(len(self.tokens), np.int64)
-        yield codes
-        boundaries = 0
+        codes, boundaries = np.zeros(len(self.tokens), np.uint64), np.zeros(1, np.uint64)
+        yield codes.view(np.int64)
         for _ in range(models.order):
             codes = np.roll(codes, 1)
             codes[self.starts] = boundaries
-            codes = codes * models.radix + self.tokens
-            boundaries = boundaries * models.radix + _BOUNDARY
-            yield codes
+            codes = scramble(codes * ROLL + self.tokens)
+            boundaries = scramble(boundaries * ROLL + np.uint64(_BOUNDARY))
+            yield codes.view(np.int64)
 
     @property
     def starts(self) -> np.ndarray:
@@ -142,14 +166,9 @@ class _Counting:
             target = np.zeros(len(distinct), np.int32)
             target[np.searchsorted(distinct, of_target)] = target_counts
             parts.append((distinct, target, counts.astype(np.int32)))
-        ngrams, target, background = map(np.concatenate, zip(*parts))
-
-        order = self._by_shard(ngrams)
-        shards, sizes = np.unique(self._shard_of(ngrams), return_counts=True)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        lists = [list_array(bounds, values[order]) for values in (ngrams, target, background)]
-        senders = np.full(len(shards), rows["block"][0].as_py())
-        return pa.table([shards, senders, *lists], ["shard", "block", "ngrams", "target", "background"])
+        packets = _packets(self.shards, *map(np.concatenate, zip(*parts)))
+        senders = np.full(len(packets), rows["block"][0].as_py())
+        return pa.table({"shard": packets["shard"], "block": senders, "packet": packets["packet"]})
 
     def score(self, rows: pa.Table, replies: pa.Table) -> pa.Table:
         """The entropies of the block's documents, given the totals of its n-grams."""
@@ -161,10 +180,8 @@ class _Counting:
             own.append(block.own_counts(which))
             ngrams = np.concatenate([ngrams, distinct])
 
-        replies = replies.sort_by("shard")
         totals = np.empty((2, len(ngrams)), np.float32)
-        answers = [pc.list_flatten(replies[name]).to_numpy() for name in ("target", "background")]
-        totals[:, self._by_shard(ngrams)] = answers
+        totals[:, _by_shard(ngrams, self.shards)] = _unpack(replies.sort_by("shard")["packet"], columns=2)[0]
         in_target = np.repeat(block.in_target, block.lengths)
         target = [totals[0, place] - mine * in_target for place, mine in zip(places, own)]
         background = [totals[1, place] - mine for place, mine in zip(places, own)]
@@ -179,40 +196,83 @@ class _Counting:
         """Each document's mean loss, where ``counts[n]`` is that of the n-gram which ends at each token."""
         starts, prior = block.starts, self.models.smoothing
         documents = counts[1][starts + block.lengths - 1]
-        probability = (counts[1].astype(float) + 1) / (counts[0] + self.known_words + _FIRST_WORD - 1)
+        probability = (counts[1].astype(float) + 1) / (counts[0] + self.known_words + len((_BOUNDARY, _UNKNOWN)))
         for shorter, longer in zip(counts[1:], counts[2:]):
             context = np.roll(shorter, 1)
             context[starts] = documents
             probability = (longer + prior * probability) / (context + prior)
         return -np.add.reduceat(np.log2(probability), starts) / block.lengths
 
-    def _shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        return (scramble(ngrams) % np.uint64(self.shards)).view(np.int64)
 
-    def _by_shard(self, ngrams: np.ndarray) -> np.ndarray:
-        return np.argsort(self._shard_of(ngrams).astype(np.min_scalar_type(self.shards)), kind="stable")
+def _shard_of(codes: np.ndarray, shards: int) -> np.ndarray:
+    return (scramble(codes) % np.uint64(shards)).view(np.int64)
+
+
+def _by_shard(codes: np.ndarray, shards: int) -> np.ndarray:
+    return np.argsort(_shard_of(codes, shards).astype(np.min_scalar_type(shards)), kind="stable")
+
+
+def _packets(shards: int, codes: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
+    """For each ``shard`` that owns some of the codes, a ``packet`` of these and their values."""
+    entries = np.stack([codes, *values])[:, _by_shard(codes, shards)]
+    owners, starts = np.unique(_shard_of(entries[0], shards), return_index=True)
+    return pa.record_batch([owners, _pack(entries, np.append(starts, len(codes)))], ["shard", "packet"])
+
+
+def _pack(entries: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The entries between each two neighbouring bounds as one packet: their number, then their compressed bytes.
+
+    Bytes of the same significance are put side by side, so that a small count takes less than one byte.
+    """
+    planes = np.ascontiguousarray(entries, "<i8").view(np.uint8).reshape(*entries.shape, 8).transpose(0, 2, 1)
+    codec = pa.Codec("zstd")
+    packets = (
+        (end - start).to_bytes(4) + codec.compress(planes[:, :, start:end].copy().data, asbytes=True)
+        for start, end in pairwise(bounds.tolist())
+    )
+    return pa.array(packets, pa.binary())
+
+
+def _unpack(packets: pa.ChunkedArray, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries and bounds that ``_pack`` was given."""
+    packets, codec = packets.to_pylist(), pa.Codec("zstd")
+    bounds = np.cumsum([0, *(int.from_bytes(packet[:4]) for packet in packets)])
+    entries = np.empty((columns, bounds[-1]), "<i8")
+    planes = entries.view(np.uint8).reshape(*entries.shape, 8).transpose(0, 2, 1)
+    for packet, (start, end) in zip(packets, pairwise(bounds.tolist())):
+        plain = codec.decompress(packet[4:], columns * 8 * (end - start), asbytes=True)
+        planes[:, :, start:end] = np.frombuffer(plain, np.uint8).reshape(columns, 8, -1)
+    return entries, bounds
 
 
 def _reply(requests: pa.Table) -> pa.Table:
     """Answer each request to a shard with the totals of its n-grams, in the order in which it named them."""
-    _, ngram = np.unique(pc.list_flatten(requests["ngrams"]).to_numpy(), return_inverse=True)
-    bounds = np.concatenate([[0], np.cumsum(pc.list_value_length(requests["ngrams"]).to_numpy())])
-    totals = {
-        name: list_array(bounds, np.bincount(ngram, pc.list_flatten(requests[name])).astype(np.float32)[ngram])
-        for name in ("target", "background")
-    }
-    return pa.table({"block": requests["block"], "shard": requests["shard"], **totals})
+    (ngrams, *counts), bounds = _unpack(requests["packet"], columns=3)
+    _, ngram = np.unique(ngrams, return_inverse=True)
+    totals = np.stack([np.bincount(ngram, own).astype(np.int64)[ngram] for own in counts])
+    return pa.table({"shard": requests["shard"], "block": requests["block"], "packet": _pack(totals, bounds)})
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(min_count: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packets of words, counts and blocks. A word that is rare in its batch names the block of each occurrence."""
     for batch in batches:
-        hashes = pa.chunked_array([split_words(texts).hashes.view(np.int64) for texts in chunks(batch["text"])])
-        yield pa.RecordBatch.from_arrays(pc.value_counts(hashes).flatten(), ["word", "count"])
-
-
-def _encode(texts: list[bytes], vocabulary: pd.Index) -> pa.ListArray:
-    """The tokens of each text: its words by their rank in the vocabulary, and a boundary mark at the end."""
+        split = [(words.hashes.view(np.int64), words.counts) for words in map(split_words, chunks(batch["text"]))]
+        hashes, lengths = map(np.concatenate, zip(*split))
+        order = np.argsort(hashes)
+        words, counts = np.unique(hashes, return_counts=True)
+        is_known = counts >= min_count
+        doubtful = order[np.repeat(~is_known, counts)]
+        blocks = batch["block"].to_numpy()[np.searchsorted(np.cumsum(lengths), doubtful, side="right")]
+        yield _packets(
+            shards,
+            np.append(words[is_known], hashes[doubtful]),
+            np.append(counts[is_known], np.ones_like(doubtful)),
+            np.append(np.full(is_known.sum(), _NO_BLOCK), blocks),
+        )
+
+
+def _encode(texts: list[bytes]) -> pa.ListArray:
+    """The tokens of each text: the hashes of its words, and a boundary mark at the end."""
     words = split_words(texts)
-    ranks = vocabulary.get_indexer(words.hashes.view(np.int64))
-    tokens = np.where(ranks < 0, _UNKNOWN, ranks + _FIRST_WORD).astype(np.int32)
-    return list_array(words.bounds + np.arange(len(texts) + 1), np.insert(tokens, words.bounds[1:], _BOUNDARY))
+    tokens = np.insert(words.hashes.view(np.int64), words.bounds[1:], _BOUNDARY)
+    return list_array(words.bounds + np.arange(len(texts) + 1), tokens)

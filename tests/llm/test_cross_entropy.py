@@ -39,10 +39,14 @@ def slow_entropies(texts: list[str | None], target: set[int], models: NgramModel
     return [both(number) for number in range(len(texts))]
 
 
-@pytest.mark.parametrize(("order", "block_tokens"), [(1, 300), (2, 100), (2, 10**6), (3, 200)])
-def test_entropies_are_those_of_models_trained_without_the_document(spark, order, block_tokens):
+@pytest.mark.parametrize(
+    ("order", "min_count", "block_tokens"),
+    [(1, 2, 300), (2, 2, 100), (2, 2, 10**6), (3, 2, 200), (4, 4, 200), (2, 1, 100)],
+)
+def test_entropies_are_those_of_models_trained_without_the_document(spark, order, min_count, block_tokens):
     texts = [*(f"ba de {prose(seed % 25, 2 * seed)} ba de fi" for seed in range(30)), None, "", "ba", "ba"]
-    target, models = {0, 3, 4, 9, 20, 29, 31, 32}, NgramModels(order, smoothing=5.0, block_tokens=block_tokens)
+    target = {0, 3, 4, 9, 20, 29, 31, 32}
+    models = NgramModels(order, min_count=min_count, smoothing=5.0, block_tokens=block_tokens)
     scored = cross_entropy_difference(corpus(spark, texts), columns(spark, doc_id=[*target, 3, 777, None]), models)
     for row, expected, text in zip(sorted(scored.collect()), slow_entropies(texts, target, models), texts, strict=True):
         assert (row.in_target, row.n_tokens) == (row.doc_id in target, len(words_of(text)) + 1)
@@ -69,6 +73,15 @@ def test_odd_rows_all_get_a_score_which_is_zero_without_a_target(odd, nothing):
     assert cross_entropy_difference(nothing, odd).isEmpty()
 
 
-def test_ngrams_that_cannot_be_coded_exactly_are_refused():
-    with pytest.raises(ValueError, match="63 bits"):
-        NgramModels(order=4)
+def test_every_repeated_word_is_known_however_many_there_are(spark):
+    texts = [" ".join(f"w{number}" for number in range(first, 270_000, 2)) for first in (0, 1, 0, 1)]
+    models = NgramModels(order=1, block_tokens=200_000)
+    scored = cross_entropy_difference(corpus(spark, texts), columns(spark, doc_id=[0]), models)
+    entropies = dict(rows(scored, "doc_id", "target_entropy"))
+    unseen = math.log2(135_001 + 270_000 + 2)
+    assert [entropies[2], entropies[3]] == pytest.approx([unseen - 1, unseen - 1 / 135_001], rel=1e-6)
+
+
+def test_an_order_below_one_is_refused():
+    with pytest.raises(ValueError, match="at least 1"):
+        NgramModels(order=0)
