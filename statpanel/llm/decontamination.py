@@ -5,8 +5,8 @@ space, in which every passage of every document is compared by cosine with every
 each hit, the longest common subsequence and the item's answer decide. The search needs no shuffle.
 
 A benchmark has the columns ``item_id`` and ``text``, and may have ``answer``. An item without an answer is taken as a
-completion task, whose answer is its last three terms. An item of more than 512 words is matched section by section.
-Case and punctuation never matter.
+completion task, whose answer is its last three terms. An item of more than 512 terms is matched section by section.
+The sections overlap, so that an excerpt across a border lies whole in one of them. Case and punctuation never matter.
 """
 
 import math
@@ -28,7 +28,7 @@ from statpanel.plans.joins import union_all
 from statpanel.plans.staging import spool
 
 _CLOSING_TERMS = 3
-_SECTION_WORDS = 512
+_SECTION_TERMS = 512
 _PASSAGES_PER_PART = 8192
 
 _LEAK = pa.struct(
@@ -110,7 +110,7 @@ def _indexes_by_scan(
     docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, evidence: Evidence
 ) -> Iterator[list["_Index"]]:
     """The indexes of all blocks that have a term, in groups of at most ``blocks_per_scan``."""
-    items = spool(_sections(benchmark).distinct())
+    items = spool(_sections(benchmark, overlap=max(evidence.excerpt_terms - 1, 0)).distinct())
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0]
     if not size:
         return
@@ -137,16 +137,25 @@ def _leaks(texts: list[bytes], indexes: list["_Index"]) -> pa.ListArray:
     return pa.array(found, pa.list_(_LEAK))
 
 
-def _sections(benchmark: DataFrame) -> DataFrame:
-    """The items that have a text, with the long ones cut into sections of equal length."""
+def _sections(benchmark: DataFrame, overlap: int) -> DataFrame:
+    """The items that have a text, with the long ones cut into sections that share ``overlap`` terms with the next."""
     answer = (F.col("answer") if "answer" in benchmark.columns else F.lit(None)).cast("string")
-    items = benchmark.where(F.length("text") > 0).select(
-        F.col("item_id").cast("long"), F.split("text", r"\s+").alias("words"), answer.alias("answer")
-    )
-    size = F.size("words")
-    width = F.ceil(size / F.ceil(size / _SECTION_WORDS)).cast("int")
-    texts = F.transform(F.sequence(F.lit(1), size, width), lambda at: F.array_join(F.slice("words", at, width), " "))
-    return items.select("item_id", F.explode(texts).alias("text"), "answer")
+    texts = per_text(partial(_cut, overlap=overlap), "array<string>")(F.regexp_replace("text", r"\s+", " "))
+    items = benchmark.where(F.length("text") > 0)
+    return items.select(F.col("item_id").cast("long"), F.explode(texts).alias("text"), answer.alias("answer"))
+
+
+def _cut(texts: list[bytes], overlap: int) -> pa.ListArray:
+    """The sections of each text. They are measured in terms, because a word may hold several terms or none."""
+    terms, sections = split_terms(texts), [[text] for text in texts]
+    for number in np.flatnonzero(terms.counts > max(_SECTION_TERMS, overlap)):
+        first, end = terms.bounds[number : number + 2]
+        step = math.ceil((end - first) / math.ceil((end - first) / _SECTION_TERMS))
+        sections[number] = [
+            terms.data[terms.starts[at] : terms.ends[min(at + step + overlap, end) - 1]].tobytes()
+            for at in range(first, end - overlap, step)
+        ]
+    return pa.array([[text.decode(errors="replace") for text in own] for own in sections], pa.list_(pa.string()))
 
 
 def _fitting_sample(docs: DataFrame, n_passages: int, retrieval: Retrieval) -> DataFrame:

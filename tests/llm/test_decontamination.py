@@ -122,6 +122,16 @@ def test_an_unbroken_excerpt_of_a_long_item_is_a_leak_and_a_short_phrase_is_not(
     assert rows(leaks.where("NOT contaminated"), "doc_id") == [(20,)]
 
 
+@pytest.mark.parametrize(("joint", "length"), [(" ", 20), (" | ", 20), (" ", 30)])
+def test_an_excerpt_across_the_border_of_two_sections_is_a_leak(spark, joint, length):
+    item = prose("essay", 1000).split()
+    excerpts = [item[491 : 490 + length], item[481:519], *(item[at : at + length] for at in range(500 - length, 501))]
+    texts = [" ".join([prose(n, 50 + n), "so", *excerpt, "on", prose(-n, 50)]) for n, excerpt in enumerate(excerpts)]
+    benchmark = benchmark_of(spark, [(1, joint.join(item))])
+    leaks = find_leaks(corpus(spark, texts), benchmark, evidence=Evidence(excerpt_terms=length))
+    assert rows(leaks.where("NOT contaminated"), "doc_id") == [(0,)]
+
+
 def test_exactly_the_documents_that_quote_an_item_are_found_in_the_corpus(spark, ordinary_dir, duck):
     plain = r"' ' || regexp_replace(lower({}.text) || ' ', '[^\pL\pN]+', ' ', 'g')".format
     expected = duck.sql(f"""
