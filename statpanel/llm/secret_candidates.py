@@ -4,7 +4,7 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -13,9 +13,13 @@ CONTEXT_CHARS = 48
 LONGEST_WORD = 16
 
 _LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:\.[A-Za-z0-9_-]{8,}+)*+={0,2}")
-_ASSIGNED_VALUE = re.compile(r"""[:=]>?[ \t]*+["']?([^\s"',;]{8,}+)""")
+_ASSIGNMENT = re.compile(r":=|[:=]>?")
+# A value ends at a delimiter. One that begins with a delimiter ends at its closing quote.
+_ASSIGNED_VALUE = re.compile(r"""[ \t]*+(?:["']?([^\s"',;]++)|"([^"\n]++)"|'([^'\n]++)')""")
+_QUERY_NAME = re.compile(r"[?&][\w.-]++$")
+_QUERY_VALUE = re.compile(r"""([^\s"',;&]++)""")
 _CREDENTIAL_NAME = re.compile(r"""(?i)(pass(word|wd|phrase)?|pwd|secret|token|key|credentials?|auth)["']?[ \t]*$""")
-_URL_PASSWORD = re.compile(r"://[^\s:/@]++:([^\s/@]{6,}+)@")
+_URL_PASSWORD = re.compile(r"://[^\s:/@]*+:([^\s/@]++)@")
 
 _LETTERS = re.compile(r"[a-z]{3,}")
 # Lower case, upper case, digits and everything else.
@@ -31,16 +35,13 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
     """Where the candidates are, in order and without overlap.
 
     A candidate is a run of twenty or more token characters, a value that is assigned to a name such as ``password``,
-    or the password in a URL. The net is wide on purpose; the forest removes the false alarms.
+    or the password in a URL. The last two may have any length but 0. The net is wide on purpose; the forest removes
+    the false alarms.
     """
     spans = [found.span() for found in _LONG_TOKEN.finditer(text)]
     if "=" in text or ":" in text:
-        spans += [found.span(1) for found in _URL_PASSWORD.finditer(text)]
-        spans += [
-            found.span(1)
-            for found in _ASSIGNED_VALUE.finditer(text)
-            if _CREDENTIAL_NAME.search(text, max(found.start() - CONTEXT_CHARS, 0), found.start())
-        ]
+        in_urls = dict(found.span(1) for found in _URL_PASSWORD.finditer(text))
+        spans += [*in_urls.items(), *_assigned_values(text, in_urls)]
     covered = 0
     for start, end in sorted(spans, key=lambda span: (span[0], -span[1])):
         if end > covered:
@@ -86,6 +87,19 @@ def dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
     return covered / max(len(value), 1)
 
 
+def _assigned_values(text: str, taken: Container[int]) -> Iterator[tuple[int, int]]:
+    """The span of the value after each credential name, unless its start is ``taken``."""
+    at = 0
+    while sign := _ASSIGNMENT.search(text, at):
+        at, name = sign.end(), text[max(sign.start() - CONTEXT_CHARS, 0) : sign.start()]
+        if at in taken or not _CREDENTIAL_NAME.search(name):
+            continue
+        if value := (_QUERY_NAME.search(name) and _QUERY_VALUE.match(text, at)) or _ASSIGNED_VALUE.match(text, at):
+            yield value.span(value.lastindex)
+            # The value may itself end in the sign of a further assignment.
+            at = max(at, value.end() - 2)
+
+
 def _hashed(words: list[str]) -> list[int]:
     buckets = np.array([zlib.crc32(word.encode()) % _WORD_BUCKETS for word in words], int)
     return np.bincount(buckets, minlength=_WORD_BUCKETS).tolist()

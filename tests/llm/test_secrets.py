@@ -1,4 +1,4 @@
-"""Every credential here is made up for the test, from a seeded random generator."""
+"""Every credential here is made up for the test, by hand or from a seeded random generator."""
 
 import string
 from random import Random
@@ -52,6 +52,12 @@ def model(spark, odd):
         ("db://admin:x9kq2zz@db.example/main", ["x9kq2zz"]),
         (f"{token(2)}.{token(3)}.{token(4)}. Next", [f"{token(2)}.{token(3)}.{token(4)}"]),
         ("short words = only", []),
+        ("password=hunter2 pwd: 'x' key => k9 pass := q", ["hunter2", "x", "k9", "q"]),
+        ("postgres://app:s3cr3@db redis://:z@db https://token:t0@git.example/a", ["s3cr3", "z", "t0"]),
+        ("note: password=abc auth: pwd= de", ["abc", "pwd=", "de"]),
+        ("https://site.example/?token=t0&page=2&key=k1", ["t0", "k1"]),
+        ('password = ";a"', [";a"]),
+        ('password = "" db://app:@db key =>', []),
     ],
 )
 def test_candidates_are_long_tokens_assigned_values_and_url_passwords(text, expected):
