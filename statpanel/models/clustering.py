@@ -2,11 +2,12 @@
 
 A region's vector has an entry per profile, so it grows with the table. One pass folds it into a short sketch, which
 keeps the cost of every split nearly unchanged (Cohen et al., "Dimensionality Reduction for k-Means Clustering", 2015).
-The restarts run in tasks, each on the sketches of all regions, which take about as much room as one panel. Joins over
-the real scores then take the best split on until no region has a nearer mean.
+All restarts advance together over parts of the regions. Their means are aggregates by restart and cluster, so neither
+a task nor the collected means grow with the number of regions. Joins over the real scores then take the best split on
+until no region has a nearer mean.
 """
 
-from functools import partial
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 
 from statpanel.model import PANEL_KEY
 from statpanel.operators.dedup import best_per_key
-from statpanel.plans.concurrency import shuffle_partitions
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import checkpoint, spool, stage
 
@@ -24,6 +24,8 @@ from statpanel.plans.staging import checkpoint, spool, stage
 _BANDS, _BAND_SLOTS = 4, 64
 # Squared distances below this share of the longest vector's squared length are rounding noise.
 _NOISE = 1e-13
+# A task works on about this many sketches at a time.
+_PART_REGIONS = 4096
 
 
 def region_types(profiles: DataFrame, count: int = 5, restarts: int = 50, seed: int = 42) -> DataFrame:
@@ -40,9 +42,12 @@ def region_types(profiles: DataFrame, count: int = 5, restarts: int = 50, seed:
         .where(2 * F.col("profile_count") >= profiles.select(F.count("*")).scalar())
     )
     scores = spool(lookup(scores, regions, ["object_name"], "semi"))
-    split = checkpoint(_best_start(_sketches(scores, seed), count, restarts, seed))
-    if regions.rows:
-        split = _refine(scores, split, count, _NOISE * regions.frame.agg(F.max("length")).first()[0])
+    if not regions.rows:
+        return regions.frame.drop("length").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    part = F.pmod(F.xxhash64("object_name"), F.lit(math.ceil(regions.rows / _PART_REGIONS)))
+    sketches = spool(_sketches(scores, seed).withColumn("part", part))
+    split = _split(sketches, _best_means(sketches, count, restarts, seed))
+    split = _refine(scores, split, count, _NOISE * regions.frame.agg(F.max("length")).first()[0])
     return regions.frame.drop("length").join(split, "object_name")
 
 
@@ -65,63 +70,97 @@ def _sketches(scores: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _best_start(sketches: DataFrame, count: int, restarts: int, seed: int) -> DataFrame:
-    """The split of the restart with the smallest total distance between the sketches."""
-    tasks = min(restarts, shuffle_partitions(sketches.sparkSession))
+def _best_means(sketches: DataFrame, count: int, restarts: int, seed: int) -> np.ndarray:
+    """The means of the restart with the smallest total distance. Each runs until its total stops falling.
 
-    def run(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("object_name").combine_chunks()
-        points = np.zeros((len(rows), _BANDS * _BAND_SLOTS))
-        points[pc.list_parent_indices(rows["slots"]), pc.list_flatten(rows["slots"])] = pc.list_flatten(rows["sums"])
-        attempts = map(partial(_attempt, points, count, seed), range(rows["task"][0].as_py(), restarts, tasks))
-        total, restart, clusters = min(attempts)
-        columns = {"cluster": pa.array(clusters, pa.int32()), "distance": [total] * len(rows)}
-        return pa.table({"object_name": rows["object_name"], **columns, "restart": [restart] * len(rows)})
-
-    copies = sketches.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartition(tasks, "task")
-    splits = copies.groupBy("task").applyInArrow(run, "object_name string, cluster int, distance double, restart long")
-    return best_per_key(splits, ["object_name"], ["distance", "restart"]).drop("restart")
-
-
-def _attempt(points: np.ndarray, count: int, seed: int, restart: int) -> tuple[float, int, list[int]]:
-    """The total distance of one restart, its number, and its clusters numbered in order of first appearance."""
-    lengths = np.square(points).sum(axis=1)
-    clusters = _spread_start(points, lengths, count, np.random.default_rng([seed, restart]))
-    clusters, distances = _settle(points, lengths, clusters, count)
-    numbers = {cluster: number for number, cluster in enumerate(dict.fromkeys(clusters))}
-    return distances.sum(), restart, [numbers[cluster] for cluster in clusters]
-
-
-def _spread_start(points: np.ndarray, lengths: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """A first split around centres drawn far from each other, as in k-means++."""
-    apart, gaps = [], np.ones(len(points))
-    while len(apart) < count and gaps.any():
-        centre = random.choice(len(points), p=gaps / gaps.sum())
-        distances = lengths + lengths[centre] - 2 * points @ points[centre]
-        apart.append(np.where(distances < _NOISE * lengths.max(), 0.0, distances))
-        gaps = np.min(apart, axis=0)
-    return np.argmin(apart, axis=0)
-
-
-def _settle(points: np.ndarray, lengths: np.ndarray, clusters: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Move regions to the nearest mean until none moves. An empty cluster takes the worst-placed region."""
-    noise = _NOISE * lengths.max()
-    while True:
-        members = np.eye(count)[clusters]
-        sizes = members.sum(axis=0)
-        means = (members / np.maximum(sizes, 1)).T @ points
-        to_means = np.where(sizes > 0, lengths[:, None] - 2 * (points @ means.T) + np.square(means).sum(axis=1), np.inf)
-        own = to_means[np.arange(len(clusters)), clusters]
-        if (moving := to_means.min(axis=1) < own - noise).any():
-            clusters = np.where(moving, to_means.argmin(axis=1), clusters)
-        elif not sizes.all() and own.max() > noise:
-            clusters = np.where(np.arange(len(own)) == own.argmax(), sizes.argmin(), clusters)
-        else:
-            return clusters, own.clip(min=0.0)
+    Means are indexed by restart, cluster and slot. Those of an empty cluster are NaN.
+    """
+    means = np.full((restarts, count, _BANDS * _BAND_SLOTS), np.nan)
+    totals, running = np.full(restarts, np.inf), np.arange(restarts)
+    while len(running):
+        before = totals[running]
+        means[running], totals[running] = _move_means(sketches, _fill_empty(sketches, means[running], seed))
+        running = running[totals[running] < before]
+    return means[totals.argmin()]
+
+
+def _fill_empty(sketches: DataFrame, means: np.ndarray, seed: int) -> np.ndarray:
+    """Give each empty cluster a region that is drawn far from the restart's other means, as in k-means++."""
+    means = means.copy()
+
+    def draw(rows: pa.Table) -> pa.Table:
+        points = _points(rows.sort_by("object_name"), means.shape[-1])
+        gaps = np.nan_to_num(_distances(points, means).min(axis=2), posinf=1.0)
+        empty = np.isnan(means[:, :, 0])
+        # The largest of these lots falls on a region with a chance in proportion to its gap.
+        lots = gaps / np.random.default_rng([seed, rows["part"][0].as_py(), empty.sum()]).exponential(size=gaps.shape)
+        restarts = np.flatnonzero(empty.any(axis=1) & gaps.any(axis=0))
+        winners = lots.argmax(axis=0)[restarts]
+        centres = pa.array(list(points[winners]), pa.list_(pa.float64()))
+        return pa.table({"restart": restarts, "lot": lots[winners, restarts], "centre": centres})
+
+    while np.isnan(means).any():
+        offers = sketches.groupBy("part").applyInArrow(draw, "restart long, lot double, centre array<double>")
+        drawn = best_per_key(offers, ["restart"], [-F.col("lot"), "centre"]).collect()
+        if not drawn:
+            break
+        for restart, _, centre in drawn:
+            means[restart, np.isnan(means[restart, :, 0]).argmax()] = centre
+    return means
+
+
+def _move_means(sketches: DataFrame, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Assign each region to the nearest mean of each restart. Returns the new means and the total distances."""
+    restarts, count, width = means.shape
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        points = _points(rows.sort_by("object_name"), width)
+        # Two further slots hold a cluster's size and its total distance.
+        sums = np.stack([
+            np.eye(count)[own.argmin(axis=1)].T @ np.column_stack([points, np.ones(len(points)), own.min(axis=1)])
+            for own in _distances(points, means).swapaxes(0, 1)
+        ])
+        return pa.table([*sums.nonzero(), sums[sums != 0]], ["restart", "cluster", "slot", "sum"])
+
+    shares = sketches.groupBy("part").applyInArrow(add_up, "restart long, cluster long, slot long, sum double")
+    added = shares.groupBy("restart", "cluster", "slot").agg(_exact_sum(F.col("sum"))).toArrow()
+    *places, values = (column.to_numpy() for column in added.columns)
+    sums = np.zeros((restarts, count, width + 2))
+    sums[tuple(places)] = values
+    sizes = sums[:, :, [width]]
+    return sums[:, :, :width] / np.where(sizes > 0, sizes, np.nan), sums[:, :, -1].sum(axis=1)
+
+
+def _split(sketches: DataFrame, means: np.ndarray) -> DataFrame:
+    """Each region's nearest mean of one restart, with the clusters numbered in order of first appearance."""
+
+    def place(rows: pa.Table) -> pa.Table:
+        nearest = _distances(_points(rows, means.shape[-1]), means).argmin(axis=1)
+        return pa.table({"object_name": rows["object_name"], "nearest": nearest})
+
+    placed = spool(sketches.groupBy("part").applyInArrow(place, "object_name string, nearest long"))
+    firsts = dict(placed.groupBy("nearest").agg(F.min("object_name")).collect())
+    number = F.array_position(F.lit(sorted(firsts, key=firsts.get)), F.col("nearest")) - 1
+    return placed.select("object_name", number.cast("int").alias("cluster"))
+
+
+def _points(rows: pa.Table, width: int) -> np.ndarray:
+    """The sketches of one part as the rows of a matrix."""
+    rows = rows.combine_chunks()
+    points = np.zeros((len(rows), width))
+    points[pc.list_parent_indices(rows["slots"]), pc.list_flatten(rows["slots"])] = pc.list_flatten(rows["sums"])
+    return points
+
+
+def _distances(points: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """The squared distance of each point to each mean. An empty cluster is infinitely far away."""
+    lengths = np.add.outer(np.square(points).sum(axis=1), np.square(means).sum(axis=-1))
+    distances = lengths - 2 * np.tensordot(points, means, axes=(1, -1))
+    return np.where(np.isnan(distances), np.inf, np.where(distances < _NOISE * lengths, 0.0, distances))
 
 
 def _refine(scores: DataFrame, split: DataFrame, count: int, noise: float) -> DataFrame:
-    """What ``_settle`` does, with joins over the scores in place of the sketches."""
+    """Move regions to the nearest mean of the scores until none moves. An empty cluster takes the worst-placed one."""
     total = np.inf
     while True:
         sizes = dict(sorted(split.groupBy("cluster").count().collect()))

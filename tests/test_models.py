@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from statpanel.model import HIDDEN_VALUE, NO_DATA_VALUE
@@ -110,6 +111,26 @@ def test_planted_types_of_regions_are_found(spark, monkeypatch, band_slots):
     assert len({(int(each["object_name"][1:]) % 5, each["cluster"]) for each in found}) == 5
 
 
+def test_regions_are_clustered_without_any_task_holding_them_all(spark, monkeypatch):
+    apply = GroupedData.applyInArrow
+
+    def guarded(groups, compute, schema):
+        def on_few(group):
+            if len(group) > 30:
+                raise MemoryError(f"{len(group)} regions in one task")
+            return compute(group)
+
+        return apply(groups, on_few, schema)
+
+    chance = np.random.default_rng(10)
+    matrix = np.tile(chance.normal(size=(20, 5)), 12) + 0.1 * chance.normal(size=(20, 60))
+    cross_sections = cross_sections_of(matrix, ["K"] * 20)
+    profiles = profiles_of(spark, cross_sections)
+    monkeypatch.setattr(clustering, "_PART_REGIONS", 10, raising=False)
+    monkeypatch.setattr(GroupedData, "applyInArrow", guarded)
+    brute_force.assert_good_clusters(clustering.region_types(profiles).toArrow().to_pylist(), cross_sections)
+
+
 def test_clusters_are_the_same_on_a_rerun_and_no_more_than_the_distinct_regions(spark):
     ten_regions_twice = np.tile(np.random.default_rng(5).normal(size=(9, 10)), 2)
     profiles = profiles_of(spark, cross_sections_of(ten_regions_twice, "ABCDEFGHI"))
