@@ -21,15 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statpanel.llm.alignment import Evidence, Item
-from statpanel.llm.frames import attach, group_of, uniform_draw
-from statpanel.llm.latent_space import PASSAGE_TERMS, Passages, randomised_svd, term_weights
+from statpanel.llm.frames import attach, group_of
+from statpanel.llm.latent_space import PASSAGE_TERMS, Background, Passages, randomised_svd, term_weights
 from statpanel.llm.words import Words, per_text, split_terms
 from statpanel.plans.joins import union_all
 from statpanel.plans.staging import spool
 
 _CLOSING_TERMS = 3
 _SECTION_TERMS = 512
-_PASSAGES_PER_PART = 8192
 
 _LEAK = pa.struct(
     {"item_id": pa.int64(), "lcs_share": pa.float64(), "answer_found": pa.bool_(), "cosine": pa.float64()}
@@ -41,9 +40,9 @@ _LEAKS = "array<struct<item_id: long, lcs_share: double, answer_found: boolean,
 class Retrieval:
     """How candidates are found.
 
-    The space of ``rank`` dimensions is fitted on the benchmark and on a sample of documents that have about
-    ``fit_passages`` passages, with equal weight on both. Every passage is searched, sampled or not. It is a candidate
-    if its cosine reaches ``min_cosine`` times the cosine to be expected of a verbatim quotation.
+    The space of ``rank`` dimensions is fitted on the benchmark and on every passage of the corpus, with equal weight
+    on both. That takes one scan of the corpus, and one more for each block and power iteration. A passage is a
+    candidate if its cosine reaches ``min_cosine`` times the cosine to be expected of a verbatim quotation.
 
     The benchmark is indexed in blocks of about ``block_bytes`` of text. Each block has its own space, so a large
     benchmark costs time but no recall. One scan of the corpus searches ``blocks_per_scan`` of them, which bounds what
@@ -52,7 +51,6 @@ class Retrieval:
 
     rank: int = 128
     power_iterations: int = 0
-    fit_passages: int = 32_768
     min_cosine: float = 0.35
     block_bytes: int = 1 << 17
     blocks_per_scan: int = 8
@@ -115,12 +113,12 @@ def _indexes_by_scan(
     if not size:
         return
     weights, n_passages = term_weights(docs.select("text").union(items.select("text")))
-    sample = _fitting_sample(docs, n_passages, retrieval)
+    corpus = Background(docs, weights, n_passages)
     numbers = range(math.ceil(size / retrieval.block_bytes))
     block = group_of(len(numbers), "item_id", "text")
     for first in numbers[:: retrieval.blocks_per_scan]:
         indexes = (
-            _Index(items.where(block == number), sample, weights, retrieval, evidence)
+            _Index(items.where(block == number), corpus, weights, retrieval, evidence)
             for number in numbers[first : first + retrieval.blocks_per_scan]
         )
         if filled := [index for index in indexes if index.passages]:
@@ -158,19 +156,11 @@ def _cut(texts: list[bytes], overlap: int) -> pa.ListArray:
     return pa.array([[text.decode(errors="replace") for text in own] for own in sections], pa.list_(pa.string()))
 
 
-def _fitting_sample(docs: DataFrame, n_passages: int, retrieval: Retrieval) -> DataFrame:
-    """Distinct texts with about ``fit_passages`` passages and a total mass of about 1, dealt into parts."""
-    wanted = max(min(retrieval.fit_passages, n_passages), 1)
-    drawn = docs.select("text").where(uniform_draw("text", F.lit(retrieval.seed)) * n_passages < wanted).distinct()
-    part = group_of(math.ceil(wanted / _PASSAGES_PER_PART), "text")
-    return spool(drawn.select(part.alias("part"), "text", F.lit(1 / wanted).alias("mass")))
-
-
 class _Index:
     """One block of the benchmark in its latent space."""
 
     def __init__(
-        self, block: DataFrame, sample: DataFrame, weights: np.ndarray, retrieval: Retrieval, evidence: Evidence
+        self, block: DataFrame, corpus: Background, weights: np.ndarray, retrieval: Retrieval, evidence: Evidence
     ) -> None:
         rows = block.collect()
         terms = split_terms([row.text.encode() for row in rows])
@@ -186,8 +176,10 @@ class _Index:
             return
 
         mass = F.lit(1 / len(self.passages)).alias("mass")
-        parts = sample.unionByName(block.select(F.lit(0).alias("part"), "text", mass))
-        self.basis, _ = randomised_svd(parts, weights, retrieval.rank, retrieval.power_iterations, retrieval.seed)
+        parts = block.select(F.lit(0).alias("part"), "text", mass)
+        self.basis, _ = randomised_svd(
+            parts, weights, retrieval.rank, retrieval.power_iterations, retrieval.seed, corpus
+        )
         latent = np.vstack([slab for _, slab in self.passages.project(weights, self.basis)])
         retained = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
         self.directions = np.ascontiguousarray((latent / retained[:, None]).T)

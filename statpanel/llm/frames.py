@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -18,6 +19,7 @@ from statpanel.plans.joins import lookup, salted_join
 from statpanel.plans.staging import spool
 
 _SLICES = 16
+_SLICED = "part long, slice long, values binary"
 
 
 def spare_name(purpose: str) -> str:
@@ -131,15 +133,32 @@ def sum_over_parts(parts: DataFrame, compute: Callable[[pa.Table], np.ndarray],
     """
 
     def in_slices(rows: pa.Table) -> pa.Table:
-        slices = np.array_split(compute(rows).astype(np.float32).ravel(), _SLICES)
-        values = [piece.tobytes() for piece in slices]
-        return pa.table({"part": [rows["part"][0].as_py()] * _SLICES, "slice": range(_SLICES), "values": values})
+        return _sliced(rows["part"][0].as_py(), compute(rows))
 
+    return _sum_slices(parts.groupBy("part").applyInArrow(in_slices, _SLICED), shape)
+
+
+def sum_over_tasks(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Like ``sum_over_parts`` with each partition as a part, so the rows are neither shuffled nor held."""
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _sliced(TaskContext.get().partitionId(), compute(batches)).to_batches()
+
+    return _sum_slices(rows.mapInArrow(in_slices, _SLICED), shape)
+
+
+def _sliced(part: int, array: np.ndarray) -> pa.Table:
+    values = [piece.tobytes() for piece in np.array_split(array.astype(np.float32).ravel(), _SLICES)]
+    return pa.table({"part": [part] * _SLICES, "slice": range(_SLICES), "values": values})
+
+
+def _sum_slices(partial: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     def added(rows: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(values.as_buffer(), np.float32) for values in rows.sort_by("part")["values"])
         return pa.table({"slice": rows["slice"][:1], "values": [total.tobytes()]})
 
-    partial = parts.groupBy("part").applyInArrow(in_slices, "part long, slice long, values binary")
     sums = partial.groupBy("slice").applyInArrow(added, "slice long, values binary").toArrow().sort_by("slice")
     if not sums.num_rows:
         return np.zeros(shape, np.float32)

@@ -1,13 +1,16 @@
 """TF-IDF vectors of overlapping passages, and a latent space for them from a distributed randomised SVD."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from statpanel.llm.frames import count_slots, sum_over_parts
+from statpanel.llm.frames import count_slots, sum_over_parts, sum_over_tasks
 from statpanel.llm.words import Words, chunks, places_within, split_terms
 
 # A passage is two halves of this many terms, and a new one begins at every half.
@@ -21,7 +24,10 @@ _COLUMNS = 1 << 14
 _PADDING = _SLOTS
 
 _SLAB_PASSAGES = 128
+_SLAB_TERMS = 1024
 _OVERSAMPLING = 8
+# A task's product takes megabytes however little the task reads, so small partitions are read together.
+_TASK_PASSAGES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -96,8 +102,36 @@ def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
     return weights.astype(np.float32), n_passages
 
 
+class Background:
+    """Every passage of a corpus as rows of a matrix, with a total mass of 1 if there are ``n_passages`` of them."""
+
+    def __init__(self, texts: DataFrame, weights: np.ndarray, n_passages: int) -> None:
+        cores, n_passages = texts.sparkSession.sparkContext.defaultParallelism, max(n_passages, 1)
+        tasks = cores * math.ceil(n_passages / (cores * _TASK_PASSAGES))
+        self._rows = texts.select("text", F.lit(1 / n_passages).alias("mass")).coalesce(tasks)
+        self._weights = weights
+        self._first_products: dict[tuple[int, int], np.ndarray] = {}
+
+    def product(self, rank: int, seed: int, found: np.ndarray | None) -> np.ndarray:
+        """``A'A`` times the test matrix, in one scan. The first pass is the same for every fit, so it is kept."""
+        if found is not None:
+            return self._scan(rank, seed, found)
+        if (rank, seed) not in self._first_products:
+            self._first_products[rank, seed] = self._scan(rank, seed, None)
+        return self._first_products[rank, seed]
+
+    def _scan(self, rank: int, seed: int, found: np.ndarray | None) -> np.ndarray:
+        weights, test_matrix = self._weights, partial(_test_matrix, rank, seed, found)
+        return sum_over_tasks(self._rows, lambda rows: _gram_product(rows, weights, test_matrix()), test_matrix().shape)
+
+
 def randomised_svd(
-    parts: DataFrame, weights: np.ndarray, rank: int, power_iterations: int, seed: int
+    parts: DataFrame,
+    weights: np.ndarray,
+    rank: int,
+    power_iterations: int,
+    seed: int,
+    background: Background | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors, as columns, and singular values of a matrix of passages.
 
@@ -105,34 +139,67 @@ def randomised_svd(
     TF-IDF vector times the root of its text's mass. Each pass computes ``A'A`` times a test matrix, one part per task.
     That product is all that the range finder of Halko, Martinsson and Tropp (2011) needs, so ``A`` is never stored
     (Yu et al., "Single-Pass PCA of Large High-Dimensional Data", 2017). A matrix of lower rank gives fewer vectors.
+    The passages of a ``background`` are further rows of ``A``.
     """
     vectors = None
     for _ in range(power_iterations + 1):
+        test_matrix = partial(_test_matrix, rank, seed, vectors)
+        test, order = test_matrix(), [("text", "ascending"), ("mass", "ascending")]
+        product = sum_over_parts(
+            parts, lambda rows: _gram_product([rows.sort_by(order)], weights, test_matrix()), test.shape
+        ).astype(float)
+        if background:
+            product += background.product(rank, seed, vectors)
+        vectors, values = _decompose(product, test)
+    return np.ascontiguousarray(vectors[:, :rank]), values[:rank]
 
-        def test_matrix(found: np.ndarray | None = vectors) -> np.ndarray:
-            shape = (_COLUMNS, rank + _OVERSAMPLING)
-            return np.random.default_rng(seed).standard_normal(shape, np.float32) if found is None else found
 
-        test = test_matrix()
-        product = sum_over_parts(parts, lambda rows: _gram_product(rows, weights, test_matrix()), test.shape)
-        vectors, values = _decompose(product.astype(float), test)
-    return np.ascontiguousarray(vectors[:, :rank]), values[:rank]
+def _test_matrix(rank: int, seed: int, found: np.ndarray | None) -> np.ndarray:
+    shape = (_COLUMNS, rank + _OVERSAMPLING)
+    return np.random.default_rng(seed).standard_normal(shape, np.float32) if found is None else found
 
 
-def _gram_product(rows: pa.Table, weights: np.ndarray, test: np.ndarray) -> np.ndarray:
-    rows = rows.sort_by([("text", "ascending"), ("mass", "ascending")])
-    product, masses = np.zeros(test.shape[::-1]), rows["mass"].to_numpy()
-    for texts in chunks(rows["text"]):
-        passages = Passages.of(split_terms(texts))
-        if len(passages):
-            slots = passages.sorted_slots()
-            entries = weights[slots] * (masses[passages.owner] / passages.norms(weights))[:, None]
-            columns = (slots & (_COLUMNS - 1)).ravel().astype(np.intp)
-            sketch = np.vstack([slab for _, slab in passages.project(weights, test)])
-            for sums, coordinate in zip(product, sketch.T):
-                sums += np.bincount(columns, (entries * coordinate[:, None]).ravel(), _COLUMNS)
-        masses = masses[len(texts) :]
-    return product.T
+def _gram_product(batches: Iterable[pa.Table | pa.RecordBatch], weights: np.ndarray, test: np.ndarray) -> np.ndarray:
+    product = np.zeros(test.shape)
+    for rows in batches:
+        masses = rows["mass"].to_numpy()
+        for texts in chunks(rows["text"]):
+            if passages := Passages.of(split_terms(texts)):
+                _add_passages(product, passages, masses[passages.owner], weights, test)
+            masses = masses[len(texts) :]
+    return product
+
+
+def _add_passages(
+    product: np.ndarray, passages: Passages, masses: np.ndarray, weights: np.ndarray, test: np.ndarray
+) -> None:
+    """The two passages that share a half are added up first, so that each term is visited once."""
+    sketch = np.vstack([slab for _, slab in passages.project(weights, test)])
+    sketch *= (masses / passages.norms(weights)).astype(np.float32)[:, None]
+    by_half = np.zeros((len(passages.halves), test.shape[1]), np.float32)
+    by_half[passages.first_half] = sketch
+    by_half[passages.first_half + 1] += sketch
+    places = np.flatnonzero(passages.halves != _PADDING)
+    slots = passages.halves.ravel()[places]
+    entries, halves = weights[slots], places // HALF_TERMS
+    for columns, terms, is_real in _terms_by_column(slots):
+        product[columns] += ((entries[terms] * is_real)[:, None, :] @ by_half.take(halves[terms], axis=0))[:, 0]
+
+
+def _terms_by_column(slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slabs of distinct columns, each with a row of its terms' places in ``slots`` and which of them are not filler.
+
+    Columns with about as many terms share a slab, so that one matrix product can sum them all.
+    """
+    columns = (slots & (_COLUMNS - 1)).astype(np.uint16)
+    order, counts = np.argsort(columns, kind="stable"), np.bincount(columns)
+    starts, used = np.cumsum(counts) - counts, np.flatnonzero(counts)
+    widths = 1 << np.ceil(np.log2(np.maximum(counts[used], 2))).astype(int)
+    for width in np.unique(widths):
+        alike, step, offsets = used[widths == width], max(_SLAB_TERMS // width, 1), np.arange(width)
+        for at in range(0, len(alike), step):
+            slab = alike[at : at + step]
+            yield slab, order.take(starts[slab, None] + offsets, mode="clip"), offsets < counts[slab, None]
 
 
 def _decompose(product: np.ndarray, test: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from statpanel.llm import decontamination
 from statpanel.llm.alignment import Evidence, Item
 from statpanel.llm.decontamination import Retrieval, drop_leaks, find_leaks
-from statpanel.llm.latent_space import Passages, randomised_svd, term_weights
+from statpanel.llm.latent_space import Background, Passages, randomised_svd, term_weights
 from statpanel.llm.queries import benchmark_leaks
 from statpanel.llm.words import split_terms
 from statpanel.plans.staging import checkpoint
@@ -67,6 +68,33 @@ def test_the_distributed_svd_finds_the_spectrum_of_the_passage_matrix(spark):
     assert vectors.T @ vectors == pytest.approx(np.eye(6), abs=1e-4)
 
 
+@pytest.mark.parametrize("power_iterations", [0, 1])
+def test_a_background_counts_like_the_same_passages_among_the_parts(spark, power_iterations):
+    docs = corpus(spark, [edited(prose(topic % 6, 80), 3, topic) for topic in range(60)])
+    weights, n_passages = term_weights(docs)
+    parts = docs.withColumns({"part": F.col("doc_id") % 4, "mass": F.lit(1 / n_passages)})
+    background = Background(docs.where("doc_id >= 5"), weights, n_passages)
+    _, values = randomised_svd(parts.where("doc_id < 5"), weights, 6, power_iterations, 0, background)
+    assert values == pytest.approx(randomised_svd(parts, weights, 6, power_iterations, 0)[1], rel=1e-4)
+
+
+def test_the_space_is_fitted_on_every_document_of_a_large_corpus(spark, monkeypatch):
+    spaces = []
+
+    def noted(parts, weights, *arguments):
+        basis, values = randomised_svd(parts, weights, *arguments)
+        spaces.append((weights, basis))
+        return basis, values
+
+    monkeypatch.setattr(decontamination, "randomised_svd", noted)
+    phrases = [" ".join(f"topic{topic}term{term}" for term in range(16)) for topic in range(50)]
+    docs = corpus(spark, [" ".join([phrase] * 2000) for phrase in phrases])
+    find_leaks(docs, benchmark_of(spark, [(1, prose("item", 30))]))
+    [space] = spaces
+    [(_, latent)] = Passages.of(split_terms([phrase.encode() for phrase in phrases])).project(*space)
+    assert np.linalg.norm(latent, axis=1).min() > 0.9
+
+
 @pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(block_bytes=60_000)], ids=["one block", "three blocks"])
 def test_retrieval_finds_nearly_all_paraphrases_that_comparing_everything_finds(spark, retrieval):
     items = [prose(f"item {number}", 10 + number % 50) for number in range(550)]
