@@ -7,7 +7,7 @@ from statpanel.functions.columns import none_null
 from statpanel.functions.units import is_known_unit, rescale, unit_power
 from statpanel.functions.values import is_finite, is_usable
 from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, NO_DATA_VALUE, PANEL_KEY, ROW_ID, SERIES_KEY
-from statpanel.operators.dedup import best_per_key
+from statpanel.operators.dedup import best_observations
 
 # A year's common movement is believed only if this many territories show it.
 _MIN_WITNESSES = 3
@@ -27,16 +27,16 @@ def impute(observations: DataFrame, held_out: Column | None = None) -> DataFrame
     value = F.col("indicator_value")
     rows = observations.where(none_null(CELL_KEY) & (is_usable(value) | (value == NO_DATA_VALUE)))
     figures = rows.select(*CELL_KEY, value, "indicator_unit", ROW_ID)
-    points = best_per_key(figures, CELL_KEY, [~is_usable(value), ROW_ID])
+    # Every window below lies within one panel, so they all run in the tasks that choose the points.
+    points = best_observations(figures, CELL_KEY, [~is_usable(value), ROW_ID], within=PANEL_KEY)
     hidden = is_usable(value) & (F.lit(False) if held_out is None else held_out)
-    # Every window below lies within one panel, so they all share this one shuffle.
     panels = points.select(
         *CELL_KEY,
         F.when(is_known_unit(F.col("indicator_unit")), F.col("indicator_unit")).alias("unit"),
         hidden.alias("held_out"),
         F.when(hidden, value).alias("actual_value"),
         F.when(is_usable(value) & ~hidden, value).alias("known"),
-    ).repartition(*PANEL_KEY)
+    )
 
     estimated = panels.transform(_with_neighbour).transform(_with_movement).transform(_with_interpolation)
     power = F.coalesce(unit_power(F.col("neighbour.unit")) - unit_power(F.col("unit")), F.lit(0))

@@ -14,6 +14,7 @@ from statpanel.functions.text import edition_year
 from statpanel.functions.values import is_usable, nan_to_null
 from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, NATURAL_KEY, OBSERVATION_KEY, PANEL_KEY, ROW_ID
 from statpanel.plans.joins import lookup
+from statpanel.plans.sizing import reduce_in_groups
 
 
 def best_per_key(
@@ -29,6 +30,13 @@ def best_per_key(
     return best.select(*restored, *best.columns[len(key) + 1 :])
 
 
+def best_observations(
+    observations: DataFrame, key: Sequence[str], preference: Sequence[Column | str], within: Sequence[str] = ()
+) -> DataFrame:
+    """``best_per_key`` for a table as large as a release. ``within`` names the part of the key to keep together."""
+    return reduce_in_groups(observations, within or key, lambda rows: best_per_key(rows, key, preference))
+
+
 def largest_first(number: Column) -> list[Column]:
     """A preference for the largest number, with null last."""
     return [number.isNull(), -number]
