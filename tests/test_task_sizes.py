@@ -59,3 +59,7 @@ def test_tasks_stay_bounded_however_many_rows_there_are(spark):
 
 def test_the_error_of_imputation_is_measured_in_small_tasks(assert_small_tasks):
     assert_small_tasks("imputation_accuracy", shuffles=2)
+
+
+def test_all_windows_of_imputation_share_small_tasks(assert_small_tasks):
+    assert_small_tasks("impute_missing_values")
