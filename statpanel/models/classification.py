@@ -14,6 +14,7 @@ from statpanel.functions.columns import none_null
 from statpanel.functions.text import normalise_name, words
 from statpanel.operators.dimensions import first_descriptions, most_frequent
 from statpanel.plans.joins import lookup
+from statpanel.plans.sizing import task_count
 from statpanel.plans.staging import checkpoint, stage
 
 # Imagined extra names per section, which keep a tiny section from claiming every word it has seen.
@@ -22,10 +23,11 @@ _EXTRA_NAMES = 2
 
 @dataclass(frozen=True)
 class SectionModel:
-    """The ``weight`` of each word for each section, and the section for names with no known word."""
+    """The ``weight`` of each word for each of ``n_sections``, and the section for names with no known word."""
 
     weights: DataFrame
     commonest_section: str | None
+    n_sections: int
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "SectionModel":
@@ -41,13 +43,17 @@ class SectionModel:
         # Decimals add up to the same score in any order, which makes predictions reproducible.
         weight = F.log1p(lift).cast("decimal(8,6)").alias("weight")
         weighed = lookup(lookup(uses, overall, ["word"]), sections, ["section"])
-        return cls(weighed.select("word", "section", weight), commonest)
+        return cls(weighed.select("word", "section", weight), commonest, sections.rows)
 
     def predict(self, named: DataFrame) -> DataFrame:
         """Add ``predicted_section``, which depends on ``indicator_name`` alone."""
-        names = named.select("indicator_name").distinct().select("indicator_name", _word())
+        names = stage(named.select("indicator_name").distinct())
+        # A name is small but may score for every section, so the number of tasks must not follow from the bytes.
+        tasks = task_count(named.sparkSession, names.rows * self.n_sections)
+        worded = names.frame.repartition(tasks, "indicator_name").select("indicator_name", _word())
         best = (
-            lookup(names, self.weights, ["word"])
+            lookup(worded, self.weights, ["word"])
+            .repartition(tasks, "indicator_name")
             .groupBy("indicator_name", "section")
             .agg(F.sum("weight").alias("score"))
             .groupBy("indicator_name")

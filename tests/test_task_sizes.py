@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from statpanel.models import classification
 from statpanel.plans import sizing
+from statpanel.plans.joins import lookup
 from statpanel.queries.index import QUERIES
 from tests.building import row, write
 from tests.comparing import assert_same_table, plan_of
@@ -63,3 +65,19 @@ def test_the_error_of_imputation_is_measured_in_small_tasks(assert_small_tasks):
 
 def test_all_windows_of_imputation_share_small_tasks(assert_small_tasks):
     assert_small_tasks("impute_missing_values")
+
+
+def test_names_are_scored_in_as_many_tasks_as_their_sections_call_for(spark, data_dir, monkeypatch):
+    tasks = []
+
+    def noted(facts, table, on, *how):
+        if on == ["indicator_name"]:
+            tasks.append(table.rdd.getNumPartitions())
+        return lookup(facts, table, on, *how)
+
+    expected = QUERIES["classify_indicator_section"](spark, data_dir).toArrow()
+    monkeypatch.setattr(sizing, "TASK_ROWS", TASK_ROWS)
+    monkeypatch.setattr(classification, "lookup", noted)
+    assert_same_table(QUERIES["classify_indicator_section"](spark, data_dir).toArrow(), expected)
+    names, learned_sections = 100, 40
+    assert min(tasks) >= names * learned_sections / TASK_ROWS
