@@ -1,7 +1,8 @@
 """Choosing one row per key, and explaining why keys repeat.
 
-Every choice is an aggregate, not a window: each input partition keeps only its own best row of a key before
-the shuffle, so a key with billions of copies costs no more than any other.
+Every choice is an aggregate, not a window: each input partition keeps only its own best row of a hot key before
+the shuffle, so a key with billions of copies costs no more than any other. Whole releases are counted first and
+reduced in as many tasks as their rows call for.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from statpanel.functions.columns import none_null
 from statpanel.functions.text import edition_year
 from statpanel.functions.values import is_usable, nan_to_null
-from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, NATURAL_KEY, OBSERVATION_KEY, PANEL_KEY, ROW_ID
+from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, NATURAL_KEY, OBSERVATION_KEY, PANEL_KEY, ROW_ID, SERIES_KEY
 from statpanel.plans.joins import lookup
 from statpanel.plans.sizing import reduce_in_groups
 
@@ -70,19 +71,24 @@ def usable(observations: DataFrame) -> DataFrame:
     return observations.where(is_usable(F.col("indicator_value")) & none_null(CELL_KEY))
 
 
-def cells(observations: DataFrame) -> DataFrame:
+def cells(observations: DataFrame, within: Sequence[str] = SERIES_KEY) -> DataFrame:
     """The first usable figure of each indicator, breakdown, territory and year.
 
-    Value and unit are separate aggregates, so that Spark drops the one that a query does not use.
+    ``within`` is the part of that key whose groups the next step works on. It then shares the tasks of this one.
     """
-    return (
-        usable(observations)
-        .groupBy(*CELL_KEY)
-        .agg(
-            F.min_by("indicator_value", ROW_ID).alias("indicator_value"),
-            F.min_by("indicator_unit", ROW_ID).alias("indicator_unit"),
-            F.min(ROW_ID).alias(ROW_ID),
-        )
+    return reduce_in_groups(_figures(observations), within, _first_figures)
+
+
+def _figures(observations: DataFrame) -> DataFrame:
+    return usable(observations).select(*CELL_KEY, "indicator_value", "indicator_unit", ROW_ID)
+
+
+def _first_figures(figures: DataFrame) -> DataFrame:
+    """Value and unit are separate aggregates, so that Spark drops the one that a query does not use."""
+    return figures.groupBy(*CELL_KEY).agg(
+        F.min_by("indicator_value", ROW_ID).alias("indicator_value"),
+        F.min_by("indicator_unit", ROW_ID).alias("indicator_unit"),
+        F.min(ROW_ID).alias(ROW_ID),
     )
 
 
@@ -91,9 +97,9 @@ def latest_cells(observations: DataFrame) -> DataFrame:
 
     Finding the years first leaves only a small part of the table to be reduced to cells.
     """
-    candidates = usable(observations).select(*CELL_KEY, "indicator_value", "indicator_unit", ROW_ID)
+    candidates = _figures(observations)
     latest = candidates.groupBy(*PANEL_KEY).agg(F.max("year").alias("year"))
-    return cells(lookup(candidates, latest, CROSS_SECTION_KEY, "semi"))
+    return _first_figures(lookup(candidates, latest, CROSS_SECTION_KEY, "semi"))
 
 
 def repeated_keys(observations: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame:

@@ -15,7 +15,7 @@ def largest_balanced(regional_cells: DataFrame, min_years: int = 2, min_regions:
 
     The largest block begins where some region's run of years does. So each cell proposes just one: from the start of
     its run to its own year, with every region whose run through that year began no later. No spans are enumerated,
-    and all windows share one shuffle by panel.
+    and all windows share one shuffle by panel, or need none if the cells come in whole panels.
     """
     run, panel = Window.partitionBy(*SERIES_KEY, "run"), Window.partitionBy(*PANEL_KEY)
     year, regions = F.col("year"), F.col("regions")
@@ -28,7 +28,7 @@ def largest_balanced(regional_cells: DataFrame, min_years: int = 2, min_regions:
         regions.alias("region_count"),
     )
     return (
-        with_run(regional_cells.repartition(*PANEL_KEY))
+        with_run(regional_cells, within=PANEL_KEY)
         .withColumns({"run_start": F.min(year).over(run), "run_end": F.max(year).over(run)})
         .withColumn("regions", F.count("*").over(Window.partitionBy(*CROSS_SECTION_KEY).orderBy("run_start")))
         .withColumn("block", F.max(F.when((years >= min_years) & (regions >= min_regions), proposal)).over(panel))

@@ -1,5 +1,7 @@
 """Computations along each series. They take cells, so a window holds at most one row per year."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,13 @@ def yearly_change(cells: DataFrame) -> DataFrame:
     return compared.withColumns({"change": change, "growth": F.try_divide(change, F.abs("previous_value"))})
 
 
-def with_run(cells: DataFrame) -> DataFrame:
-    """Add ``run``, a number that the cells of a series share as long as their years follow each other."""
-    place = F.row_number().over(Window.partitionBy(*SERIES_KEY).orderBy("year"))
+def with_run(cells: DataFrame, within: Sequence[str] = SERIES_KEY) -> DataFrame:
+    """Add ``run``, a number that the cells of a series share as long as their years follow each other.
+
+    The cells are brought together by ``within``, which is the key of a series or a part of it.
+    """
+    order = [name for name in CELL_KEY if name not in within]
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
     return cells.withColumn("run", F.col("year").cast("long") - place)
 
 

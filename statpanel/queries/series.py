@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.model import REGION
+from statpanel.model import PANEL_KEY, REGION
 from statpanel.operators import panels, series
 from statpanel.operators.dedup import cells
 from statpanel.operators.slices import Slice
@@ -109,7 +109,7 @@ FROM runs WINDOW so_far AS (PARTITION BY {sql.SERIES_KEY}, run ORDER BY year)
 
 def balanced_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of every indicator and breakdown, the largest block of regions and consecutive years without a hole."""
-    return panels.largest_balanced(cells(Slice(REGION).of(release(spark, data_dir))))
+    return panels.largest_balanced(cells(Slice(REGION).of(release(spark, data_dir)), within=PANEL_KEY))
 
 
 BALANCED_PANELS_SQL = f"""

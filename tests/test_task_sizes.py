@@ -81,3 +81,7 @@ def test_names_are_scored_in_as_many_tasks_as_their_sections_call_for(spark, dat
     assert_same_table(QUERIES["classify_indicator_section"](spark, data_dir).toArrow(), expected)
     names, learned_sections = 100, 40
     assert min(tasks) >= names * learned_sections / TASK_ROWS
+
+
+def test_balanced_panels_are_cut_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("balanced_panels")
