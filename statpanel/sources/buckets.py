@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statpanel.plans.sizing import task_count
 from statpanel.sources.parquet import read_parquet, write_partitioned
 from statpanel.sources.versions import VersionedFolder
 
@@ -16,12 +17,16 @@ BUCKET_ROWS = 250_000
 def store_bucketed(
     rows: DataFrame, root: str, key: Sequence[str], row_count: int, bucket_rows: int = BUCKET_ROWS
 ) -> None:
-    """Store about ``row_count`` rows with one folder per hash bucket of ``key``, unless a table is there already."""
+    """Store about ``row_count`` rows with one folder per hash bucket of ``key``, unless a table is there already.
+
+    A bucket is written by one task, so a single key should have no more rows than a bucket.
+    """
     versions = VersionedFolder(rows.sparkSession, root)
     if versions.latest() is None:
         buckets, folder = max(math.ceil(row_count / bucket_rows), 1), versions.new_folder()
         placed = rows.withColumn("bucket", _bucket(key, buckets))
-        write_partitioned(placed.hint("rebalance", "bucket"), versions.path(folder), ["bucket"])
+        dealt = placed.repartitionById(task_count(rows.sparkSession, row_count), F.col("bucket").cast("int"))
+        write_partitioned(dealt, versions.path(folder), ["bucket"])
         versions.commit(None, folder=folder, key=list(key), buckets=buckets, schema=placed.schema.jsonValue())
 
 

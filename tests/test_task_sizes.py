@@ -8,6 +8,8 @@ from statpanel.models import classification
 from statpanel.plans import sizing
 from statpanel.plans.joins import lookup
 from statpanel.queries.index import QUERIES
+from statpanel.queries.tables import release
+from statpanel.streaming import values
 from tests.building import row, write
 from tests.comparing import assert_same_table, plan_of
 
@@ -85,3 +87,10 @@ def test_names_are_scored_in_as_many_tasks_as_their_sections_call_for(spark, dat
 
 def test_balanced_panels_are_cut_in_small_tasks(assert_small_tasks):
     assert_small_tasks("balanced_panels")
+
+
+def test_the_buckets_of_published_values_are_written_by_many_tasks(spark, data_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(sizing, "TASK_ROWS", TASK_ROWS)
+    values.store_published_values(release(spark, data_dir), str(tmp_path), bucket_rows=TASK_ROWS)
+    writers = [part.name.split("-")[1] for part in tmp_path.rglob("part-*")]
+    assert len(set(writers)) == len(writers) >= CELLS / TASK_ROWS
