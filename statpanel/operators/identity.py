@@ -11,7 +11,7 @@ many ways. So two codes are merged on either of two grounds.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statpanel.functions.columns import none_null
@@ -24,6 +24,7 @@ from statpanel.operators.names import NAME_SIMILARITY
 from statpanel.plans.components import connected_groups
 from statpanel.plans.concurrency import together
 from statpanel.plans.joins import lookup, union_all
+from statpanel.plans.sizing import reduce_in_groups
 from statpanel.plans.staging import checkpoint, spool
 from statpanel.plans.text_matching import best_matches
 
@@ -147,23 +148,22 @@ def _agreements(rows: DataFrame, namesakes: DataFrame, max_revision: float) -> D
     """Whether a ``node`` ``agrees`` with an ``other`` code under the same ``leader`` in most cells that both fill.
 
     In each cell, every code is held against the first of those that fill it, so the work is linear in the figures.
+    The window sees one figure per code, and runs in the tasks that chose it.
     """
     cell = ["leader", "subsection", "object_name", "year"]
-    amount = rescale(F.col("indicator_value"), F.coalesce(unit_power(F.col("indicator_unit")), F.lit(0)))
     real = usable(rows).select("scheme", *CELL_KEY, "indicator_value", "indicator_unit", "age")
-    newest = F.min_by(amount, F.struct("age", amount)).alias("amount")
-    figures = spool(lookup(real, namesakes, _CODE).groupBy(*cell, "node").agg(newest))
-    firsts = (
-        figures.groupBy(*cell)
-        .agg(
-            F.min("node").alias("other"), F.min_by("amount", "node").alias("other_amount"), F.count("*").alias("codes")
-        )
-        .where(F.col("codes") > 1)
-    )
+    printed = spool(lookup(real, namesakes, _CODE).drop(*_CODE))
+    unit = F.col("indicator_unit")
+    powers = printed.select(unit).distinct().withColumn("power", unit_power(unit))
+    amount = rescale(F.col("indicator_value"), F.coalesce("power", F.lit(0))).alias("amount")
+    amounts = lookup(printed, powers, ["indicator_unit"], "left").select(*cell, "node", "age", amount)
+    newest = F.min("age").alias("age"), F.min_by("amount", F.struct("age", "amount")).alias("amount")
+    figures = reduce_in_groups(amounts, cell, lambda each: each.groupBy(*cell, "node").agg(*newest))
+    by_node = Window.partitionBy(*cell).orderBy("node")
     own, theirs = F.col("amount"), F.col("other_amount")
     is_close = F.abs(own - theirs) <= max_revision * F.greatest(F.abs(own), F.abs(theirs))
     return (
-        lookup(figures, firsts, cell)
+        figures.withColumns({"other": F.first("node").over(by_node), "other_amount": F.first("amount").over(by_node)})
         .where((F.col("node") != F.col("other")) & ((own != 0) | (theirs != 0)))
         .groupBy("leader", "node", "other")
         .agg((2 * F.count_if(is_close) >= F.count("*")).alias("agrees"))
@@ -193,22 +193,19 @@ def _figure_links(rows: DataFrame, blocks: DataFrame, min_values: int, min_share
     """Link the codes of a block that print the same figures.
 
     Each shared figure is a vote for the best leader among the codes that print it, so the work is linear in
-    the figures however many codes a block has.
+    the figures however many codes a block has. The window sees a figure once per code.
     """
     real = usable(rows).where(F.col("indicator_value") != 0).select("scheme", *CELL_KEY, "indicator_value")
-    figures = spool(lookup(real, blocks, _CODE).select(*_FIGURE, "node").distinct())
-    shared = (
-        figures.groupBy(*_FIGURE)
-        .agg(F.min("node").alias("other"), F.count("*").alias("printers"))
-        .where(F.col("printers") > 1)
-    )
-    votes = (
-        lookup(figures, shared, _FIGURE)
-        .where(F.col("node") != F.col("other"))
+    printed = spool(lookup(real, blocks, _CODE).select(*_FIGURE, "node"))
+    figures = reduce_in_groups(printed, _FIGURE, lambda each: each.distinct())
+    for_another = F.col("node") != F.col("other")
+    values = F.count_distinct(F.when(for_another, F.col("indicator_value")))
+    tallies = spool(
+        figures.withColumn("other", F.min("node").over(Window.partitionBy(*_FIGURE)))
         .groupBy("node", "other")
-        .agg(F.count("*").alias("votes"), F.count_distinct("indicator_value").alias("values"))
+        .agg(F.count("*").alias("votes"), values.alias("values"))
     )
-    sizes = checkpoint(figures.groupBy("node").count())
+    votes, sizes = tallies.where(for_another), checkpoint(tallies.groupBy("node").agg(F.sum("votes").alias("count")))
     weighed = lookup(votes.join(sizes, "node"), sizes.toDF("other", "other_count"), ["other"])
     convincing = (F.col("values") >= min_values) & (F.col("votes") >= min_share * F.least("count", "other_count"))
     return weighed.where(convincing).select("node", "other")

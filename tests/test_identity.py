@@ -1,6 +1,8 @@
 import pytest
 
+from statpanel.operators import identity
 from statpanel.operators.identity import Release, unify_indicators
+from statpanel.plans.joins import lookup
 from tests.building import frame, row
 
 BRIDGES = "Объём ремонта мостов в малых городах"
@@ -85,3 +87,19 @@ def test_namesakes_with_different_figures_and_nameless_codes_stay_apart(unified)
 
 def test_the_agreed_name_is_the_usual_one_of_the_newest_release(unified):
     assert {each.agreed_name for each in unified.values() if each.stable_code == "K1"} == {BRIDGES}
+
+
+def test_figures_are_never_joined_with_a_table_of_figures(spark, monkeypatch):
+    sizes = []
+
+    def counting(facts, table, *arguments, **options):
+        sizes.append(table.count())
+        return lookup(facts, table, *arguments, **options)
+
+    def printed(code):
+        return frame(spark, [each for year in range(2001, 2021) for each in indicator(code, BRIDGES, 100.0, year)])
+
+    monkeypatch.setattr(identity, "lookup", counting)
+    merged = unify_indicators([Release("old", printed("1.1"), own_codes=True), Release("current", printed("K1"))])
+    assert sorted(merged.select("stable_code", "basis").collect()) == [("K1", "code"), ("K1", "figures")]
+    assert max(sizes) <= 2
