@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statpanel.model import REGION, ROW_ID
+from statpanel.model import PANEL_KEY, REGION, ROW_ID
 from statpanel.models import imputation
 from statpanel.models.classification import suggest_sections
 from statpanel.models.clustering import region_types
@@ -19,7 +19,7 @@ from statpanel.queries.tables import release
 
 def region_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each regional figure beside what its region's level and the year's common movement would predict."""
-    return expected_values(cells(Slice(REGION).of(release(spark, data_dir))))
+    return expected_values(cells(Slice(REGION).of(release(spark, data_dir)), within=PANEL_KEY))
 
 
 POSITIVE_REGIONAL_CELLS_SQL = f"""

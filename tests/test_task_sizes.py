@@ -94,3 +94,7 @@ def test_the_buckets_of_published_values_are_written_by_many_tasks(spark, data_d
     values.store_published_values(release(spark, data_dir), str(tmp_path), bucket_rows=TASK_ROWS)
     writers = [part.name.split("-")[1] for part in tmp_path.rglob("part-*")]
     assert len(set(writers)) == len(writers) >= CELLS / TASK_ROWS
+
+
+def test_effects_are_fitted_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("region_year_effects")
