@@ -43,14 +43,18 @@ def largest_first(number: Column) -> list[Column]:
     return [number.isNull(), -number]
 
 
-def keep_first(observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """The first row of each key in file order."""
-    return best_per_key(observations, key, [ROW_ID])
+def keep_first(observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY, *, few_keys: bool = False) -> DataFrame:
+    """The first row of each key in file order. Rows with ``few_keys`` are reduced where they are read, in one scan."""
+    return (best_per_key if few_keys else best_observations)(observations, key, [ROW_ID])
 
 
-def keep_largest(observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY) -> DataFrame:
-    """The row of each key with the largest value. NaN loses to any number; ties go to the first row."""
-    return best_per_key(observations, key, [*largest_first(nan_to_null("indicator_value")), ROW_ID])
+def keep_largest(observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY, *, few_keys: bool = False) -> DataFrame:
+    """The row of each key with the largest value. NaN loses to any number; ties go to the first row.
+
+    Rows with ``few_keys`` are reduced where they are read, in one scan.
+    """
+    preference = [*largest_first(nan_to_null("indicator_value")), ROW_ID]
+    return (best_per_key if few_keys else best_observations)(observations, key, preference)
 
 
 def keep_latest_edition(
@@ -63,7 +67,12 @@ def keep_latest_edition(
     """
     dated = observations.withColumn("edition", edition_year("source") if edition is None else edition)
     preference = [~is_usable(F.col("indicator_value")), *largest_first(F.col("edition")), ROW_ID]
-    return best_per_key(dated, key, preference, F.count("*").alias("candidates"))
+
+    def choose(rows: DataFrame) -> DataFrame:
+        best = best_per_key(rows, key, preference, F.sum("_rows").alias("_total"))
+        return best.drop("_rows").withColumnRenamed("_total", "_rows")
+
+    return reduce_in_groups(dated.withColumn("_rows", F.lit(1)), key, choose).withColumnRenamed("_rows", "candidates")
 
 
 def usable(observations: DataFrame) -> DataFrame:

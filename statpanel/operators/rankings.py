@@ -28,12 +28,12 @@ def top_of_latest_year(valid: DataFrame, count: int = 10) -> DataFrame:
 
 def top_by_first_row(valid: DataFrame, count: int = 10) -> DataFrame:
     """The leading territories of the latest year, each represented by its first row."""
-    return top_of_latest_year(keep_first(_figures(valid), ["object_name", "year"]), count)
+    return top_of_latest_year(keep_first(_figures(valid), ["object_name", "year"], few_keys=True), count)
 
 
 def top_by_largest_row(valid: DataFrame, count: int = 15) -> DataFrame:
     """The leading territories of the latest year, each represented by its largest row."""
-    return top_of_latest_year(keep_largest(_figures(valid), ["object_name", "year"]), count)
+    return top_of_latest_year(keep_largest(_figures(valid), ["object_name", "year"], few_keys=True), count)
 
 
 def first_by_territory_and_year(valid: DataFrame, count: int = 12) -> DataFrame:

@@ -56,7 +56,9 @@ def per_capita(observations: DataFrame) -> DataFrame:
     """Each cell divided by the largest population figure of its territory and year, in that figure's unit."""
     value = F.col("indicator_value")
     counts = POPULATION.of(observations).where(is_usable(value) & (value > 0) & none_null(_TERRITORY_YEAR))
-    largest = keep_largest(counts.select(*_TERRITORY_YEAR, value, "indicator_unit", ROW_ID), _TERRITORY_YEAR)
+    largest = keep_largest(
+        counts.select(*_TERRITORY_YEAR, value, "indicator_unit", ROW_ID), _TERRITORY_YEAR, few_keys=True
+    )
     population = largest.select(
         *_TERRITORY_YEAR, value.alias("population"), F.col("indicator_unit").alias("population_unit")
     )

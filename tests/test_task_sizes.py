@@ -5,6 +5,7 @@ import re
 import pytest
 
 from statpanel.models import classification
+from statpanel.operators import dedup
 from statpanel.plans import sizing
 from statpanel.plans.joins import lookup
 from statpanel.queries.index import QUERIES
@@ -98,3 +99,15 @@ def test_the_buckets_of_published_values_are_written_by_many_tasks(spark, data_d
 
 def test_effects_are_fitted_in_small_tasks(assert_small_tasks):
     assert_small_tasks("region_year_effects")
+
+
+@pytest.mark.parametrize("name", ["resolve_latest_edition", "dedup_keep_first", "dedup_keep_max"])
+def test_one_row_per_key_is_chosen_in_small_tasks(assert_small_tasks, name):
+    assert_small_tasks(name)
+
+
+def test_copies_of_a_hot_key_are_reduced_before_they_meet_and_all_counted(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", TASK_ROWS)
+    latest = dedup.keep_latest_edition(release(spark, data_dir))
+    assert "partial_min_by" in plan_of(latest, "simple").split("Exchange")[-1]
+    assert latest.where("candidates > 1").select("row_id", "candidates").collect() == [(1, COPIES + 1)]
