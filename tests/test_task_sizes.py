@@ -111,3 +111,7 @@ def test_copies_of_a_hot_key_are_reduced_before_they_meet_and_all_counted(spark,
     latest = dedup.keep_latest_edition(release(spark, data_dir))
     assert "partial_min_by" in plan_of(latest, "simple").split("Exchange")[-1]
     assert latest.where("candidates > 1").select("row_id", "candidates").collect() == [(1, COPIES + 1)]
+
+
+def test_gaps_are_filled_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("fill_series_gaps")
