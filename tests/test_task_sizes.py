@@ -115,3 +115,7 @@ def test_copies_of_a_hot_key_are_reduced_before_they_meet_and_all_counted(spark,
 
 def test_gaps_are_filled_in_small_tasks(assert_small_tasks):
     assert_small_tasks("fill_series_gaps")
+
+
+def test_outliers_are_found_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("series_outliers")
