@@ -101,16 +101,12 @@ def outliers(cells: DataFrame, threshold: float = OUTLIER_SCORE, min_points: int
 
 def trend_forecast(cells: DataFrame, min_points: int = 3) -> DataFrame:
     """The least-squares line through each series' cells in its latest unit, and its value a year on."""
-    lines = (
-        cells.repartition(*SERIES_KEY)
-        .groupBy(*SERIES_KEY, "indicator_unit")
-        .agg(
-            F.count("*").alias("point_count"),
-            F.regr_slope("indicator_value", "year").alias("slope"),
-            F.max("year").alias("last_year"),
-            F.avg("year").alias("mean_year"),
-            F.avg("indicator_value").alias("mean_value"),
-        )
+    lines = cells.groupBy(*SERIES_KEY, "indicator_unit").agg(
+        F.count("*").alias("point_count"),
+        F.regr_slope("indicator_value", "year").alias("slope"),
+        F.max("year").alias("last_year"),
+        F.avg("year").alias("mean_year"),
+        F.avg("indicator_value").alias("mean_value"),
     )
     latest = best_per_key(lines, SERIES_KEY, [-F.col("last_year").cast("long")])
     next_year = F.try_add("last_year", F.lit(1))

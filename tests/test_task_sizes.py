@@ -119,3 +119,7 @@ def test_gaps_are_filled_in_small_tasks(assert_small_tasks):
 
 def test_outliers_are_found_in_small_tasks(assert_small_tasks):
     assert_small_tasks("series_outliers")
+
+
+def test_trends_are_fitted_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("series_trend_forecast")
