@@ -123,3 +123,10 @@ def test_outliers_are_found_in_small_tasks(assert_small_tasks):
 
 def test_trends_are_fitted_in_small_tasks(assert_small_tasks):
     assert_small_tasks("series_trend_forecast")
+
+
+def test_the_starting_values_of_a_stream_are_written_by_many_tasks(spark, data_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(sizing, "TASK_ROWS", TASK_ROWS)
+    values.store_starting_values(release(spark, data_dir), str(tmp_path))
+    assert len(list(tmp_path.rglob("part-*"))) >= CELLS / TASK_ROWS
+    assert values.read_current_values(spark, str(tmp_path)).count() == CELLS
