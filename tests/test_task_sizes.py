@@ -130,3 +130,7 @@ def test_the_starting_values_of_a_stream_are_written_by_many_tasks(spark, data_d
     values.store_starting_values(release(spark, data_dir), str(tmp_path))
     assert len(list(tmp_path.rglob("part-*"))) >= CELLS / TASK_ROWS
     assert values.read_current_values(spark, str(tmp_path)).count() == CELLS
+
+
+def test_yearly_changes_are_taken_in_small_tasks(assert_small_tasks):
+    assert_small_tasks("year_over_year_change")
