@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from statpanel.llm.alignment import Evidence, Item
 from statpanel.llm.frames import attach, group_of
-from statpanel.llm.latent_space import PASSAGE_TERMS, Background, Passages, randomised_svd, term_weights
+from statpanel.llm.latent_space import PASSAGE_TERMS, Background, Passages, Targets, randomised_svd, term_weights
 from statpanel.llm.words import Words, per_text, split_terms
 from statpanel.plans.joins import union_all
 from statpanel.plans.staging import spool
@@ -182,16 +182,16 @@ class _Index:
         )
         latent = np.vstack([slab for _, slab in self.passages.project(weights, self.basis)])
         retained = np.maximum(np.linalg.norm(latent, axis=1), 1e-12)
-        self.directions = np.ascontiguousarray((latent / retained[:, None]).T)
         # A quotation's cosine is lowered by what the space loses of the item, and by the terms around a short one.
         filled = np.minimum(terms.counts[self.passages.owner] - self.passages.start, PASSAGE_TERMS) / PASSAGE_TERMS
-        self.thresholds = (retrieval.min_cosine * retained * np.sqrt(filled)).astype(np.float32)
+        thresholds = (retrieval.min_cosine * retained * np.sqrt(filled)).astype(np.float32)
+        self.targets = Targets(latent / retained[:, None], thresholds)
 
     def leaks(self, terms: Words, passages: Passages) -> Iterator[tuple[int, tuple]]:
         """Each confirmed leak, after the number of its text."""
         for (text, number), hits in self._candidates(passages).items():
             item, own = self.items[number], terms.hashes[terms.bounds[text] : terms.bounds[text + 1]]
-            for start, end, cosine in _regions(hits, item.window + len(item.answer)):
+            for start, end, cosine in _regions(sorted(hits), item.window + len(item.answer)):
                 if proof := item.confirm(own[start:end].tolist()):
                     yield text, (self.ids[number], *proof, round(cosine, 4))
 
@@ -202,11 +202,9 @@ class _Index:
         """
         hits = defaultdict(list)
         for first, latent in passages.project(self.weights, self.basis):
-            cosines = latent @ self.directions
-            for hit in np.flatnonzero(cosines >= self.thresholds).tolist():
-                row, column = divmod(hit, len(self.thresholds))
-                pair = passages.owner[first + row], self.passages.owner[column]
-                hits[pair].append((int(passages.start[first + row]), float(cosines[row, column])))
+            for row, target, cosine in self.targets.reached_by(latent):
+                pair = passages.owner[first + row], self.passages.owner[target]
+                hits[pair].append((int(passages.start[first + row]), cosine))
         return hits
 
 

@@ -23,12 +23,21 @@ _COLUMNS = 1 << 14
 # The slot of the places that a short passage leaves empty. It has no weight.
 _PADDING = _SLOTS
 
-_SLAB_PASSAGES = 128
+_SLAB_PASSAGES = 1024
+_SLAB_HALVES = 256
+_SLAB_COLUMNS = 128
+# Rows of a matrix are fetched for this many terms at once, so that they are still in the CPU's cache when summed.
 _SLAB_TERMS = 1024
+# So many chunks of text are summed in single precision, which is faster, before they join the double-precision total.
+_CHUNKS_PER_SUBTOTAL = 32
 _OVERSAMPLING = 8
 # A task's product takes megabytes however little the task reads, so small partitions are read together.
 _TASK_PASSAGES = 1 << 20
 
+_BAND_TARGETS = 64
+# Lengths are overstated by this factor, so that rounding cannot rule out a vector that reaches a threshold.
+_LENGTH_SLACK = 1.001
+
 
 @dataclass(frozen=True)
 class Passages:
@@ -71,19 +80,49 @@ class Passages:
     def norms(self, weights: np.ndarray) -> np.ndarray:
         """The length of each passage's TF-IDF vector."""
         slots = self.sorted_slots()
-        runs = np.flatnonzero(_run_starts(slots))
-        entries = np.diff(runs, append=slots.size) * weights[slots.ravel()[runs]]
-        return np.sqrt(np.bincount(runs // PASSAGE_TERMS, entries * entries, len(self))).astype(np.float32)
+        squares = np.square(weights.take(slots), dtype=float)
+        # A slot that both halves hold has twice its weight, and so four times its square.
+        squares.ravel()[np.flatnonzero(~_run_starts(slots))] *= 3
+        return np.sqrt(squares @ np.ones(PASSAGE_TERMS)).astype(np.float32)
 
     def project(self, weights: np.ndarray, basis: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """The unit TF-IDF vectors times ``basis``, in slabs, each with the number of its first passage."""
         norms = self.norms(weights)
-        half_weights, columns = weights[self.halves][:, None, :], self.halves & (_COLUMNS - 1)
         for at in range(0, len(self), _SLAB_PASSAGES):
             first = self.first_half[at : at + _SLAB_PASSAGES]
-            rows = slice(first[0], first[-1] + 2)
-            sums = (half_weights[rows] @ basis.take(columns[rows], axis=0))[:, 0]
-            yield at, (sums[:-1] + sums[1:])[first - first[0]] / norms[at : at + len(first), None]
+            slab = self.pair_products(weights, basis, first[0], first[-1] + 1).take(first - first[0], axis=0)
+            slab /= norms[at : at + len(first), None]
+            yield at, slab
+
+    def pair_products(self, weights: np.ndarray, basis: np.ndarray, start: int, end: int) -> np.ndarray:
+        """For each half from ``start`` to before ``end``, the TF-IDF vector of it and the next times ``basis``."""
+        slots = self.halves[start : end + 1].astype(np.intp)
+        sums = _weighted_sums(basis, slots & (_COLUMNS - 1), weights.take(slots))
+        return sums[:-1] + sums[1:]
+
+
+class Targets:
+    """Directions of at most unit length, each with the threshold that a vector's product with it has to reach.
+
+    No such product exceeds the vector's length. So the targets are kept in bands of similar thresholds, and a vector
+    is multiplied only with the bands that it is long enough for, which loses no hit.
+    """
+
+    def __init__(self, directions: np.ndarray, thresholds: np.ndarray) -> None:
+        order = np.argsort(thresholds, kind="stable")
+        bands = (order[at : at + _BAND_TARGETS] for at in range(0, len(order), _BAND_TARGETS))
+        self._bands = [(band, np.ascontiguousarray(directions[band].T), thresholds[band]) for band in bands]
+
+    def reached_by(self, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """The numbers of the vector and the target, and their product, wherever that reaches the threshold."""
+        lengths = _LENGTH_SLACK * np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+        order = np.argsort(lengths)
+        vectors, lengths = vectors.take(order, axis=0), lengths[order]
+        for band, directions, thresholds in self._bands:
+            too_short = np.searchsorted(lengths, thresholds[0])
+            products = vectors[too_short:] @ directions
+            rows, columns = np.divmod(np.flatnonzero(products >= thresholds), len(band))
+            yield from zip(order[too_short + rows].tolist(), band[columns].tolist(), products[rows, columns].tolist())
 
 
 def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
@@ -160,46 +199,81 @@ def _test_matrix(rank: int, seed: int, found: np.ndarray | None) -> np.ndarray:
 
 
 def _gram_product(batches: Iterable[pa.Table | pa.RecordBatch], weights: np.ndarray, test: np.ndarray) -> np.ndarray:
-    product = np.zeros(test.shape)
+    product, subtotal = np.zeros(test.shape), np.zeros(test.shape, np.float32)
+    for number, (passages, masses) in enumerate(_passages_with_masses(batches), start=1):
+        _add_halves(subtotal, passages.halves, _sketch_by_half(passages, masses, weights, test), weights)
+        if number % _CHUNKS_PER_SUBTOTAL == 0:
+            product += subtotal
+            subtotal.fill(0)
+    return product + subtotal
+
+
+def _passages_with_masses(batches: Iterable[pa.Table | pa.RecordBatch]) -> Iterator[tuple[Passages, np.ndarray]]:
     for rows in batches:
         masses = rows["mass"].to_numpy()
         for texts in chunks(rows["text"]):
             if passages := Passages.of(split_terms(texts)):
-                _add_passages(product, passages, masses[passages.owner], weights, test)
+                yield passages, masses[passages.owner]
             masses = masses[len(texts) :]
-    return product
 
 
-def _add_passages(
-    product: np.ndarray, passages: Passages, masses: np.ndarray, weights: np.ndarray, test: np.ndarray
-) -> None:
-    """The two passages that share a half are added up first, so that each term is visited once."""
-    sketch = np.vstack([slab for _, slab in passages.project(weights, test)])
-    sketch *= (masses / passages.norms(weights)).astype(np.float32)[:, None]
-    by_half = np.zeros((len(passages.halves), test.shape[1]), np.float32)
-    by_half[passages.first_half] = sketch
-    by_half[passages.first_half + 1] += sketch
-    places = np.flatnonzero(passages.halves != _PADDING)
-    slots = passages.halves.ravel()[places]
-    entries, halves = weights[slots], places // HALF_TERMS
-    for columns, terms, is_real in _terms_by_column(slots):
-        product[columns] += ((entries[terms] * is_real)[:, None, :] @ by_half.take(halves[terms], axis=0))[:, 0]
+def _sketch_by_half(passages: Passages, masses: np.ndarray, weights: np.ndarray, test: np.ndarray) -> np.ndarray:
+    """What each half adds to the product per unit of a term's weight.
 
-
-def _terms_by_column(slots: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slabs of distinct columns, each with a row of its terms' places in ``slots`` and which of them are not filler.
-
-    Columns with about as many terms share a slab, so that one matrix product can sum them all.
+    The two passages that share a half are added up here, so that each term is visited once. Neighbouring halves of
+    two different texts make no passage and get a scale of 0.
+    """
+    scales = np.zeros((len(passages.halves) - 1, 1), np.float32)
+    scales[passages.first_half, 0] = masses / np.square(passages.norms(weights), dtype=float)
+    by_half = np.empty((len(passages.halves), test.shape[1]), np.float32)
+    by_half[0] = 0
+    for start in range(0, len(scales), _SLAB_HALVES):
+        end = min(start + _SLAB_HALVES, len(scales))
+        pairs = passages.pair_products(weights, test, start, end)
+        pairs *= scales[start:end]
+        by_half[start + 1 : end + 1] = pairs
+        by_half[start:end] += pairs
+    return by_half
+
+
+def _add_halves(product: np.ndarray, halves: np.ndarray, by_half: np.ndarray, weights: np.ndarray) -> None:
+    """Add each half's row of ``by_half``, times the weight, to the column of each of its terms."""
+    places = np.flatnonzero(halves != _PADDING)
+    slots = halves.take(places)
+    columns, counts, order = _terms_by_column(slots)
+    entries, owners = weights.take(slots).take(order), (places // HALF_TERMS).take(order)
+    widths, firsts = np.unique(counts, return_index=True)
+    start = 0
+    for width, alike in zip(widths.tolist(), np.split(columns, firsts[1:])):
+        for at in range(0, len(alike), _SLAB_COLUMNS):
+            slab = alike[at : at + _SLAB_COLUMNS]
+            terms = slice(start, start + width * len(slab))
+            sums = _weighted_sums(by_half, owners[terms].reshape(-1, width), entries[terms].reshape(-1, width))
+            sums += product.take(slab, axis=0)
+            product[slab] = sums
+            start = terms.stop
+
+
+def _terms_by_column(slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The columns in use from the rarest up, their numbers of terms, and the order that sorts ``slots`` likewise.
+
+    Columns with equally many terms then lie side by side, so that one matrix product sums them all without filler.
     """
-    columns = (slots & (_COLUMNS - 1)).astype(np.uint16)
-    order, counts = np.argsort(columns, kind="stable"), np.bincount(columns)
-    starts, used = np.cumsum(counts) - counts, np.flatnonzero(counts)
-    widths = 1 << np.ceil(np.log2(np.maximum(counts[used], 2))).astype(int)
-    for width in np.unique(widths):
-        alike, step, offsets = used[widths == width], max(_SLAB_TERMS // width, 1), np.arange(width)
-        for at in range(0, len(alike), step):
-            slab = alike[at : at + step]
-            yield slab, order.take(starts[slab, None] + offsets, mode="clip"), offsets < counts[slab, None]
+    columns = (slots & (_COLUMNS - 1)).astype(np.intp)
+    counts = np.bincount(columns, minlength=_COLUMNS)
+    used = np.argsort(counts, kind="stable")[np.count_nonzero(counts == 0) :]
+    ranks = np.zeros(_COLUMNS, np.uint16)
+    ranks[used] = np.arange(len(used))
+    return used, counts[used], np.argsort(ranks.take(columns), kind="stable")
+
+
+def _weighted_sums(matrix: np.ndarray, rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """For each line of ``rows``, the sum of the rows of ``matrix`` that it names, each times its factor."""
+    sums, step = np.empty((len(rows), 1, matrix.shape[1]), np.float32), max(_SLAB_TERMS // rows.shape[1], 1)
+    for at in range(0, len(rows), step):
+        lines = slice(at, at + step)
+        np.matmul(factors[lines, None], matrix.take(rows[lines], axis=0), out=sums[lines])
+    return sums[:, 0]
 
 
 def _decompose(product: np.ndarray, test: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

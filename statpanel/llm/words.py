@@ -150,10 +150,12 @@ def _split(texts: Sequence[bytes], word_bytes: bytes) -> Words:
 
 def _fold(text: bytes) -> bytes:
     """Fold the case, and blank out the signs of Latin-1 and the blocks of general and CJK punctuation."""
-    data = np.frombuffer(bytearray(text.decode(errors="replace").casefold(), "utf-8"), np.uint8)
+    folded = text.decode(errors="replace").casefold().encode()
+    if 0xC2 not in folded and 0xE2 not in folded and 0xE3 not in folded:
+        return folded
+    data = np.frombuffer(bytearray(folded), np.uint8)
     lead = np.flatnonzero((data == 0xC2) | (data >> 1 == 0xE2 >> 1))
-    if len(lead):
-        latin = lead[data[lead] == 0xC2]
-        wide = lead[(data[lead] != 0xC2) & (data[lead + 1] == 0x80)]
-        data[np.concatenate([latin, latin + 1, wide, wide + 1, wide + 2])] = ord(" ")
+    latin = lead[data[lead] == 0xC2]
+    wide = lead[(data[lead] != 0xC2) & (data[lead + 1] == 0x80)]
+    data[np.concatenate([latin, latin + 1, wide, wide + 1, wide + 2])] = ord(" ")
     return data.tobytes()

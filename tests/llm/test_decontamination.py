@@ -2,15 +2,16 @@ import math
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from statpanel.llm import decontamination
+from statpanel.llm import decontamination, latent_space
 from statpanel.llm.alignment import Evidence, Item
 from statpanel.llm.decontamination import Retrieval, drop_leaks, find_leaks
-from statpanel.llm.latent_space import Background, Passages, randomised_svd, term_weights
+from statpanel.llm.latent_space import Background, Passages, Targets, randomised_svd, term_weights
 from statpanel.llm.queries import benchmark_leaks
 from statpanel.llm.words import split_terms
 from statpanel.plans.staging import checkpoint
@@ -78,6 +79,52 @@ def test_a_background_counts_like_the_same_passages_among_the_parts(spark, power
     assert values == pytest.approx(randomised_svd(parts, weights, 6, power_iterations, 0)[1], rel=1e-4)
 
 
+def test_the_fit_visits_each_term_once_and_gives_the_product_of_the_whole_matrix(monkeypatch):
+    texts = ["", "one", *(prose(number, 7 * number) for number in range(100))]
+    chance = np.random.default_rng(0)
+    weights = np.append(chance.standard_normal(1 << 18), 0).astype(np.float32)
+    test, masses = chance.standard_normal((1 << 14, 4), np.float32), chance.random(len(texts))
+    passages = Passages.of(split_terms([text.encode() for text in texts]))
+    expected = np.zeros(test.shape)
+    for own, mass in zip(passages.sorted_slots(), masses[passages.owner]):
+        slots, counts = np.unique(own, return_counts=True)
+        entries, columns = counts * weights[slots], slots % len(test)
+        np.add.at(expected, columns, np.outer(entries, entries @ test[columns]) * mass / (entries @ entries))
+
+    visits, weighted_sums = [], latent_space._weighted_sums
+
+    def counted(matrix, places, factors):
+        visits.append(0 if matrix is test else places.size)
+        return weighted_sums(matrix, places, factors)
+
+    monkeypatch.setattr(latent_space, "_weighted_sums", counted)
+    for batch_rows in (1, len(texts)):
+        visits.clear()
+        batches = pa.table({"text": texts, "mass": masses}).to_batches(batch_rows)
+        np.testing.assert_allclose(latent_space._gram_product(batches, weights, test), expected, rtol=1e-5, atol=1e-5)
+        assert sum(visits) == np.count_nonzero(weights[passages.halves])
+
+
+def test_skipping_vectors_that_are_too_short_saves_products_and_loses_no_hit():
+    computed = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            computed.append(len(self) * other.shape[1])
+            return np.asarray(self) @ other
+
+    chance = np.random.default_rng(0)
+    directions, thresholds = chance.standard_normal((300, 8)), chance.uniform(0.1, 0.5, 300)
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    barely = directions * (thresholds[:, None] + 1e-9)
+    vectors = np.vstack([barely, 0.05 * chance.standard_normal((2000, 8))])
+    products = vectors @ directions.T
+    found = sorted(Targets(directions, thresholds).reached_by(vectors.view(Counted)))
+    assert [[row, target] for row, target, _ in found] == np.argwhere(products >= thresholds).tolist()
+    assert [product for *_, product in found] == pytest.approx(products[products >= thresholds])
+    assert 0 < sum(computed) < products.size / 2
+
+
 def test_the_space_is_fitted_on_every_document_of_a_large_corpus(spark, monkeypatch):
     spaces = []
 
