@@ -38,7 +38,9 @@ def impute(observations: DataFrame, held_out: Column | None = None) -> DataFrame
         F.when(is_usable(value) & ~hidden, value).alias("known"),
     )
 
-    estimated = panels.transform(_with_neighbour).transform(_with_movement).transform(_with_interpolation)
+    moved = panels.transform(_with_neighbour).transform(_with_gap_mark).transform(_with_movement)
+    # A task holds its rows once for each sort, so the last one gets only the rows that an estimate can rest on.
+    estimated = _with_interpolation(moved.where("at_gap"))
     power = F.coalesce(unit_power(F.col("neighbour.unit")) - unit_power(F.col("unit")), F.lit(0))
     choices = [F.col("interpolated"), rescale(F.col("neighbour.known"), power), F.col("neighbour.known")]
     estimate = F.coalesce(*(F.when(is_finite(choice), choice) for choice in choices))
@@ -69,16 +71,23 @@ def _around(column: str, *key: str) -> list[Column]:
 
 
 def _with_neighbour(points: DataFrame) -> DataFrame:
-    """Borrow a missing unit from the series, and note a known value to fall back on in whatever unit."""
+    """Borrow a missing unit from the series, and note for each gap a known value to fall back on in whatever unit."""
     figure = F.when(F.isnotnull("known"), F.struct("known", "unit"))
     return points.withColumn("figure", figure).withColumns(
         {
-            "neighbour": F.coalesce(*_around("figure", *SERIES_KEY)),
+            "neighbour": F.when(F.isnull("known"), F.coalesce(*_around("figure", *SERIES_KEY))),
             "unit": F.coalesce("unit", *_around("unit", *SERIES_KEY)),
         }
     )
 
 
+def _with_gap_mark(points: DataFrame) -> DataFrame:
+    """Mark as ``at_gap`` the unknown values, and the known ones right beside them in the same series and unit."""
+    by_year, unknown = Window.partitionBy(*SERIES_KEY, "unit").orderBy("year"), F.isnull("known")
+    before, after = (look(unknown, 1, False).over(by_year) for look in (F.lag, F.lead))
+    return points.withColumn("at_gap", unknown | before | after)
+
+
 def _with_movement(points: DataFrame) -> DataFrame:
     """Add the factor by which the territories typically stood above their own levels that year."""
     logarithm = F.log("known")

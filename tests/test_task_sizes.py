@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from statpanel.models import classification
+from statpanel.models import classification, imputation
 from statpanel.operators import dedup
 from statpanel.plans import sizing
 from statpanel.plans.joins import lookup
@@ -70,6 +70,21 @@ def test_all_windows_of_imputation_share_small_tasks(assert_small_tasks):
     assert_small_tasks("impute_missing_values")
 
 
+def test_only_gaps_and_the_values_beside_them_are_sorted_for_interpolation(spark, data_dir, monkeypatch):
+    sorted_rows, interpolate = [], imputation._with_interpolation
+
+    def counted(points):
+        sorted_rows.append(points.count())
+        return interpolate(points)
+
+    monkeypatch.setattr(imputation, "_with_interpolation", counted)
+    estimates = QUERIES["impute_missing_values"](spark, data_dir).toArrow()
+    assert sorted_rows[0] <= 3 * estimates.num_rows < CELLS
+    monkeypatch.setattr(imputation, "_with_gap_mark", lambda points: points.selectExpr("*", "true AS at_gap"))
+    assert_same_table(estimates, QUERIES["impute_missing_values"](spark, data_dir).toArrow())
+    assert sorted_rows[1] == CELLS
+
+
 def test_names_are_scored_in_as_many_tasks_as_their_sections_call_for(spark, data_dir, monkeypatch):
     tasks = []
 
