@@ -8,7 +8,8 @@ from statpanel.functions.values import is_usable
 from statpanel.model import CELL_KEY, DELETE, UPSERT
 from statpanel.operators.dedup import best_per_key
 from statpanel.plans.concurrency import shuffle_partitions
-from statpanel.plans.joins import lookup
+from statpanel.plans.joins import lookup, lookup_unique
+from statpanel.plans.sizing import deal_out, reduce_in_groups
 from statpanel.plans.staging import stage
 
 PERIODS_PER_PARTITION = 32
@@ -84,7 +85,7 @@ def effective_changes(feed: DataFrame) -> DataFrame:
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Of the ``effective_changes`` to each cell, the one published last; a tie goes to the greater message id."""
-    return best_per_key(changes, CELL_KEY, [-F.unix_micros("published_at"), -F.col("message_id")])
+    return reduce_in_groups(changes, CELL_KEY, _latest_per_cell)
 
 
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -94,8 +95,9 @@ def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
     result independent of order and repetition. Only the changed cells are compared.
     """
     changed = stage(changes.select(*CELL_KEY))
-    rivals = lookup(current.where(F.isnotnull("message_id")), changed, CELL_KEY, "semi")
-    return lookup(current, changed, CELL_KEY, "anti").unionByName(deciding_changes(rivals.unionByName(changes)))
+    rivals = lookup_unique(current.where(F.isnotnull("message_id")), changed, CELL_KEY, "semi")
+    contenders = deal_out(rivals.unionByName(changes), 2 * changed.rows, CELL_KEY)
+    return lookup_unique(current, changed, CELL_KEY, "anti").unionByName(_latest_per_cell(contenders))
 
 
 def proposed_values(feed: DataFrame) -> DataFrame:
@@ -117,6 +119,10 @@ def large_revisions(proposals: DataFrame, cells: DataFrame, tolerance: float) ->
     )
 
 
+def _latest_per_cell(changes: DataFrame) -> DataFrame:
+    return best_per_key(changes, CELL_KEY, [-F.unix_micros("published_at"), -F.col("message_id")])
+
+
 def _stitch(edges: DataFrame) -> DataFrame:
     """Join up the runs that continue from one period into the next, and close the ones that do not."""
     in_cell = Window.partitionBy(*CELL_KEY).orderBy("valid_from")

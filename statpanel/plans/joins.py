@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType
 from statpanel.functions.columns import all_of, long_array
 from statpanel.model import ROW_ID
 from statpanel.plans.concurrency import shuffle_partitions
+from statpanel.plans.sizing import task_count
 from statpanel.plans.staging import Staged, spool, stage
 
 # Keys are hashed into this many slots to measure skew, so the measurement has a fixed size.
@@ -44,6 +45,20 @@ def lookup(
     return salted_join(spool(facts) if costly else facts, staged.frame, on, how, nulls_match=nulls_match)
 
 
+def lookup_unique(facts: DataFrame, table: Staged, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` for facts with one row per key, which have no hot keys to look for.
+
+    A table too large to broadcast is hashed in as many tasks as its rows call for. The facts only pass through those
+    tasks and are never sorted, so their number does not bear on a task's memory.
+    """
+    spark = facts.sparkSession
+    if table.size_bytes <= _broadcast_limit(spark):
+        return lookup(facts, table, on, how)
+    tasks = max(task_count(spark, table.rows), shuffle_partitions(spark))
+    hashed = table.frame.repartition(tasks, *on).hint("shuffle_hash")
+    return _join(facts.repartition(tasks, *on), hashed, on, how, nulls_match=False)
+
+
 def salted_join(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:

@@ -28,6 +28,11 @@ def task_count(spark: SparkSession, rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(wanted, _UNBUFFERED_TASKS), math.ceil(wanted / _STRETCH))
 
 
+def deal_out(frame: DataFrame, rows: int, by: Sequence[str]) -> DataFrame:
+    """Bring the groups of ``by`` together in as many tasks as ``rows`` call for, unless one task could hold them."""
+    return frame if rows <= TASK_ROWS else frame.repartition(task_count(frame.sparkSession, rows), *by)
+
+
 def reduce_in_groups(frame: DataFrame, within: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an aggregate in tasks of about ``TASK_ROWS`` rows, each of which holds whole groups of ``within``.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from statpanel.jobs.maintain import store_by_year
 from statpanel.jobs.validate import validate
 from statpanel.operators import changes, dedup, names, sampling, search, units
+from statpanel.plans import sizing
 from statpanel.plans.joins import lookup
 from statpanel.plans.staging import stage
 from statpanel.queries.index import QUERIES
@@ -72,6 +73,23 @@ def test_rows_of_a_hot_key_do_not_meet_in_one_task(half_one_key, no_broadcasts,
     assert largest_task_share(operator(half_one_key)) < 0.2
 
 
+def test_many_changes_are_applied_in_small_tasks_without_sorting_the_table(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    current = stage(changes.starting_values(frame(spark, [row(code=f"K{n}") for n in range(300)]))).frame
+    feed = frame(spark, [message(n, n, code=f"K{n % 200}", value=float(n)) for n in range(400)], FEED)
+    older, newer = (
+        stage(changes.deciding_changes(changes.effective_changes(feed.where(half)))).frame
+        for half in ("message_id < 200", "message_id >= 200")
+    )
+    assert newer.rdd.getNumPartitions() >= 20
+    applied = changes.apply_changes(current, newer)
+    plan = plan_of(applied, "simple")
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert min(map(int, re.findall(r"Exchange hashpartitioning.* (\d+)\), ", plan))) >= 20
+    expected = [(None, 1.0)] * 100 + [(n, float(n)) for n in range(200, 400)]
+    assert rows(changes.apply_changes(stage(applied).frame, older), "message_id", "indicator_value") == expected
+
+
 def test_a_hot_year_is_written_by_several_tasks_and_a_small_one_by_few(half_one_key, settings, tmp_path):
     settings("spark.sql.adaptive.enabled", "false")
     store_by_year(half_one_key, "v1", str(tmp_path))
