@@ -9,7 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statpanel.model import ROW_ID, STATUSES
@@ -21,7 +21,7 @@ from statpanel.plans.staging import checkpoint
 from statpanel.sources import files, stamps
 from statpanel.sources.csv import write_csv
 from statpanel.sources.layout import FULL, Layout, preview_name, sample_name
-from statpanel.sources.parquet import DEFAULT_COMPRESSION, Compression, read_release, write_parquet
+from statpanel.sources.parquet import DEFAULT_COMPRESSION, Compression, read_release, write_observations, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -92,8 +92,7 @@ def process(
     Both folders and every output note which input they stand for. So an output that these options do not rewrite is
     never taken for part of the new release.
     """
-    counts = Observation()
-    first, *derived = steps = _steps(layout, options, counts)
+    first, *derived = steps = _steps(layout, options)
     folders = {step.name: [layout.path(out.table, out.file_format) for out in step.outputs] for step in steps}
     planned = {path for paths in folders.values() for path in paths}
     if any(files.lies_within(spark, input_path, path) for path in planned):
@@ -125,7 +124,7 @@ def process(
         log.warning("These options do not rewrite %s, which may hold an earlier release", ", ".join(sorted(leftovers)))
     stored = layout.read(spark, FULL)
     results = together(spark, *(partial(run, step, stored) for step in derived))
-    summary = _summary(raw, counts.get) if written else None
+    summary = _summary(raw, stored) if written else None
     return Processed([*written, *(output for result in results for output in result)], summary)
 
 
@@ -133,7 +132,7 @@ def store_labelled(
     labelled: DataFrame, layout: Layout, compression: Compression = DEFAULT_COMPRESSION
 ) -> DataFrame:
     """Write the full labelled table, and return a scan of it."""
-    return write_parquet(spread_for_writing(labelled), layout.path(FULL), compression)
+    return write_observations(spread_for_writing(labelled), layout.path(FULL), compression)
 
 
 def export_labelled(labelled: DataFrame, layout: Layout) -> None:
@@ -169,22 +168,21 @@ def store_sample(labelled: DataFrame, layout: Layout, options: ProcessOptions =
     return sample
 
 
-def _summary(raw: DataFrame, counts: dict[str, int]) -> InputSummary:
+def _summary(raw: DataFrame, stored: DataFrame) -> InputSummary:
+    """Reading back the one stored column costs less than counting whole rows while they are written."""
+    by_status = (F.count_if(F.col("value_status") == status).alias(status) for status in STATUSES)
+    counts = stored.agg(F.count("*").alias("rows"), *by_status).first()
     occurring = sorted((status for status in STATUSES if counts[status]), key=lambda status: (-counts[status], status))
     return InputSummary(counts["rows"], len(raw.drop(ROW_ID).columns), {status: counts[status] for status in occurring})
 
 
-def _steps(layout: Layout, options: ProcessOptions, counts: Observation) -> list[_Step]:
+def _steps(layout: Layout, options: ProcessOptions) -> list[_Step]:
     compression, size = options.compression, options.sample_size
 
     def both_formats(role: str, table: str) -> list[Output]:
         return [Output(role, table, "parquet"), Output(role, table, "csv")]
 
-    def store_full(labelled: DataFrame) -> None:
-        by_status = (F.count_if(F.col("value_status") == status).alias(status) for status in STATUSES)
-        counted = spread_for_writing(labelled).observe(counts, F.count("*").alias("rows"), *by_status)
-        write_parquet(counted, layout.path(FULL), compression)
-
+    store_full = partial(store_labelled, layout=layout, compression=compression)
     steps = [_Step(FULL, [Output(FULL, FULL, "parquet")], (compression,), store_full)]
     if options.gzip_csv:
         export = partial(export_labelled, layout=layout)

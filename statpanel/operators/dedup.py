@@ -17,6 +17,9 @@ from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, NATURAL_KEY, OBSERVATIO
 from statpanel.plans.joins import lookup
 from statpanel.plans.sizing import reduce_in_groups
 
+# How many consecutive years share a row while keys are counted. It has to be a power of two.
+_SPAN_YEARS = 8
+
 
 def best_per_key(
     frame: DataFrame, key: Sequence[str], preference: Sequence[Column | str], *extra: Column
@@ -113,7 +116,25 @@ def latest_cells(observations: DataFrame) -> DataFrame:
 
 def repeated_keys(observations: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame:
     """The keys that occur more than once, with their number of rows as ``key_rows``."""
-    return observations.groupBy(*key).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") > 1)
+    if "year" in key and dict(observations.dtypes).get("year") in ("int", "bigint"):
+        counts = _count_in_spans(observations, key)
+    else:
+        counts = observations.groupBy(*key).agg(F.count("*").alias("key_rows"))
+    return counts.where(F.col("key_rows") > 1)
+
+
+def _count_in_spans(observations: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The exact ``key_rows`` of each key, and zero for the other years of its span.
+
+    Most keys occur once, so grouping by them would hold and shuffle nearly every row. Grouping by spans, with a
+    counter for each year, holds the rest of the key once per span. Null years make up a span of their own.
+    """
+    year, rest = F.col("year"), [name for name in key if name != "year"]
+    place = F.coalesce(year.bitwiseAND(_SPAN_YEARS - 1), F.lit(0))
+    counters = F.array(*(F.count_if(place == each) for each in range(_SPAN_YEARS)))
+    spans = observations.groupBy(*rest, year.bitwiseAND(-_SPAN_YEARS).alias("_start")).agg(counters.alias("_counters"))
+    years = spans.select(*rest, "_start", F.posexplode("_counters").alias("_place", "key_rows"))
+    return years.withColumn("year", F.col("_start") + F.col("_place")).select(*key, "key_rows")
 
 
 def rows_of_repeated_keys(observations: DataFrame, key: Sequence[str] = NATURAL_KEY) -> DataFrame:

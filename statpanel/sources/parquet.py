@@ -1,6 +1,6 @@
 """Parquet, the format of every input and of every stored table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,23 @@ _SMALL_PAGES = {
     "parquet.page.size.row.check.min": "4",
 }
 
+# Parquet compares every text, byte by byte, with the least and greatest so far. These columns are never asked for by
+# range, and their dictionaries still let a reader skip row groups.
+_DESCRIPTIONS = (
+    "section",
+    "indicator_name",
+    "subsection",
+    "object_name",
+    "object_level",
+    "indicator_unit",
+    "comment",
+    "source",
+)
+_FEWER_STATISTICS = {
+    **{f"parquet.column.statistics.enabled#{name}": "false" for name in _DESCRIPTIONS},
+    "parquet.size.statistics.enabled": "false",
+}
+
 # A derived row id holds the file's number above this many bits of row index.
 _ROW_INDEX_BITS = 36
 
@@ -75,8 +92,17 @@ def with_file_order(scan: DataFrame, name: str) -> DataFrame:
 
 def write_parquet(frame: DataFrame, path: str, compression: Compression = DEFAULT_COMPRESSION) -> DataFrame:
     """Store a table in place of an earlier one, and return a scan of what was stored."""
+    return _replace(frame, path, compression.options())
+
+
+def write_observations(frame: DataFrame, path: str, compression: Compression = DEFAULT_COMPRESSION) -> DataFrame:
+    """``write_parquet`` for a whole release, whose rows consist mostly of long, repeated texts."""
+    return _replace(frame, path, _FEWER_STATISTICS | compression.options())
+
+
+def _replace(frame: DataFrame, path: str, options: Mapping[str, str]) -> DataFrame:
     files.require_replaceable(frame.sparkSession, path)
-    frame.write.mode("overwrite").options(**compression.options()).parquet(path)
+    frame.write.mode("overwrite").options(**options).parquet(path)
     return read_parquet(frame.sparkSession, path, frame.schema)
 
 
