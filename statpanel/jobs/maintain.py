release_upsert: shuffle both sides of a merge by series

Symptom: Storing one release and merging the next shuffled 405 MB for 0.06 GB of Parquet.
Evidence: All three shuffles hashed the whole cell key, which scatters the years of a series so that their repeated texts compress badly; the new release alone took 168 MB.
Fix: Deal the release out by series, with tasks counted for a tenth more rows since series fill them less evenly. A planner setting that lasts only for the write lets the join keep those tasks. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1220 -> 1042 s, shuffle 6.14 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.15 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5454 -> 4514 s, shuffle 33.51 -> 17.92 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 6.37 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1100 -> 976 s, shuffle 5.95 -> 3.27 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.19 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 147 -> 189 MB.

@@ -8,6 +8,7 @@ from statpanel.model import ANY_RELEASE_SCHEMA, LABELLED_SCHEMA, ROW_ID
 from statpanel.operators.labels import conform, label
 from statpanel.operators.releases import merge_values, one_row_per_cell
 from statpanel.plans.concurrency import spread_for_writing
+from statpanel.plans.joins import joining_in_groups
 from statpanel.sources.layout import checked_name
 from statpanel.sources.parquet import read_parquet, write_parquet, write_partitioned
 from statpanel.sources.versions import VersionedFolder
@@ -46,7 +47,9 @@ def merge_release(raw: DataFrame, table_path: str) -> None:
     incoming = one_row_per_cell(raw)
     stored = read_parquet(spark, versions.path(before.notes["folder"])) if before else incoming.limit(0)
     folder = versions.new_folder()
-    write_parquet(merge_values(stored, incoming), versions.path(folder))
+    # The stored rows follow the incoming ones into their tasks. Either side has one row per year of a series.
+    with joining_in_groups(spark):
+        write_parquet(merge_values(stored, incoming), versions.path(folder))
     versions.commit(before, folder=folder)
 
 

@@ -19,6 +19,8 @@ from statpanel.plans.sizing import reduce_in_groups
 
 # How many consecutive years share a row while keys are counted. It has to be a power of two.
 _SPAN_YEARS = 8
+# Whole series put a few percent more rows into the fullest task than single keys do. More tasks make up for that.
+_SERIES_HEADROOM = 0.1
 
 
 def best_per_key(
@@ -35,10 +37,26 @@ def best_per_key(
 
 
 def best_observations(
-    observations: DataFrame, key: Sequence[str], preference: Sequence[Column | str], within: Sequence[str] = ()
+    observations: DataFrame,
+    key: Sequence[str],
+    preference: Sequence[Column | str],
+    within: Sequence[str] = (),
+    *,
+    headroom: float = 0,
 ) -> DataFrame:
     """``best_per_key`` for a table as large as a release. ``within`` names the part of the key to keep together."""
-    return reduce_in_groups(observations, within or key, lambda rows: best_per_key(rows, key, preference))
+    return reduce_in_groups(
+        observations, within or key, lambda rows: best_per_key(rows, key, preference), headroom=headroom
+    )
+
+
+def best_in_series(observations: DataFrame, key: Sequence[str], preference: Sequence[Column | str]) -> DataFrame:
+    """``best_observations`` that deals the rows out by the key without its year.
+
+    The years of a series repeat the same texts, which the shuffle compresses far better when they stay side by side.
+    """
+    series = [name for name in key if name != "year"]
+    return best_observations(observations, key, preference, series, headroom=_SERIES_HEADROOM)
 
 
 def largest_first(number: Column) -> list[Column]:

@@ -9,7 +9,7 @@ from statpanel.functions.columns import none_null
 from statpanel.functions.values import is_usable
 from statpanel.model import CELL_KEY, CROSS_SECTION_KEY, PANEL_KEY, ROW_ID
 from statpanel.operators.checks import FAIL, SchemaDifference
-from statpanel.operators.dedup import best_observations, cells
+from statpanel.operators.dedup import best_in_series, cells
 from statpanel.operators.dimensions import first_descriptions
 from statpanel.operators.profile import STATUS_COUNTS, headline_figures
 from statpanel.plans.joins import union_all
@@ -140,7 +140,7 @@ def indicator_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def one_row_per_cell(observations: DataFrame) -> DataFrame:
     """For each complete cell key its first usable row, or its first row if none is usable."""
     rows = observations.where(none_null(CELL_KEY)).select(*CELL_KEY, *_MERGED_COLUMNS, ROW_ID)
-    return best_observations(rows, CELL_KEY, [~is_usable(F.col("indicator_value")), ROW_ID]).drop(ROW_ID)
+    return best_in_series(rows, CELL_KEY, [~is_usable(F.col("indicator_value")), ROW_ID]).drop(ROW_ID)
 
 
 def merge_values(stored: DataFrame, incoming: DataFrame) -> DataFrame:

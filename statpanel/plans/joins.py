@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ _HOT_FACTOR = 4
 
 _SIZE_UNITS = "bkmgtp"
 
+_WHOLE_KEY_ONLY = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def lookup(
     facts: DataFrame,
@@ -82,6 +85,23 @@ def salted_join(
     return _join(split, copies, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
+@contextmanager
+def joining_in_groups(spark: SparkSession) -> Iterator[None]:
+    """Let the joins that run inside stay in the tasks of a side that is dealt out by only a part of their key.
+
+    Spark would shuffle that side again by the whole key to guard against skew, so its groups have to be small. The
+    setting holds for the whole session meanwhile, and is left alone if the session has made its own choice.
+    """
+    unset = spark.conf.get(_WHOLE_KEY_ONLY, None) is None
+    if unset:
+        spark.conf.set(_WHOLE_KEY_ONLY, "false")
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(_WHOLE_KEY_ONLY)
+
+
 def upsert(stored: DataFrame, fresh: DataFrame, key: Sequence[str]) -> DataFrame:
     """The fresh rows, and the stored ones whose key is not among them. Nulls in the key equal each other."""
     return lookup(stored, fresh.select(*key), key, "anti", nulls_match=True).unionByName(fresh)

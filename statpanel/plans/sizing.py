@@ -33,11 +33,14 @@ def deal_out(frame: DataFrame, rows: int, by: Sequence[str]) -> DataFrame:
     return frame if rows <= TASK_ROWS else frame.repartition(task_count(frame.sparkSession, rows), *by)
 
 
-def reduce_in_groups(frame: DataFrame, within: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_in_groups(
+    frame: DataFrame, within: Sequence[str], reduce: Callable[[DataFrame], DataFrame], *, headroom: float = 0
+) -> DataFrame:
     """Apply an aggregate in tasks of about ``TASK_ROWS`` rows, each of which holds whole groups of ``within``.
 
     ``reduce`` groups by ``within`` and perhaps further columns, returns the columns that it is given, and accepts its
-    own results among its rows. Later windows and aggregates inside those groups run in the same tasks.
+    own results among its rows. Later windows and aggregates inside those groups run in the same tasks. ``headroom``
+    is the share of further rows that the tasks are counted for, since groups do not fill them evenly.
 
     The groups are counted first, which reads ``frame`` once more. A table that one task could hold is reduced as it
     is. So are the rows of crowded groups before they are dealt out, so the copies of a hot key never meet in one task.
@@ -49,4 +52,5 @@ def reduce_in_groups(frame: DataFrame, within: Sequence[str], reduce: Callable[[
         return reduce(frame)
     if crowded := [number for number, load in loads.items() if load > max(TASK_ROWS, _CROWD_FACTOR * rows / _SLOTS)]:
         frame = frame.where(~slot.isin(crowded)).unionByName(reduce(frame.where(slot.isin(crowded))))
-    return reduce(frame.repartition(task_count(frame.sparkSession, rows), *within))
+    tasks = task_count(frame.sparkSession, round(rows * (1 + headroom)))
+    return reduce(frame.repartition(tasks, *within))
