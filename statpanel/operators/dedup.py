dedup_keep_max: shuffle observations by series

Symptom: Keeping the largest value of each key shuffled 277 MB for 0.04 GB of Parquet.
Evidence: All of it was one shuffle of whole rows by the whole key, which scatters the years of a series so that their long, repeated texts compress badly.
Fix: keep_largest deals the rows out by the key without its year and chooses among them as before. Hot keys are still reduced first, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 840 -> 716 s, shuffle 4.27 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.61 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 176 -> 143 MB; at 6 GB of input CPU 2801 -> 2970 s, shuffle 26.04 -> 12.72 GB, spill 0.00 -> 0.00 GB, read 3.57 -> 3.55 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 710 -> 571 s, shuffle 4.63 -> 2.83 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -75,7 +75,7 @@ def keep_largest(observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY,
     Rows with ``few_keys`` are reduced where they are read, in one scan.
     """
     preference = [*largest_first(nan_to_null("indicator_value")), ROW_ID]
-    return (best_per_key if few_keys else best_observations)(observations, key, preference)
+    return (best_per_key if few_keys else best_in_series)(observations, key, preference)
 
 
 def keep_latest_edition(
