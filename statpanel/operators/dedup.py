dedup_keep_first: shuffle observations by series

Symptom: Keeping the first row of each key shuffled 297 MB for 0.04 GB of Parquet.
Evidence: All of it was one shuffle of whole rows by the whole key, which scatters the years of a series so that their long, repeated texts compress badly.
Fix: keep_first deals the rows out by the key without its year and chooses among them as before. Hot keys are still reduced first, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 748 -> 643 s, shuffle 4.57 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.39 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 3495 -> 3054 s, shuffle 27.45 -> 13.29 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.28 GB, longest task 26 -> 21 s, peak JVM execution memory of a task 872 -> 906 MB; with hot keys, at 1 GB of input CPU 707 -> 633 s, shuffle 4.96 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 176 -> 210 MB.

@@ -66,7 +66,7 @@ def largest_first(number: Column) -> list[Column]:
 
 def keep_first(observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY, *, few_keys: bool = False) -> DataFrame:
     """The first row of each key in file order. Rows with ``few_keys`` are reduced where they are read, in one scan."""
-    return (best_per_key if few_keys else best_observations)(observations, key, [ROW_ID])
+    return (best_per_key if few_keys else best_in_series)(observations, key, [ROW_ID])
 
 
 def keep_largest(observations: DataFrame, key: Sequence[str] = OBSERVATION_KEY, *, few_keys: bool = False) -> DataFrame:

@@ -93,13 +93,13 @@ def test_the_year_alone_can_be_the_key(long_series):
     assert rows(best, "row_id", "year") == [(n, 2000 + n) for n in range(1, 21)]
 
 
-@pytest.mark.parametrize("keep", [dedup.keep_largest])
+@pytest.mark.parametrize("keep", [dedup.keep_largest, dedup.keep_first])
 def test_one_row_per_key_is_kept_after_one_shuffle_by_series(long_series, keep):
     assert shuffle_keys(keep(long_series)) == [(*SERIES_KEY, "object_oktmo")]
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", ["release_upsert", "dedup_keep_max"])
+@pytest.mark.parametrize("name", ["release_upsert", "dedup_keep_max", "dedup_keep_first"])
 def test_odd_rows_and_empty_tables_give_the_rows_of_the_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     expected = connect(data_dir).sql(equivalent_sql(name)).to_arrow_table()
